@@ -1,0 +1,5 @@
+"""Invented but plausible warehouse data at any size, for demonstrations and load tests.
+
+Every row is a function of a seed and its key, so the cluster builds a table in parallel and the
+same seed always gives the same rows.
+"""

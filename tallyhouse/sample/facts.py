@@ -1,0 +1,114 @@
+"""Sample facts for the dimensions of any warehouse; their size follows those dimensions."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.draws import Draws
+from tallyhouse.functions.ratios import percent
+from tallyhouse.functions.scores import answers
+from tallyhouse.kpis.digital import DIGITAL
+from tallyhouse.loads.facts import posting
+from tallyhouse.operators.dates import for_every_month, with_date_keys, with_dates
+from tallyhouse.operators.star import passes
+from tallyhouse.sample.keys import with_random_key
+from tallyhouse.schema import FACT_FINANCE, FACT_SALES, FACT_SURVEY, FACT_WEB
+from tallyhouse.sources.warehouse import Source, conform, open_warehouse
+
+SALES_PER_CUSTOMER = 18
+SURVEYED_MONTHS = 24
+# Ledger sales by month number, relative to an ordinary month.
+SEASONS = {1: 0.7, 6: 1.2, 7: 1.2, 12: 1.5}
+
+
+def build_fact_sales(
+    spark: SparkSession, source: Source, *, count: int | None = None, seed: int = 0
+) -> DataFrame:
+    """Sample sales over the source's dimensions, by default eighteen per customer.
+
+    Costs lean toward the cheap end, prices add 20% to 100% and discounts take up to 15%. A sale is
+    ordered up to two days earlier and delivered one to five days later.
+    """
+    warehouse, draw = open_warehouse(spark, source), Draws(seed, "fact_sales", "sale_id")
+    if count is None:
+        count = SALES_PER_CUSTOMER * warehouse["dim_customer"].count()
+    sales = spark.range(1, count + 1).toDF("sale_id")
+    for column, dimension in FACT_SALES.foreign_keys.items():
+        if column == FACT_SALES.key_to(dimension):
+            sales = with_random_key(sales, column, warehouse[dimension], draw)
+
+    def days_from_sale(name: str, low: int, high: int) -> Column:
+        return F.date_add("sale_date", draw.integer(name, low, high).cast("int"))
+
+    cost = 30 + 120 * F.pow(draw.uniform("cost"), 2.5)
+    price = cost * draw.uniform("markup", 1.2, 2)
+    orders = with_dates(sales, warehouse["dim_date"], "sale").drop("sale_date_id")
+    orders = orders.withColumns(
+        {
+            "order_number": F.format_string("PED-%08d", "sale_id"),
+            "order_date": days_from_sale("ordered", -2, 0),
+            "delivery_date": days_from_sale("delivered", 1, 5),
+            "quantity": draw.integer("quantity", 1, 20),
+            "unit_price": price,
+            "unit_cost": cost,
+            "unit_discount": price * draw.uniform("discount", 0, 0.15),
+        }
+    )
+    return conform(with_date_keys(orders, warehouse["dim_date"]), FACT_SALES)
+
+
+def build_fact_finance(spark: SparkSession, source: Source, *, seed: int = 0) -> DataFrame:
+    """A seasonal sample ledger for every branch and month, independent of any sales fact."""
+    warehouse = open_warehouse(spark, source)
+    draw = Draws(seed, "fact_finance", "branch_id", "date_id")
+    seasons = [F.when(F.col("cal_month") == month, factor) for month, factor in SEASONS.items()]
+    sales = draw.integer("sales", 500_000, 999_999) * F.coalesce(*seasons, F.lit(1.0))
+    ledger = (
+        for_every_month(warehouse["dim_branch"].select("branch_id"), warehouse["dim_date"])
+        .withColumns({"sales": sales, "cost": sales * draw.uniform("cost share", 0.6, 0.75)})
+        .withColumns(posting(F.col("sales"), F.col("cost")))
+    )
+    return conform(ledger, FACT_FINANCE)
+
+
+def build_fact_survey(
+    spark: SparkSession, source: Source, *, count: int | None = None, seed: int = 0
+) -> DataFrame:
+    """Sample responses in the calendar's last two years, by default one per customer."""
+    warehouse, draw = open_warehouse(spark, source), Draws(seed, "fact_survey", "survey_id")
+    if count is None:
+        count = warehouse["dim_customer"].count()
+    calendar = warehouse["dim_date"]
+    since = calendar.agg(F.add_months(F.max("calendar_date"), -SURVEYED_MONTHS)).scalar()
+    recent = warehouse.replacing(dim_date=calendar.where(F.col("calendar_date") >= since))
+
+    responses = spark.range(1, count + 1).toDF("survey_id")
+    for column, dimension in FACT_SURVEY.foreign_keys.items():
+        responses = with_random_key(responses, column, recent[dimension], draw)
+    scores = answers(draw.normal("service", 8, 1.5), draw.normal("product", 7.5, 1.8))
+    return conform(responses.withColumns(scores), FACT_SURVEY)
+
+
+def build_fact_web(spark: SparkSession, source: Source, *, seed: int = 0) -> DataFrame:
+    """Sample site statistics per digital channel and month; traffic grows by half in three years."""
+    warehouse = open_warehouse(spark, source)
+    draw = Draws(seed, "fact_web", "channel_id", "date_id")
+    firsts = warehouse["dim_date"].where(F.col("cal_day") == 1)
+    channels = warehouse["dim_channel"].where(passes(DIGITAL)).select("channel_id")
+
+    month_number = F.col("cal_year") * 12 + F.col("cal_month")
+    months_in = month_number - firsts.agg(F.min(month_number)).scalar()
+    sessions = F.floor(draw.integer("sessions", 2000, 6999) * (1 + 0.5 * months_in / 36))
+    conversions = F.floor(F.col("sessions") * draw.uniform("conversion", 0.02, 0.08))
+    traffic = (
+        for_every_month(channels, firsts)
+        .withColumn("sessions", sessions)
+        .withColumns(
+            {
+                "unique_users": F.floor(F.col("sessions") * draw.uniform("users", 0.6, 0.8)),
+                "conversions": conversions,
+                "conversion_pct": percent(conversions, "sessions").rounded,
+                "revenue": conversions * draw.integer("basket", 20, 199),
+            }
+        )
+    )
+    return conform(traffic, FACT_WEB)

@@ -1,0 +1,25 @@
+"""Foreign keys for sample rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.draws import Draws
+from tallyhouse.loads.screening import EmptyDimensionError
+from tallyhouse.operators.joins import with_true_size
+from tallyhouse.operators.ranking import number_rows
+
+
+def with_random_key(rows: DataFrame, column: str, dimension: DataFrame, draw: Draws) -> DataFrame:
+    """Add a foreign key drawn evenly from a dimension's ids.
+
+    Ids without gaps are drawn directly. Others are numbered first, and drawn by their number.
+    """
+    ids = dimension.select(F.col(dimension.columns[0]).alias(column))
+    count, lowest, highest = ids.agg(F.count(column), F.min(column), F.max(column)).first()
+    if not count:
+        raise EmptyDimensionError(f"There is no id to draw a {column} from.")
+    if highest - lowest + 1 == count:
+        return rows.withColumn(column, draw.integer(column, lowest, highest))
+    numbered = with_true_size(number_rows(ids, column, "_number"))
+    drawn = rows.withColumn("_number", draw.integer(column, 1, count))
+    return drawn.join(numbered, "_number").drop("_number")

@@ -1,0 +1,57 @@
+"""A whole sample warehouse."""
+
+import math
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sample import dimensions, facts
+from tallyhouse.session import run_concurrently
+from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.store import TableStore
+from tallyhouse.validation.profiles import profile_row_counts
+
+# Rows at scale 1, which with the calendar and the monthly facts come to about a million.
+FULL_SIZE = {
+    "dim_product": 2_000,
+    "dim_customer": 50_000,
+    "dim_branch": 20,
+    "dim_employee": 2_000,
+    "fact_sales": 894_083,
+    "fact_survey": 50_000,
+}
+HISTORY_YEARS = 3
+
+
+def build_warehouse(
+    spark: SparkSession,
+    target: str,
+    settings: Settings = DEFAULTS,
+    *,
+    scale: float = 1,
+    seed: int = 0,
+) -> DataFrame:
+    """Store all eleven tables for the three years up to the as-of date; returns their row counts."""
+    store, as_of = TableStore(spark, target), settings.as_of
+    size = {table: math.ceil(rows * scale) for table, rows in FULL_SIZE.items()}
+    first_day = date(as_of.year - HISTORY_YEARS, as_of.month, 1) + timedelta(as_of.day - 1)
+
+    def write(**tables: DataFrame) -> None:
+        run_concurrently(spark, lambda name: store.replace(name, tables[name]), tables)
+
+    branches = dimensions.build_dim_branch(spark, size["dim_branch"], seed)
+    write(
+        dim_date=dimensions.build_dim_date(spark, first_day, as_of),
+        dim_product=dimensions.build_dim_product(spark, size["dim_product"], seed),
+        dim_customer=dimensions.build_dim_customer(spark, size["dim_customer"], as_of, seed),
+        dim_branch=branches,
+        dim_employee=dimensions.build_dim_employee(branches, size["dim_employee"], as_of, seed),
+        **dimensions.build_lookup_dims(spark),
+    )
+    write(
+        fact_sales=facts.build_fact_sales(spark, target, count=size["fact_sales"], seed=seed),
+        fact_finance=facts.build_fact_finance(spark, target, seed=seed),
+        fact_survey=facts.build_fact_survey(spark, target, count=size["fact_survey"], seed=seed),
+        fact_web=facts.build_fact_web(spark, target, seed=seed),
+    )
+    return profile_row_counts(spark, target)
