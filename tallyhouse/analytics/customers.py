@@ -8,10 +8,10 @@ from tallyhouse.functions.ratios import Ratio, or_zero, percent
 from tallyhouse.functions.scores import net_promoter_score, promoter_counts
 from tallyhouse.kpis.customers import yearly_retention
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.constraints import repeated_keys
 from tallyhouse.operators.frames import side_by_side
 from tallyhouse.operators.joins import lookup, with_true_size
 from tallyhouse.operators.ranking import with_standing
+from tallyhouse.operators.repeats import with_repeats
 from tallyhouse.operators.star import Star
 from tallyhouse.schema import QUARTER
 from tallyhouse.settings import DEFAULTS, Settings
@@ -172,9 +172,6 @@ def _account_links(customers: DataFrame) -> DataFrame:
     is_described = F.isnotnull("name") & F.isnotnull("city") & F.isnotnull("registered_on")
     both = F.array(F.when(F.isnotnull("code"), by_code), F.when(is_described, by_person))
     claims = accounts.select("customer_id", F.explode(both).alias("identity")).dropna()
-
-    shared = repeated_keys(claims, ["identity"], F.min("customer_id").alias("oldest"))
-    links = lookup(
-        claims, with_true_size(shared), ["identity"], spread_by=["customer_id"], how="inner"
-    )
-    return links.select("oldest", "customer_id").toDF("left", "right")
+    oldest = F.min("customer_id")
+    links = with_repeats(claims, ["identity"], spread_by=["customer_id"], left=oldest)
+    return links.where(F.isnotnull("left")).select("left", F.col("customer_id").alias("right"))

@@ -15,7 +15,7 @@ from tallyhouse.measures.grains import (
     with_figures,
 )
 from tallyhouse.operators.frames import named, sums_of
-from tallyhouse.operators.star import DIMENSION_OF, Filters, Star, found_in
+from tallyhouse.operators.star import Filters, Star, found_in
 from tallyhouse.schema import DIM_BRANCH, MONTH
 from tallyhouse.settings import DEFAULTS, Settings, Targets
 from tallyhouse.sources.warehouse import Source, Warehouse
@@ -140,12 +140,11 @@ def _with_total_of(groups: DataFrame, branches: Star, grains: Grains, figure: st
 
 def _with_headcount(groups: DataFrame, staff: Star, grains: Grains) -> DataFrame:
     """Staff whose home branch is unknown count for the chain, but for no group of branches."""
-    by_staff = narrowed(grains, staff.reaches)
-    has_branch = found_in("dim_branch")
-    chain_wide = [
-        name for name, by in grains.items() if all(DIMENSION_OF.get(a) is not DIM_BRANCH for a in by)
-    ]
-    counts = F.col(has_branch) | F.col("grain").isin(chain_wide)
+    by_staff, has_branch = narrowed(grains, staff.reaches), found_in("dim_branch")
     cells = staff.totals([*attributes_of(by_staff), has_branch], staff=F.count("*"))
-    totals = roll_up(cells, by_staff, headcount=F.sum(F.when(counts, F.col("staff"))))
-    return with_figures(groups, totals, by_staff).fillna({"headcount": 0})
+    placed = F.sum(F.when(F.col(has_branch), F.col("staff")))
+    totals = roll_up(cells, by_staff, staff=F.sum("staff"), placed=placed)
+    by_branch = [name for name, by in grains.items() if set(by) & set(DIM_BRANCH.columns)]
+    headcount = F.when(F.col("grain").isin(by_branch), F.col("placed")).otherwise(F.col("staff"))
+    joined = with_figures(groups, totals, by_staff)
+    return joined.select(*groups.columns, or_zero(headcount).alias("headcount"))

@@ -25,22 +25,30 @@ def narrowed(grains: Grains, keep: Callable[[str], bool]) -> Grains:
     return {name: [attribute for attribute in by if keep(attribute)] for name, by in grains.items()}
 
 
-def at_each_grain(rows: DataFrame, grains: Grains) -> DataFrame:
-    """Each row once per ``grain``, with the attributes outside that grain set to null."""
-    masks = {
+def widened(grains: Grains, *columns: str) -> Grains:
+    """The same grains, each also split by some columns."""
+    return {name: (*by, *columns) for name, by in grains.items()}
+
+
+def roll_up(rows: DataFrame, grains: Grains, **aggregates: Column) -> DataFrame:
+    """One row of aggregates per ``grain`` and group, with null for the attributes it does not use.
+
+    This is GROUPING SETS, except that two grains may have the same attributes.
+    """
+    grain = F.col("_grain")
+    masked = {
         attribute: F.when(
-            F.col("grain").isin([name for name, by in grains.items() if attribute in by]),
+            grain.isin([number for number, by in enumerate(grains.values()) if attribute in by]),
             F.col(attribute),
         )
         for attribute in attributes_of(grains)
     }
-    return rows.withColumn("grain", F.explode(F.lit(list(grains)))).withColumns(masks)
-
-
-def roll_up(rows: DataFrame, grains: Grains, **aggregates: Column) -> DataFrame:
-    """One row of aggregates per grain and group."""
-    groups = at_each_grain(rows, grains).groupBy("grain", *attributes_of(grains))
-    return groups.agg(*named(aggregates))
+    return (
+        rows.withColumn("_grain", F.explode(F.lit(list(range(len(grains))))))
+        .groupBy("_grain", *named(masked))
+        .agg(*named(aggregates))
+        .select(F.lit(list(grains))[grain].alias("grain"), *masked, *aggregates)
+    )
 
 
 def totals_by_grain(star: Star, grains: Grains, **sums: Column) -> DataFrame:

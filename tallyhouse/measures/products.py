@@ -11,6 +11,7 @@ from tallyhouse.measures.grains import (
     attributes_of,
     narrowed,
     totals_by_grain,
+    widened,
     with_figures,
 )
 from tallyhouse.operators.frames import stack
@@ -42,7 +43,7 @@ def measure_top_product_share(
     sales = Star(spark, warehouse, "fact_sales", known, keep_unmatched=True)
     products = totals_by_grain(
         sales.transform(lambda rows: rows.withColumn("product", F.col("product_id"))),
-        {name: (*by, "product") for name, by in grains.items()},
+        widened(grains, "product"),
         net_sales=F.sum(amounts.billed()),
     )
     sold = stage(value_levels(products, "net_sales", group))

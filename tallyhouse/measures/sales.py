@@ -12,9 +12,11 @@ from tallyhouse.measures.grains import (
     narrowed,
     roll_up,
     totals_by_grain,
+    widened,
     with_figures,
 )
 from tallyhouse.operators.dates import with_lead_days, with_prior_year
+from tallyhouse.operators.repeats import with_repeats
 from tallyhouse.operators.star import DIMENSION_OF, Filters, Star, found_in
 from tallyhouse.schema import DIM_DATE, MONTH, QUARTER
 from tallyhouse.settings import DEFAULTS, Settings, Targets
@@ -69,32 +71,38 @@ def measure_sales_margin(
     return groups.withColumns(margin_measures(settings.targets))
 
 
-def sales_with_prior_year(spark: SparkSession, source: Source, where: Filters | None) -> Star:
-    """The filtered sales together with those of the same dates last year, marked ``is_prior``."""
-    warehouse = open_warehouse(spark, source)
-    both_years = with_prior_year(warehouse["fact_sales"], warehouse["dim_date"])
-    return Star(
-        spark, warehouse.replacing(fact_sales=both_years), "fact_sales", where, keep_unmatched=True
-    )
+def _with_repeated_order(sales: DataFrame) -> DataFrame:
+    """Add ``member``: the order number if several rows have it, and otherwise null.
+
+    An order with one row counts once wherever that row falls, so it can be added up early. Only
+    the few repeated ones have to be told apart at every grain.
+    """
+    marked = with_repeats(sales, ["order_number"], spread_by=["sale_id"], repeats=F.lit(True))
+    return marked.withColumn("member", F.when(F.col("repeats"), F.col("order_number")))
 
 
-def _dated(where: Filters | None) -> Filters:
-    return {found_in("dim_date"): True, **(where or {})}
+def _with_buyer(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("member", F.col("customer_id"))
 
 
-def _sales_per_member(
-    sales: Star, grains: Grains, member: str, count_name: str, value_name: str
-) -> DataFrame:
-    """Net sales per distinct ``member`` now and last year, and the growth between them."""
+def _dated_sales(spark: SparkSession, source: Source, where: Filters | None) -> Star:
+    dated = {found_in("dim_date"): True, **(where or {})}
+    return Star(spark, source, "fact_sales", dated, keep_unmatched=True, skip_months=False)
+
+
+def _sales_per_member(sales: Star, grains: Grains, count_name: str, value_name: str) -> DataFrame:
+    """Net sales per distinct ``member`` now and last year; a row without one is its own member."""
     attributes = attributes_of(grains)
-    cells = sales.transform(lambda rows: rows.withColumn("member", F.col(member))).totals(
-        [*attributes, "is_prior", "member"], net_sales=F.sum(amounts.billed())
+    cells = sales.transform(with_prior_year, sales.warehouse["dim_date"]).totals(
+        [*attributes, "is_prior", "member"],
+        net_sales=F.sum(amounts.billed()),
+        singles=F.count_if(F.isnull("member")),
     )
     years = roll_up(
         cells,
-        {name: (*by, "is_prior") for name, by in grains.items()},
+        widened(grains, "is_prior"),
         net_sales=F.sum("net_sales"),
-        members=F.count_distinct("member"),
+        members=F.sum("singles") + F.count_distinct("member"),
     )
 
     def per_member(in_year: Column) -> Ratio:
@@ -121,8 +129,8 @@ def measure_average_ticket(
     where: Filters | None = None,
 ) -> DataFrame:
     """Net sales per order, and its growth over the same dates last year."""
-    sales = sales_with_prior_year(spark, source, _dated(where))
-    return _sales_per_member(sales, grains, "order_number", "order_count", "ticket")
+    sales = _dated_sales(spark, source, where).transform(_with_repeated_order)
+    return _sales_per_member(sales, grains, "order_count", "ticket")
 
 
 def measure_ltv(
@@ -133,8 +141,8 @@ def measure_ltv(
     where: Filters | None = None,
 ) -> DataFrame:
     """Net sales per buyer, and its growth over the same dates last year."""
-    sales = sales_with_prior_year(spark, source, _dated(where))
-    return _sales_per_member(sales, grains, "customer_id", "buyers", "ltv")
+    sales = _dated_sales(spark, source, where).transform(_with_buyer)
+    return _sales_per_member(sales, grains, "buyers", "ltv")
 
 
 def measure_channel_growth(
@@ -149,12 +157,15 @@ def measure_channel_growth(
     An unfinished period is therefore compared with the same days only. For a single channel's
     figure at any grain, filter on its ``channel_name``.
     """
-    sales = sales_with_prior_year(spark, source, {found_in("dim_channel"): True, **_dated(where)})
-    groups = totals_by_grain(
-        sales,
+    sales = _dated_sales(spark, source, {found_in("dim_channel"): True, **(where or {})})
+    cells = sales.transform(with_prior_year, sales.warehouse["dim_date"]).totals(
+        [*attributes_of(grains), "is_prior"], sales=F.sum(amounts.billed())
+    )
+    groups = roll_up(
+        cells,
         grains,
-        net_sales=F.sum(F.when(~F.col("is_prior"), amounts.billed())),
-        prior_sales=or_zero(F.sum(F.when(F.col("is_prior"), amounts.billed()))),
+        net_sales=F.sum(F.when(~F.col("is_prior"), F.col("sales"))),
+        prior_sales=or_zero(F.sum(F.when(F.col("is_prior"), F.col("sales")))),
     )
     with_sales = groups.where(F.col("net_sales").isNotNull())
     return with_sales.withColumn("growth", growth("net_sales", "prior_sales").value_or_zero)
@@ -171,25 +182,31 @@ def measure_on_time_delivery(
     """The share of all orders, delivered or not, with a delivery within the promised days."""
     sales = Star(spark, source, "fact_sales", where, keep_unmatched=True)
     attributes = attributes_of(grains)
-    orders = roll_up(
-        sales.transform(with_lead_days, sales.warehouse["dim_date"]).rows(attributes),
-        {name: (*by, "order_number") for name, by in grains.items()},
-        lead_days=F.min("lead_days"),
+    orders = totals_by_grain(
+        sales.transform(_with_repeated_order).transform(with_lead_days, sales.warehouse["dim_date"]),
+        widened(grains, "member"),
+        order_count=F.count("*"),
+        on_time_orders=F.count_if(F.col("lead_days") <= settings.targets.delivery_days),
     )
-    groups = orders.groupBy("grain", *attributes).agg(
-        F.count("*").alias("order_count"),
-        F.count_if(F.col("lead_days") <= settings.targets.delivery_days).alias("on_time_orders"),
+
+    def once_per_order(rows: str) -> Column:
+        counted = F.when(F.isnull("member"), F.col(rows)).otherwise(F.least(rows, F.lit(1)))
+        return F.sum(counted).alias(rows)
+
+    return (
+        orders.groupBy("grain", *attributes)
+        .agg(once_per_order("order_count"), once_per_order("on_time_orders"))
+        .withColumn("on_time_share", Ratio("on_time_orders", "order_count").value)
     )
-    return groups.withColumn("on_time_share", Ratio("on_time_orders", "order_count").value)
 
 
-def _is_not_a_date(attribute: str) -> bool:
+def is_not_a_date(attribute: str) -> bool:
     return DIMENSION_OF.get(attribute) is not DIM_DATE
 
 
 def in_last_year(where: Filters | None, settings: Settings) -> Filters:
     """The same filters, with the year before the as-of date in place of any on the calendar."""
-    others = {name: wanted for name, wanted in (where or {}).items() if _is_not_a_date(name)}
+    others = {name: wanted for name, wanted in (where or {}).items() if is_not_a_date(name)}
     return {"cal_year": settings.last_year, **others}
 
 
@@ -210,11 +227,10 @@ def measure_retention(
 
     def buyers(name: str, grains: Grains, where: Filters | None) -> DataFrame:
         sales = Star(spark, warehouse, "fact_sales", where, keep_unmatched=True)
-        sales = sales.transform(lambda rows: rows.withColumn("buyer", F.col("customer_id")))
-        cells = sales.totals([*attributes_of(grains), "buyer"])
-        return roll_up(cells, grains, **{name: F.count_distinct("buyer")})
+        cells = sales.transform(_with_buyer).totals([*attributes_of(grains), "member"])
+        return roll_up(cells, grains, **{name: F.count_distinct("member")})
 
-    undated = narrowed(grains, _is_not_a_date)
+    undated = narrowed(grains, is_not_a_date)
     last_year = buyers("last_year_buyers", undated, in_last_year(where, settings))
     return (
         with_figures(buyers("buyers", grains, where), last_year, undated)

@@ -1,6 +1,6 @@
 """Dashboard summaries that draw on all four facts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ from tallyhouse.measures.experience import (
     web_totals,
 )
 from tallyhouse.measures.grains import TOTAL
-from tallyhouse.measures.sales import in_last_year, margin_measures, sales_with_prior_year
-from tallyhouse.operators.dates import with_lead_days
-from tallyhouse.operators.frames import local_rows, named, side_by_side
+from tallyhouse.measures.sales import in_last_year, is_not_a_date, margin_measures
+from tallyhouse.operators.dates import a_year_later, with_lead_days
+from tallyhouse.operators.frames import named, side_by_side, stack
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.star import DIMENSION_OF, Filters, Star, found_in, passes, require_known
-from tallyhouse.schema import MONEY_TOTAL
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -128,38 +128,39 @@ def kpi_scorecard(
 def _sales_figures(
     warehouse: Warehouse, settings: Settings, where: Filters | None
 ) -> list[DataFrame]:
-    """One-row aggregates of the sales, with one shuffle for orders and narrow ones for buyers."""
-    sales = sales_with_prior_year(warehouse.spark, warehouse, where)
-    prior = F.col("is_prior")
-    seen = {"now": F.bool_or(~prior), "before": F.bool_or(prior)}
-    on_time = ~prior & (F.col("lead_days") <= settings.targets.delivery_days)
-
-    orders = (
-        sales.transform(with_lead_days, warehouse["dim_date"])
-        .rows()
-        .groupBy("order_number")
-        .agg(*named(seen), F.bool_or(on_time).alias("on_time"))
-        .agg(
-            F.count_if("now").alias("orders"),
-            F.count_if("before").alias("prior_orders"),
-            F.count_if("on_time").alias("on_time_orders"),
-        )
-    )
-    buyers = (
-        sales.rows()
-        .groupBy("customer_id")
-        .agg(*named(seen))
-        .agg(F.count_if("now").alias("buyers"), F.count_if("before").alias("prior_buyers"))
+    """One-row aggregates of the sales ``now`` in scope, on the ``prior`` dates and last year."""
+    undated = {name: wanted for name, wanted in (where or {}).items() if is_not_a_date(name)}
+    dates = {name: wanted for name, wanted in (where or {}).items() if name not in undated}
+    calendar = warehouse["dim_date"]
+    days = calendar.select(
+        F.col("date_id").alias("sale_date_id"),
+        passes(dates).alias("selected"),
+        (F.col("cal_year") == settings.last_year).alias("last_year"),
+        a_year_later("calendar_date").alias("anniversary"),
     )
-    money = sales.totals(
-        [],
-        net_sales=or_zero(F.sum(F.when(~prior, amounts.billed()))),
-        prior_sales=F.sum(F.when(prior, amounts.billed())),
-        cogs=or_zero(F.sum(F.when(~prior, amounts.cogs()))),
+    selected = calendar.where(passes(dates)).selectExpr("calendar_date anniversary", "true prior")
+    sales = (
+        with_lead_days(Star(warehouse.spark, warehouse, "fact_sales", undated).rows(), calendar)
+        .join(broadcast_if_small(days), "sale_date_id", "left")
+        .join(broadcast_if_small(selected), "anniversary", "left")
     )
-    last_year = Star(warehouse.spark, warehouse, "fact_sales", in_last_year(where, settings))
-    last_year_buyers = last_year.totals([], distinct={"last_year_buyers": "customer_id"})
-    return [orders, buyers, money, last_year_buyers]
+    now, prior = F.col("selected") if dates else F.lit(True), F.col("prior")
+
+    def distinct(member: str, **conditions: Column) -> DataFrame:
+        """Several distinct counts of one column, in one shuffle."""
+        seen = sales.groupBy(member).agg(*[F.bool_or(c).alias(n) for n, c in conditions.items()])
+        return seen.agg(*[F.count_if(name).alias(name) for name in conditions])
+
+    on_time = now & (F.col("lead_days") <= settings.targets.delivery_days)
+    return [
+        distinct("order_number", orders=now, prior_orders=prior, on_time_orders=on_time),
+        distinct("customer_id", buyers=now, prior_buyers=prior, last_year_buyers=F.col("last_year")),
+        sales.agg(
+            or_zero(F.sum(F.when(now, amounts.billed()))).alias("net_sales"),
+            F.sum(F.when(prior, amounts.billed())).alias("prior_sales"),
+            or_zero(F.sum(F.when(now, amounts.cogs()))).alias("cogs"),
+        ),
+    ]
 
 
 def measures_under_filters(
@@ -175,42 +176,44 @@ def measures_under_filters(
     whole. Each figure scans its table once, however many slices there are.
     """
     warehouse = open_warehouse(spark, source)
+    flags = [f"_in_slice_{number}" for number in range(len(slices))]
 
-    def sliced(table: str, slices: Mapping[str, Filters], where: Filters | None = None):
-        return _in_each_slice(Star(spark, warehouse, table, where, keep_unmatched=True), slices)
+    def flagged(table: str, adapt: Callable[[Filters], Filters] = dict) -> DataFrame:
+        """The table's rows, marked with the slices they are in once their filters are adapted."""
+        star = Star(spark, warehouse, table, adapt({}), keep_unmatched=True)
+        filters = [_as_far_as_they_reach(adapt(where), star) for where in slices.values()]
+        rows = star.rows(dict.fromkeys(attribute for where in filters for attribute in where))
+        return rows.withColumns(dict(zip(flags, map(passes, filters), strict=True)))
 
-    last_year = {name: in_last_year(where, settings) for name, where in slices.items()}
-    active = {name: active_staff(where) for name, where in slices.items()}
-    figures = {
-        "net_sales": (sliced("fact_sales", slices), F.sum(amounts.billed())),
-        "last_year_buyers": (
-            sliced("fact_sales", last_year, in_last_year(None, settings)),
-            F.count_distinct("customer_id"),
-        ),
-        "net_profit": (sliced("fact_finance", slices), F.sum("net_profit").cast(MONEY_TOTAL)),
-        "surveys": (sliced("fact_survey", slices), F.count("*")),
-        "sessions": (sliced("fact_web", slices), F.sum("sessions")),
-        "headcount": (sliced("dim_employee", active), F.count("*")),
-    }
-    parts = [
-        rows.groupBy("slice_name").agg(aggregate.alias(name))
-        for name, (rows, aggregate) in figures.items()
-    ]
-    names = local_rows(spark, [[name] for name in slices], "slice_name string")
-    return side_by_side([names, *parts], ["slice_name"]).withColumns(
-        {name: or_zero(name) for name in figures}
+    def by_flags(rows: DataFrame, **figure: Column) -> DataFrame:
+        return rows.groupBy(flags).agg(*named(figure))
+
+    last_year = flagged("fact_sales", lambda where: in_last_year(where, settings))
+    buyers = last_year.groupBy("customer_id").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
+    cells = stack(
+        [
+            by_flags(flagged("fact_sales"), net_sales=F.sum(amounts.billed())),
+            by_flags(buyers, last_year_buyers=F.count("*")),
+            by_flags(flagged("fact_finance"), net_profit=F.sum("net_profit")),
+            by_flags(flagged("fact_survey"), surveys=F.count("*")),
+            by_flags(flagged("fact_web"), sessions=F.sum("sessions")),
+            by_flags(flagged("dim_employee", active_staff), headcount=F.count("*")),
+            # A row of no figures that is in every slice, so that an empty slice is listed too.
+            spark.range(1).select([F.lit(True).alias(flag) for flag in flags]),
+        ]
+    )
+    membership = F.map_from_arrays(F.lit(list(slices)), F.array(flags))
+    return (
+        cells.select("*", F.explode(membership).alias("slice_name", "is_member"))
+        .where("is_member")
+        .groupBy("slice_name")
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in cells.columns if name not in flags])
     )
 
 
-def _in_each_slice(star: Star, slices: Mapping[str, Filters]) -> DataFrame:
-    """Each row once for every slice whose filters it passes, as far as they reach its table."""
-    attributes, memberships = {}, []
-    for name, where in slices.items():
-        require_known(where)
-        reaching = {attribute: where[attribute] for attribute in where if star.reaches(attribute)}
-        marks = [found_in(DIMENSION_OF[a].name) for a in reaching if a in DIMENSION_OF]
-        reaching |= dict.fromkeys(filter(star.reaches, marks), True)
-        attributes |= reaching
-        memberships.append(F.when(passes(reaching), name))
-    rows = star.rows(attributes).withColumn("slice_name", F.explode(F.array(*memberships)))
-    return rows.where(F.col("slice_name").isNotNull())
+def _as_far_as_they_reach(where: Filters, star: Star) -> Filters:
+    """The filters that apply to a table, each also requiring its dimension's row to exist."""
+    require_known(where)
+    reaching = {attribute: where[attribute] for attribute in where if star.reaches(attribute)}
+    marks = [found_in(DIMENSION_OF[name].name) for name in reaching if name in DIMENSION_OF]
+    return reaching | dict.fromkeys(filter(star.reaches, marks), True)

@@ -7,7 +7,7 @@ from tallyhouse.functions.odds import probability, smoothed_log_odds
 from tallyhouse.functions.ratios import or_zero
 from tallyhouse.operators.dates import with_dates, with_lead_days
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import hot_keys, lookup
 from tallyhouse.operators.star import Star
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.scratch import stage
@@ -81,7 +81,7 @@ def predict_late_delivery(
         weights_of("branch_id"),
         ["branch_id"],
         spread_by=["sale_id"],
-        counted_in=warehouse["fact_sales"],
+        hot=hot_keys(warehouse["fact_sales"], ["branch_id"]),
     )
     log_odds = base + or_zero("weight") + sum(weight(s) for s in signals if s != "branch_id")
     return scored.select("sale_id", "is_late", probability(log_odds).alias("late_probability"))

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import hot_keys, lookup
 from tallyhouse.sources.scratch import stage
 
 
@@ -58,5 +58,5 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges
     for end, other in (("left", "right"), ("right", "left")):
         targets = merge.toDF(end, f"new_{end}")
-        moved = lookup(moved, targets, [end], spread_by=[other], counted_in=edges)
+        moved = lookup(moved, targets, [end], spread_by=[other], hot=hot_keys(edges, [end]))
     return moved.select("new_left", "new_right").toDF("left", "right")

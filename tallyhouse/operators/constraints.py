@@ -5,14 +5,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import all_of, stack
 from tallyhouse.operators.joins import (
     broadcast_if_small,
     fits_in_broadcast,
+    hot_keys,
     lookup,
     with_true_size,
 )
+from tallyhouse.operators.repeats import repeated_keys, with_repeats
 from tallyhouse.schema import TABLES, Field, Table
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
 # Screened rows carry their faults in this column, as "kind:column" joined by commas.
@@ -34,45 +37,35 @@ def broken_rule(field: Field) -> Column | None:
     return F.expr(f"CASE {cases} END") if cases else None
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The key values that several rows hold, with their ``copies`` and any other aggregates."""
-    counted = rows.groupBy(*key).agg(F.count("*").alias("copies"), *aggregates)
-    return counted.where(F.col("copies") > 1)
+def _known_ids(dimensions: Warehouse, name: str, key: str) -> tuple[DataFrame, bool]:
+    """A dimension's ids under the name of a foreign key, and whether they join without a shuffle."""
+    ids = dimensions[name].selectExpr(f"{TABLES[name].id_column} AS {key}", f"true AS _{key}_known")
+    return (ids, fits_in_broadcast(ids)) if TABLES[name].grows else (broadcast_if_small(ids), True)
 
 
-def unmatched_keys(warehouse: Warehouse, columns: Mapping[str, Iterable[str]]) -> DataFrame:
-    """The foreign key values, null included, that their dimension lacks.
+def unmatched_keys(warehouse: Warehouse, table: str, keys: Iterable[str]) -> DataFrame:
+    """The values of a table's foreign keys, null included, that their dimension lacks.
 
-    ``columns`` lists the keys to check by table. The result has ``table_name``, ``column_name``,
-    ``missing_id`` and ``row_count``. Each table is scanned once and reduced to counts per value
-    before the one join, so neither the number of keys nor a hot value adds a shuffle of its rows.
+    The result has ``column_name``, ``missing_id`` and ``row_count``. All the small dimensions are
+    probed in one scan. For a large one, the key is reduced to counts per value before the join.
     """
-    links = [(table, column) for table in columns for column in columns[table]]
-    targets = [TABLES[table].foreign_keys[column] for table, column in links]
-    dimensions = list(dict.fromkeys(targets))
-
-    def values_in(name: str) -> DataFrame:
-        pairs = [f"{link}, {column}" for link, (table, column) in enumerate(links) if table == name]
-        return warehouse[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (link, id)")
-
-    def of_link(values: Iterable[object]) -> Column:
-        return F.lit(list(values))[F.col("link")]
-
-    used = stack(map(values_in, columns)).groupBy("link", "id").count()
-    known = stack(
-        warehouse[name].selectExpr(f"{number} AS dimension", f"{TABLES[name].id_column} AS id")
-        for number, name in enumerate(dimensions)
-    )
-    return (
-        used.withColumn("dimension", of_link(map(dimensions.index, targets)))
-        .join(known, ["dimension", "id"], "left_anti")
-        .select(
-            of_link(table for table, _ in links).alias("table_name"),
-            of_link(column for _, column in links).alias("column_name"),
-            F.col("id").alias("missing_id"),
-            F.col("count").alias("row_count"),
-        )
-    )
+    rows = probed = warehouse[table]
+    parts, misses = [], {}
+    for key in keys:
+        known, is_small = _known_ids(warehouse, TABLES[table].foreign_keys[key], key)
+        miss = F.struct(F.lit(key).alias("column_name"), F.col(key).alias("missing_id"))
+        if is_small:
+            probed = probed.join(known, key, "left")
+            misses[f"_{key}_known"] = miss
+        else:
+            counts = rows.groupBy(key).count().join(known, key, "left_anti")
+            parts.append(counts.select(miss.alias("miss"), "count"))
+    if misses:
+        each_miss = F.array([F.when(F.isnull(mark), miss) for mark, miss in misses.items()])
+        faulty = probed.where(~all_of(map(F.isnotnull, misses)))
+        found = faulty.select(F.explode(each_miss).alias("miss")).dropna()
+        parts.append(found.groupBy("miss").count())
+    return stack(parts).select("miss.*", F.col("count").alias("row_count"))
 
 
 def check_rows(
@@ -101,16 +94,15 @@ def _mark_unknown(
     A large dimension meets only the distinct values in use. The rows then meet the values that
     were missing, which are few in a healthy load, so they need no shuffle either way.
     """
-    dimension, key, mark = TABLES[field.dimension], field.name, f"_{field.name}_mark"
-    known = dimensions[dimension.name].selectExpr(
-        f"{dimension.id_column} AS {key}", f"true AS {mark}"
-    )
-    if not dimension.grows or fits_in_broadcast(known):
-        known = known if dimension.grows else broadcast_if_small(known)
-        return checked.join(known, key, "left"), F.col(key).isNotNull() & F.isnull(mark)
-    missing = rows.select(key).distinct().join(known, key, "left_anti")
-    missing = with_true_size(missing.withColumn(mark, F.lit(True)))
-    return lookup(checked, missing, [key], spread_by=row_key, counted_in=rows), F.col(mark)
+    key = field.name
+    known, is_small = _known_ids(dimensions, field.dimension, key)
+    if is_small:
+        return checked.join(known, key, "left"), F.isnotnull(key) & F.isnull(f"_{key}_known")
+    counts = stage(rows.groupBy(key).count())
+    missing = counts.join(known, key, "left_anti").selectExpr(key, f"true AS _{key}_missing")
+    hot = hot_keys(counts, [key], "count")
+    marked = lookup(checked, with_true_size(missing), [key], spread_by=row_key, hot=hot)
+    return marked, F.col(f"_{key}_missing")
 
 
 def screen(rows: DataFrame, table: Table, dimensions: Warehouse) -> DataFrame:
@@ -125,21 +117,17 @@ def screen(rows: DataFrame, table: Table, dimensions: Warehouse) -> DataFrame:
     else:
         distinct = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
         checked = check_rows(distinct, table.fields, dimensions, table.columns)
-        checked = _keep_least(checked, rows, table.primary_key, table.columns)
+        checked = _keep_least(checked, table.primary_key, table.columns)
         checked = _refuse_further_copies(checked, table)
     if table.business_key:
-        checked = _keep_least(checked, rows, [table.business_key], table.primary_key)
+        checked = _keep_least(checked, [table.business_key], table.primary_key)
     return checked
 
 
-def _keep_least(
-    checked: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def _keep_least(checked: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of the sound rows that share a key, refuse all but the first in ``order``."""
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    contested = repeated_keys(checked.where(is_sound()), key, F.min(place).alias("_first"))
-    contested = with_true_size(contested.drop("copies"))
-    joined = lookup(checked, contested, key, spread_by=order, counted_in=rows)
+    joined = with_repeats(checked, key, spread_by=order, _first=F.min(F.when(is_sound(), place)))
     loses = is_sound() & (place != F.col("_first"))
     reasons = F.when(loses, _duplicate(key)).otherwise(F.col(REASONS))
     return joined.withColumn(REASONS, reasons).select(*checked.columns)

@@ -1,6 +1,6 @@
 """Joins to the calendar. Its keys are opaque counters, so all date arithmetic goes through it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small
@@ -47,15 +47,20 @@ def with_date_keys(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def a_year_later(day: str) -> Column:
+    """The same date next year; 29 February becomes the 28th."""
+    return F.add_months(day, 12)
+
+
 def with_prior_year(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each sale on the same date a year later, marked ``is_prior``, if that day exists.
 
     Any calendar filter or grouping then selects a period's own sales together with those of the
-    same dates last year, in one scan. 29 February is repeated on the 28th.
+    same dates last year, in one scan.
     """
     anniversaries = calendar.select(
         F.col("date_id").alias("sale_date_id"),
-        F.add_months("calendar_date", 12).alias("_anniversary"),
+        a_year_later("calendar_date").alias("_anniversary"),
     )
     days = calendar.select("calendar_date", "date_id").toDF("_anniversary", "_anniversary_id")
     is_prior = F.col("is_prior")

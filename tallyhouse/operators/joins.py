@@ -40,10 +40,14 @@ def with_true_size(table: DataFrame) -> DataFrame:
     return table if fits_in_broadcast(table) else stage(table)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold over 1/MAX_HOT_KEYS of the rows; so there are fewer than that many."""
-    total = rows.agg(F.count("*")).scalar()
-    return rows.groupBy(*keys).count().where(F.col("count") * MAX_HOT_KEYS > total).select(*keys)
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The keys that hold over 1/MAX_HOT_KEYS of the rows; so there are fewer than that many.
+
+    ``weight`` names a column of row counts, for rows that have been counted already.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(*keys).agg(size.alias("_rows"))
+    return sizes.where(F.col("_rows") * MAX_HOT_KEYS > rows.agg(size).scalar()).select(*keys)
 
 
 def lookup(
@@ -53,20 +57,20 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "left",
-    counted_in: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join to a table that has one row per key, however skewed ``rows`` are.
 
     A small table is broadcast. Beyond that size, the rows of hot and null keys are salted over
     the shuffle partitions by a hash of ``spread_by``, and only the table's hot rows are copied to
     meet them. The salt depends on values alone, so a retried task sends each row the same way.
-    ``counted_in`` is a cheaper frame with the same keys in which to find the hot ones.
+    ``hot`` supplies the ``hot_keys`` where they can be had more cheaply than from ``rows``.
     """
     if fits_in_broadcast(table):
         return rows.join(table, list(keys), how)
 
     salts = shuffle_partitions(rows) * 4
-    hot = hot_keys(rows if counted_in is None else counted_in, keys)
+    hot = hot_keys(rows, keys) if hot is None else hot
     hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     is_ordinary = F.isnull("_hot") & all_of(F.col(key).isNotNull() for key in keys)
     salt = F.when(is_ordinary, 0).otherwise(F.pmod(F.hash(*spread_by), F.lit(salts)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import Ratio
 from tallyhouse.operators.frames import all_of, named, sums_of
-from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, lookup
+from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, hot_keys, lookup
 from tallyhouse.schema import DIMENSIONS, FACTS, MONTH, TABLES, Table
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
@@ -80,6 +80,9 @@ class Star:
     A filter keeps the rows whose dimension row passes it, and does not reach a table that has no
     link to that dimension. Rows whose key is missing from a joined dimension are left out, or with
     ``keep_unmatched`` get null attributes. The calendar is joined on a sale's own date.
+
+    Of a fact that is stored by month, only the filtered months are read. Turn ``skip_months`` off
+    if a ``transform`` is going to move rows to other dates.
     """
 
     def __init__(
@@ -90,6 +93,7 @@ class Star:
         where: Filters | None = None,
         *,
         keep_unmatched: bool = False,
+        skip_months: bool = True,
     ):
         self.warehouse = open_warehouse(spark, source)
         self._table = TABLES[table]
@@ -98,7 +102,7 @@ class Star:
         require_known(where)
         self._filters = {name: where[name] for name in where if self._dimension_with(name)}
 
-        months = {name: where[name] for name in MONTH if name in self._filters}
+        months = {name: where[name] for name in MONTH if skip_months and name in self._filters}
         rows = self.warehouse.in_months(table, passes(months)) if months else self.warehouse[table]
         own = {n: where[n] for n in self._table.columns if n in where and n not in self._filters}
         self._scanned = self._rows = rows.where(passes(own)) if own else rows
@@ -188,13 +192,9 @@ class Star:
         """Shuffle joins, salted by ``spread_by`` where one key can still have many rows."""
         for link in links:
             if spread_by:
+                hot = hot_keys(self._scanned, [link.key])
                 rows = lookup(
-                    rows,
-                    link.members,
-                    [link.key],
-                    spread_by=spread_by,
-                    how=link.how,
-                    counted_in=self._scanned,
+                    rows, link.members, [link.key], spread_by=spread_by, how=link.how, hot=hot
                 )
             else:
                 rows = rows.join(link.members, link.key, link.how)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import local_rows, stack
 from tallyhouse.schema import Table
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import staging_scope
 from tallyhouse.sources.store import TableStore
 
@@ -28,6 +29,8 @@ UNTIL_CAUGHT_UP = Pace()
 
 def read_arrivals(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
     """A landed table as a stream of its files."""
+    if not Location(spark, f"{source}/{table.name}.parquet").exists():
+        raise FileNotFoundError(f"There is no {table.name}.parquet in {source}.")
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may be one file as well as a folder of them.
     return reader.parquet(f"{source}/{{{table.name}.parquet}}")

@@ -49,7 +49,7 @@ def orphans_under(column: str) -> Column:
 def audit_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Sales that no report by a dimension can show: their key is unknown there, or is null."""
     keys = {name: f"{name}_id" for name in SALES_DIMENSIONS}
-    unmatched = unmatched_keys(open_warehouse(spark, source), {"fact_sales": keys.values()})
+    unmatched = unmatched_keys(open_warehouse(spark, source), "fact_sales", keys.values())
     counts = unmatched.agg(*[orphans_under(key).alias(name) for name, key in keys.items()])
     return counts.unpivot([], list(keys), "dimension_name", "orphans")
 

@@ -59,7 +59,7 @@ class OrphanCheck(Check):
     @staticmethod
     def measure_together(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
         keys = [check.measure for check in checks]
-        unmatched = unmatched_keys(warehouse, {checks[0].table: dict.fromkeys(keys)})
+        unmatched = unmatched_keys(warehouse, checks[0].table, dict.fromkeys(keys))
         return unmatched.agg(*map(orphans_under, keys))
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import broken_rule, repeated_keys, unmatched_keys
+from tallyhouse.operators.constraints import broken_rule, unmatched_keys
 from tallyhouse.operators.frames import named, stack
+from tallyhouse.operators.repeats import repeated_keys
 from tallyhouse.schema import WAREHOUSE_TABLES, Table
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
@@ -36,7 +37,7 @@ def unique_key_violations(spark: SparkSession, source: Source) -> DataFrame:
             F.lit(table.name).alias("table_name"),
             F.lit("|".join(key)).alias("key_name"),
             F.concat_ws("|", *[F.col(name).cast("string") for name in key]).alias("key_value"),
-            "copies",
+            F.col("holders").alias("copies"),
         )
         for table in WAREHOUSE_TABLES
         for key in table.unique_keys
@@ -45,6 +46,11 @@ def unique_key_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Each id that a foreign key holds and its dimension lacks. A null is no violation here."""
-    keys = {table.name: table.foreign_keys for table in WAREHOUSE_TABLES if table.foreign_keys}
-    unmatched = unmatched_keys(open_warehouse(spark, source), keys)
-    return unmatched.where(F.col("missing_id").isNotNull())
+    warehouse = open_warehouse(spark, source)
+    return stack(
+        unmatched_keys(warehouse, table.name, table.foreign_keys)
+        .dropna(subset="missing_id")
+        .select(F.lit(table.name).alias("table_name"), "*")
+        for table in WAREHOUSE_TABLES
+        if table.foreign_keys
+    )

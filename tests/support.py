@@ -1,12 +1,17 @@
-"""Comparing results with DuckDB and with each other."""
+"""Comparing results with DuckDB and with each other, and disturbing jobs on purpose."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import TableStore
 from tallyhouse.schema import TABLES
 
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -59,3 +64,40 @@ def values(result: DataFrame, *columns: str) -> list:
 
 def _nulls_last(row: tuple) -> list:
     return [(value is None, 0 if value is None else value) for value in row]
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def broadcasts_off(spark: SparkSession) -> AbstractContextManager[None]:
+    return session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped as it writes a table, once ``after`` such writes are done."""
+    write, allowed = TableStore._write, iter(range(after))
+
+    def write_or_stop(store: TableStore, name: str, *arguments: object) -> str | None:
+        if name == table and next(allowed, None) is None:
+            raise Stopped("stopped for the test")
+        return write(store, name, *arguments)
+
+    with patch.object(TableStore, "_write", write_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

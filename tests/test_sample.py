@@ -1,0 +1,62 @@
+"""Sample data keeps the warehouse's rules, is repeatable and has the intended statistics."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyhouse import kpis, open_warehouse
+from tallyhouse.plans.reporting import quality_gate
+from tallyhouse.sample import facts
+from tallyhouse.sample.warehouse import build_warehouse
+from tallyhouse.validation import violations
+from tallyhouse.validation.profiles import profile_row_counts
+from tests.awkward import fill_awkwardly
+from tests.support import assert_same_rows, session_setting, values
+
+
+@pytest.fixture(scope="module")
+def full_size(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("sample"))
+    build_warehouse(spark, folder)
+    return open_warehouse(spark, folder)
+
+
+def test_a_full_size_warehouse_breaks_no_rule_and_passes_the_gate(spark, full_size):
+    assert sum(values(profile_row_counts(spark, full_size), "row_count")) == 1_000_022
+    assert violations.row_rule_violations(spark, full_size).isEmpty()
+    assert violations.unique_key_violations(spark, full_size).isEmpty()
+    assert violations.foreign_key_violations(spark, full_size).isEmpty()
+    assert set(values(quality_gate(spark, full_size), "status")) == {"PASS"}
+
+
+@pytest.mark.parametrize(
+    "report, metric, expected, tolerance",
+    [
+        (kpis.kpi_sales_vs_budget, "net_sales", 26_700_000, 300_000),
+        (kpis.kpi_gross_margin, "margin_pct", 32.4, 0.2),
+        (kpis.kpi_on_time_delivery, "on_time_pct", 80, 0.5),
+        (kpis.kpi_expense_ratio, "expense_pct", 15, 0.001),
+        (kpis.kpi_nps, "nps", -24.8, 1.5),
+        (kpis.kpi_customer_retention, "retention_pct", 99.5, 0.3),
+        (kpis.kpi_conversion_rate, "conversion_pct", 5, 1.2),
+        (kpis.kpi_inventory_turnover, "turnover", 42, 0.5),
+        (kpis.kpi_employee_productivity, "sellers", 851, 15),
+    ],
+)
+def test_a_full_year_lands_where_the_distributions_predict(
+    spark, full_size, report, metric, expected, tolerance
+):
+    mean = report(spark, full_size).where("cal_year = 2024").agg(F.avg(metric)).first()[0]
+    assert float(mean) == pytest.approx(expected, abs=tolerance)
+
+
+@pytest.mark.parametrize("table", ["fact_sales", "fact_finance", "fact_survey", "fact_web"])
+def test_facts_fit_awkward_dimensions_and_depend_only_on_the_seed(spark, landing, table):
+    warehouse, build = open_warehouse(spark, fill_awkwardly(landing)), getattr(facts, f"build_{table}")
+    built = build(spark, warehouse)
+    rows = built.collect()
+
+    unknown = violations.foreign_key_violations(spark, warehouse.replacing(**{table: built}))
+    assert rows and unknown.where(F.col("table_name") == table).isEmpty()
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        assert_same_rows(build(spark, warehouse).collect(), rows)
+    assert set(build(spark, warehouse, seed=1).collect()) != set(rows)
