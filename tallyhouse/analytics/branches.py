@@ -1,4 +1,4 @@
-"""Branch-by-month tables that bring several facts together. Each fact is added up before it joins."""
+"""Branch-by-month tables over several facts, each of which is added up before it joins."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

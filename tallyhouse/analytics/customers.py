@@ -143,7 +143,8 @@ def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("gross_sales").alias("group_sales"),
         )
     )
-    return lookup(accounts, with_true_size(groups), ["component"], spread_by=["customer_id"]).select(
+    grouped = lookup(accounts, with_true_size(groups), ["component"], spread_by=["customer_id"])
+    return grouped.select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -91,7 +91,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     add("--target", required="source" not in parameters, help="folder to store the tables in")
     if "settings" in parameters:
         add("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="today, as yyyy-mm-dd")
-        add("--year", type=int, help="year of the single-year reports; by default the last full one")
+        add("--year", type=int, help="year of single-year reports; by default the last full one")
         add("--targets", type=_targets_from, default=Targets(), help="JSON file of changed targets")
         add("--discount-per-unit", action="store_true", help="in KPIs, discount every unit")
     if "pace" in parameters:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
@@ -29,6 +29,12 @@ def kpi_nps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS)
     ).orderBy(*QUARTER)
 
 
+def buys_next_year() -> Column:
+    """Over one row per customer and year of purchase, whether the very next year has one too."""
+    next_bought = F.lead("cal_year").over(Window.partitionBy("customer_id").orderBy("cal_year"))
+    return next_bought.eqNullSafe(F.col("cal_year") + 1)
+
+
 def yearly_retention(
     spark: SparkSession, source: Source, settings: Settings, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -38,14 +44,13 @@ def yearly_retention(
     """
     sales = Star(spark, source, "fact_sales")
     active = sales.warehouse["dim_customer"].where("customer_active").select("customer_id", *by)
-    next_year_bought = F.lead("cal_year").over(Window.partitionBy("buyer").orderBy("cal_year"))
     return (
         sales.rows(["cal_year"])
-        .select(F.col("customer_id").alias("buyer"), "cal_year")
+        .select("customer_id", "cal_year")
         .distinct()
-        .withColumn("returns", next_year_bought == F.col("cal_year") + 1)
+        .withColumn("returns", buys_next_year())
         .where(F.col("cal_year") <= settings.last_year)
-        .join(active, F.col("buyer") == F.col("customer_id"))
+        .join(active, "customer_id")
         .groupBy(*by, "cal_year")
         .agg(F.count("*").alias("customers"), F.count_if("returns").alias("retained"))
     )
@@ -75,19 +80,19 @@ def kpi_product_satisfaction(
         ["product_name", "category"], surveys=F.count("*"), points=F.sum("product_score")
     )
     score = Ratio("points", "surveys")
-    return products.where(F.col("surveys") >= settings.targets.min_surveys).select(
-        "product_name",
-        "category",
-        "surveys",
-        score.value.alias("mean_score"),
-        met_status(score > settings.targets.product_score),
+    return (
+        products.where(F.col("surveys") >= settings.targets.min_surveys)
+        .withColumn("mean_score", score.value)
+        .withColumn("status", met_status(score > settings.targets.product_score))
+        .drop("points")
+        .orderBy(F.desc("mean_score"), "product_name", "category")
     )
 
 
 def kpi_customer_ltv(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Yearly net sales per buyer in each segment, against the segment's previous year with sales."""
+    """Yearly net sales per buyer in each segment, against its previous year with sales."""
     sales = Star(spark, source, "fact_sales")
     segments = (
         sales.rows(["cal_year"])

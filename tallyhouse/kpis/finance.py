@@ -16,6 +16,7 @@ def kpi_branch_ebitda(
     """Net profit as a percentage of sales for every ledger posting of the report year.
 
     The ledger holds no interest, tax or depreciation, so the business reads this as its EBITDA.
+    The report is as long as the year's ledger, so unlike the others it is not sorted.
     """
     shown = ["branch_name", "branch_city", *QUARTER]
     postings = Star(spark, source, "fact_finance", {"cal_year": settings.report_year}).rows(shown)
@@ -52,7 +53,7 @@ def kpi_branch_roi(spark: SparkSession, source: Source, settings: Settings = DEF
         investment.alias("investment"),
         roi.value.alias("roi_pct"),
         met_status(roi > settings.targets.roi_pct),
-    )
+    ).orderBy("branch_name", "cal_year")
 
 
 def kpi_liquidity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import HOLIDAYS, day_attributes
 from tallyhouse.loads.screening import set_aside_refused
-from tallyhouse.operators.constraints import screen
+from tallyhouse.operators.constraints import screen_table
 from tallyhouse.operators.frames import named
 from tallyhouse.schema import DIM_CUSTOMER
 from tallyhouse.settings import DEFAULTS, Settings
@@ -25,8 +25,8 @@ def load_customer_dimension(
     landed, store = open_warehouse(spark, source), open_store(spark, target)
     loaded_at = F.lit(settings.as_of).cast("timestamp_ntz")
     with staging_scope():
-        checked = screen(landed.conformed("dim_customer"), DIM_CUSTOMER, landed)
-        customers = set_aside_refused(store, "dim_customer", checked).select(
+        screened = screen_table(landed.conformed("dim_customer"), DIM_CUSTOMER, landed)
+        customers = set_aside_refused(store, "dim_customer", screened).select(
             *DIM_CUSTOMER.columns, loaded_at.alias("created_at"), loaded_at.alias("modified_at")
         )
         return store.replace("dim_customer", customers)

@@ -9,7 +9,7 @@ from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import or_zero, percent
 from tallyhouse.functions.scores import answers
 from tallyhouse.loads.screening import set_aside_refused
-from tallyhouse.operators.constraints import check_rows
+from tallyhouse.operators.constraints import screen_table
 from tallyhouse.operators.dates import for_every_month
 from tallyhouse.operators.frames import named, stack
 from tallyhouse.operators.ranking import number_rows
@@ -35,8 +35,8 @@ def load_survey_fact(spark: SparkSession, source: Source, target: str | None = N
         answers(F.col("service_score"), F.col("product_score"))
     )
     with staging_scope():
-        checked = check_rows(responses, FACT_SURVEY.fields, landed, FACT_SURVEY.primary_key)
-        sound = set_aside_refused(store, "fact_survey", checked)
+        screened = screen_table(responses, FACT_SURVEY, landed)
+        sound = set_aside_refused(store, "fact_survey", screened)
         sound = sound.withColumnRenamed("survey_id", "source_survey_id")
         numbered = number_rows(sound, "source_survey_id", "survey_id")
         return store.replace("fact_survey", numbered.select("survey_id", *sound.columns))

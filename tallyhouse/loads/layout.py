@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.star import Star
-from tallyhouse.schema import MONTH, TABLES
+from tallyhouse.operators.joins import broadcast_if_small, row_origin
+from tallyhouse.schema import MONTH, TABLES, Table
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.store import TableStore, open_store
-from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
+from tallyhouse.sources.store import open_store
+from tallyhouse.sources.warehouse import Source, open_warehouse
 
 LOOKUP_KEYS = {
     "fact_sales": "product_id",
@@ -22,25 +22,23 @@ LOOKUP_KEYS = {
 SALES_KEYS = ("product_id", "customer_id", "branch_id", "status_id", "channel_id")
 
 
-def write_clustered(
-    warehouse: Warehouse, store: TableStore, name: str, key: str, label: str | None = None
-) -> DataFrame:
-    """Store a fact by month, ordered by key and date; unknown dates share a null month.
+def by_month(rows: DataFrame, table: Table, key: str, calendar: DataFrame) -> DataFrame:
+    """Arrange a fact for writing by month, ordered by key and date; unknown dates have no month.
 
-    Files hold ranges of about equal size, so a busy month or key is split over many. The last
-    range column, the input partition, splits even rows that agree in everything else.
+    Tasks get ranges of about equal size, so a busy month or key is split over many files, and so
+    are rows that agree in everything.
     """
-    table = TABLES[name]
-    order = [*MONTH, key, table.key_to("dim_date")]
-    arranged = (
-        Star(warehouse.spark, warehouse, name, keep_unmatched=True)
-        .rows(MONTH)
-        .select(*table.columns, *MONTH, F.spark_partition_id().alias("_origin"))
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
+    date_key = table.key_to("dim_date")
+    days = calendar.select(F.col("date_id").alias(date_key), "calendar_date", *MONTH)
+    order = [*MONTH, key, "calendar_date", date_key]
+    tie_break = row_origin(rows) if table.key_width > 1 else F.col(table.id_column)
+    return (
+        rows.withColumn("_tie_break", tie_break)
+        .join(broadcast_if_small(days), date_key, "left")
+        .repartitionByRange(*order, "_tie_break")
         .sortWithinPartitions(*order)
+        .select(*table.columns, *MONTH)
     )
-    return store.replace(name, arranged, label=label, partition_by=MONTH)
 
 
 def layout_report(stored: DataFrame, name: str, key: str) -> DataFrame:
@@ -79,7 +77,8 @@ def cluster_fact_tables(
 
     def lay_out(name: str) -> DataFrame:
         label = f"{keys[name]}-{warehouse.fingerprint([name, 'dim_date'])}"
-        stored = write_clustered(warehouse, store, name, keys[name], label)
+        rows = by_month(warehouse[name], TABLES[name], keys[name], warehouse["dim_date"])
+        stored = store.replace(name, rows, label=label, partition_by=MONTH)
         return layout_report(stored, name, keys[name])
 
     return stack(run_concurrently(spark, lay_out, keys))

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import or_zero
-from tallyhouse.loads.screening import (
-    quarantine_of,
-    refused_rows,
-    require_dimensions,
-    set_aside_refused,
-)
-from tallyhouse.operators.constraints import check_rows, is_sound
+from tallyhouse.loads.screening import quarantine_of, require_dimensions, set_aside_refused
+from tallyhouse.operators.constraints import Screened, screen_rows
 from tallyhouse.operators.dates import with_date_key, with_date_keys
 from tallyhouse.operators.frames import side_by_side
 from tallyhouse.operators.joins import broadcast_if_small, lookup, with_true_size
@@ -35,13 +30,13 @@ _SALE_COLUMNS = FACT_SALES.columns[1:]
 _KEPT_FROM_FEED = [name for name in ORDER_FEED.columns if name != "remarks"]
 
 
-def _checked_as_sales(messages: DataFrame, dimensions: Warehouse) -> DataFrame:
+def _screen_as_sales(messages: DataFrame, dimensions: Warehouse) -> Screened:
     """Round the amounts to cents, look up the calendar keys and apply the sales fact's rules."""
     in_cents = {f.name: F.col(f.name).cast(MONEY) for f in _SALE_FIELDS if f.type == MONEY}
     sales = with_date_keys(messages.withColumns(in_cents), dimensions["dim_date"])
     # The date keys have just come from the calendar, so only their presence is left to check.
     fields = [replace(f, dimension=None) if f.dimension == "dim_date" else f for f in _SALE_FIELDS]
-    return check_rows(sales, fields, dimensions, ["message_id"])
+    return screen_rows(stage(sales), fields, dimensions, ["message_id"])
 
 
 def load_sales_fact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -55,7 +50,7 @@ def load_sales_fact(spark: SparkSession, source: Source, target: str | None = No
     require_dimensions(landed, FACT_SALES.foreign_keys.values())
     orders = latest_per_order(landed.conformed("order_feed"), _KEPT_FROM_FEED)
     with staging_scope():
-        sound = set_aside_refused(store, "order_feed", _checked_as_sales(orders, landed))
+        sound = set_aside_refused(store, "order_feed", _screen_as_sales(orders, landed))
         numbered = number_rows(sound.select("message_id", *_SALE_COLUMNS), "message_id", "sale_id")
         stored = store.replace("fact_sales", numbered.select(FACT_SALES.columns))
 
@@ -79,22 +74,19 @@ def append_new_orders(spark: SparkSession, source: Source, target: str | None =
         store.replace("fact_sales", landed["fact_sales"])
     stored = store.read("fact_sales", FACT_SALES.ddl)
 
-    messages = landed.conformed("order_feed").select(_KEPT_FROM_FEED).distinct()
-    messages = messages.withColumn("batch_month", F.trunc(F.col("received_at").cast("date"), "month"))
-    checked = stage(_checked_as_sales(messages, landed))
-    _add_to_quarantine(store, refused_rows(checked).drop("batch_month"))
-
-    first_message = F.min(F.struct("batch_month", "message_id", *_SALE_COLUMNS[1:]))
-    new_orders = (
-        checked.where(is_sound())
-        .groupBy("order_number")
-        .agg(first_message.alias("first"))
-        .select("order_number", "first.*")
-        .join(stored.select("order_number").distinct(), "order_number", "left_anti")
-    )
+    month = F.trunc(F.col("received_at").cast("date"), "month")
+    feed = landed.conformed("order_feed").select(*_KEPT_FROM_FEED, month.alias("batch_month"))
     with staging_scope():
+        loadable, refused = _screen_as_sales(feed.distinct(), landed)
+        _add_to_quarantine(store, refused.drop("batch_month"))
+        new_orders = (
+            loadable.groupBy("order_number")
+            .agg(F.min(F.struct("batch_month", "message_id", *_SALE_COLUMNS[1:])).alias("first"))
+            .select("order_number", "first.*")
+            .join(stored.select("order_number").distinct(), "order_number", "left_anti")
+        )
         _commit_batches(store, stage(new_orders), stored.agg(F.max("sale_id")).first()[0] or 0)
-    return _batch_report(store, checked)
+    return _batch_report(store, feed)
 
 
 def _add_to_quarantine(store: TableStore, refused: DataFrame) -> None:
@@ -117,7 +109,7 @@ def _commit_batches(store: TableStore, orders: DataFrame, last_sale_id: int) ->
         last_sale_id += size
 
 
-def _batch_report(store: TableStore, messages: DataFrame) -> DataFrame:
+def _batch_report(store: TableStore, feed: DataFrame) -> DataFrame:
     batches = (
         store.read("fact_sales", "sale_id bigint, batch_month date")
         .groupBy("batch_month")
@@ -127,7 +119,7 @@ def _batch_report(store: TableStore, messages: DataFrame) -> DataFrame:
             F.max("sale_id").alias("last_sale_id"),
         )
     )
-    arrivals = messages.groupBy("batch_month").agg(F.count("*").alias("messages"))
+    arrivals = feed.groupBy("batch_month").agg(F.count_distinct("message_id").alias("messages"))
     # One row per month; the rows from before any batch have no month and so come first.
     so_far = Window.orderBy("batch_month")
     return (

@@ -1,18 +1,18 @@
 """The full refresh of all eleven tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import or_zero
-from tallyhouse.loads.layout import LOOKUP_KEYS, write_clustered
+from tallyhouse.loads.layout import LOOKUP_KEYS, by_month
 from tallyhouse.loads.screening import quarantine_of, require_dimensions, set_aside_refused
-from tallyhouse.operators.constraints import screen
-from tallyhouse.operators.frames import local_rows, side_by_side
-from tallyhouse.schema import DIMENSIONS, FACTS, WAREHOUSE_TABLES, Table
+from tallyhouse.operators.constraints import screen_table
+from tallyhouse.operators.frames import local_rows, stack
+from tallyhouse.schema import DIMENSIONS, FACTS, MONTH, WAREHOUSE_TABLES, Table
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import staging_scope
 from tallyhouse.sources.store import TableStore, open_store
-from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
+from tallyhouse.sources.warehouse import Source, open_warehouse
 
 LOAD_REPORT = "reports/full_refresh"
 LOAD_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_refused bigint"
@@ -36,32 +36,33 @@ def warehouse_full_refresh(
     stores the large facts by month and lookup key. Returns the rows read, loaded and refused.
     """
     landed, store = open_warehouse(spark, source), open_store(spark, target)
-    accepted: dict[str, DataFrame] = {}
-    screened = Warehouse(spark, accepted.__getitem__)
+    sound: dict[str, DataFrame] = {}
 
-    def accept(table: Table) -> None:
-        checked = screen(landed.conformed(table.name), table, screened)
-        sound = set_aside_refused(store, table.name, checked)
-        accepted[table.name] = sound.select(table.columns)
+    def screen(table: Table) -> None:
+        screened = screen_table(landed.conformed(table.name), table, landed.replacing(**sound))
+        sound[table.name] = set_aside_refused(store, table.name, screened)
 
-    def publish(table: Table) -> tuple[str, int, int, int]:
-        if clustered and table.name in LOOKUP_KEYS:
-            stored = write_clustered(screened, store, table.name, LOOKUP_KEYS[table.name])
+    def publish(table: Table) -> None:
+        name, rows = table.name, sound[table.name]
+        if clustered and name in LOOKUP_KEYS:
+            rows = by_month(rows, table, LOOKUP_KEYS[name], sound["dim_date"])
+            sound[name] = store.replace(name, rows, partition_by=MONTH)
         else:
-            stored = store.replace(table.name, accepted[table.name])
-        refused = store.read(quarantine_of(table.name), "copies bigint")
-        counts = [
-            landed[table.name].agg(F.count("*").alias("read")),
-            stored.agg(F.count("*").alias("loaded")),
-            refused.agg(or_zero(F.sum("copies")).alias("refused")),
-        ]
-        return table.name, *side_by_side(counts).first()
+            sound[name] = store.replace(name, rows)
 
     with staging_scope():
-        run_concurrently(spark, accept, [table for table in DIMENSIONS if not table.foreign_keys])
-        run_concurrently(spark, accept, [table for table in DIMENSIONS if table.foreign_keys])
-        require_dimensions(screened, accepted)
-        run_concurrently(spark, accept, FACTS)
-        counts = run_concurrently(spark, publish, DIMENSIONS)
-        counts += run_concurrently(spark, publish, FACTS)
+        run_concurrently(spark, screen, [table for table in DIMENSIONS if not table.foreign_keys])
+        run_concurrently(spark, screen, [table for table in DIMENSIONS if table.foreign_keys])
+        require_dimensions(landed.replacing(**sound), sound)
+        run_concurrently(spark, publish, DIMENSIONS)
+        run_concurrently(spark, screen, FACTS)
+        run_concurrently(spark, publish, FACTS)
+
+    def count(name: str) -> Row:
+        refused = store.read(quarantine_of(name), "copies bigint")
+        outcomes = [landed[name].selectExpr("1 read"), sound[name].selectExpr("1 loaded"), refused]
+        figures = F.lit(name), F.count("read"), F.count("loaded"), or_zero(F.sum("copies"))
+        return stack(outcomes).agg(*figures).first()
+
+    counts = run_concurrently(spark, count, [table.name for table in WAREHOUSE_TABLES])
     return store.replace(LOAD_REPORT, local_rows(spark, counts, LOAD_REPORT_SCHEMA))

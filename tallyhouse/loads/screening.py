@@ -3,11 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import REASONS, is_sound
+from tallyhouse.operators.constraints import Screened
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,13 +27,7 @@ def quarantine_of(table: str) -> str:
     return f"quarantine/{table}"
 
 
-def refused_rows(checked: DataFrame) -> DataFrame:
-    """The checked rows that break a rule, with their reasons as an array."""
-    return checked.where(~is_sound()).withColumn(REASONS, F.split(REASONS, ","))
-
-
-def set_aside_refused(store: TableStore, table: str, checked: DataFrame) -> DataFrame:
-    """Replace the table's quarantine and return the other rows; the checks run only once."""
-    checked = stage(checked)
-    store.replace(quarantine_of(table), refused_rows(checked))
-    return checked.where(is_sound()).drop(REASONS, "copies")
+def set_aside_refused(store: TableStore, table: str, screened: Screened) -> DataFrame:
+    """Replace the table's quarantine with the refused rows, and return the sound ones."""
+    store.replace(quarantine_of(table), screened.refused)
+    return screened.sound

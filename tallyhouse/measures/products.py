@@ -48,7 +48,8 @@ def measure_top_product_share(
     )
     sold = stage(value_levels(products, "net_sales", group))
     unsold = _unsold_products(Star(spark, warehouse, "dim_product", where), sold, grains)
-    levels = stack([sold, unsold]).groupBy(*group, "net_sales").agg(F.sum("members").alias("members"))
+    members = F.sum("members").alias("members")
+    levels = stack([sold, unsold]).groupBy(*group, "net_sales").agg(members)
 
     is_top = percent(F.col("ahead") + 1, "population") <= settings.targets.top_products_pct
     level_sales = F.col("net_sales") * F.col("members")

@@ -181,9 +181,9 @@ def measure_on_time_delivery(
 ) -> DataFrame:
     """The share of all orders, delivered or not, with a delivery within the promised days."""
     sales = Star(spark, source, "fact_sales", where, keep_unmatched=True)
-    attributes = attributes_of(grains)
+    calendar = sales.warehouse["dim_date"]
     orders = totals_by_grain(
-        sales.transform(_with_repeated_order).transform(with_lead_days, sales.warehouse["dim_date"]),
+        sales.transform(_with_repeated_order).transform(with_lead_days, calendar),
         widened(grains, "member"),
         order_count=F.count("*"),
         on_time_orders=F.count_if(F.col("lead_days") <= settings.targets.delivery_days),
@@ -194,7 +194,7 @@ def measure_on_time_delivery(
         return F.sum(counted).alias(rows)
 
     return (
-        orders.groupBy("grain", *attributes)
+        orders.groupBy("grain", *attributes_of(grains))
         .agg(once_per_order("order_count"), once_per_order("on_time_orders"))
         .withColumn("on_time_share", Ratio("on_time_orders", "order_count").value)
     )

@@ -144,7 +144,8 @@ def _sales_figures(
         .join(broadcast_if_small(days), "sale_date_id", "left")
         .join(broadcast_if_small(selected), "anniversary", "left")
     )
-    now, prior = F.col("selected") if dates else F.lit(True), F.col("prior")
+    now = F.col("selected") if dates else F.lit(True)
+    prior, last_year = F.col("prior"), F.col("last_year")
 
     def distinct(member: str, **conditions: Column) -> DataFrame:
         """Several distinct counts of one column, in one shuffle."""
@@ -154,7 +155,7 @@ def _sales_figures(
     on_time = now & (F.col("lead_days") <= settings.targets.delivery_days)
     return [
         distinct("order_number", orders=now, prior_orders=prior, on_time_orders=on_time),
-        distinct("customer_id", buyers=now, prior_buyers=prior, last_year_buyers=F.col("last_year")),
+        distinct("customer_id", buyers=now, prior_buyers=prior, last_year_buyers=last_year),
         sales.agg(
             or_zero(F.sum(F.when(now, amounts.billed()))).alias("net_sales"),
             F.sum(F.when(prior, amounts.billed())).alias("prior_sales"),

@@ -84,7 +84,9 @@ def evaluate_targets(
         for kpi, ratio in ratios.items()
     ]
     rows = months.withColumn("headcount", headcount).select(F.inline(F.array(*metrics)), *MONTH)
-    return judge_metrics(rows, target_table(spark, settings.targets) if targets is None else targets)
+    if targets is None:
+        targets = target_table(spark, settings.targets)
+    return judge_metrics(rows, targets)
 
 
 class FormerTarget(NamedTuple):

@@ -2,12 +2,13 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.odds import probability, smoothed_log_odds
 from tallyhouse.functions.ratios import or_zero
 from tallyhouse.functions.scores import promoter_counts
+from tallyhouse.kpis.customers import buys_next_year
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.star import Star
 from tallyhouse.settings import DEFAULTS, Settings
@@ -37,10 +38,9 @@ def _buyer_years(warehouse: Warehouse, last_year: int) -> DataFrame:
     """Each buyer of the two finished years, described by that year alone, and if they returned."""
     by = ["customer_id", "cal_year"]
     years = {"cal_year": [last_year - 1, last_year, last_year + 1]}
-    sales = Star(warehouse.spark, warehouse, "fact_sales", years).rows(["cal_year", "calendar_date"])
+    sales = Star(warehouse.spark, warehouse, "fact_sales", years)
     responses = Star(warehouse.spark, warehouse, "fact_survey", years).rows(["cal_year"])
 
-    next_year_bought = F.lead("cal_year").over(Window.partitionBy("customer_id").orderBy("cal_year"))
     year_end = F.make_date("cal_year", F.lit(12), F.lit(31))
     segment = F.upper(F.trim("segment"))
     features = {
@@ -51,10 +51,11 @@ def _buyer_years(warehouse: Warehouse, last_year: int) -> DataFrame:
         "in_segment_b": segment.eqNullSafe("B"),
     }
     return (
-        sales.groupBy(by)
+        sales.rows(["cal_year", "calendar_date"])
+        .groupBy(by)
         .agg(F.count("*").alias("purchases"), F.max("calendar_date").alias("last_bought"))
         .join(responses.groupBy(by).agg(*named(promoter_counts())), by, "left")
-        .withColumn("retained", next_year_bought.eqNullSafe(F.col("cal_year") + 1))
+        .withColumn("retained", buys_next_year())
         .where(F.col("cal_year") <= last_year)
         .join(warehouse["dim_customer"], "customer_id")
         .select(*by, "retained", *[features[name].cast("double").alias(name) for name in FEATURES])

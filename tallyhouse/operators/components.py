@@ -13,16 +13,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of ``(left, right)`` edges: ``node`` and ``component``, one of its nodes.
 
     In each pass every node merges into the first of its neighbours and itself, and the edges that
-    remain between merged nodes go on to the next. The first pass orders nodes by id, which
-    collapses a star around its smallest id at once. Later passes order them by a fresh hash, so
-    even a long chain shrinks by a constant factor each time (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). Nodes that have no edge to another node are
-    not listed.
+    remain between merged nodes go on to the next. An order of the nodes serves two passes, which
+    collapses a star of any size. The first order is by id and later ones by a fresh hash, so even
+    a long chain shrinks by a constant factor each time (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Nodes without an edge to another node are not listed.
     """
     edges = stage(_simplified(edges))
     merges = []
     for step in count():
-        merges.append(stage(_first_neighbours(edges, step)))
+        merges.append(stage(_first_neighbours(edges, order=step // 2)))
         edges = stage(_simplified(_contracted(edges, merges[-1])))
         if edges.isEmpty():
             break
@@ -42,9 +41,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("left") != F.col("right")).select(*ends).distinct()
 
 
-def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
     def precedence(node: str) -> Column:
-        return F.xxhash64(node, F.lit(step)) if step else F.col(node)
+        return F.xxhash64(node, F.lit(order)) if order else F.col(node)
 
     first_end = F.when(precedence("left") <= precedence("right"), F.col("left"))
     ends = edges.select(

@@ -1,29 +1,30 @@
-"""The declared rules of a table, applied to rows: values, foreign keys and unique keys."""
+"""The declared rules of a table, applied to rows: values, foreign keys and unique keys.
 
-from collections.abc import Iterable, Mapping, Sequence
+Faults are found on as few columns as each rule needs and listed by row id. The whole rows then meet
+that one list, by a key that cannot be skewed, and in a healthy load without any shuffle.
+"""
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import all_of, stack
-from tallyhouse.operators.joins import (
-    broadcast_if_small,
-    fits_in_broadcast,
-    hot_keys,
-    lookup,
-    with_true_size,
-)
-from tallyhouse.operators.repeats import repeated_keys, with_repeats
+from tallyhouse.operators.frames import all_of, named, side_by_side, stack
+from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, lookup, with_true_size
+from tallyhouse.operators.repeats import with_repeats
 from tallyhouse.schema import TABLES, Field, Table
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
-# Screened rows carry their faults in this column, as "kind:column" joined by commas.
+# A refused row's faults, as an array of "kind:column".
 REASONS = "reasons"
 
 
-def is_sound() -> Column:
-    return F.col(REASONS) == ""
+class Screened(NamedTuple):
+    """Rows split into those to load and those to refuse, the latter with their ``reasons``."""
+
+    sound: DataFrame
+    refused: DataFrame
 
 
 def broken_rule(field: Field) -> Column | None:
@@ -37,10 +38,15 @@ def broken_rule(field: Field) -> Column | None:
     return F.expr(f"CASE {cases} END") if cases else None
 
 
+def _is_known(key: str) -> str:
+    return f"_{key}_is_known"
+
+
 def _known_ids(dimensions: Warehouse, name: str, key: str) -> tuple[DataFrame, bool]:
-    """A dimension's ids under the name of a foreign key, and whether they join without a shuffle."""
-    ids = dimensions[name].selectExpr(f"{TABLES[name].id_column} AS {key}", f"true AS _{key}_known")
-    return (ids, fits_in_broadcast(ids)) if TABLES[name].grows else (broadcast_if_small(ids), True)
+    """A dimension's ids under the name of a foreign key, and if they join without a shuffle."""
+    dimension = TABLES[name]
+    ids = dimensions[name].selectExpr(f"{dimension.id_column} {key}", f"true {_is_known(key)}")
+    return (ids, fits_in_broadcast(ids)) if dimension.grows else (broadcast_if_small(ids), True)
 
 
 def unmatched_keys(warehouse: Warehouse, table: str, keys: Iterable[str]) -> DataFrame:
@@ -53,10 +59,10 @@ def unmatched_keys(warehouse: Warehouse, table: str, keys: Iterable[str]) -> Dat
     parts, misses = [], {}
     for key in keys:
         known, is_small = _known_ids(warehouse, TABLES[table].foreign_keys[key], key)
-        miss = F.struct(F.lit(key).alias("column_name"), F.col(key).alias("missing_id"))
+        miss = F.expr(f"named_struct('column_name', '{key}', 'missing_id', {key})")
         if is_small:
             probed = probed.join(known, key, "left")
-            misses[f"_{key}_known"] = miss
+            misses[_is_known(key)] = miss
         else:
             counts = rows.groupBy(key).count().join(known, key, "left_anti")
             parts.append(counts.select(miss.alias("miss"), "count"))
@@ -68,83 +74,87 @@ def unmatched_keys(warehouse: Warehouse, table: str, keys: Iterable[str]) -> Dat
     return stack(parts).select("miss.*", F.col("count").alias("row_count"))
 
 
-def check_rows(
+def find_faults(
     rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
 ) -> DataFrame:
-    """Add ``reasons``: every required, length, range and foreign key rule that a row breaks.
+    """The ``row_key`` and ``reasons`` of each row that breaks a value or foreign key rule.
 
-    ``row_key`` tells rows apart, and spreads those of a hot foreign key over the tasks.
+    ``row_key`` must be unique. The rows are read once more for each large dimension.
     """
-    checked, reasons = rows, []
+    probed, reasons, local, remote = rows, [], {}, []
     for field in fields:
-        kind = broken_rule(field)
+        key, kind = field.name, broken_rule(field)
         if kind is not None:
-            reasons.append(F.concat(kind, F.lit(f":{field.name}")))
-        if field.dimension:
-            checked, is_unknown = _mark_unknown(checked, rows, field, dimensions, row_key)
-            reasons.append(F.when(is_unknown, f"unknown:{field.name}"))
-    return checked.select(*rows.columns, F.concat_ws(",", *reasons).alias(REASONS))
+            reasons.append(f"_{key}_invalid")
+            local[reasons[-1]] = F.concat(kind, F.lit(f":{key}"))
+        if not field.dimension:
+            continue
+        reasons.append(f"_{key}_unknown")
+        unknown = F.when(F.isnotnull(key) & F.isnull(_is_known(key)), f"unknown:{key}")
+        known, is_small = _known_ids(dimensions, field.dimension, key)
+        if is_small:
+            probed = probed.join(known, key, "left")
+            local[reasons[-1]] = unknown
+        else:
+            orphans = lookup(rows, known, [key], spread_by=row_key).where(unknown.isNotNull())
+            remote.append(orphans.select(*row_key, unknown.alias(reasons[-1])))
 
+    faults = probed.select(*row_key, *named(local)).where(F.coalesce(*local).isNotNull())
+    if remote:
+        faults = side_by_side([faults, *remote], row_key)
+    return faults.select(*row_key, F.split(F.concat_ws(",", *reasons), ",").alias(REASONS))
 
-def _mark_unknown(
-    checked: DataFrame, rows: DataFrame, field: Field, dimensions: Warehouse, row_key: Sequence[str]
-) -> tuple[DataFrame, Column]:
-    """Join what tells whether a foreign key is unknown, and give the condition that it is.
 
-    A large dimension meets only the distinct values in use. The rows then meet the values that
-    were missing, which are few in a healthy load, so they need no shuffle either way.
-    """
-    key = field.name
-    known, is_small = _known_ids(dimensions, field.dimension, key)
-    if is_small:
-        return checked.join(known, key, "left"), F.isnotnull(key) & F.isnull(f"_{key}_known")
-    counts = stage(rows.groupBy(key).count())
-    missing = counts.join(known, key, "left_anti").selectExpr(key, f"true AS _{key}_missing")
-    hot = hot_keys(counts, [key], "count")
-    marked = lookup(checked, with_true_size(missing), [key], spread_by=row_key, hot=hot)
-    return marked, F.col(f"_{key}_missing")
+def split_by(rows: DataFrame, faults: DataFrame, row_key: Sequence[str]) -> Screened:
+    sound = rows.join(faults, list(row_key), "left_anti")
+    refused = rows.join(faults, list(row_key))
+    return Screened(sound.select(rows.columns), refused.select(*rows.columns, REASONS))
+
+
+def screen_rows(
+    rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
+) -> Screened:
+    """Split rows that have a unique ``row_key`` by the value and foreign key rules alone."""
+    return split_by(rows, with_true_size(find_faults(rows, fields, dimensions, row_key)), row_key)
 
 
-def screen(rows: DataFrame, table: Table, dimensions: Warehouse) -> DataFrame:
-    """Apply every rule of a table, adding ``reasons`` and the ``copies`` that a row stands for.
+def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screened:
+    """Split a table's rows so that the sound ones together break none of its rules.
 
     Rows that pass on their own compete for their unique keys: the least row keeps a primary key,
-    and the smallest id keeps a business key. The rows with no reasons break no rule together.
+    and the smallest id keeps a business key. A refused row stands for ``copies`` identical ones.
     """
-    if repeated_keys(rows, table.primary_key).isEmpty():
-        single = rows.withColumn("copies", F.lit(1).cast("bigint"))
-        checked = check_rows(single, table.fields, dimensions, table.primary_key)
+    if _identifies_every_row(table.primary_key, rows):
+        rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
+        row_key, contested = table.primary_key, table.unique_keys[1:]
     else:
-        distinct = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-        checked = check_rows(distinct, table.fields, dimensions, table.columns)
-        checked = _keep_least(checked, table.primary_key, table.columns)
-        checked = _refuse_further_copies(checked, table)
-    if table.business_key:
-        checked = _keep_least(checked, [table.business_key], table.primary_key)
-    return checked
+        rows = rows.groupBy(table.columns).agg(F.count("*").alias("copies"))
+        rows = with_true_size(rows).withColumn("_row", F.struct(table.columns))
+        row_key, contested = ["_row"], table.unique_keys
 
+    faults = with_true_size(find_faults(rows, table.fields, dimensions, row_key))
+    for key in contested:
+        losers = _all_but_the_least(split_by(rows, faults, row_key).sound, key, row_key)
+        faults = faults.union(with_true_size(losers))
 
-def _keep_least(checked: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of the sound rows that share a key, refuse all but the first in ``order``."""
-    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    joined = with_repeats(checked, key, spread_by=order, _first=F.min(F.when(is_sound(), place)))
-    loses = is_sound() & (place != F.col("_first"))
-    reasons = F.when(loses, _duplicate(key)).otherwise(F.col(REASONS))
-    return joined.withColumn(REASONS, reasons).select(*checked.columns)
+    sound, refused = split_by(rows, faults, row_key)
+    further_copies = sound.where(F.col("copies") > 1).withColumns(
+        {"copies": F.col("copies") - 1, REASONS: _duplicate(table.primary_key)}
+    )
+    return Screened(sound.select(table.columns), stack([refused, further_copies]).drop("_row"))
 
 
-def _refuse_further_copies(checked: DataFrame, table: Table) -> DataFrame:
-    """Split a sound row that came several times into one to load and the rest to refuse."""
-    copies = F.col("copies")
+def _identifies_every_row(key: Sequence[str], rows: DataFrame) -> bool:
+    is_own = (F.col("count") == 1) & all_of(map(F.isnotnull, key))
+    return rows.groupBy(*key).count().agg(F.count_if(~is_own)).first()[0] == 0
 
-    def part(reasons: Column, count: Column) -> Column:
-        return F.struct(count.cast("bigint").alias("copies"), reasons.alias(REASONS))
 
-    whole = F.array(part(F.col(REASONS), copies))
-    split = F.array(part(F.lit(""), F.lit(1)), part(_duplicate(table.primary_key), copies - 1))
-    parts = F.when(is_sound() & (copies > 1), split).otherwise(whole)
-    return checked.select(*table.columns, F.inline(parts))
+def _all_but_the_least(rows: DataFrame, key: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+    """As faults, the rows whose key is also held by one with a smaller ``row_key``."""
+    place = F.struct(*row_key) if len(row_key) > 1 else F.col(row_key[0])
+    rivals = with_repeats(rows, key, spread_by=row_key, _least=F.min(place))
+    return rivals.where(place != F.col("_least")).select(*row_key, _duplicate(key).alias(REASONS))
 
 
 def _duplicate(key: Sequence[str]) -> Column:
-    return F.lit(f"duplicate:{'|'.join(key)}")
+    return F.lit([f"duplicate:{'|'.join(key)}"])

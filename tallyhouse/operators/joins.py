@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import all_of
@@ -27,7 +28,7 @@ def fits_in_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a table that should not grow, such as the calendar, if it has indeed stayed small."""
+    """Broadcast a table that should not grow, such as the calendar, if it has stayed small."""
     return F.broadcast(table) if _estimated_bytes(table) <= FIXED_TABLE_BYTES else table
 
 
@@ -40,6 +41,17 @@ def with_true_size(table: DataFrame) -> DataFrame:
     return table if fits_in_broadcast(table) else stage(table)
 
 
+def row_origin(rows: DataFrame) -> Column:
+    """A number that tells identical rows apart in the same way when a task is run again.
+
+    It is a row's position in its file, or its partition if the rows do not come from files.
+    """
+    try:
+        return rows.metadataColumn("_metadata")["row_index"]
+    except AnalysisException:
+        return F.spark_partition_id()
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """The keys that hold over 1/MAX_HOT_KEYS of the rows; so there are fewer than that many.
 

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import named, sums_of
 
 
-def sessionize(events: DataFrame, user: str, time: str, gap_minutes: int, **sums: Column) -> DataFrame:
+def sessionize(
+    events: DataFrame, user: str, time: str, gap_minutes: int, **sums: Column
+) -> DataFrame:
     """One row per run of a user's events without a longer gap: ``started_at`` and the sums.
 
     Events are first added up in slots as long as the gap, which no session boundary can fall
     inside. The window per user then sees at most one row per slot, 48 a day for a gap of half an
     hour, even for a crawler that sends a third of all events.
     """
-    minute_of_day = F.hour(time) * 60 + F.minute(time)
-    slots = events.groupBy(user, F.col(time).cast("date"), F.floor(minute_of_day / gap_minutes)).agg(
+    slot_of_day = F.floor((F.hour(time) * 60 + F.minute(time)) / gap_minutes)
+    slots = events.groupBy(user, F.col(time).cast("date"), slot_of_day).agg(
         F.min(time).alias("started_at"), F.max(time).alias("ended_at"), *named(sums)
     )
     in_time = Window.partitionBy(user).orderBy("started_at")

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import Ratio
 from tallyhouse.operators.frames import all_of, named, sums_of
-from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, hot_keys, lookup
+from tallyhouse.operators.joins import (
+    broadcast_if_small,
+    fits_in_broadcast,
+    hot_keys,
+    lookup,
+    row_origin,
+)
 from tallyhouse.schema import DIMENSIONS, FACTS, MONTH, TABLES, Table
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
@@ -119,8 +125,12 @@ class Star:
 
     def rows(self, attributes: Iterable[str] = ()) -> DataFrame:
         """The filtered rows with the attributes added."""
-        rows, large = self._join_small(self._rows, list(attributes))
-        return self._join_large(rows, large, self._table.primary_key)
+        rows, spread_by = self._rows, self._table.primary_key
+        if self._table.key_width > 1:
+            # A monthly fact has no id of its own, and may repeat a row any number of times.
+            rows, spread_by = rows.withColumn("_origin", row_origin(rows)), [*spread_by, "_origin"]
+        rows, large = self._join_small(rows, list(attributes))
+        return self._join_large(rows, large, spread_by).drop("_origin")
 
     def totals(
         self,

@@ -59,4 +59,5 @@ def report_branch_activity(spark: SparkSession, source: Source) -> DataFrame:
     active = sales.totals(
         BRANCH, sale_count=F.count("*"), units=F.sum("quantity"), means={"mean_price": "unit_price"}
     )
-    return for_every_branch(active, sales.warehouse["dim_branch"]).fillna({"sale_count": 0})
+    branches = for_every_branch(active, sales.warehouse["dim_branch"]).fillna({"sale_count": 0})
+    return branches.orderBy(F.desc("sale_count"), *BRANCH)

@@ -89,7 +89,7 @@ def build_fact_survey(
 
 
 def build_fact_web(spark: SparkSession, source: Source, *, seed: int = 0) -> DataFrame:
-    """Sample site statistics per digital channel and month; traffic grows by half in three years."""
+    """Sample site statistics per digital channel and month, growing by half in three years."""
     warehouse = open_warehouse(spark, source)
     draw = Draws(seed, "fact_web", "channel_id", "date_id")
     firsts = warehouse["dim_date"].where(F.col("cal_day") == 1)

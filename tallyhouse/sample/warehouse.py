@@ -31,7 +31,7 @@ def build_warehouse(
     scale: float = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """Store all eleven tables for the three years up to the as-of date; returns their row counts."""
+    """Store all eleven tables for the three years up to the as-of date, and count their rows."""
     store, as_of = TableStore(spark, target), settings.as_of
     size = {table: math.ceil(rows * scale) for table, rows in FULL_SIZE.items()}
     first_day = date(as_of.year - HISTORY_YEARS, as_of.month, 1) + timedelta(as_of.day - 1)

@@ -65,7 +65,7 @@ class Table:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
     def key_to(self, dimension: str) -> str | None:
-        """The column that links to a dimension; of several, the first (for sales, the sale date)."""
+        """The column that links to a dimension; of a sale's three dates, the sale date."""
         return next((key for key, name in self.foreign_keys.items() if name == dimension), None)
 
 

@@ -18,9 +18,3 @@ class Location:
         if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
-
-    def remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)

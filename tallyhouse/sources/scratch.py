@@ -12,8 +12,6 @@ from tallyhouse.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged_in_scope", default=None)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may go without it."""
@@ -32,6 +30,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+class _StagedFolder(Location):
+    """A folder of this run's own making, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.name = new_folder(spark, "staged")
+        super().__init__(spark, self.name)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+_staged_in_scope: ContextVar[list[_StagedFolder] | None] = ContextVar("staged", default=None)
+
+
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows once and read them back.
 
@@ -39,21 +54,19 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     true size of the data. The files last until the enclosing ``staging_scope`` ends, or else
     until the application does.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "staged")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    scope = _staged_in_scope.get()
+    folder, scope = _StagedFolder(rows.sparkSession), _staged_in_scope.get()
+    rows.write.partitionBy(*partition_by).parquet(folder.name)
     if scope is None:
-        Location(spark, path).remove_on_exit()
+        folder.remove_on_exit()
     else:
-        scope.append(Location(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+        scope.append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.name)
 
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove what ``stage`` wrote inside the block, for jobs whose results are stored elsewhere."""
-    staged: list[Location] = []
+    staged: list[_StagedFolder] = []
     token = _staged_in_scope.set(staged)
     try:
         yield

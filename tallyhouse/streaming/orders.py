@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import met_status, percent
 from tallyhouse.loads.screening import quarantine_of
-from tallyhouse.operators.constraints import REASONS, check_rows, is_sound
+from tallyhouse.operators.constraints import REASONS, find_faults
 from tallyhouse.operators.frames import named, stack, sums_of
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, with_true_size
 from tallyhouse.operators.messages import RECENCY, latest_per_order
 from tallyhouse.schema import FACT_SALES, MONTH, ORDER_FEED
 from tallyhouse.settings import DEFAULTS, Settings
@@ -204,8 +204,9 @@ def stream_feed_quality(
         keys = [field.name for field in _CHECKED_KEYS]
         values = ["quantity", "unit_price", "unit_cost", "unit_discount"]
         messages = seen.mark_new(batch.select(*RECENCY, "received_at", *keys, *values))
-        checked = check_rows(messages, _CHECKED_KEYS, open_warehouse(spark, source), ["message_id"])
-        days.add(_findings(checked), label)
+        dimensions = open_warehouse(spark, source)
+        orphans = with_true_size(find_faults(messages, _CHECKED_KEYS, dimensions, ["message_id"]))
+        days.add(_findings(messages.join(orphans, "message_id", "left")), label)
         seen.remember(messages, label)
 
     run_stream(read_arrivals(spark, source, ORDER_FEED, pace), store, days.name, take, pace)
@@ -218,7 +219,7 @@ def _findings(messages: DataFrame) -> DataFrame:
     due = F.col("changed_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
     faults = {
         "late": F.col("received_at") > due,
-        "orphans": ~is_sound(),
+        "orphans": F.isnotnull(REASONS),
         "missing_required": F.isnull("unit_price") | F.isnull("quantity") | F.isnull("product_id"),
         "below_cost": F.col("unit_price") < F.col("unit_cost"),
         "deep_discounts": F.col("unit_discount") * 2 > F.col("unit_price"),

@@ -21,7 +21,7 @@ PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
 
 @dataclass(frozen=True)
 class Check:
-    """A SQL aggregate over one table, which must not exceed ``limit`` or else must stay in ``band``.
+    """A SQL aggregate over one table, which must stay within ``band`` or else up to ``limit``.
 
     ``dates`` names the roles whose ``<role>_date`` the aggregate needs from the calendar.
     """

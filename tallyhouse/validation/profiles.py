@@ -75,7 +75,8 @@ def profile_dimension_mix(spark: SparkSession, source: Source) -> DataFrame:
             "inactive",
         )
 
-    return stack(mix(table, *described) for table, described in DIMENSION_MIX.items())
+    mixes = stack(mix(table, *described) for table, described in DIMENSION_MIX.items())
+    return mixes.orderBy("table_name", F.desc("members"), "attribute_1", "attribute_2")
 
 
 def _sales_volume() -> dict[str, Column]:
@@ -133,7 +134,7 @@ def profile_finance_by_month(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_finance_by_branch(spark: SparkSession, source: Source) -> DataFrame:
     """Each branch's mean sales, net profit and margin per ledger posting."""
-    return Star(spark, source, "fact_finance").totals(
+    branches = Star(spark, source, "fact_finance").totals(
         ["branch_name", "branch_city"],
         postings=F.count("*"),
         means={
@@ -142,6 +143,7 @@ def profile_finance_by_branch(spark: SparkSession, source: Source) -> DataFrame:
             "mean_margin_pct": "gross_margin_pct",
         },
     )
+    return branches.orderBy(F.desc("mean_sales"), "branch_name", "branch_city")
 
 
 def profile_survey_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -164,8 +166,11 @@ def profile_survey_by_branch(spark: SparkSession, source: Source) -> DataFrame:
         recommending=F.count_if("would_recommend"),
         means=dict(zip(("mean_service", "mean_product", "mean_overall"), SCORES, strict=True)),
     )
-    share = percent("recommending", "surveys")
-    return branches.withColumn("recommend_pct", share.rounded).drop("recommending")
+    return (
+        branches.withColumn("recommend_pct", percent("recommending", "surveys").rounded)
+        .drop("recommending")
+        .orderBy(F.desc("mean_overall"), "branch_name")
+    )
 
 
 def profile_web_by_month(spark: SparkSession, source: Source) -> DataFrame:

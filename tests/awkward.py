@@ -152,7 +152,8 @@ def fill_awkwardly(landing: Landing, seed: int = 7) -> str:
             for n in range(9)
         ],
         dim_employee=[
-            member(n, "employee_id", "employee_code", "employee_active") | {"home_branch_id": key(8)}
+            member(n, "employee_id", "employee_code", "employee_active")
+            | {"home_branch_id": key(8)}
             for n in range(25)
         ],
         dim_channel=[

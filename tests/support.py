@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -17,15 +18,21 @@ from tallyhouse.schema import TABLES
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view for each landed table in the folder."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
+class Answer(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+
+def ask_duckdb(sql: str, folder: str) -> Answer:
+    """Run SQL over the landed tables of a folder; types are given by their Spark names."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-    return connection
+        result = connection.sql(sql)
+        types = [SPARK_TYPES.get(name, name) for name in (str(t).lower() for t in result.types)]
+        return Answer(list(zip(result.columns, types, strict=True)), result.fetchall())
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -49,11 +56,9 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    expected = connect(folder).sql(sql)
-    types = [SPARK_TYPES.get(name, name) for name in (str(t).lower() for t in expected.types)]
-    columns = list(zip(expected.columns, types, strict=True))
-    assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
-    assert_same_rows(result.collect(), expected.fetchall())
+    expected = ask_duckdb(sql, folder)
+    assert result.dtypes == expected.dtypes, f"{result.dtypes} instead of {expected.dtypes}"
+    assert_same_rows(result.collect(), expected.rows)
 
 
 def values(result: DataFrame, *columns: str) -> list:

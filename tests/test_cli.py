@@ -35,8 +35,10 @@ def test_a_measure_takes_grains_and_filters(landing, store):
 
 
 def test_a_blocked_gate_fails_the_command(spark, landing):
-    assert main(["quality_gate", "--source", landing.put(fact_survey=[dated()])]) == 0
-    assert main(["quality_gate", "--source", landing.put(fact_sales=[sale(branch_id=UNKNOWN)])]) == 1
+    command = ["quality_gate", "--source", landing.put(fact_survey=[dated()])]
+    assert main(command) == 0
+    landing.put(fact_sales=[sale(branch_id=UNKNOWN)])
+    assert main(command) == 1
 
 
 def test_publishing_needs_connection_settings(spark, landing):

@@ -11,7 +11,7 @@ from tallyhouse.analytics.estimates import (
 )
 from tests.awkward import fill_awkwardly
 from tests.rows import sale
-from tests.support import connect, values
+from tests.support import ask_duckdb, values
 
 
 @pytest.fixture(params=["realistic", "awkward"])
@@ -20,19 +20,21 @@ def source(request, data_dir, landing) -> str:
 
 
 def test_distinct_counts_are_within_five_percent_at_every_grain(spark, source):
-    exact = connect(source).sql(
+    exact = ask_duckdb(
         """
         SELECT branch_region, cal_year, cal_month,
                count(*), count(DISTINCT customer_id), count(DISTINCT order_number)
         FROM fact_sales JOIN dim_date ON date_id = sale_date_id JOIN dim_branch USING (branch_id)
         GROUP BY ROLLUP (cal_year, cal_month, branch_region)
-        """
+        """,
+        source,
     )
     expected = {
         row[:3]: (row[3], *(pytest.approx(count, rel=0.05, abs=2) for count in row[4:]))
-        for row in exact.fetchall()
+        for row in exact.rows
     }
-    assert {row[1:4]: row[4:] for row in approx_distinct_buyers(spark, source).collect()} == expected
+    estimated = approx_distinct_buyers(spark, source).collect()
+    assert {row[1:4]: row[4:] for row in estimated} == expected
 
 
 def test_stored_sketches_answer_a_new_grain(spark, landing, store):
@@ -44,14 +46,15 @@ def test_stored_sketches_answer_a_new_grain(spark, landing, store):
 
 def test_percentiles_are_occurring_values_close_to_their_rank(spark, source):
     tickets = defaultdict(list)
-    exact = connect(source).sql(
+    exact = ask_duckdb(
         """
         SELECT channel_name, cal_year, unit_price * quantity::BIGINT - unit_discount AS ticket
         FROM fact_sales JOIN dim_date ON date_id = sale_date_id JOIN dim_channel USING (channel_id)
         WHERE ticket IS NOT NULL
-        """
+        """,
+        source,
     )
-    for channel, year, ticket in exact.fetchall():
+    for channel, year, ticket in exact.rows:
         tickets[channel, year].append(ticket)
 
     groups = approx_ticket_percentiles(spark, source).collect()

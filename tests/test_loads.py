@@ -32,7 +32,8 @@ def test_a_code_goes_to_the_oldest_account_that_is_not_refused(spark, landing, s
 
 def test_the_calendar_continues_from_a_leap_day_and_its_greatest_key(spark, landing, store):
     old_days = calendar(date(2024, 2, 1), date(2024, 2, 29))
-    new_days = sorted(extend_calendar(spark, landing.put(dim_date=old_days), store.folder).collect())
+    source = landing.put(dim_date=old_days)
+    new_days = sorted(extend_calendar(spark, source, store.folder).collect())
 
     assert new_days[0].date_id == 1 + max(row["date_id"] for row in old_days)
     assert new_days[-1].calendar_date == date(2027, 2, 28)
@@ -166,7 +167,8 @@ def test_merging_changes_only_status_and_delivery_and_only_once(spark, landing,
     merged = store.current_writes("fact_sales")
     assert merge_order_updates(spark, source, store.folder).isEmpty()
     assert store.current_writes("fact_sales") == merged
-    assert values(store.read("fact_sales"), "sale_id", "status_id", "delivery_date_id", "quantity") == [
+    after = store.read("fact_sales")
+    assert values(after, "sale_id", "status_id", "delivery_date_id", "quantity") == [
         (1, 2, day("2024-01-10"), 1),
         (2, 2, day("2024-02-02"), 1),
         (3, 1, day("2024-01-10"), 1),

@@ -96,9 +96,7 @@ def test_top_share_keeps_ties_and_ranks_unsold_products_in_every_period(spark, l
     sold = {"2023-01-10": [40, 40, 10, 5, 5], "2024-01-10": [30, 10], "2025-01-10": [-10]}
     source = landing.put(
         dim_product=[{}] * 5,
-        fact_sales=[
-            sale(on, price, product_id=n) for on in sold for n, price in enumerate(sold[on], start=1)
-        ],
+        fact_sales=[sale(on, p, product_id=n + 1) for on in sold for n, p in enumerate(sold[on])],
     )
     measured = products.measure_top_product_share(spark, source, grains={"year": ["cal_year"]})
     assert values(measured, "cal_year", "product_count", "top_products", "top_share") == [

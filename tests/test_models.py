@@ -83,7 +83,7 @@ def test_the_forecast_ignores_the_year_it_forecasts(spark, warehouse, past_only)
 
 def test_a_steady_season_repeats_and_its_falls_alert(spark, landing):
     season = {"02": 0, "05": 100, "08": 96, "11": 80}
-    history = [sale(f"{year}-{m}-01", price) for year in (2023, 2024) for m, price in season.items()]
+    history = [sale(f"{y}-{m}-01", price) for y in (2023, 2024) for m, price in season.items()]
     source = landing.put(
         dim_customer=[{"segment": None}, {"segment": "B"}],
         fact_sales=[*history, sale(customer_id=2)],
@@ -99,7 +99,8 @@ def test_a_steady_season_repeats_and_its_falls_alert(spark, landing):
 
 def test_without_any_history_everything_gets_even_odds(spark, landing):
     unseen = sale("2025-03-03", None, quantity=None, branch_id=UNKNOWN, channel_id=UNKNOWN)
-    source = landing.put(fact_sales=[sale("2024-12-31", delivery_date_id=day("2025-01-09")), unseen])
+    delivered_too_recently = sale("2024-12-31", delivery_date_id=day("2025-01-09"))
+    source = landing.put(fact_sales=[delivered_too_recently, unseen])
     assert predict_late_delivery(spark, source).collect() == [(2, False, 0.5)]
     assert predict_customer_retention(spark, source).collect() == [(1, True, 0.5)]
 

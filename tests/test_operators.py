@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import exact_percentiles, number_rows, running_totals, with_standing
+from tallyhouse.operators.ranking import (
+    exact_percentiles,
+    number_rows,
+    running_totals,
+    with_standing,
+)
 from tests.support import assert_same_rows, session_setting, values
 
 
@@ -72,7 +77,8 @@ def test_a_huge_tie_shares_one_standing_without_sharing_one_task(spark, large_di
 
 def test_percentiles_equal_numpy(spark):
     random = Random(2)
-    samples = {"one": [4.0], "two": [1.0, 2.0], "ties": [random.randint(0, 9) / 3 for _ in range(99)]}
+    ties = [random.randint(0, 9) / 3 for _ in range(99)]
+    samples = {"one": [4.0], "two": [1.0, 2.0], "ties": ties}
     cells = [(name, value) for name, sample in samples.items() for value in [*sample, None]]
     found = exact_percentiles(
         local_rows(spark, cells, "name string, value double"), "value", (0, 60, 95, 100), ["name"]
@@ -83,7 +89,8 @@ def test_percentiles_equal_numpy(spark):
 
 def test_components_follow_long_chains_rings_and_stars(spark):
     chain, ring, star = range(300), range(1_000, 1_020), range(2**40, 2**40 + 500)
-    edges = [*pairwise(chain), *pairwise([*ring, ring[0]]), *((star[-1], n) for n in star), (-1, -1)]
+    spokes = [(star[-1], node) for node in star]
+    edges = [*pairwise(chain), *pairwise([*ring, ring[0]]), *spokes, (-1, -1)]
     labels = connected_components(local_rows(spark, edges, "left bigint, right bigint"))
 
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))

@@ -27,7 +27,7 @@ def test_no_plan_pairs_all_rows_or_calls_python(spark, source, large_dimensions,
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter_down(spark, source):
     plan = plan_of(JOBS["kpi_sales_vs_budget"](spark, source))
-    scans = [re.sub(r"#\w+", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)]", plan)]
+    scans = re.findall(r"FileScan parquet \[(.*?)]", re.sub(r"#\w+", "", plan))
 
     assert scans == ["sale_date_id,quantity,unit_price,unit_discount", "date_id,cal_year,cal_month"]
     assert "EqualTo(cal_year,2024)" in plan

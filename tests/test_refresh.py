@@ -83,7 +83,9 @@ def test_clustering_orders_each_month_and_reads_skip_the_others(spark, landing,
     in_file_order = sorted(march.collect())
     assert len(in_file_order) > 5
     assert all("/cal_year=2024/cal_month=3/" in row[0] for row in in_file_order)
-    assert [row[2:] for row in in_file_order] == sorted(row[2:] for row in in_file_order)
+    date_of = {row["date_id"]: row["calendar_date"] for row in calendar()}
+    keys = [(row.customer_id, date_of[row.sale_date_id]) for row in in_file_order]
+    assert keys == sorted(keys)
 
 
 def test_clustering_finishes_a_stopped_run_and_redoes_only_what_changed(spark, landing, store):

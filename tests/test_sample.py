@@ -51,7 +51,8 @@ def test_a_full_year_lands_where_the_distributions_predict(
 
 @pytest.mark.parametrize("table", ["fact_sales", "fact_finance", "fact_survey", "fact_web"])
 def test_facts_fit_awkward_dimensions_and_depend_only_on_the_seed(spark, landing, table):
-    warehouse, build = open_warehouse(spark, fill_awkwardly(landing)), getattr(facts, f"build_{table}")
+    warehouse = open_warehouse(spark, fill_awkwardly(landing))
+    build = getattr(facts, f"build_{table}")
     built = build(spark, warehouse)
     rows = built.collect()
 

@@ -84,7 +84,8 @@ def test_the_gate_gives_a_verdict_and_keeps_every_run(spark, healthy, store):
 
 def test_a_null_seller_is_an_orphan_but_no_violation(spark, landing):
     source = landing.put(fact_sales=[sale(employee_id=None)])
-    assert audits.audit_orphan_keys(spark, source).where("orphans > 0").collect() == [("employee", 1)]
+    orphans = audits.audit_orphan_keys(spark, source).where("orphans > 0")
+    assert orphans.collect() == [("employee", 1)]
     assert violations.foreign_key_violations(spark, source).isEmpty()
 
 
@@ -117,7 +118,8 @@ def test_stored_percentages_round_halves_away_from_zero_or_become_null(spark, la
     source = landing.put(
         fact_web=[dated(f"2024-0{m}-01", conversions=c, sessions=s) for m, (c, s) in traffic]
     )
-    rates = [str(row.conversion_pct) for row in profiles.profile_web_by_month(spark, source).collect()]
+    months = profiles.profile_web_by_month(spark, source).collect()
+    rates = [str(row.conversion_pct) for row in months]
     assert rates == ["0.13", "-0.13", "1.01", "None", "None"]
 
 
