@@ -15,7 +15,7 @@ from tallyhouse.operators.frames import side_by_side
 from tallyhouse.operators.joins import broadcast_if_small, lookup, with_true_size
 from tallyhouse.operators.messages import latest_per_order
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.schema import FACT_SALES, MONEY, ORDER_FEED
+from tallyhouse.schema import FACT_SALES, MONEY, MONTH, ORDER_FEED
 from tallyhouse.sources.scratch import stage, staging_scope
 from tallyhouse.sources.store import TableStore, open_store
 from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
@@ -153,7 +153,8 @@ def merge_order_updates(
                 for name in ("status_id", "delivery_date_id")
             }
         )
-        sales = store.replace("fact_sales", merged.select(sales.columns))
+        folders = [name for name in MONTH if name in sales.columns]
+        sales = store.replace("fact_sales", merged.select(sales.columns), partition_by=folders)
 
     before = changes.select("sale_id", "old_status_id", "old_delivery_date_id")
     return sales.join(before, "sale_id").select(

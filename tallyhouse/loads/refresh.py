@@ -50,13 +50,16 @@ def warehouse_full_refresh(
         else:
             sound[name] = store.replace(name, rows)
 
+    def load(table: Table) -> None:
+        screen(table)
+        publish(table)
+
     with staging_scope():
         run_concurrently(spark, screen, [table for table in DIMENSIONS if not table.foreign_keys])
         run_concurrently(spark, screen, [table for table in DIMENSIONS if table.foreign_keys])
         require_dimensions(landed.replacing(**sound), sound)
         run_concurrently(spark, publish, DIMENSIONS)
-        run_concurrently(spark, screen, FACTS)
-        run_concurrently(spark, publish, FACTS)
+        run_concurrently(spark, load, FACTS)
 
     def count(name: str) -> Row:
         refused = store.read(quarantine_of(name), "copies bigint")

@@ -14,7 +14,7 @@ from tallyhouse.measures.grains import (
     widened,
     with_figures,
 )
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import local_rows, stack
 from tallyhouse.operators.ranking import rank_levels, value_levels
 from tallyhouse.operators.star import Filters, Star, found_in
 from tallyhouse.settings import DEFAULTS, Settings
@@ -76,8 +76,11 @@ def _unsold_products(catalogue: Star, sold: DataFrame, grains: Grains) -> DataFr
     listed = totals_by_grain(catalogue, by_product, listed=F.count("*"))
     # A group of product attributes alone exists even if none of its products has sold.
     own_grains = [name for name, by in grains.items() if len(by) == len(by_product[name])]
-    groups = stack([sold, listed.where(F.col("grain").isin(own_grains))])
+    overall = [[name] for name, by in grains.items() if not by]
+    overall = local_rows(sold.sparkSession, overall, "grain string")
+    groups = stack([sold, listed.where(F.col("grain").isin(own_grains)), overall])
     counted = groups.groupBy(*group).agg(or_zero(F.sum("members")).alias("sold"))
+    unsold = or_zero("listed") - F.col("sold")
     return with_figures(counted, listed, by_product).select(
-        *group, amounts.money(0).alias("net_sales"), F.expr("listed - sold").alias("members")
+        *group, amounts.money(0).alias("net_sales"), unsold.alias("members")
     )

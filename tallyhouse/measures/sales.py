@@ -77,8 +77,8 @@ def _with_repeated_order(sales: DataFrame) -> DataFrame:
     An order with one row counts once wherever that row falls, so it can be added up early. Only
     the few repeated ones have to be told apart at every grain.
     """
-    marked = with_repeats(sales, ["order_number"], spread_by=["sale_id"], repeats=F.lit(True))
-    return marked.withColumn("member", F.when(F.col("repeats"), F.col("order_number")))
+    marked = with_repeats(sales, ["order_number"], spread_by=["sale_id"])
+    return marked.withColumn("member", F.when(F.isnotnull("holders"), F.col("order_number")))
 
 
 def _with_buyer(sales: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ WITH products AS (
     )
 )
 SELECT grain, category,
-       count(*) AS product_count,
+       count(sold) AS product_count,
        count(*) FILTER (is_top) AS top_products,
        coalesce(sum(sold) FILTER (is_top), 0) AS top_sales,
-       sum(sold) AS net_sales,
+       coalesce(sum(sold), 0) AS net_sales,
        coalesce(top_sales::DOUBLE / nullif(net_sales, 0)::DOUBLE, 0) AS top_share
-FROM placed
+FROM (FROM placed UNION ALL BY NAME SELECT 'total' AS grain)
 GROUP BY grain, category

@@ -14,6 +14,7 @@ from tallyhouse.operators.frames import all_of, named, side_by_side, stack
 from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, lookup, with_true_size
 from tallyhouse.operators.repeats import with_repeats
 from tallyhouse.schema import TABLES, Field, Table
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
 
 # A refused row's faults, as an array of "kind:column".
@@ -105,7 +106,7 @@ def find_faults(
     return faults.select(*row_key, F.split(F.concat_ws(",", *reasons), ",").alias(REASONS))
 
 
-def split_by(rows: DataFrame, faults: DataFrame, row_key: Sequence[str]) -> Screened:
+def _split_by(rows: DataFrame, faults: DataFrame, row_key: Sequence[str]) -> Screened:
     sound = rows.join(faults, list(row_key), "left_anti")
     refused = rows.join(faults, list(row_key))
     return Screened(sound.select(rows.columns), refused.select(*rows.columns, REASONS))
@@ -115,7 +116,7 @@ def screen_rows(
     rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
 ) -> Screened:
     """Split rows that have a unique ``row_key`` by the value and foreign key rules alone."""
-    return split_by(rows, with_true_size(find_faults(rows, fields, dimensions, row_key)), row_key)
+    return _split_by(rows, stage(find_faults(rows, fields, dimensions, row_key)), row_key)
 
 
 def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screened:
@@ -129,15 +130,16 @@ def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screen
         row_key, contested = table.primary_key, table.unique_keys[1:]
     else:
         rows = rows.groupBy(table.columns).agg(F.count("*").alias("copies"))
-        rows = with_true_size(rows).withColumn("_row", F.struct(table.columns))
+        rows = stage(rows).withColumn("_row", F.struct(table.columns))
         row_key, contested = ["_row"], table.unique_keys
 
-    faults = with_true_size(find_faults(rows, table.fields, dimensions, row_key))
+    faults = find_faults(rows, table.fields, dimensions, row_key)
     for key in contested:
-        losers = _all_but_the_least(split_by(rows, faults, row_key).sound, key, row_key)
-        faults = faults.union(with_true_size(losers))
+        faults = with_true_size(faults)
+        rivals = _split_by(rows, faults, row_key).sound
+        faults = faults.union(_all_but_the_least(rivals, key, row_key))
 
-    sound, refused = split_by(rows, faults, row_key)
+    sound, refused = _split_by(rows, stage(faults), row_key)
     further_copies = sound.where(F.col("copies") > 1).withColumns(
         {"copies": F.col("copies") - 1, REASONS: _duplicate(table.primary_key)}
     )
@@ -152,8 +154,8 @@ def _identifies_every_row(key: Sequence[str], rows: DataFrame) -> bool:
 def _all_but_the_least(rows: DataFrame, key: Sequence[str], row_key: Sequence[str]) -> DataFrame:
     """As faults, the rows whose key is also held by one with a smaller ``row_key``."""
     place = F.struct(*row_key) if len(row_key) > 1 else F.col(row_key[0])
-    rivals = with_repeats(rows, key, spread_by=row_key, _least=F.min(place))
-    return rivals.where(place != F.col("_least")).select(*row_key, _duplicate(key).alias(REASONS))
+    placed = with_repeats(rows, key, spread_by=row_key, _least=F.min(place))
+    return placed.where(place != F.col("_least")).select(*row_key, _duplicate(key).alias(REASONS))
 
 
 def _duplicate(key: Sequence[str]) -> Column:

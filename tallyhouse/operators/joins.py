@@ -11,6 +11,9 @@ from tallyhouse.sources.scratch import stage
 
 FIXED_TABLE_BYTES = 10 * 1024 * 1024
 MAX_HOT_KEYS = 1000
+# Salts collide when hashed to partitions, so a few for each keep the partitions even.
+SALTS_PER_PARTITION = 4
+MAX_SALTS = 20_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -52,14 +55,12 @@ def row_origin(rows: DataFrame) -> Column:
         return F.spark_partition_id()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """The keys that hold over 1/MAX_HOT_KEYS of the rows; so there are fewer than that many.
-
-    ``weight`` names a column of row counts, for rows that have been counted already.
-    """
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> DataFrame:
+    """The keys that hold over 1/MAX_HOT_KEYS of the rows; so there are fewer than that many."""
     size = F.sum(weight) if weight else F.count("*")
     sizes = rows.groupBy(*keys).agg(size.alias("_rows"))
-    return sizes.where(F.col("_rows") * MAX_HOT_KEYS > rows.agg(size).scalar()).select(*keys)
+    is_hot = F.col("_rows") * MAX_HOT_KEYS > rows.agg(size).scalar()
+    return sizes.where(is_hot).select(*keys, F.lit(True).alias("_hot"))
 
 
 def lookup(
@@ -69,21 +70,23 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "left",
-    hot: DataFrame | None = None,
+    counted_in: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Left or inner join to a table that has one row per key, however skewed ``rows`` are.
 
     A small table is broadcast. Beyond that size, the rows of hot and null keys are salted over
     the shuffle partitions by a hash of ``spread_by``, and only the table's hot rows are copied to
     meet them. The salt depends on values alone, so a retried task sends each row the same way.
-    ``hot`` supplies the ``hot_keys`` where they can be had more cheaply than from ``rows``.
+
+    Hot keys are found in ``rows``, or in a cheaper frame ``counted_in`` whose rows each stand for
+    ``weight`` of them.
     """
     if fits_in_broadcast(table):
         return rows.join(table, list(keys), how)
 
-    salts = shuffle_partitions(rows) * 4
-    hot = hot_keys(rows, keys) if hot is None else hot
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows), MAX_SALTS)
+    hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, weight))
     is_ordinary = F.isnull("_hot") & all_of(F.col(key).isNotNull() for key in keys)
     salt = F.when(is_ordinary, 0).otherwise(F.pmod(F.hash(*spread_by), F.lit(salts)))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))

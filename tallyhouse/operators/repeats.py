@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import hot_keys, lookup, with_true_size
+from tallyhouse.operators.joins import lookup, with_true_size
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
@@ -18,10 +18,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], **figures: Column) -> Dat
 def with_repeats(
     rows: DataFrame, key: Sequence[str], *, spread_by: Sequence[str], **figures: Column
 ) -> DataFrame:
-    """Add figures over all the rows that share a row's key; they are null if none does.
+    """Add ``holders`` and other figures over the rows with the same key; null if it is alone.
 
     This stands in for a window by key, which would sort every row and put a hot key in one task.
     """
     repeated = with_true_size(repeated_keys(rows, key, **figures))
-    hot = hot_keys(repeated, key, "holders")
-    return lookup(rows, repeated.drop("holders"), key, spread_by=spread_by, hot=hot)
+    return lookup(rows, repeated, key, spread_by=spread_by, counted_in=repeated, weight="holders")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import Ratio
 from tallyhouse.operators.frames import all_of, named, sums_of
-from tallyhouse.operators.joins import (
-    broadcast_if_small,
-    fits_in_broadcast,
-    hot_keys,
-    lookup,
-    row_origin,
-)
+from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, lookup, row_origin
 from tallyhouse.schema import DIMENSIONS, FACTS, MONTH, TABLES, Table
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
@@ -200,12 +195,10 @@ class Star:
         self, rows: DataFrame, links: Sequence[_Link], spread_by: Sequence[str]
     ) -> DataFrame:
         """Shuffle joins, salted by ``spread_by`` where one key can still have many rows."""
+        salted_join = partial(lookup, spread_by=spread_by, counted_in=self._scanned)
         for link in links:
             if spread_by:
-                hot = hot_keys(self._scanned, [link.key])
-                rows = lookup(
-                    rows, link.members, [link.key], spread_by=spread_by, how=link.how, hot=hot
-                )
+                rows = salted_join(rows, link.members, [link.key], how=link.how)
             else:
                 rows = rows.join(link.members, link.key, link.how)
             rows = link.show_own_key(rows)

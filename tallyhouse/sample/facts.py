@@ -10,7 +10,7 @@ from tallyhouse.kpis.digital import DIGITAL
 from tallyhouse.loads.facts import posting
 from tallyhouse.operators.dates import for_every_month, with_date_keys, with_dates
 from tallyhouse.operators.star import passes
-from tallyhouse.sample.keys import with_random_key
+from tallyhouse.sample.keys import ids_up_to, with_random_key
 from tallyhouse.schema import FACT_FINANCE, FACT_SALES, FACT_SURVEY, FACT_WEB
 from tallyhouse.sources.warehouse import Source, conform, open_warehouse
 
@@ -31,7 +31,7 @@ def build_fact_sales(
     warehouse, draw = open_warehouse(spark, source), Draws(seed, "fact_sales", "sale_id")
     if count is None:
         count = SALES_PER_CUSTOMER * warehouse["dim_customer"].count()
-    sales = spark.range(1, count + 1).toDF("sale_id")
+    sales = ids_up_to(spark, count, "sale_id")
     for column, dimension in FACT_SALES.foreign_keys.items():
         if column == FACT_SALES.key_to(dimension):
             sales = with_random_key(sales, column, warehouse[dimension], draw)
@@ -81,7 +81,7 @@ def build_fact_survey(
     since = calendar.agg(F.add_months(F.max("calendar_date"), -SURVEYED_MONTHS)).scalar()
     recent = warehouse.replacing(dim_date=calendar.where(F.col("calendar_date") >= since))
 
-    responses = spark.range(1, count + 1).toDF("survey_id")
+    responses = ids_up_to(spark, count, "survey_id")
     for column, dimension in FACT_SURVEY.foreign_keys.items():
         responses = with_random_key(responses, column, recent[dimension], draw)
     scores = answers(draw.normal("service", 8, 1.5), draw.normal("product", 7.5, 1.8))

@@ -1,6 +1,6 @@
-"""Foreign keys for sample rows."""
+"""Primary and foreign keys for sample rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
@@ -8,6 +8,14 @@ from tallyhouse.loads.screening import EmptyDimensionError
 from tallyhouse.operators.joins import with_true_size
 from tallyhouse.operators.ranking import number_rows
 
+ROWS_PER_TASK = 5_000_000
+
+
+def ids_up_to(spark: SparkSession, count: int, name: str) -> DataFrame:
+    """The ids from 1 through ``count``, in tasks small enough to make one file each."""
+    tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
+    return spark.range(1, count + 1, numPartitions=tasks).toDF(name)
+
 
 def with_random_key(rows: DataFrame, column: str, dimension: DataFrame, draw: Draws) -> DataFrame:
     """Add a foreign key drawn evenly from a dimension's ids.

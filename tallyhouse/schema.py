@@ -16,8 +16,8 @@ PERCENT = "decimal(5,2)"
 class Field:
     """One column with its rules.
 
-    ``check`` is a SQL predicate that a null passes, ``default`` fills the column only when a
-    source omits it altogether, and ``dimension`` names the table that a foreign key points at.
+    ``check`` is a SQL predicate that a null passes. ``default`` is a SQL value that fills the
+    column only when a source omits it altogether. ``dimension`` is where a foreign key points.
     """
 
     name: str
@@ -25,7 +25,7 @@ class Field:
     required: bool = False
     max_length: int | None = None
     check: str | None = None
-    default: object = None
+    default: str = "NULL"
     dimension: str | None = None
 
 
@@ -100,7 +100,7 @@ DIM_DATE = Table(
         _text("weekday_name", 15),
         Field("iso_week", "int"),
         Field("is_weekend", "boolean"),
-        Field("is_holiday", "boolean", default=False),
+        Field("is_holiday", "boolean", default="false"),
         _text("quarter_label", 10),
     ),
     business_key="calendar_date",
@@ -117,7 +117,7 @@ DIM_PRODUCT = Table(
         _text("subcategory", 100, required=True),
         _text("brand", 100),
         _text("product_line", 100),
-        Field("product_active", "boolean", default=True),
+        Field("product_active", "boolean", default="true"),
     ),
     business_key="sku",
 )
@@ -133,7 +133,7 @@ DIM_CUSTOMER = Table(
         _text("customer_city", 100),
         _text("customer_region", 100),
         Field("registered_on", "date"),
-        Field("customer_active", "boolean", default=True),
+        Field("customer_active", "boolean", default="true"),
     ),
     business_key="customer_code",
 )
@@ -148,7 +148,7 @@ DIM_BRANCH = Table(
         _text("branch_city", 100, required=True),
         _text("branch_region", 100, required=True),
         _text("branch_type", 50, required=True),
-        Field("branch_active", "boolean", default=True),
+        Field("branch_active", "boolean", default="true"),
     ),
     business_key="branch_code",
 )
@@ -163,7 +163,7 @@ DIM_EMPLOYEE = Table(
         _text("department", 100),
         _link("home_branch_id", "dim_branch"),
         Field("hired_on", "date"),
-        Field("employee_active", "boolean", default=True),
+        Field("employee_active", "boolean", default="true"),
     ),
     business_key="employee_code",
 )
@@ -186,7 +186,7 @@ DIM_STATUS = Table(
         _id("status_id"),
         _text("status_code", 10, required=True),
         _text("status_description", 50, required=True),
-        Field("is_final", "boolean", default=False),
+        Field("is_final", "boolean", default="false"),
     ),
     business_key="status_code",
     grows=False,
@@ -209,7 +209,7 @@ FACT_SALES = Table(
         Field("quantity", "int", required=True, check="quantity > 0"),
         Field("unit_price", MONEY, required=True, check="unit_price >= 0"),
         Field("unit_cost", MONEY, required=True, check="unit_cost >= 0"),
-        Field("unit_discount", MONEY, default=0, check="unit_discount BETWEEN 0 AND unit_price"),
+        Field("unit_discount", MONEY, default="0", check="unit_discount BETWEEN 0 AND unit_price"),
     ),
     business_key="order_number",
 )
@@ -278,7 +278,7 @@ ORDER_FEED = Table(
         Field("quantity", "int"),
         Field("unit_price", "decimal(18,4)"),
         Field("unit_cost", "decimal(18,4)"),
-        Field("unit_discount", "decimal(18,4)", default=0),
+        Field("unit_discount", "decimal(18,4)", default="0"),
         Field("remarks", "string"),
     ),
 )

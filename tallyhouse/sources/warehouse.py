@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import FACTS, MONTH, TABLES, WAREHOUSE_TABLES, Table
+from tallyhouse.schema import FACTS, MONTH, TABLES, WAREHOUSE_TABLES, Field, Table
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.store import TableStore
 
@@ -17,14 +17,12 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     A column that is omitted takes its default; a null in a column that is present stays null.
     """
     present = {name.lower() for name in rows.columns}
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(field.default))
-            .cast(field.type)
-            .alias(field.name)
-            for field in table.fields
-        ]
-    )
+
+    def declared(field: Field) -> str:
+        value = field.name if field.name in present else field.default
+        return f"CAST({value} AS {field.type}) AS {field.name}"
+
+    return rows.selectExpr(*map(declared, table.fields))
 
 
 class Warehouse:

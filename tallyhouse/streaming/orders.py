@@ -31,6 +31,7 @@ from tallyhouse.validation.checks import FAIL, PASS, WARNING
 
 FOLD_LARGE_TABLES_EVERY = 32
 LATE_AFTER_HOURS = 24
+_NET_SALES_OPERANDS = ("quantity", "unit_price", "unit_discount")
 
 
 class SeenMessages:
@@ -47,12 +48,13 @@ class SeenMessages:
 
     def mark_new(self, batch: DataFrame) -> DataFrame:
         """Each message of the batch once, with its ``copies`` and whether it ``is_new``."""
-        messages = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        # Ids rise with time, so the batch's range lets Parquet skip most of the history.
-        lowest, highest = (batch.agg(end("message_id")).scalar() for end in (F.min, F.max))
+        messages = stage(batch.groupBy(batch.columns).agg(F.count("*").alias("copies")))
+        # Ids mostly rise with time, so the batch's range lets Parquet skip most of the history.
+        lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
         seen = self._ids.parts().where(F.col("message_id").between(lowest, highest))
-        marked = messages.join(seen.withColumn("is_new", F.lit(False)), "message_id", "left")
-        return stage(marked.fillna({"is_new": True}))
+        repeats = with_true_size(seen.join(messages, "message_id", "left_semi"))
+        marked = messages.join(repeats.withColumn("is_new", F.lit(False)), "message_id", "left")
+        return marked.fillna({"is_new": True})
 
     def remember(self, messages: DataFrame, label: str) -> None:
         self._ids.add(messages.where("is_new"), label)
@@ -91,7 +93,7 @@ def stream_order_upsert(
     orders, seen = current_orders(store), SeenMessages(store, "current_orders")
 
     def take(batch: DataFrame, label: str) -> None:
-        messages = seen.mark_new(batch.drop("remarks"))
+        messages = seen.mark_new(batch)
         fresh = messages.where("is_new").drop("is_new", "copies")
         nameless = fresh.where(F.isnull("order_number"))
         if not nameless.isEmpty():
@@ -101,7 +103,8 @@ def stream_order_upsert(
         orders.add(fresh.dropna(subset="order_number").withColumns(history), label)
         seen.remember(messages, label)
 
-    run_stream(read_arrivals(spark, source, ORDER_FEED, pace), store, orders.name, take, pace)
+    feed = read_arrivals(spark, source, ORDER_FEED, pace).drop("remarks")
+    run_stream(feed, store, orders.name, take, pace)
     return orders.read()
 
 
@@ -157,18 +160,16 @@ def stream_sales_vs_budget(
     def take(batch: DataFrame, label: str) -> None:
         calendar = open_warehouse(spark, source)["dim_date"]
         days = calendar.select(F.col("calendar_date").cast("string").alias("sale_date"), *MONTH)
-        messages = (
-            batch.dropna(subset="order_number")
-            .join(broadcast_if_small(days), "sale_date", "left")
-            .withColumn("net_sales", amounts.net(settings.discount_per_unit))
-        )
-        news = stage(latest(messages))
-        earlier = values.parts().join(news, "order_number", "left_semi")
+        dated = batch.join(broadcast_if_small(days), "sale_date", "left")
+        news = stage(latest(dated.withColumn("net_sales", amounts.net(settings.discount_per_unit))))
+        earlier = with_true_size(values.parts().join(news, "order_number", "left_semi"))
         before, after = latest(earlier), latest(stack([news, earlier]))
         months.add(stack([counted(after, 1), counted(before, -1)]), label)
         values.add(news, label)
 
-    run_stream(read_arrivals(spark, source, ORDER_FEED, pace), store, months.name, take, pace)
+    feed = read_arrivals(spark, source, ORDER_FEED, pace).dropna(subset="order_number")
+    feed = feed.select("order_number", *RECENCY, "sale_date", *_NET_SALES_OPERANDS)
+    run_stream(feed, store, months.name, take, pace)
     return months.read().drop("valued_orders")
 
 
@@ -201,15 +202,15 @@ def stream_feed_quality(
     seen = SeenMessages(store, days.name)
 
     def take(batch: DataFrame, label: str) -> None:
-        keys = [field.name for field in _CHECKED_KEYS]
-        values = ["quantity", "unit_price", "unit_cost", "unit_discount"]
-        messages = seen.mark_new(batch.select(*RECENCY, "received_at", *keys, *values))
+        messages = seen.mark_new(batch)
         dimensions = open_warehouse(spark, source)
         orphans = with_true_size(find_faults(messages, _CHECKED_KEYS, dimensions, ["message_id"]))
         days.add(_findings(messages.join(orphans, "message_id", "left")), label)
         seen.remember(messages, label)
 
-    run_stream(read_arrivals(spark, source, ORDER_FEED, pace), store, days.name, take, pace)
+    checked = [field.name for field in _CHECKED_KEYS] + ["unit_cost", *_NET_SALES_OPERANDS]
+    feed = read_arrivals(spark, source, ORDER_FEED, pace).select(*RECENCY, "received_at", *checked)
+    run_stream(feed, store, days.name, take, pace)
     return days.read()
 
 

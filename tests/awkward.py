@@ -1,13 +1,13 @@
 """A small warehouse with every fault at once. Its corrupt values are all made up for the tests.
 
 A third of the rows share one key wherever they can. Amounts come from a few values, so ties and
-zero totals are common, and text differs only by case, spacing or Unicode form.
+zero totals are common; text differs only by case, spacing or Unicode form; the calendar has gaps.
 """
 
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.rows import CHANNELS, FIRST_DAY, LAST_DAY, UNKNOWN, Landing, day
+from tests.rows import CHANNELS, FIRST_DAY, LAST_DAY, UNKNOWN, Landing, calendar, day
 
 SPELLINGS = ["Añil", "añil", " Añil ", "Añil", "AÑIL  SUR", "añil sur", "", "𝒜ñil", "ｱ"]
 FLAGS = [True, True, True, False, None]
@@ -131,6 +131,11 @@ def fill_awkwardly(landing: Landing, seed: int = 7) -> str:
         return sorted({(date_key(on), key(members)) for on in days})
 
     return landing.put(
+        dim_date=[
+            row | {"month_name": rarely([None, "m" * 21], "Mes")}
+            for row in calendar()
+            if row["cal_day"] != row["cal_month"]
+        ],
         dim_product=[
             member(n, "product_id", "sku", "product_active")
             | {"product_name": text(200), "category": pick(SPELLINGS[:4])}
