@@ -89,23 +89,31 @@ def kpi_product_satisfaction(
     )
 
 
-def kpi_customer_ltv(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Yearly net sales per buyer in each segment, against its previous year with sales."""
-    sales = Star(spark, source, "fact_sales")
-    segments = (
-        sales.rows(["cal_year"])
-        .groupBy("customer_id", "cal_year")
-        .agg(F.sum(amounts.net(settings.discount_per_unit)).alias("value"))
+def segment_spending(sales: Star, period: Sequence[str], amount: Column) -> DataFrame:
+    """Per segment and period: ``customers``, their total ``value``, and how many are ``valued``.
+
+    Sales are reduced to one row per customer and period before they meet the customer dimension.
+    """
+    return (
+        sales.rows(period)
+        .groupBy("customer_id", *period)
+        .agg(F.sum(amount).alias("value"))
         .join(sales.warehouse["dim_customer"], "customer_id")
-        .groupBy("segment", "cal_year")
+        .groupBy("segment", *period)
         .agg(
             F.count("*").alias("customers"),
             F.count("value").alias("valued"),
             F.sum("value").alias("value"),
         )
     )
+
+
+def kpi_customer_ltv(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Yearly net sales per buyer in each segment, against its previous year with sales."""
+    sales = Star(spark, source, "fact_sales")
+    segments = segment_spending(sales, ["cal_year"], amounts.net(settings.discount_per_unit))
     in_time = Window.partitionBy("segment").orderBy("cal_year")
     mean = Ratio("value", "valued")
     prior = Ratio("prior_value", "prior_valued")

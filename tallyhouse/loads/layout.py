@@ -43,18 +43,13 @@ def by_month(rows: DataFrame, table: Table, key: str, calendar: DataFrame) -> Da
 
 def layout_report(stored: DataFrame, name: str, key: str) -> DataFrame:
     """Rows, key range and files in each month of a clustered fact."""
-    files = stored.groupBy(*MONTH, F.input_file_name()).agg(
+    starts_file = stored.metadataColumn("_metadata")["row_index"] == 0
+    return stored.groupBy(F.lit(name).alias("table_name"), *MONTH).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull(key)).alias("null_keys"),
         F.min(key).alias("min_key"),
         F.max(key).alias("max_key"),
-    )
-    return files.groupBy(F.lit(name).alias("table_name"), *MONTH).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("null_keys").alias("null_keys"),
-        F.min("min_key").alias("min_key"),
-        F.max("max_key").alias("max_key"),
-        F.count("*").alias("file_count"),
+        F.count_if(starts_file).alias("file_count"),
     )
 
 

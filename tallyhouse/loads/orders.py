@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import broadcast_if_small, lookup, with_true_siz
 from tallyhouse.operators.messages import latest_per_order
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schema import FACT_SALES, MONEY, MONTH, ORDER_FEED
-from tallyhouse.sources.scratch import stage, staging_scope
+from tallyhouse.sources.scratch import compacted, stage, staging_scope
 from tallyhouse.sources.store import TableStore, open_store
 from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -71,7 +71,7 @@ def append_new_orders(spark: SparkSession, source: Source, target: str | None =
     """
     landed, store = open_warehouse(spark, source), open_store(spark, target)
     if not store.exists("fact_sales"):
-        store.replace("fact_sales", landed["fact_sales"])
+        store.replace("fact_sales", landed.conformed("fact_sales"))
     stored = store.read("fact_sales", FACT_SALES.ddl)
 
     month = F.trunc(F.col("received_at").cast("date"), "month")
@@ -79,22 +79,32 @@ def append_new_orders(spark: SparkSession, source: Source, target: str | None =
     with staging_scope():
         loadable, refused = _screen_as_sales(feed.distinct(), landed)
         _add_to_quarantine(store, refused.drop("batch_month"))
-        new_orders = (
-            loadable.groupBy("order_number")
-            .agg(F.min(F.struct("batch_month", "message_id", *_SALE_COLUMNS[1:])).alias("first"))
-            .select("order_number", "first.*")
-            .join(stored.select("order_number").distinct(), "order_number", "left_anti")
-        )
-        _commit_batches(store, stage(new_orders), stored.agg(F.max("sale_id")).first()[0] or 0)
+        last_sale_id = stored.agg(F.max("sale_id")).first()[0] or 0
+        _commit_batches(store, stage(_new_orders(loadable, stored)), last_sale_id)
     return _batch_report(store, feed)
 
 
+def _new_orders(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first message, by month and then id, of each order that is not stored.
+
+    The fact is probed for the feed's orders and not the other way about, so a small feed is
+    broadcast and the fact is not shuffled.
+    """
+    offered, held = (rows.select("order_number").distinct() for rows in (messages, stored))
+    return (
+        messages.groupBy("order_number")
+        .agg(F.min(F.struct("batch_month", "message_id", *_SALE_COLUMNS[1:])).alias("first"))
+        .select("order_number", "first.*")
+        .join(held.join(offered, "order_number", "left_semi"), "order_number", "left_anti")
+    )
+
+
 def _add_to_quarantine(store: TableStore, refused: DataFrame) -> None:
     table = quarantine_of("order_feed")
     if store.exists(table):
         refused = refused.join(store.read(table, "message_id bigint"), "message_id", "left_anti")
     if not refused.isEmpty():
-        store.append(table, refused)
+        store.append(table, compacted(refused))
 
 
 def _commit_batches(store: TableStore, orders: DataFrame, last_sale_id: int) -> None:
@@ -141,8 +151,8 @@ def merge_order_updates(
     """
     landed, store = open_warehouse(spark, source), open_store(spark, target)
     is_stored = store.exists("fact_sales")
-    sales = store.read("fact_sales") if is_stored else landed["fact_sales"]
-    changes = stage(_status_changes(sales, landed))
+    sales = store.read("fact_sales") if is_stored else landed.conformed("fact_sales")
+    changes = stage(compacted(_status_changes(sales, landed)))
 
     if not is_stored or not changes.isEmpty():
         news = changes.select("sale_id", "new_status_id", "new_delivery_date_id")

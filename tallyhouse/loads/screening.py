@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.constraints import Screened
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.scratch import compacted
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,5 +30,5 @@ def quarantine_of(table: str) -> str:
 
 def set_aside_refused(store: TableStore, table: str, screened: Screened) -> DataFrame:
     """Replace the table's quarantine with the refused rows, and return the sound ones."""
-    store.replace(quarantine_of(table), screened.refused)
+    store.replace(quarantine_of(table), compacted(screened.refused))
     return screened.sound

@@ -14,7 +14,7 @@ from tallyhouse.operators.frames import all_of, named, side_by_side, stack
 from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, lookup, with_true_size
 from tallyhouse.operators.repeats import with_repeats
 from tallyhouse.schema import TABLES, Field, Table
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import compacted, stage
 from tallyhouse.sources.warehouse import Warehouse
 
 # A refused row's faults, as an array of "kind:column".
@@ -116,7 +116,8 @@ def screen_rows(
     rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
 ) -> Screened:
     """Split rows that have a unique ``row_key`` by the value and foreign key rules alone."""
-    return _split_by(rows, stage(find_faults(rows, fields, dimensions, row_key)), row_key)
+    faults = find_faults(rows, fields, dimensions, row_key)
+    return _split_by(rows, stage(compacted(faults)), row_key)
 
 
 def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screened:
@@ -139,7 +140,7 @@ def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screen
         rivals = _split_by(rows, faults, row_key).sound
         faults = faults.union(_all_but_the_least(rivals, key, row_key))
 
-    sound, refused = _split_by(rows, stage(faults), row_key)
+    sound, refused = _split_by(rows, stage(compacted(faults)), row_key)
     further_copies = sound.where(F.col("copies") > 1).withColumns(
         {"copies": F.col("copies") - 1, REASONS: _duplicate(table.primary_key)}
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import all_of
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import compacted, stage
 
 FIXED_TABLE_BYTES = 10 * 1024 * 1024
 MAX_HOT_KEYS = 1000
@@ -41,7 +41,7 @@ def with_true_size(table: DataFrame) -> DataFrame:
     Spark estimates the few faults found in a huge fact to be as huge as the fact, and would
     shuffle the fact to meet them. Once written, they are judged by the size of their files.
     """
-    return table if fits_in_broadcast(table) else stage(table)
+    return table if fits_in_broadcast(table) else stage(compacted(table))
 
 
 def row_origin(rows: DataFrame) -> Column:

@@ -63,6 +63,11 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.name)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that many tasks have found, so that they make few files when written."""
+    return rows.hint("rebalance")
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove what ``stage`` wrote inside the block, for jobs whose results are stored elsewhere."""

@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import broadcast_if_small, with_true_size
 from tallyhouse.operators.messages import RECENCY, latest_per_order
 from tallyhouse.schema import FACT_SALES, MONTH, ORDER_FEED
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import compacted, stage
 from tallyhouse.sources.store import TableStore, open_store
 from tallyhouse.sources.warehouse import open_warehouse
 from tallyhouse.streaming.batches import (
@@ -98,7 +98,7 @@ def stream_order_upsert(
         nameless = fresh.where(F.isnull("order_number"))
         if not nameless.isEmpty():
             refused = nameless.withColumn(REASONS, F.lit(["required:order_number"]))
-            store.append(quarantine_of(orders.name), refused, label=label)
+            store.append(quarantine_of(orders.name), compacted(refused), label=label)
         history = {"messages": F.lit(1), "first_changed_at": F.col("changed_at")}
         orders.add(fresh.dropna(subset="order_number").withColumns(history), label)
         seen.remember(messages, label)

@@ -73,9 +73,11 @@ def test_omitted_columns_take_defaults_and_an_empty_dimension_stops_all(spark, l
 
 def test_clustering_orders_each_month_and_reads_skip_the_others(spark, landing, store):
     landed = open_warehouse(spark, fill_awkwardly(landing))
-    cluster_fact_tables(spark, landed, store.folder, sales_key="customer_id")
+    pieces = cluster_fact_tables(spark, landed, store.folder, sales_key="customer_id")
     stored = store.read("fact_sales")
 
+    files = values(pieces.where("table_name = 'fact_sales'"), "file_count")
+    assert min(files) >= 1 and sum(files) == len(stored.inputFiles())
     assert_same_rows(stored.drop("cal_year", "cal_month").collect(), landed["fact_sales"].collect())
     march = stored.where("cal_year = 2024 AND cal_month = 3").select(
         F.input_file_name(), "_metadata.row_index", "customer_id", "sale_date_id"
