@@ -18,8 +18,8 @@ from tallyhouse.plans import deploy, reporting
 from tallyhouse.reports import sales as sales_reports
 from tallyhouse.reports import views
 from tallyhouse.sample import facts as sample_facts
-from tallyhouse.streaming import orders as order_streams
-from tallyhouse.streaming import responses
+from tallyhouse.streaming import budget, quality, responses
+from tallyhouse.streaming import orders as order_stream
 from tallyhouse.validation import violations
 
 Job = Callable[..., DataFrame]
@@ -45,9 +45,9 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         publish.database_round_trip,
     ),
     "Streams": (
-        order_streams.stream_order_upsert,
-        order_streams.stream_sales_vs_budget,
-        order_streams.stream_feed_quality,
+        order_stream.stream_order_upsert,
+        budget.stream_sales_vs_budget,
+        quality.stream_feed_quality,
         responses.stream_branch_nps,
     ),
     "Validation": (

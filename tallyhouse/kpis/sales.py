@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import Ratio, growth, met_status, or_zero, percent
 from tallyhouse.operators.dates import with_lead_days
+from tallyhouse.operators.frames import picked
 from tallyhouse.operators.ranking import rank_levels, value_levels
 from tallyhouse.operators.star import Star
 from tallyhouse.schema import MONTH, QUARTER
@@ -56,13 +57,13 @@ def kpi_average_ticket(
     year = settings.report_year
     months = Star(spark, source, "fact_sales", {"cal_year": [year - 1, year]}).totals(
         MONTH,
-        distinct={"orders": "order_number"},
+        distinct={"order_count": "order_number"},
         net_sales=F.sum(amounts.net(settings.discount_per_unit)),
     )
 
     def ticket_in(cal_year: int) -> Ratio:
         in_year = F.col("cal_year") == cal_year
-        return Ratio(*(F.max(F.when(in_year, F.col(name))) for name in ("net_sales", "orders")))
+        return Ratio(picked("net_sales", in_year), picked("order_count", in_year))
 
     ticket, prior_ticket = ticket_in(year), ticket_in(year - 1)
     change = ticket.growth_over(prior_ticket, scale=100)

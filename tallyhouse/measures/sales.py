@@ -16,6 +16,7 @@ from tallyhouse.measures.grains import (
     with_figures,
 )
 from tallyhouse.operators.dates import with_lead_days, with_prior_year
+from tallyhouse.operators.frames import picked
 from tallyhouse.operators.repeats import with_repeats
 from tallyhouse.operators.star import DIMENSION_OF, Filters, Star, found_in
 from tallyhouse.schema import DIM_DATE, MONTH, QUARTER
@@ -106,7 +107,7 @@ def _sales_per_member(sales: Star, grains: Grains, count_name: str, value_name:
     )
 
     def per_member(in_year: Column) -> Ratio:
-        return Ratio(*(F.max(F.when(in_year, F.col(name))) for name in ("net_sales", "members")))
+        return Ratio(picked("net_sales", in_year), picked("members", in_year))
 
     now, before = per_member(~F.col("is_prior")), per_member(F.col("is_prior"))
     return (

@@ -68,12 +68,12 @@ def evaluate_targets(
     """
     sales = Star(spark, source, "fact_sales")
     headcount = sales.warehouse["dim_employee"].agg(F.count_if("employee_active")).scalar()
-    months = sales.totals(MONTH, distinct={"orders": "order_number"}, **sales_and_cost())
+    months = sales.totals(MONTH, distinct={"order_count": "order_number"}, **sales_and_cost())
     ratios = {
         "sales": Ratio("net_sales", 1),
         "margin": Ratio(F.col("net_sales") - F.col("cogs"), "net_sales"),
         "productivity": Ratio("net_sales", "headcount"),
-        "ticket": Ratio("net_sales", "orders"),
+        "ticket": Ratio("net_sales", "order_count"),
     }
     metrics = [
         F.struct(

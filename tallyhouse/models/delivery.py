@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.odds import probability, smoothed_log_odds
 from tallyhouse.functions.ratios import or_zero
-from tallyhouse.operators.dates import with_dates, with_lead_days
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.dates import with_lead_days
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.star import Star
+from tallyhouse.operators.star import Filters, Star
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Source, open_warehouse
@@ -20,11 +19,11 @@ UNKNOWN_CHANNEL = -1
 
 def _signals(promised_days: int) -> dict[str, Column]:
     """What is known when a sale is made. All but the branch take only a handful of values."""
-    days_used = F.datediff("sale_date", "order_date")
+    days_used = F.datediff("calendar_date", "order_date")
     return {
         "channel": F.coalesce("channel_id", F.lit(UNKNOWN_CHANNEL)),
-        "month": F.month("sale_date"),
-        "weekday": F.dayofweek("sale_date"),
+        "month": F.month("calendar_date"),
+        "weekday": F.dayofweek("calendar_date"),
         "days_used": F.least(F.greatest(days_used, F.lit(0)), F.lit(promised_days + 1)),
         "size": F.floor(F.log2(F.greatest("quantity", F.lit(1)))),
         "branch_id": F.col("branch_id"),
@@ -41,22 +40,19 @@ def predict_late_delivery(
     Training is one aggregation of whole numbers, so the scores are exactly repeatable.
     """
     warehouse, promised_days = open_warehouse(spark, source), settings.targets.delivery_days
-    calendar, signals = warehouse["dim_date"], _signals(promised_days)
-    sales = Star(spark, warehouse, "fact_sales", keep_unmatched=True).rows(["channel_id"])
-    delivered = (
-        with_dates(with_lead_days(sales, calendar), calendar, "sale")
-        .dropna(subset="lead_days")
-        .select(
-            "sale_id",
-            F.year("sale_date").alias("sold_in"),
-            F.year("delivery_date").alias("delivered_in"),
-            (F.col("lead_days") > promised_days).alias("is_late"),
-            *named(signals),
+    calendar, signals, year = warehouse["dim_date"], _signals(promised_days), settings.as_of.year
+
+    def deliveries(sold: Filters) -> DataFrame:
+        sales = Star(spark, warehouse, "fact_sales", sold, keep_unmatched=True)
+        return (
+            with_lead_days(sales.rows(["calendar_date", "channel_id"]), calendar)
+            .where(F.isnotnull("lead_days"))
+            .withColumns({"is_late": F.col("lead_days") > promised_days, **signals})
         )
-    )
-    year = settings.as_of.year
+
     records = stage(
-        delivered.where((F.col("sold_in") < year) & (F.col("delivered_in") < year))
+        deliveries({"cal_year": lambda sold_in: sold_in < year})
+        .where(F.year("delivery_date") < year)
         .unpivot("is_late", list(signals), "signal", "value")
         .groupBy("signal", "value")
         .agg(F.count_if("is_late").alias("late"), F.count("*").alias("deliveries"))
@@ -77,7 +73,7 @@ def predict_late_delivery(
         return or_zero(F.try_element_at(weights_of(signal).agg(table).scalar(), F.col(signal)))
 
     scored = lookup(
-        delivered.where(F.col("sold_in") == year),
+        deliveries({"cal_year": year}),
         weights_of("branch_id"),
         ["branch_id"],
         spread_by=["sale_id"],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import Ratio, or_zero
 from tallyhouse.kpis.customers import segment_spending
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, picked
 from tallyhouse.operators.star import Star
 from tallyhouse.schema import QUARTER
 from tallyhouse.settings import DEFAULTS, Settings
@@ -30,15 +30,14 @@ def forecast_segment_ltv(
     history = (year - 2, year - 1)
     sales = Star(spark, source, "fact_sales", {"cal_year": [*history, year]})
     quarters = segment_spending(sales, QUARTER, amounts.billed())
+    quarters = quarters.withColumn("ltv", Ratio("value", "customers").value)
 
-    def seen(figure: Column, cal_year: int, cal_quarter: int) -> Column:
-        in_quarter = (F.col("cal_year") == cal_year) & (F.col("cal_quarter") == cal_quarter)
-        return F.max(F.when(in_quarter, figure))
+    def seen(name: str, cal_year: int, quarter: int) -> Column:
+        return picked(name, (F.col("cal_year") == cal_year) & (F.col("cal_quarter") == quarter))
 
-    ltv = Ratio("value", "customers").value
-    past = {f"ltv_{y}_{q}": seen(ltv, y, q) for y in history for q in QUARTERS}
-    actual = {f"ltv_{year}_{q}": seen(ltv, year, q) for q in QUARTERS}
-    buyers = {f"buyers_{q}": or_zero(seen(F.col("customers"), year, q)) for q in QUARTERS}
+    past = {f"ltv_{y}_{q}": seen("ltv", y, q) for y in history for q in QUARTERS}
+    actual = {f"ltv_{year}_{q}": seen("ltv", year, q) for q in QUARTERS}
+    buyers = {f"buyers_{q}": or_zero(seen("customers", year, q)) for q in QUARTERS}
     segments = quarters.groupBy("segment").agg(*named(past | actual | buyers))
 
     earlier, latest = (sum(F.col(f"ltv_{y}_{q}") for q in QUARTERS) / 4 for y in history)

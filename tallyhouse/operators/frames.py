@@ -20,6 +20,11 @@ def sums_of(names: Iterable[str]) -> dict[str, Column]:
     return {name: F.sum(name) for name in names}
 
 
+def picked(name: str, condition: Column) -> Column:
+    """An aggregate that takes a column from the one row of a group that meets a condition."""
+    return F.max(F.when(condition, F.col(name)))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

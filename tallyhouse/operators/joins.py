@@ -10,14 +10,12 @@ from tallyhouse.operators.frames import all_of
 from tallyhouse.sources.scratch import compacted, stage
 
 FIXED_TABLE_BYTES = 10 * 1024 * 1024
-MAX_HOT_KEYS = 1000
-# Salts collide when hashed to partitions, so a few for each keep the partitions even.
-SALTS_PER_PARTITION = 4
-MAX_SALTS = 20_000
+MAX_PIECES = 100_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def piece_count(rows: DataFrame) -> int:
+    """How many even pieces to cut rows into: a few per shuffle partition, as hashes collide."""
+    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -55,12 +53,14 @@ def row_origin(rows: DataFrame) -> Column:
         return F.spark_partition_id()
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> DataFrame:
-    """The keys that hold over 1/MAX_HOT_KEYS of the rows; so there are fewer than that many."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None, pieces: int) -> DataFrame:
+    """The keys that fill more than one piece, with how many ``_salts`` they fill.
+
+    However large the data, there are fewer such keys than pieces, and under twice as many salts.
+    """
     size = F.sum(weight) if weight else F.count("*")
-    sizes = rows.groupBy(*keys).agg(size.alias("_rows"))
-    is_hot = F.col("_rows") * MAX_HOT_KEYS > rows.agg(size).scalar()
-    return sizes.where(is_hot).select(*keys, F.lit(True).alias("_hot"))
+    salts = F.ceil(F.col("_rows") / rows.agg(size).scalar() * pieces).cast("int").alias("_salts")
+    return rows.groupBy(*keys).agg(size.alias("_rows")).select(*keys, salts).where("_salts > 1")
 
 
 def lookup(
@@ -75,23 +75,25 @@ def lookup(
 ) -> DataFrame:
     """Left or inner join to a table that has one row per key, however skewed ``rows`` are.
 
-    A small table is broadcast. Beyond that size, the rows of hot and null keys are salted over
-    the shuffle partitions by a hash of ``spread_by``, and only the table's hot rows are copied to
-    meet them. The salt depends on values alone, so a retried task sends each row the same way.
+    A small table is broadcast. Beyond that size, each hot key is salted in proportion to its rows
+    by a hash of ``spread_by``, and only its row of the table is copied to meet them; null keys are
+    spread too. The salt depends on values alone, so a retried task sends each row the same way.
 
     Hot keys are found in ``rows``, or in a cheaper frame ``counted_in`` whose rows each stand for
     ``weight`` of them.
     """
+    keys = list(keys)
     if fits_in_broadcast(table):
-        return rows.join(table, list(keys), how)
-
-    salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows), MAX_SALTS)
-    hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, weight))
-    is_ordinary = F.isnull("_hot") & all_of(F.col(key).isNotNull() for key in keys)
-    salt = F.when(is_ordinary, 0).otherwise(F.pmod(F.hash(*spread_by), F.lit(salts)))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
-    salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_hot")
-    copied = table.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_hot")
+        return rows.join(table, keys, how)
+
+    pieces = piece_count(rows)
+    hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, weight, pieces))
+    salts = F.coalesce("_salts", F.lit(1))
+    has_key = all_of(map(F.isnotnull, keys))
+    salt = F.pmod(F.hash(*spread_by), F.when(has_key, salts).otherwise(pieces))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+    copied = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

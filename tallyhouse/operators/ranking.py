@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import named, stack, sums_of
-from tallyhouse.operators.joins import lookup, shuffle_partitions
+from tallyhouse.operators.joins import lookup, piece_count
 
-MAX_RANGES = 20_000
+# Enough values to place the cut points well; more would make their summary too large to merge.
+VALUES_FOR_CUTS = 10_000_000
 
 
 def _with_range(rows: DataFrame, column: str) -> DataFrame:
     """Add ``_range``, a number that rises with the column and is null where that is."""
-    count = min(4 * shuffle_partitions(rows), MAX_RANGES)
-    cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
+    count, size = piece_count(rows), rows.count()
+    guide = rows.sample(VALUES_FOR_CUTS / size, seed=0) if size > VALUES_FOR_CUTS else rows
+    cuts = guide.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)
 
@@ -43,7 +45,7 @@ def running_totals(
     in_order = F.desc_nulls_last if descending else F.asc_nulls_last
     ranged = _with_range(rows, order_by).withColumns(dict(amounts))
 
-    # This window sees one row per range, so at most MAX_RANGES whatever the size of the input.
+    # This window sees one row per range, so at most MAX_PIECES whatever the size of the input.
     ranges = Window.partitionBy(*group_by).orderBy(in_order("_range"))
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -14,10 +14,25 @@ from tallyhouse.sample.keys import ids_up_to, with_random_key
 from tallyhouse.schema import FACT_FINANCE, FACT_SALES, FACT_SURVEY, FACT_WEB
 from tallyhouse.sources.warehouse import Source, conform, open_warehouse
 
+# The sales. A pair is the range of an even draw; days count from the day of the sale.
 SALES_PER_CUSTOMER = 18
-SURVEYED_MONTHS = 24
-# Ledger sales by month number, relative to an ordinary month.
+ORDER_NUMBER_FORMAT = "PED-%08d"
+ORDER_DAYS, DELIVERY_DAYS = (-2, 0), (1, 5)
+LOWEST_COST, HIGHEST_COST, COST_SKEW = 30, 150, 2.5
+MARKUP, DISCOUNT_SHARE, QUANTITY = (1.2, 2.0), (0, 0.15), (1, 20)
+
+# The ledger: a branch's sales in an ordinary month, the factors of other months, and its cost.
+MONTHLY_SALES = (500_000, 999_999)
 SEASONS = {1: 0.7, 6: 1.2, 7: 1.2, 12: 1.5}
+COST_SHARE = (0.60, 0.75)
+
+# The responses. Here a pair is a score's mean and standard deviation.
+SURVEYED_MONTHS = 24
+SERVICE_SCORE, PRODUCT_SCORE = (8.0, 1.5), (7.5, 1.8)
+
+# The site: a channel's monthly sessions, what comes of them, and the revenue per conversion.
+SESSIONS, MONTHLY_TRAFFIC_GROWTH = (2000, 6999), 0.5 / 36
+USER_SHARE, CONVERSION_SHARE, BASKET = (0.6, 0.8), (0.02, 0.08), (20, 199)
 
 
 def build_fact_sales(
@@ -25,8 +40,7 @@ def build_fact_sales(
 ) -> DataFrame:
     """Sample sales over the source's dimensions, by default eighteen per customer.
 
-    Costs lean toward the cheap end, prices add 20% to 100% and discounts take up to 15%. A sale is
-    ordered up to two days earlier and delivered one to five days later.
+    Every key is drawn evenly and on its own, and costs lean toward the cheap end.
     """
     warehouse, draw = open_warehouse(spark, source), Draws(seed, "fact_sales", "sale_id")
     if count is None:
@@ -39,18 +53,18 @@ def build_fact_sales(
     def days_from_sale(name: str, low: int, high: int) -> Column:
         return F.date_add("sale_date", draw.integer(name, low, high).cast("int"))
 
-    cost = 30 + 120 * F.pow(draw.uniform("cost"), 2.5)
-    price = cost * draw.uniform("markup", 1.2, 2)
+    cost = LOWEST_COST + (HIGHEST_COST - LOWEST_COST) * F.pow(draw.uniform("cost"), COST_SKEW)
+    price = cost * draw.uniform("markup", *MARKUP)
     orders = with_dates(sales, warehouse["dim_date"], "sale").drop("sale_date_id")
     orders = orders.withColumns(
         {
-            "order_number": F.format_string("PED-%08d", "sale_id"),
-            "order_date": days_from_sale("ordered", -2, 0),
-            "delivery_date": days_from_sale("delivered", 1, 5),
-            "quantity": draw.integer("quantity", 1, 20),
+            "order_number": F.format_string(ORDER_NUMBER_FORMAT, "sale_id"),
+            "order_date": days_from_sale("ordered", *ORDER_DAYS),
+            "delivery_date": days_from_sale("delivered", *DELIVERY_DAYS),
+            "quantity": draw.integer("quantity", *QUANTITY),
             "unit_price": price,
             "unit_cost": cost,
-            "unit_discount": price * draw.uniform("discount", 0, 0.15),
+            "unit_discount": price * draw.uniform("discount", *DISCOUNT_SHARE),
         }
     )
     return conform(with_date_keys(orders, warehouse["dim_date"]), FACT_SALES)
@@ -61,10 +75,10 @@ def build_fact_finance(spark: SparkSession, source: Source, *, seed: int = 0) ->
     warehouse = open_warehouse(spark, source)
     draw = Draws(seed, "fact_finance", "branch_id", "date_id")
     seasons = [F.when(F.col("cal_month") == month, factor) for month, factor in SEASONS.items()]
-    sales = draw.integer("sales", 500_000, 999_999) * F.coalesce(*seasons, F.lit(1.0))
+    sales = draw.integer("sales", *MONTHLY_SALES) * F.coalesce(*seasons, F.lit(1.0))
     ledger = (
         for_every_month(warehouse["dim_branch"].select("branch_id"), warehouse["dim_date"])
-        .withColumns({"sales": sales, "cost": sales * draw.uniform("cost share", 0.6, 0.75)})
+        .withColumns({"sales": sales, "cost": sales * draw.uniform("cost share", *COST_SHARE)})
         .withColumns(posting(F.col("sales"), F.col("cost")))
     )
     return conform(ledger, FACT_FINANCE)
@@ -84,7 +98,7 @@ def build_fact_survey(
     responses = ids_up_to(spark, count, "survey_id")
     for column, dimension in FACT_SURVEY.foreign_keys.items():
         responses = with_random_key(responses, column, recent[dimension], draw)
-    scores = answers(draw.normal("service", 8, 1.5), draw.normal("product", 7.5, 1.8))
+    scores = answers(draw.normal("service", *SERVICE_SCORE), draw.normal("product", *PRODUCT_SCORE))
     return conform(responses.withColumns(scores), FACT_SURVEY)
 
 
@@ -97,17 +111,18 @@ def build_fact_web(spark: SparkSession, source: Source, *, seed: int = 0) -> Dat
 
     month_number = F.col("cal_year") * 12 + F.col("cal_month")
     months_in = month_number - firsts.agg(F.min(month_number)).scalar()
-    sessions = F.floor(draw.integer("sessions", 2000, 6999) * (1 + 0.5 * months_in / 36))
-    conversions = F.floor(F.col("sessions") * draw.uniform("conversion", 0.02, 0.08))
+    trend = 1 + MONTHLY_TRAFFIC_GROWTH * months_in
+    sessions = F.floor(draw.integer("sessions", *SESSIONS) * trend)
+    conversions = F.floor(F.col("sessions") * draw.uniform("conversion", *CONVERSION_SHARE))
     traffic = (
         for_every_month(channels, firsts)
         .withColumn("sessions", sessions)
         .withColumns(
             {
-                "unique_users": F.floor(F.col("sessions") * draw.uniform("users", 0.6, 0.8)),
+                "unique_users": F.floor(F.col("sessions") * draw.uniform("users", *USER_SHARE)),
                 "conversions": conversions,
                 "conversion_pct": percent(conversions, "sessions").rounded,
-                "revenue": conversions * draw.integer("basket", 20, 199),
+                "revenue": conversions * draw.integer("basket", *BASKET),
             }
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sample import dimensions, facts
 from tallyhouse.session import run_concurrently
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import open_store
 from tallyhouse.validation.profiles import profile_row_counts
 
 # Rows at scale 1, which with the calendar and the monthly facts come to about a million.
@@ -21,6 +21,8 @@ FULL_SIZE = {
     "fact_survey": 50_000,
 }
 HISTORY_YEARS = 3
+# A branch code has room for six digits.
+MOST_BRANCHES = 999_999
 
 
 def build_warehouse(
@@ -32,14 +34,14 @@ def build_warehouse(
     seed: int = 0,
 ) -> DataFrame:
     """Store all eleven tables for the three years up to the as-of date, and count their rows."""
-    store, as_of = TableStore(spark, target), settings.as_of
+    store, as_of = open_store(spark, target), settings.as_of
     size = {table: math.ceil(rows * scale) for table, rows in FULL_SIZE.items()}
     first_day = date(as_of.year - HISTORY_YEARS, as_of.month, 1) + timedelta(as_of.day - 1)
 
     def write(**tables: DataFrame) -> None:
         run_concurrently(spark, lambda name: store.replace(name, tables[name]), tables)
 
-    branches = dimensions.build_dim_branch(spark, size["dim_branch"], seed)
+    branches = dimensions.build_dim_branch(spark, min(size["dim_branch"], MOST_BRANCHES), seed)
     write(
         dim_date=dimensions.build_dim_date(spark, first_day, as_of),
         dim_product=dimensions.build_dim_product(spark, size["dim_product"], seed),

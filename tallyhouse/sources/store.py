@@ -117,4 +117,6 @@ class TableStore:
 
 def open_store(spark: SparkSession, target: str | None) -> TableStore:
     """The store at ``target``. Without one, a job does a trial run into a new shared folder."""
+    if target and any(name.endswith(".parquet") for name in Location(spark, target).children()):
+        raise ValueError(f"{target} holds landed files, which would hide the tables stored there.")
     return TableStore(spark, target or new_folder(spark, "trial"))

@@ -1,11 +1,10 @@
-"""Running a file stream batch by batch, and folding each batch into a stored table exactly once."""
+"""Running a file stream batch by batch."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.frames import local_rows, stack
 from tallyhouse.schema import Table
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import staging_scope
@@ -16,22 +15,29 @@ from tallyhouse.sources.store import TableStore
 class Pace:
     """How a stream advances.
 
-    By default it works through the waiting files and stops. With ``every``, such as
-    ``"1 minute"``, it keeps looking for new ones until it is stopped.
+    By default it takes the waiting files in one batch and stops. With ``every``, such as
+    ``"1 minute"``, it keeps looking for new ones until it is stopped. The tables that have a row
+    per order or message are rewritten once in ``fold_every`` batches, and appended to otherwise.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     every: str | None = None
+    fold_every: int = 100
 
 
 UNTIL_CAUGHT_UP = Pace()
 
+# By default Spark passes over a file dated a week before the newest, such as one that is resent.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
     """A landed table as a stream of its files."""
     if not Location(spark, f"{source}/{table.name}.parquet").exists():
         raise FileNotFoundError(f"There is no {table.name}.parquet in {source}.")
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", _ANY_AGE)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may be one file as well as a folder of them.
     return reader.parquet(f"{source}/{{{table.name}.parquet}}")
 
@@ -57,36 +63,3 @@ def run_stream(
         .start()
         .awaitTermination()
     )
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A stored table to which batches add partial rows that ``merge`` combines by key.
-
-    A batch writes only its own rows, except that every ``fold_every`` batches the table is
-    rewritten merged. Small tables fold each time; a large one spreads that cost over many batches,
-    and ``read`` merges what is still apart.
-    """
-
-    store: TableStore
-    name: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame]
-    fold_every: int = 1
-
-    def parts(self) -> DataFrame:
-        """The stored rows, which may be several for one key."""
-        if self.store.exists(self.name):
-            return self.store.read(self.name, self.schema)
-        return local_rows(self.store.spark, [], self.schema)
-
-    def read(self) -> DataFrame:
-        is_merged = len(self.store.current_writes(self.name)) <= 1
-        return self.parts() if is_merged else self.merge(self.parts())
-
-    def add(self, rows: DataFrame, label: str) -> None:
-        """Take in a batch's rows, unless the batch with this label is in already."""
-        if 0 < len(self.store.current_writes(self.name)) < self.fold_every:
-            self.store.append(self.name, self.merge(rows), label=label)
-        else:
-            self.store.replace(self.name, self.merge(stack([rows, self.parts()])), label=label)

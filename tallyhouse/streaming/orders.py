@@ -1,64 +1,16 @@
-"""Streams over the order feed.
-
-A batch first updates the tables that are derived from what the job remembers, and that memory
-last. Each write is skipped if it carries the batch's label already, so a batch that is replayed
-after a stop finds the memory as it was and completes exactly the writes that are missing.
-"""
+"""The current state of every order, from the order feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import amounts
-from tallyhouse.functions.ratios import met_status, percent
 from tallyhouse.loads.screening import quarantine_of
-from tallyhouse.operators.constraints import REASONS, find_faults
-from tallyhouse.operators.frames import named, stack, sums_of
-from tallyhouse.operators.joins import broadcast_if_small, with_true_size
-from tallyhouse.operators.messages import RECENCY, latest_per_order
-from tallyhouse.schema import FACT_SALES, MONTH, ORDER_FEED
-from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.scratch import compacted, stage
+from tallyhouse.operators.constraints import REASONS
+from tallyhouse.operators.messages import latest_per_order
+from tallyhouse.schema import ORDER_FEED
+from tallyhouse.sources.scratch import compacted
 from tallyhouse.sources.store import TableStore, open_store
-from tallyhouse.sources.warehouse import open_warehouse
-from tallyhouse.streaming.batches import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    RunningTable,
-    read_arrivals,
-    run_stream,
-)
-from tallyhouse.validation.checks import FAIL, PASS, WARNING
-
-FOLD_LARGE_TABLES_EVERY = 32
-LATE_AFTER_HOURS = 24
-_NET_SALES_OPERANDS = ("quantity", "unit_price", "unit_discount")
-
-
-class SeenMessages:
-    """The ids of the messages that one job has counted, for telling repeats across batches."""
-
-    def __init__(self, store: TableStore, job: str):
-        self._ids = RunningTable(
-            store,
-            f"state/{job}_messages",
-            "message_id bigint",
-            lambda rows: rows.select("message_id"),
-            FOLD_LARGE_TABLES_EVERY,
-        )
-
-    def mark_new(self, batch: DataFrame) -> DataFrame:
-        """Each message of the batch once, with its ``copies`` and whether it ``is_new``."""
-        messages = stage(batch.groupBy(batch.columns).agg(F.count("*").alias("copies")))
-        # Ids mostly rise with time, so the batch's range lets Parquet skip most of the history.
-        lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
-        seen = self._ids.parts().where(F.col("message_id").between(lowest, highest))
-        repeats = with_true_size(seen.join(messages, "message_id", "left_semi"))
-        marked = messages.join(repeats.withColumn("is_new", F.lit(False)), "message_id", "left")
-        return marked.fillna({"is_new": True})
-
-    def remember(self, messages: DataFrame, label: str) -> None:
-        self._ids.add(messages.where("is_new"), label)
-
+from tallyhouse.streaming.batches import UNTIL_CAUGHT_UP, Pace, read_arrivals, run_stream
+from tallyhouse.streaming.tables import RunningTable, SeenMessages
 
 ORDER_STATE = ("status_id", "delivery_date", "quantity", "unit_price")
 CURRENT_ORDERS_SCHEMA = (
@@ -68,7 +20,7 @@ CURRENT_ORDERS_SCHEMA = (
 )
 
 
-def current_orders(store: TableStore) -> RunningTable:
+def current_orders(store: TableStore, pace: Pace = UNTIL_CAUGHT_UP) -> RunningTable:
     """The table that ``stream_order_upsert`` keeps; ``read()`` gives one row per order."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -76,9 +28,7 @@ def current_orders(store: TableStore) -> RunningTable:
         latest = latest_per_order(rows, ORDER_STATE, **history)
         return latest.select("order_number", "message_id", "changed_at", *ORDER_STATE, *history)
 
-    return RunningTable(
-        store, "current_orders", CURRENT_ORDERS_SCHEMA, merge, FOLD_LARGE_TABLES_EVERY
-    )
+    return RunningTable(store, "current_orders", CURRENT_ORDERS_SCHEMA, merge, pace.fold_every)
 
 
 def stream_order_upsert(
@@ -86,11 +36,12 @@ def stream_order_upsert(
 ) -> DataFrame:
     """Keep a table of every order's latest state, as sent, with how many messages it has had.
 
-    An older message never overwrites a newer one. Messages without an order number go to
-    ``quarantine/current_orders``.
+    Each batch inserts its new orders and updates the known ones, and an older message never
+    overwrites a newer. Messages without an order number go to ``quarantine/current_orders``.
     """
     store = open_store(spark, target)
-    orders, seen = current_orders(store), SeenMessages(store, "current_orders")
+    orders = current_orders(store, pace)
+    seen = SeenMessages(store, orders.name, pace.fold_every)
 
     def take(batch: DataFrame, label: str) -> None:
         messages = seen.mark_new(batch)
@@ -106,128 +57,3 @@ def stream_order_upsert(
     feed = read_arrivals(spark, source, ORDER_FEED, pace).drop("remarks")
     run_stream(feed, store, orders.name, take, pace)
     return orders.read()
-
-
-ORDER_VALUE = (*MONTH, "net_sales")
-ORDER_VALUES_SCHEMA = (
-    "order_number string, changed_at timestamp_ntz, message_id bigint, cal_year int,"
-    " cal_month int, net_sales decimal(30,4)"
-)
-MONTHLY_SALES_SCHEMA = (
-    "cal_year int, cal_month int, order_count bigint, valued_orders bigint,"
-    " net_sales decimal(38,4), attainment_pct double, status string"
-)
-
-
-def stream_sales_vs_budget(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    settings: Settings = DEFAULTS,
-    *,
-    pace: Pace = UNTIL_CAUGHT_UP,
-) -> DataFrame:
-    """Keep ``monthly_sales`` against the budget, counting each order by its latest message.
-
-    A batch takes back what its orders counted for before and adds what they count for now, so a
-    correction can move an order to another month without the months being added up again.
-    """
-    store, budget = open_store(spark, target), amounts.money(settings.targets.monthly_budget)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = sums_of(["order_count", "valued_orders"])
-        totals["net_sales"] = F.when(totals["valued_orders"] > 0, F.sum("net_sales"))
-        months = rows.groupBy(*MONTH).agg(*named(totals)).where(F.col("order_count") > 0)
-        reached = percent("net_sales", budget).value.alias("attainment_pct")
-        return months.select("*", reached, met_status(F.col("net_sales") >= budget))
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_order(rows, ORDER_VALUE)
-
-    def counted(orders: DataFrame, sign: int) -> DataFrame:
-        return orders.dropna(subset="cal_year").select(
-            *MONTH,
-            F.lit(sign).alias("order_count"),
-            F.when(F.col("net_sales").isNotNull(), sign).otherwise(0).alias("valued_orders"),
-            (F.col("net_sales") * sign).alias("net_sales"),
-        )
-
-    months = RunningTable(store, "monthly_sales", MONTHLY_SALES_SCHEMA, add_up)
-    values = RunningTable(
-        store, "state/monthly_sales_orders", ORDER_VALUES_SCHEMA, latest, FOLD_LARGE_TABLES_EVERY
-    )
-
-    def take(batch: DataFrame, label: str) -> None:
-        calendar = open_warehouse(spark, source)["dim_date"]
-        days = calendar.select(F.col("calendar_date").cast("string").alias("sale_date"), *MONTH)
-        dated = batch.join(broadcast_if_small(days), "sale_date", "left")
-        news = stage(latest(dated.withColumn("net_sales", amounts.net(settings.discount_per_unit))))
-        earlier = with_true_size(values.parts().join(news, "order_number", "left_semi"))
-        before, after = latest(earlier), latest(stack([news, earlier]))
-        months.add(stack([counted(after, 1), counted(before, -1)]), label)
-        values.add(news, label)
-
-    feed = read_arrivals(spark, source, ORDER_FEED, pace).dropna(subset="order_number")
-    feed = feed.select("order_number", *RECENCY, "sale_date", *_NET_SALES_OPERANDS)
-    run_stream(feed, store, months.name, take, pace)
-    return months.read().drop("valued_orders")
-
-
-WARNING_COUNTS = ("missing_required", "below_cost", "deep_discounts")
-DAILY_COUNTS = ("messages", "repeats", "late", "orphans", *WARNING_COUNTS)
-FEED_QUALITY_SCHEMA = ", ".join(
-    ["received_day date", *(f"{name} bigint" for name in DAILY_COUNTS), "status string"]
-)
-_CHECKED_KEYS = [
-    field for field in FACT_SALES.fields if field.name in ("product_id", "customer_id", "branch_id")
-]
-
-
-def stream_feed_quality(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
-) -> DataFrame:
-    """Keep ``feed_quality``, which grades each day's arrivals as the quality gate grades sales.
-
-    A message with an unknown product, customer or branch fails its day. Missing values, prices
-    below cost and discounts over half only warn. Repeats and late messages are just counted.
-    """
-    store = open_store(spark, target)
-
-    def grade(rows: DataFrame) -> DataFrame:
-        status = F.when(F.col("orphans") > 0, FAIL).when(F.greatest(*WARNING_COUNTS) > 0, WARNING)
-        totals = rows.groupBy("received_day").agg(*named(sums_of(DAILY_COUNTS)))
-        return totals.withColumn("status", status.otherwise(PASS))
-
-    days = RunningTable(store, "feed_quality", FEED_QUALITY_SCHEMA, grade)
-    seen = SeenMessages(store, days.name)
-
-    def take(batch: DataFrame, label: str) -> None:
-        messages = seen.mark_new(batch)
-        dimensions = open_warehouse(spark, source)
-        orphans = with_true_size(find_faults(messages, _CHECKED_KEYS, dimensions, ["message_id"]))
-        days.add(_findings(messages.join(orphans, "message_id", "left")), label)
-        seen.remember(messages, label)
-
-    checked = [field.name for field in _CHECKED_KEYS] + ["unit_cost", *_NET_SALES_OPERANDS]
-    feed = read_arrivals(spark, source, ORDER_FEED, pace).select(*RECENCY, "received_at", *checked)
-    run_stream(feed, store, days.name, take, pace)
-    return days.read()
-
-
-def _findings(messages: DataFrame) -> DataFrame:
-    """What each message adds to the counts of its day; a known one adds only repeats."""
-    is_new = F.col("is_new")
-    due = F.col("changed_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    faults = {
-        "late": F.col("received_at") > due,
-        "orphans": F.isnotnull(REASONS),
-        "missing_required": F.isnull("unit_price") | F.isnull("quantity") | F.isnull("product_id"),
-        "below_cost": F.col("unit_price") < F.col("unit_cost"),
-        "deep_discounts": F.col("unit_discount") * 2 > F.col("unit_price"),
-    }
-    return messages.select(
-        F.col("received_at").cast("date").alias("received_day"),
-        is_new.cast("int").alias("messages"),
-        (F.col("copies") - is_new.cast("int")).alias("repeats"),
-        *[F.when(is_new & fault, 1).otherwise(0).alias(name) for name, fault in faults.items()],
-    )

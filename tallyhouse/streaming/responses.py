@@ -10,13 +10,8 @@ from tallyhouse.schema import FACT_SURVEY, QUARTER
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.store import open_store
 from tallyhouse.sources.warehouse import open_warehouse
-from tallyhouse.streaming.batches import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    RunningTable,
-    read_arrivals,
-    run_stream,
-)
+from tallyhouse.streaming.batches import UNTIL_CAUGHT_UP, Pace, read_arrivals, run_stream
+from tallyhouse.streaming.tables import RunningTable
 
 BRANCH_QUARTER = ("branch_id", *QUARTER)
 BRANCH_NPS_SCHEMA = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import Warehouse, open_warehouse
 from tallyhouse.reports.sales import report_monthly_sales
 from tallyhouse.sources.scratch import shared_folder, stage, staging_scope
+from tallyhouse.sources.store import open_store
 from tests.rows import sale
 from tests.support import values
 
@@ -42,6 +43,11 @@ def test_a_write_repeated_under_its_label_is_skipped(spark, store):
     assert store.read("numbers").count() == 2
 
 
+def test_a_landing_folder_is_no_target(spark, landing):
+    with pytest.raises(ValueError, match="landed files"):
+        open_store(spark, landing.path)
+
+
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with staging_scope():
         file = Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)

@@ -1,16 +1,18 @@
 """Streams give the same tables however their input is cut into batches, stopped and resumed."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import JOBS, sql_definition
-from tallyhouse.streaming import orders
+from tallyhouse.streaming import budget, orders
 from tallyhouse.streaming.batches import Pace
 from tests.awkward import fill_awkwardly
 from tests.rows import message
 from tests.support import assert_matches_sql, stopping_at, values
 
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(files_per_batch=1, fold_every=2)
 
 
 @pytest.mark.parametrize(
@@ -23,9 +25,8 @@ FILE_BY_FILE = Pace(files_per_batch=1)
     ],
 )
 def test_batches_and_a_stop_inside_one_change_nothing(
-    spark, landing, store, monkeypatch, name, feed, stopped_write
+    spark, landing, store, name, feed, stopped_write
 ):
-    monkeypatch.setattr(orders, "FOLD_LARGE_TABLES_EVERY", 2)
     source = fill_awkwardly(landing)
     rows = pq.read_table(f"{source}/{feed}.parquet").to_pylist()
     for number, file in enumerate(["first", "second", "third"]):
@@ -42,7 +43,7 @@ def test_batches_and_a_stop_inside_one_change_nothing(
 def test_a_correction_moves_an_order_and_a_stale_message_does_not(spark, landing, store):
     def after(file: str, *arrivals: dict) -> list:
         landing.put_file("order_feed", file, arrivals)
-        months = orders.stream_sales_vs_budget(spark, landing.path, store.folder)
+        months = budget.stream_sales_vs_budget(spark, landing.path, store.folder)
         return values(months, "cal_month", "order_count", "net_sales")
 
     assert after("first", message(1, "A"), message(2, "B", quantity=None)) == [(1, 2, 100)]
@@ -61,6 +62,15 @@ def test_a_message_without_an_order_is_quarantined_once(spark, landing, store):
     assert values(store.read("quarantine/current_orders"), "message_id") == [1, 3]
 
 
+def test_a_file_counts_however_old_its_date(spark, landing, store):
+    orders.stream_order_upsert(spark, landing.put(order_feed=[message(2, "A")]), store.folder)
+    landing.put_file("order_feed", "found", [message(1, "A")])
+    os.utime(f"{landing.path}/order_feed.parquet/found.parquet", (1, 1))
+
+    current = orders.stream_order_upsert(spark, landing.path, store.folder)
+    assert values(current, "message_id", "messages") == [(2, 2)]
+
+
 def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_feed"):
         orders.stream_order_upsert(spark, str(tmp_path))
