@@ -1,5 +1,7 @@
 """The full refresh of all eleven tables."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyhouse.schema import DIMENSIONS, FACTS, MONTH, WAREHOUSE_TABLES, Table
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import staging_scope
 from tallyhouse.sources.store import TableStore, open_store
-from tallyhouse.sources.warehouse import Source, open_warehouse
+from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
 
 LOAD_REPORT = "reports/full_refresh"
 LOAD_REPORT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_refused bigint"
@@ -36,36 +38,48 @@ def warehouse_full_refresh(
     stores the large facts by month and lookup key. Returns the rows read, loaded and refused.
     """
     landed, store = open_warehouse(spark, source), open_store(spark, target)
-    sound: dict[str, DataFrame] = {}
-
-    def screen(table: Table) -> None:
-        screened = screen_table(landed.conformed(table.name), table, landed.replacing(**sound))
-        sound[table.name] = set_aside_refused(store, table.name, screened)
+    with staging_scope():
+        dimensions = _refresh_dimensions(landed, store)
+        loaded = landed.replacing(**dimensions)
 
-    def publish(table: Table) -> None:
-        name, rows = table.name, sound[table.name]
-        if clustered and name in LOOKUP_KEYS:
-            rows = by_month(rows, table, LOOKUP_KEYS[name], sound["dim_date"])
-            sound[name] = store.replace(name, rows, partition_by=MONTH)
-        else:
-            sound[name] = store.replace(name, rows)
+        def refresh_fact(table: Table) -> DataFrame:
+            rows = _sound_rows(table, landed, loaded, store)
+            if not clustered or table.name not in LOOKUP_KEYS:
+                return store.replace(table.name, rows)
+            rows = by_month(rows, table, LOOKUP_KEYS[table.name], dimensions["dim_date"])
+            return store.replace(table.name, rows, partition_by=MONTH)
 
-    def load(table: Table) -> None:
-        screen(table)
-        publish(table)
-
-    with staging_scope():
-        run_concurrently(spark, screen, [table for table in DIMENSIONS if not table.foreign_keys])
-        run_concurrently(spark, screen, [table for table in DIMENSIONS if table.foreign_keys])
-        require_dimensions(landed.replacing(**sound), sound)
-        run_concurrently(spark, publish, DIMENSIONS)
-        run_concurrently(spark, load, FACTS)
+        stored = dimensions | _for_each(spark, FACTS, refresh_fact)
 
     def count(name: str) -> Row:
         refused = store.read(quarantine_of(name), "copies bigint")
-        outcomes = [landed[name].selectExpr("1 read"), sound[name].selectExpr("1 loaded"), refused]
+        outcomes = [landed[name].selectExpr("1 read"), stored[name].selectExpr("1 loaded"), refused]
         figures = F.lit(name), F.count("read"), F.count("loaded"), or_zero(F.sum("copies"))
         return stack(outcomes).agg(*figures).first()
 
-    counts = run_concurrently(spark, count, [table.name for table in WAREHOUSE_TABLES])
+    counts = run_concurrently(spark, count, stored)
     return store.replace(LOAD_REPORT, local_rows(spark, counts, LOAD_REPORT_SCHEMA))
+
+
+def _refresh_dimensions(landed: Warehouse, store: TableStore) -> dict[str, DataFrame]:
+    """Screen every dimension before replacing any; those that point at others are screened last."""
+
+    def screen(tables: Sequence[Table], others: Warehouse) -> dict[str, DataFrame]:
+        return _for_each(store.spark, tables, lambda t: _sound_rows(t, landed, others, store))
+
+    dependent = [table for table in DIMENSIONS if table.foreign_keys]
+    sound = screen([table for table in DIMENSIONS if table not in dependent], landed)
+    sound |= screen(dependent, landed.replacing(**sound))
+    require_dimensions(landed.replacing(**sound), sound)
+    return _for_each(store.spark, DIMENSIONS, lambda t: store.replace(t.name, sound[t.name]))
+
+
+def _sound_rows(table: Table, landed: Warehouse, loaded: Warehouse, store: TableStore) -> DataFrame:
+    screened = screen_table(landed.conformed(table.name), table, loaded)
+    return set_aside_refused(store, table.name, screened)
+
+
+def _for_each(
+    spark: SparkSession, tables: Sequence[Table], job: Callable[[Table], DataFrame]
+) -> dict[str, DataFrame]:
+    return dict(run_concurrently(spark, lambda table: (table.name, job(table)), tables))

@@ -1,15 +1,17 @@
 """Profiles: volumes and distributions for a person to read after a load. They assert nothing."""
 
 from collections.abc import Iterable
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import percent
-from tallyhouse.operators.frames import stack, sums_of
+from tallyhouse.operators.frames import local_rows, stack, sums_of
 from tallyhouse.operators.star import Star
 from tallyhouse.schema import MONTH, WAREHOUSE_TABLES
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
 # Each dimension's active flag and the attributes that describe its mix.
@@ -26,13 +28,11 @@ ALL_TABLES = tuple(table.name for table in WAREHOUSE_TABLES)
 def profile_row_counts(
     spark: SparkSession, source: Source, *, tables: Iterable[str] = ALL_TABLES
 ) -> DataFrame:
-    """The number of rows in every warehouse table."""
+    """The number of rows in every warehouse table, largest first."""
     warehouse = open_warehouse(spark, source)
-    counts = stack(
-        warehouse[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in tables
-    )
-    return counts.orderBy(F.desc("row_count"), "table_name")
+    counts = run_concurrently(spark, lambda name: (name, warehouse[name].count()), tables)
+    counts.sort(key=itemgetter(1), reverse=True)
+    return local_rows(spark, counts, "table_name string, row_count bigint")
 
 
 def profile_calendar(spark: SparkSession, source: Source) -> DataFrame:

@@ -59,7 +59,9 @@ def test_running_totals_equal_a_plain_loop(spark, descending):
     assert_same_rows(found.collect(), expected)
 
 
-def test_numbering_is_dense_and_shared_out_however_the_ids_cluster(spark):
+@pytest.mark.parametrize("values_for_cuts", [1_000, 10_000])
+def test_numbering_is_dense_and_shared_out_however_ids_cluster(spark, monkeypatch, values_for_cuts):
+    monkeypatch.setattr("tallyhouse.operators.ranking.VALUES_FOR_CUTS", values_for_cuts)
     ids = spark.range(5_000).selectExpr("if(id < 4990, id, id * 1000000000) AS id")
     numbered = number_rows(ids, "id", "number")
 

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import open_warehouse
+from tallyhouse import Settings, open_warehouse
 from tallyhouse.kpis import kpi_sales_vs_budget
 from tallyhouse.loads.layout import cluster_fact_tables
+from tallyhouse.loads.orders import append_new_orders, merge_order_updates
 from tallyhouse.loads.refresh import warehouse_full_refresh
 from tallyhouse.loads.screening import EmptyDimensionError
 from tallyhouse.measures.grains import TOTAL
@@ -16,7 +17,7 @@ from tallyhouse.plans.deploy import warehouse_deploy_run
 from tallyhouse.schema import WAREHOUSE_TABLES
 from tallyhouse.validation import violations
 from tests.awkward import fill_awkwardly
-from tests.rows import calendar, dated, day, sale
+from tests.rows import calendar, dated, day, message, sale
 from tests.support import assert_same_rows, plan_of, stopping_at, values
 
 
@@ -126,6 +127,20 @@ def test_reports_prune_months_without_losing_rows(spark, landing, store):
     assert values(growth, "net_sales", "prior_sales") == [(14, 1)]
 
 
+def test_a_clustered_fact_takes_appends_and_merges_and_keeps_its_months(spark, landing, store):
+    source = landing.put(fact_sales=[sale()], order_feed=[message(1, "NEW")])
+    store.replace("dim_date", open_warehouse(spark, source)["dim_date"])
+    cluster_fact_tables(spark, source, store.folder)
+    append_new_orders(spark, source, store.folder)
+    landing.put(order_feed=[message(2, "NEW", status_id=2), message(3, "O1", status_id=3)])
+
+    assert values(merge_order_updates(spark, source, store.folder), "new_status_id") == [2, 3]
+    assert any("/cal_year=2024/" in file for file in store.read("fact_sales").inputFiles())
+    for year in (2024, 2025):
+        report = kpi_sales_vs_budget(spark, store.folder, Settings(year=year))
+        assert values(report, "net_sales") == [100]
+
+
 def test_a_deployment_resumes_after_a_stop_unless_its_source_changed(spark, landing, store):
     refused = sale(price=7, delivery_date_id=day("2030-01-01") + 10**6)
     landing.put(fact_sales=[sale(price=1)], fact_survey=[dated()])
