@@ -97,10 +97,8 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_matching_nulls(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join two aggregates on grouping columns in which null is a group of its own."""
+def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join two aggregates on grouping columns in which null is a group of its own."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_group = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.kpis import KPI_REPORTS
-from tallyhouse.operators.frames import local_rows, stack
+from tallyhouse.operators.frames import local_rows
 from tallyhouse.session import run_concurrently
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.scratch import staging_scope
@@ -49,6 +49,7 @@ VALIDATION_REPORTS = (
     audits.warehouse_summary,
 )
 MET_STATUSES = ["MET", "POSITIVE", "IN_RANGE"]
+KPI_TALLY_SCHEMA = "kpi_number int, report_name string, report_rows bigint, rows_met bigint"
 
 QUALITY_REPORT = "reports/quality_gate"
 QUALITY_REPORT_SCHEMA = (
@@ -108,14 +109,10 @@ def kpi_report_run(
     """
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
 
-    def write(report: Callable[..., DataFrame]) -> DataFrame:
+    def write(report: Callable[..., DataFrame]) -> tuple[int, str, int, int]:
         stored = store.replace(report_table(report), report(spark, warehouse, settings))
-        return stored.agg(
-            F.lit(KPI_REPORTS.index(report) + 1).alias("kpi_number"),
-            F.lit(report.__name__).alias("report_name"),
-            F.count("*").alias("report_rows"),
-            F.count_if(F.col("status").isin(MET_STATUSES)).alias("rows_met"),
-        )
+        tally = stored.agg(F.count("*"), F.count_if(F.col("status").isin(MET_STATUSES))).first()
+        return KPI_REPORTS.index(report) + 1, report.__name__, *tally
 
     with staging_scope():
-        return stack(run_concurrently(spark, write, KPI_REPORTS))
+        return local_rows(spark, run_concurrently(spark, write, KPI_REPORTS), KPI_TALLY_SCHEMA)

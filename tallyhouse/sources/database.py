@@ -41,11 +41,13 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, name: str = "tallyhouse") -> "Database":
         """Spark's bundled Derby, in this process's memory: for trial runs on one machine only."""
-        if not runs_in_one_process(spark):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError(f"Executors cannot reach an embedded database: set {URL_SETTING}.")
+        # Otherwise Derby leaves a log file in the working folder.
         system = spark._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{name};create=true")
+        # Derby keeps text in a type that it cannot compare, so Spark has to do the filtering.
+        return cls(f"jdbc:derby:memory:{name};create=true", {"pushDownPredicate": "false"})
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create or empty a table, then insert the rows in batches, one transaction per task."""
@@ -54,16 +56,11 @@ class Database:
 
     def read(self, spark: SparkSession, name: str, split_at: Sequence[int] = ()) -> DataFrame:
         """A table, read by one task for each range of its ids between the given cut points."""
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(
-            TABLES[name].id_column
-        )
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(TABLES[name].id_column)
         cuts = sorted(set(split_at))
         ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
         if cuts:
             ranges += [f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"]
         properties = {"fetchsize": str(self.batch_size), **self.properties}
         return spark.read.jdbc(self.url, name, predicates=ranges or None, properties=properties)
-
-
-def runs_in_one_process(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.split("[")[0] == "local"
