@@ -19,13 +19,15 @@ from tallyhouse.operators.joins import lookup, piece_count
 
 # Enough values to place the cut points well; more would make their summary too large to merge.
 VALUES_FOR_CUTS = 10_000_000
+LEAST_ROWS_PER_RANGE = 100
 
 
 def _with_range(rows: DataFrame, column: str) -> DataFrame:
     """Add ``_range``, a number that rises with the column and is null where that is."""
-    count, size = piece_count(rows), rows.count()
+    size = rows.count()
+    count = min(piece_count(rows), 1 + size // LEAST_ROWS_PER_RANGE)
     guide = rows.sample(VALUES_FOR_CUTS / size, seed=0) if size > VALUES_FOR_CUTS else rows
-    cuts = guide.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
+    cuts = guide.approxQuantile(column, [step / count for step in range(count)], 0.25 / count)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)
 

@@ -20,6 +20,12 @@ from tallyhouse.operators.ranking import (
 from tests.support import assert_same_rows, session_setting, values
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(monkeypatch):
+    """Cut even these few rows into as many ranges as a large input gets."""
+    monkeypatch.setattr("tallyhouse.operators.ranking.LEAST_ROWS_PER_RANGE", 1)
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage handles."""
     with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
