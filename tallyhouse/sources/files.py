@@ -13,6 +13,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def uri(self) -> str:
+        """The whole address, with the scheme and host that the session would assume."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it is absent."""
         if not self.exists():

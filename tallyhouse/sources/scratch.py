@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,15 +13,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a one-machine session may go without it."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """A folder that all executors reach: the checkpoint folder, else one in Spark's warehouse."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallyhouse-scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,22 +39,23 @@ class _StagedFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
-_staged_in_scope: ContextVar[list[_StagedFolder] | None] = ContextVar("staged", default=None)
+# The folders staged in each open scope, the innermost last.
+_scopes: ContextVar[tuple[list[_StagedFolder], ...]] = ContextVar("scopes", default=())
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = (), *, result: bool = False) -> DataFrame:
     """Write rows once and read them back.
 
     This cuts their lineage like a checkpoint, and also gives later steps column pruning and the
     true size of the data. The files last until the enclosing ``staging_scope`` ends, or else
-    until the application does.
+    until the application does. A scope's ``result`` outlives it, as if staged just outside.
     """
-    folder, scope = _StagedFolder(rows.sparkSession), _staged_in_scope.get()
+    folder, scopes = _StagedFolder(rows.sparkSession), _scopes.get()
     rows.write.partitionBy(*partition_by).parquet(folder.name)
-    if scope is None:
-        folder.remove_on_exit()
+    if owners := scopes[:-1] if result else scopes:
+        owners[-1].append(folder)
     else:
-        scope.append(folder)
+        folder.remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.name)
 
 
@@ -72,10 +68,10 @@ def compacted(rows: DataFrame) -> DataFrame:
 def staging_scope() -> Iterator[None]:
     """Remove what ``stage`` wrote inside the block, for jobs whose results are stored elsewhere."""
     staged: list[_StagedFolder] = []
-    token = _staged_in_scope.set(staged)
+    token = _scopes.set((*_scopes.get(), staged))
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
+        _scopes.reset(token)
         for folder in staged:
             folder.remove()
