@@ -43,8 +43,14 @@ class _StagedFolder(Location):
 _scopes: ContextVar[tuple[list[_StagedFolder], ...]] = ContextVar("scopes", default=())
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = (), *, result: bool = False) -> DataFrame:
-    """Write rows once and read them back.
+def stage(
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    *,
+    result: bool = False,
+    read_with: SparkSession | None = None,
+) -> DataFrame:
+    """Write rows once and read them back, in their own session or in ``read_with``.
 
     This cuts their lineage like a checkpoint, and also gives later steps column pruning and the
     true size of the data. The files last until the enclosing ``staging_scope`` ends, or else
@@ -56,7 +62,7 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = (), *, result: bool = F
         owners[-1].append(folder)
     else:
         folder.remove_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.name)
+    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(folder.name)
 
 
 def compacted(rows: DataFrame) -> DataFrame:
