@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,12 @@ VOCABULARY_BYTES = 64 << 20
 CHUNK_BYTES = 32 << 20
 OUTPUT_BYTES = 4 << 20
 
-_PIECES_PER_CALL = 64
+_IDS = pa.large_list(pa.uint32())
+_PIECES_PER_CALL = 256
 # The bytes that can open a white space character in UTF-8, and so must not follow a cut.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+_LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)])))
 _PROBE = "It's a test,  of 12 345 Words.\n\nNaïve \u00a0 café, (x.y) in the 東京 e\u0301 end. "
 
 
@@ -73,6 +76,8 @@ def encode_batches(
 
 
 def _load(definition: str) -> Tokenizer:
+    # Spark runs a task on every core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -111,11 +116,37 @@ def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(cuts, starts)
 
 
-def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.LargeListArray:
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+    """The ids of each piece. Plain words go straight to the model, which saves most of the time."""
+    spelling, tokenize = _spelling(tokenizer), tokenizer.model.tokenize
+    is_plain = np.array(pc.match_substring_regex(pieces, f"^ [{_LATIN}]+$")) & bool(spelling)
+    encoded = []
+    for words in _in_calls(pieces.filter(is_plain)):
+        ids = [[token.id for token in tokenize(word.translate(spelling))] for word in words]
+        encoded.append(pa.array(ids, _IDS))
+    for others in _in_calls(pieces.filter(~is_plain)):
+        encodings = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        encoded.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+    places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+    return pa.chunked_array(encoded, _IDS).combine_chunks().take(places)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a space and Latin letters reach the model; empty unless a word of them stays whole."""
+
+    def prepared(text: str) -> list[str]:
+        text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if tokenizer.pre_tokenizer is None:
+        return {}
+    if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    spelling = {ord(letter): "".join(prepared(letter)) for letter in " " + _LATIN}
+    word = f" {_LATIN}{_LATIN[::-1]}"
+    return spelling if prepared(word) == [word.translate(spelling)] else {}
+
+
+def _in_calls(pieces: pa.Array) -> Iterator[list[str]]:
     for start in range(0, len(pieces), _PIECES_PER_CALL):
-        some = pieces[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+        yield pieces[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
