@@ -17,7 +17,6 @@ from tallyhouse.models import delivery, forecast, retention
 from tallyhouse.plans import deploy, reporting
 from tallyhouse.reports import sales as sales_reports
 from tallyhouse.reports import views
-from tallyhouse.sample import facts as sample_facts
 from tallyhouse.streaming import budget, quality, responses
 from tallyhouse.streaming import orders as order_stream
 from tallyhouse.validation import violations
@@ -100,11 +99,6 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         retention.predict_customer_retention,
         delivery.predict_late_delivery,
     ),
-    "Sample facts": (
-        sample_facts.build_fact_sales,
-        sample_facts.build_fact_finance,
-        sample_facts.build_fact_survey,
-    ),
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in SECTIONS.values() for job in jobs}
@@ -114,7 +108,7 @@ def sql_definition(name: str) -> str | None:
     """What a job returns with its default arguments, as DuckDB SQL over the source's tables.
 
     The definitions lie in ``sql/`` beside each job, and the tests hold the jobs to them. One may
-    include another as ``${name}``. Estimates, models and sample data have none.
+    include another as ``${name}``. Estimates and models have none.
     """
     for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
         sql = Template(path.read_text(encoding="utf-8"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS, Job
 from tallyhouse.loads.layout import SALES_KEYS
-from tallyhouse.sample.warehouse import build_warehouse
 from tallyhouse.session import build_session
 from tallyhouse.settings import DEFAULTS, Settings, Targets
 from tallyhouse.sources.database import Database
@@ -31,8 +30,6 @@ JOB_OPTIONS = {
     "sales_key": {"choices": SALES_KEYS, "help": "column to order the sales by"},
     "top": {"type": int, "help": "how many names to list"},
     "years": {"type": int, "help": "how many years to add"},
-    "scale": {"type": float, "help": "size, 1 being about a million rows"},
-    "seed": {"type": int, "help": "the same seed gives the same rows"},
 }
 
 
@@ -75,7 +72,7 @@ def _targets_from(path: str) -> Targets:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a warehouse job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*JOBS.values(), build_warehouse):
+    for job in JOBS.values():
         described = inspect.getdoc(job)
         summary = described.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(job.__name__, help=summary, description=described), job)
@@ -88,7 +85,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, option in JOB_OPTIONS.items():
         if name in parameters:
             add(f"--{name.replace('_', '-')}", **option)
-    add("--target", required="source" not in parameters, help="folder to store the tables in")
+    add("--target", help="folder to store the tables in")
     if "settings" in parameters:
         add("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="today, as yyyy-mm-dd")
         add("--year", type=int, help="year of single-year reports; by default the last full one")
