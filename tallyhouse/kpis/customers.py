@@ -26,7 +26,7 @@ def kpi_nps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS)
         "detractors",
         score.value.alias("nps"),
         met_status(score > settings.targets.nps),
-    ).orderBy(*QUARTER)
+    )
 
 
 def buys_next_year() -> Column:
@@ -68,7 +68,6 @@ def kpi_customer_retention(
             share.value.alias("retention_pct"),
             met_status(share >= settings.targets.retention_pct),
         )
-        .orderBy("cal_year")
     )
 
 
@@ -85,7 +84,6 @@ def kpi_product_satisfaction(
         .withColumn("mean_score", score.value)
         .withColumn("status", met_status(score > settings.targets.product_score))
         .drop("points")
-        .orderBy(F.desc("mean_score"), "product_name", "category")
     )
 
 
@@ -129,5 +127,4 @@ def kpi_customer_ltv(
             change.value.alias("growth_pct"),
             met_status(change >= settings.targets.ltv_growth_pct),
         )
-        .orderBy("segment", "cal_year")
     )

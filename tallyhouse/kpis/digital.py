@@ -27,7 +27,7 @@ def kpi_conversion_rate(
         "*",
         rate.value.alias("conversion_pct"),
         F.when(in_band, "IN_RANGE").otherwise("OUT_OF_RANGE").alias("status"),
-    ).orderBy(*CHANNEL_MONTH)
+    )
 
 
 def kpi_traffic_growth(
@@ -46,7 +46,6 @@ def kpi_traffic_growth(
             change.value.alias("growth_pct"),
             met_status(change >= settings.targets.traffic_growth_pct),
         )
-        .orderBy(*CHANNEL_MONTH)
     )
 
 
@@ -64,4 +63,4 @@ def kpi_marketing_roi(
         net_return.alias("net_return"),
         roi.value.alias("roi_pct"),
         met_status(roi > settings.targets.marketing_roi_pct),
-    ).orderBy(*QUARTER)
+    )

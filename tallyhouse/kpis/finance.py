@@ -39,7 +39,7 @@ def kpi_expense_ratio(
     share = percent("expenses", "total_sales")
     return quarters.select(
         "*", share.value.alias("expense_pct"), met_status(share < settings.targets.expense_pct)
-    ).orderBy(*QUARTER)
+    )
 
 
 def kpi_branch_roi(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,7 +53,7 @@ def kpi_branch_roi(spark: SparkSession, source: Source, settings: Settings = DEF
         investment.alias("investment"),
         roi.value.alias("roi_pct"),
         met_status(roi > settings.targets.roi_pct),
-    ).orderBy("branch_name", "cal_year")
+    )
 
 
 def kpi_liquidity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,4 +63,4 @@ def kpi_liquidity(spark: SparkSession, source: Source, settings: Settings = DEFA
     """
     ledger = Star(spark, source, "fact_finance")
     months = ledger.totals(MONTH, **totals_of("net_profit", "expenses"))
-    return months.withColumn("status", sign_label("net_profit")).orderBy(*MONTH)
+    return months.withColumn("status", sign_label("net_profit"))

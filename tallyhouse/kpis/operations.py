@@ -25,7 +25,7 @@ def kpi_sales_per_area(
         F.lit(settings.targets.branch_area_m2).alias("area_m2"),
         per_m2.value.alias("sales_per_m2"),
         met_status(per_m2 > settings.targets.sales_per_m2),
-    ).orderBy("branch_name", *MONTH, "branch_city")
+    )
 
 
 def kpi_inventory_turnover(
@@ -41,7 +41,7 @@ def kpi_inventory_turnover(
         inventory.alias("inventory"),
         turnover.value.alias("turnover"),
         met_status(turnover > settings.targets.turnover),
-    ).orderBy("category", "cal_year")
+    )
 
 
 def kpi_employee_productivity(
@@ -61,4 +61,4 @@ def kpi_employee_productivity(
         "net_sales",
         per_seller.value.alias("sales_per_seller"),
         met_status(per_seller > settings.targets.sales_per_employee),
-    ).orderBy("branch_name", *MONTH)
+    )

@@ -27,7 +27,7 @@ def kpi_sales_vs_budget(
         budget.alias("budget"),
         percent("net_sales", budget).value.alias("attainment_pct"),
         met_status(F.col("net_sales") >= budget),
-    ).orderBy(*MONTH)
+    )
 
 
 def kpi_gross_margin(
@@ -47,7 +47,7 @@ def kpi_gross_margin(
     margin = percent("gross_profit", "net_sales")
     return months.select(
         "*", margin.value.alias("margin_pct"), met_status(margin >= settings.targets.margin_pct)
-    ).orderBy(*MONTH)
+    )
 
 
 def kpi_average_ticket(
@@ -78,7 +78,6 @@ def kpi_average_ticket(
         )
         .where(F.col("cal_year") == year)
         .drop("cal_year")
-        .orderBy("cal_month")
     )
 
 
@@ -102,7 +101,6 @@ def kpi_channel_growth(
     return (
         quarters.withColumn("prior_sales", F.lag("net_sales").over(in_time))
         .select("*", change.value.alias("growth_pct"), met_status(is_met))
-        .orderBy("channel_name", *QUARTER)
     )
 
 
@@ -155,5 +153,4 @@ def kpi_on_time_delivery(
         .select(
             "*", share.value.alias("on_time_pct"), met_status(share >= settings.targets.on_time_pct)
         )
-        .orderBy(*MONTH)
     )

@@ -14,22 +14,19 @@ BRANCH = ["branch_name", "branch_city"]
 def report_monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The number of sales and their value before discounts in each month."""
     sales = Star(spark, source, "fact_sales")
-    months = sales.totals(MONTH, sale_count=F.count("*"), gross_sales=F.sum(amounts.gross()))
-    return months.orderBy(*MONTH)
+    return sales.totals(MONTH, sale_count=F.count("*"), gross_sales=F.sum(amounts.gross()))
 
 
 def report_category_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The number of sales and the unweighted mean price in each product category."""
-    categories = Star(spark, source, "fact_sales").totals(
+    return Star(spark, source, "fact_sales").totals(
         ["category"], sale_count=F.count("*"), means={"mean_price": "unit_price"}
     )
-    return categories.orderBy(F.desc("sale_count"), "category")
 
 
 def report_channel_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The number of sales through each channel."""
-    channels = Star(spark, source, "fact_sales").totals(["channel_name"], sale_count=F.count("*"))
-    return channels.orderBy(F.desc("sale_count"), "channel_name")
+    return Star(spark, source, "fact_sales").totals(["channel_name"], sale_count=F.count("*"))
 
 
 def report_top_customers(spark: SparkSession, source: Source, *, top: int = 5) -> DataFrame:
@@ -59,5 +56,4 @@ def report_branch_activity(spark: SparkSession, source: Source) -> DataFrame:
     active = sales.totals(
         BRANCH, sale_count=F.count("*"), units=F.sum("quantity"), means={"mean_price": "unit_price"}
     )
-    branches = for_every_branch(active, sales.warehouse["dim_branch"]).fillna({"sale_count": 0})
-    return branches.orderBy(F.desc("sale_count"), *BRANCH)
+    return for_every_branch(active, sales.warehouse["dim_branch"]).fillna({"sale_count": 0})

@@ -49,7 +49,7 @@ def profile_calendar(spark: SparkSession, source: Source) -> DataFrame:
     ]
     years = calendar.groupBy(F.lit("year").alias("grain"), "cal_year").agg(*coverage)
     total = calendar.agg(F.lit("total").alias("grain"), *coverage)
-    return stack([years, total]).orderBy("cal_year")
+    return stack([years, total])
 
 
 def profile_dimension_mix(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,8 +75,7 @@ def profile_dimension_mix(spark: SparkSession, source: Source) -> DataFrame:
             "inactive",
         )
 
-    mixes = stack(mix(table, *described) for table, described in DIMENSION_MIX.items())
-    return mixes.orderBy("table_name", F.desc("members"), "attribute_1", "attribute_2")
+    return stack(mix(table, *described) for table, described in DIMENSION_MIX.items())
 
 
 def _sales_volume() -> dict[str, Column]:
@@ -89,13 +88,12 @@ def _sales_volume() -> dict[str, Column]:
 
 def profile_sales_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly sales volume, net and gross sales, and the unweighted mean price."""
-    months = Star(spark, source, "fact_sales").totals(
+    return Star(spark, source, "fact_sales").totals(
         [*MONTH, "month_name"],
         **_sales_volume(),
         gross_sales=F.sum(amounts.gross()),
         means={"mean_price": "unit_price"},
     )
-    return months.orderBy(*MONTH)
 
 
 def profile_sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,37 +102,34 @@ def profile_sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
     return (
         sales.totals(["category"], **_sales_volume(), cogs=F.sum(amounts.cogs()))
         .withColumn("gross_profit", F.col("net_sales") - F.col("cogs"))
-        .orderBy(F.desc("net_sales"))
     )
 
 
 def profile_sales_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions, units and net sales of each channel."""
     sales = Star(spark, source, "fact_sales")
-    channels = sales.totals(["channel_name", "channel_type"], **_sales_volume())
-    return channels.orderBy(F.desc("net_sales"))
+    return sales.totals(["channel_name", "channel_type"], **_sales_volume())
 
 
 def profile_sales_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions, units and net sales in each order status."""
     sales = Star(spark, source, "fact_sales")
-    return sales.totals(["status_description"], **_sales_volume()).orderBy(F.desc("sale_count"))
+    return sales.totals(["status_description"], **_sales_volume())
 
 
 def profile_finance_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly ledger totals, with the unweighted mean of the margins as posted."""
-    months = Star(spark, source, "fact_finance").totals(
+    return Star(spark, source, "fact_finance").totals(
         MONTH,
         postings=F.count("*"),
         **amounts.totals_of("total_sales", "total_cost", "gross_profit"),
         means={"mean_margin_pct": "gross_margin_pct"},
     )
-    return months.orderBy(*MONTH)
 
 
 def profile_finance_by_branch(spark: SparkSession, source: Source) -> DataFrame:
     """Each branch's mean sales, net profit and margin per ledger posting."""
-    branches = Star(spark, source, "fact_finance").totals(
+    return Star(spark, source, "fact_finance").totals(
         ["branch_name", "branch_city"],
         postings=F.count("*"),
         means={
@@ -143,7 +138,6 @@ def profile_finance_by_branch(spark: SparkSession, source: Source) -> DataFrame:
             "mean_margin_pct": "gross_margin_pct",
         },
     )
-    return branches.orderBy(F.desc("mean_sales"), "branch_name", "branch_city")
 
 
 def profile_survey_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -154,7 +148,6 @@ def profile_survey_scores(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("surveys"))
         .withColumn("everyone", responses.agg(F.count("*")).scalar())
         .select(*SCORES, "surveys", percent("surveys", "everyone").rounded.alias("share_pct"))
-        .orderBy(F.desc("overall_score"), F.desc("surveys"))
     )
 
 
@@ -169,7 +162,6 @@ def profile_survey_by_branch(spark: SparkSession, source: Source) -> DataFrame:
     return (
         branches.withColumn("recommend_pct", percent("recommending", "surveys").rounded)
         .drop("recommending")
-        .orderBy(F.desc("mean_overall"), "branch_name")
     )
 
 
@@ -180,7 +172,7 @@ def profile_web_by_month(spark: SparkSession, source: Source) -> DataFrame:
         by, row_count=F.count("*"), **sums_of(traffic), **amounts.totals_of("revenue")
     )
     rate = percent("conversions", "sessions").rounded.alias("conversion_pct")
-    return months.select(*by, "row_count", *traffic, rate, "revenue").orderBy(*by)
+    return months.select(*by, "row_count", *traffic, rate, "revenue")
 
 
 def profile_conversion_spread(spark: SparkSession, source: Source) -> DataFrame:
@@ -195,5 +187,4 @@ def profile_conversion_spread(spark: SparkSession, source: Source) -> DataFrame:
             F.min(rate).alias("min_pct"),
             F.max(rate).alias("max_pct"),
         )
-        .orderBy(F.desc("mean_pct"))
     )
