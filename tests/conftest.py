@@ -15,6 +15,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
+        # The jobs are too short for the optimising compiler to earn its keep.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": tmp_path_factory.mktemp("shared"),
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("catalog"),
