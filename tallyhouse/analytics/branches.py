@@ -15,10 +15,14 @@ from tallyhouse.sources.store import open_store
 from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
 
 BRANCH_MONTH = ["branch_id", *MONTH]
+MART = "branch_month_mart"
 
 
-def _dated(warehouse: Warehouse, fact: str) -> DataFrame:
-    return Star(warehouse.spark, warehouse, fact).rows(MONTH)
+def _dated(warehouse: Warehouse, fact: str, months: Column | None = None) -> DataFrame:
+    if months is None:
+        return Star(warehouse.spark, warehouse, fact).rows(MONTH)
+    pruned = warehouse.replacing(**{fact: warehouse.in_months(fact, months)})
+    return _dated(pruned, fact).where(months)
 
 
 def _monthly(rows: DataFrame, **figures: Column) -> DataFrame:
@@ -52,8 +56,13 @@ def branch_month_mart(
 
     Every branch has a row for every calendar month, with zeros where nothing happened.
     """
-    warehouse = open_warehouse(spark, source)
-    sales = _dated(warehouse, "fact_sales")
+    mart = mart_rows(open_warehouse(spark, source), settings)
+    return open_store(spark, target).replace(MART, mart)
+
+
+def mart_rows(warehouse: Warehouse, settings: Settings, months: Column | None = None) -> DataFrame:
+    """The dashboard table's rows, or those of the months that pass a condition."""
+    sales = _dated(warehouse, "fact_sales", months)
     # Every part is partitioned by branch and month already, so joining them shuffles nothing more.
     parts = [
         _monthly(
@@ -65,17 +74,17 @@ def branch_month_mart(
         ),
         _monthly(sales, order_count=F.count_distinct("order_number")),
         _monthly(sales, buyers=F.count_distinct("customer_id")),
-        _monthly(_dated(warehouse, "fact_finance"), **amounts.totals_of("net_profit")),
-        _monthly(_dated(warehouse, "fact_survey"), **promoter_counts()),
+        _monthly(_dated(warehouse, "fact_finance", months), **amounts.totals_of("net_profit")),
+        _monthly(_dated(warehouse, "fact_survey", months), **promoter_counts()),
     ]
-    mart = for_every_month(warehouse["dim_branch"].select("branch_id"), warehouse["dim_date"])
+    calendar = warehouse["dim_date"] if months is None else warehouse["dim_date"].where(months)
+    mart = for_every_month(warehouse["dim_branch"].select("branch_id"), calendar)
     for part in parts:
         mart = mart.join(part, BRANCH_MONTH, "left")
 
     figures = ["net_sales", "cogs", "order_count", "buyers", "deliveries", "on_time"]
-    mart = mart.select(
+    return mart.select(
         *BRANCH_MONTH,
         *[or_zero(name).alias(name) for name in (*figures, "net_profit", "surveys")],
         net_promoter_score().value.alias("nps"),
     )
-    return open_store(spark, target).replace("branch_month_mart", mart)

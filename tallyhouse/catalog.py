@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.analytics import branches, customers, estimates, products
 from tallyhouse.kpis import KPI_REPORTS
-from tallyhouse.loads import dimensions, facts, layout, orders, publish, refresh
+from tallyhouse.loads import catalog, dimensions, facts, layout, orders, publish, refresh
 from tallyhouse.measures import branches as branch_measures
 from tallyhouse.measures import experience, scorecard, targets
 from tallyhouse.measures import products as product_measures
 from tallyhouse.measures import sales as sales_measures
 from tallyhouse.models import delivery, forecast, retention
-from tallyhouse.plans import deploy, reporting
+from tallyhouse.plans import acceptance, deploy, release, reporting, update
 from tallyhouse.reports import sales as sales_reports
 from tallyhouse.reports import views
 from tallyhouse.streaming import budget, quality, responses
@@ -29,6 +29,9 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         reporting.validation_report_run,
         reporting.quality_gate,
         reporting.kpi_report_run,
+        update.warehouse_update_run,
+        acceptance.acceptance_suite_run,
+        release.warehouse_release_diff,
     ),
     "Loads": (
         refresh.warehouse_full_refresh,
@@ -41,7 +44,9 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         facts.load_finance_fact,
         facts.load_web_fact,
         layout.cluster_fact_tables,
+        catalog.publish_warehouse_catalog,
         publish.database_round_trip,
+        publish.rehearse_round_trip,
     ),
     "Streams": (
         order_stream.stream_order_upsert,
@@ -62,6 +67,7 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         sales_measures.measure_sales_margin,
         sales_measures.measure_average_ticket,
         sales_measures.measure_channel_growth,
+        sales_measures.measure_web_store_growth,
         sales_measures.measure_on_time_delivery,
         sales_measures.measure_retention,
         sales_measures.measure_ltv,

@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -24,12 +24,19 @@ EXIT_BLOCKED = 1
 # Options that are handed to a job as they are, if it has a parameter of that name.
 JOB_OPTIONS = {
     "source": {"required": True, "help": "folder of landed or stored tables"},
+    "release": {"required": True, "help": "folder of the tables to compare with the source"},
     "grains": {"type": json.loads, "help": 'JSON, such as {"year": ["cal_year"]}'},
     "where": {"type": json.loads, "help": 'JSON, such as {"segment": ["A", "B"]}'},
     "slices": {"type": json.loads, "help": "JSON, from each slice's name to its filters"},
     "sales_key": {"choices": SALES_KEYS, "help": "column to order the sales by"},
     "top": {"type": int, "help": "how many names to list"},
     "years": {"type": int, "help": "how many years to add"},
+    "by": {"nargs": "+", "help": "attributes to group by"},
+    "web_channel": {"help": "name of the web channel"},
+    "store_channel": {"help": "name of the store channel"},
+    "channel_id": {"type": int, "help": "the channel that the events belong to"},
+    "namespace": {"help": "catalog database to publish in"},
+    "loaded_at": {"type": datetime.fromisoformat, "help": "load time to stamp the rows with"},
 }
 
 
@@ -57,7 +64,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     result = job(spark, **passed)
     if target and "target" not in parameters:
         result = TableStore(spark, target).replace(f"reports/{job.__name__}", result)
-    result.show(options["show"], truncate=False)
+    # Jobs leave their rows unsorted unless they list the top ones; only those shown need an order.
+    shown = result if "top" in parameters else result.orderBy(result.columns)
+    shown.show(options["show"], truncate=False)
     return EXIT_BLOCKED if _is_blocked(result) else 0
 
 

@@ -12,16 +12,18 @@ from tallyhouse.loads.screening import set_aside_refused
 from tallyhouse.operators.constraints import screen_table
 from tallyhouse.operators.dates import for_every_month
 from tallyhouse.operators.frames import named, stack
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.sessions import sessionize
 from tallyhouse.operators.star import Star
-from tallyhouse.schema import FACT_SURVEY, MONEY, MONTH
-from tallyhouse.sources.scratch import staging_scope
+from tallyhouse.schema import FACT_SURVEY, FACT_WEB, MONEY, MONTH
+from tallyhouse.sources.scratch import stage, staging_scope
 from tallyhouse.sources.store import open_store
-from tallyhouse.sources.warehouse import Source, open_warehouse
+from tallyhouse.sources.warehouse import Source, conform, open_warehouse
 
 EXPENSE_RATE = Decimal("0.15")
 SESSION_GAP_MINUTES = 30
+WEB_CHANNEL_ID = 2
 
 
 def load_survey_fact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def load_survey_fact(spark: SparkSession, source: Source, target: str | None = N
     with staging_scope():
         screened = screen_table(responses, FACT_SURVEY, landed)
         sound = set_aside_refused(store, "fact_survey", screened)
-        sound = sound.withColumnRenamed("survey_id", "source_survey_id")
+        sound = stage(sound.withColumnRenamed("survey_id", "source_survey_id"))
         numbered = number_rows(sound, "source_survey_id", "survey_id")
         return store.replace("fact_survey", numbered.select("survey_id", *sound.columns))
 
@@ -90,14 +92,19 @@ def load_web_fact(
     source: Source,
     target: str | None = None,
     *,
+    channel_id: int = WEB_CHANNEL_ID,
     gap_minutes: int = SESSION_GAP_MINUTES,
 ) -> DataFrame:
     """Turn raw site events into daily and monthly sessions, users, conversions and revenue.
 
     A session belongs to the day on which it starts, and converts if it has a purchase. Events name
-    no channel, so the result is stored as ``fact_web_sessions``, beside the per-channel fact.
+    no channel, so the caller does. The months that the calendar has replace ``fact_web``, and days
+    and months together are stored, unrounded, as ``fact_web_sessions`` and returned.
     """
-    events = open_warehouse(spark, source)["events"].dropna(subset=["ts", "user_id"])
+    landed, store = open_warehouse(spark, source), open_store(spark, target)
+    if landed["dim_channel"].where(F.col("channel_id") == channel_id).isEmpty():
+        raise ValueError(f"There is no channel {channel_id} in dim_channel.")
+    events = landed["events"].dropna(subset=["ts", "user_id"])
     is_purchase = F.col("event_type").eqNullSafe("purchase")
     # Only a purchase counts for more when it is delivered twice, so only those are deduplicated.
     purchases = events.where(is_purchase).distinct()
@@ -125,4 +132,13 @@ def load_web_fact(
             or_zero(F.sum("revenue")).alias("revenue"),
         )
     )
-    return open_store(spark, target).replace("fact_web_sessions", traffic)
+    days = landed["dim_date"].select(F.col("calendar_date").alias("period_start"), "date_id")
+    keys = "date_id", F.lit(channel_id).cast("bigint").alias("channel_id")
+    keyed = traffic.join(broadcast_if_small(days), "period_start", "left")
+    keyed = keyed.select(*traffic.columns[:2], *keys, *traffic.columns[2:])
+    stored = store.replace("fact_web_sessions", keyed)
+
+    months = stored.where("grain = 'month' AND date_id IS NOT NULL")
+    months = months.withColumn("conversion_pct", percent("conversions", "sessions").rounded)
+    store.replace("fact_web", conform(months, FACT_WEB))
+    return stored

@@ -11,7 +11,8 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import broadcast_if_small, row_origin
 from tallyhouse.schema import MONTH, TABLES, Table
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.store import open_store
+from tallyhouse.sources.namespace import AUDIT_COLUMNS
+from tallyhouse.sources.store import TableStore, open_store
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
 LOOKUP_KEYS = {
@@ -26,10 +27,11 @@ def by_month(rows: DataFrame, table: Table, key: str, calendar: DataFrame) -> Da
     """Arrange a fact for writing by month, ordered by key and date; unknown dates have no month.
 
     Tasks get ranges of about equal size, so a busy month or key is split over many files, and so
-    are rows that agree in everything.
+    are rows that agree in everything. Rows keep the month and audit columns that they come with.
     """
     date_key = table.key_to("dim_date")
-    days = calendar.select(F.col("date_id").alias(date_key), "calendar_date", *MONTH)
+    lacking = [name for name in MONTH if name not in rows.columns]
+    days = calendar.select(F.col("date_id").alias(date_key), "calendar_date", *lacking)
     order = [*MONTH, key, "calendar_date", date_key]
     tie_break = row_origin(rows) if table.key_width > 1 else F.col(table.id_column)
     return (
@@ -37,10 +39,17 @@ def by_month(rows: DataFrame, table: Table, key: str, calendar: DataFrame) -> Da
         .join(broadcast_if_small(days), date_key, "left")
         .repartitionByRange(*order, "_tie_break")
         .sortWithinPartitions(*order)
-        .select(*table.columns, *MONTH)
+        .select(*table.columns, *(name for name in AUDIT_COLUMNS if name in rows.columns), *MONTH)
     )
 
 
+def sales_key_of(store: TableStore) -> str:
+    """The key that the stored sales were last laid out by, which later writes keep to."""
+    labels = [write.label or "" for write in store.current_writes("fact_sales")]
+    keys = [key for label in labels for key in SALES_KEYS if label.startswith(key)]
+    return keys[-1] if keys else LOOKUP_KEYS["fact_sales"]
+
+
 def layout_report(stored: DataFrame, name: str, key: str) -> DataFrame:
     """Rows, key range and files in each month of a clustered fact."""
     starts_file = stored.metadataColumn("_metadata")["row_index"] == 0
@@ -72,7 +81,8 @@ def cluster_fact_tables(
 
     def lay_out(name: str) -> DataFrame:
         label = f"{keys[name]}-{warehouse.fingerprint([name, 'dim_date'])}"
-        rows = by_month(warehouse[name], TABLES[name], keys[name], warehouse["dim_date"])
+        rows = warehouse.as_found(name) if store.namespace() else warehouse[name]
+        rows = by_month(rows, TABLES[name], keys[name], warehouse["dim_date"])
         stored = store.replace(name, rows, label=label, partition_by=MONTH)
         return layout_report(stored, name, keys[name])
 

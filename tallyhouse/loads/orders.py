@@ -1,21 +1,25 @@
 """From the order feed to the sales fact: a full load, appends of new orders, and updates."""
 
 import logging
+import re
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import or_zero
+from tallyhouse.loads.layout import by_month, sales_key_of
 from tallyhouse.loads.screening import quarantine_of, require_dimensions, set_aside_refused
 from tallyhouse.operators.constraints import Screened, screen_rows
 from tallyhouse.operators.dates import with_date_key, with_date_keys
-from tallyhouse.operators.frames import side_by_side
+from tallyhouse.operators.frames import among, local_rows, side_by_side
 from tallyhouse.operators.joins import broadcast_if_small, lookup, with_true_size
 from tallyhouse.operators.messages import latest_per_order
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schema import FACT_SALES, MONEY, MONTH, ORDER_FEED
+from tallyhouse.sources.namespace import audited_ddl
 from tallyhouse.sources.scratch import compacted, stage, staging_scope
 from tallyhouse.sources.store import TableStore, open_store
 from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
@@ -28,6 +32,8 @@ SALES_LOAD_REPORT = "reports/sales_load"
 _SALE_FIELDS = FACT_SALES.fields[1:]
 _SALE_COLUMNS = FACT_SALES.columns[1:]
 _KEPT_FROM_FEED = [name for name in ORDER_FEED.columns if name != "remarks"]
+# A batch's figures are the label of its write, so that they are committed along with its rows.
+_BATCH_LABEL = re.compile(r"arrived_([\d-]+)_ids_(-?\d+)_(-?\d+)")
 
 
 def _screen_as_sales(messages: DataFrame, dimensions: Warehouse) -> Screened:
@@ -51,7 +57,8 @@ def load_sales_fact(spark: SparkSession, source: Source, target: str | None = No
     orders = latest_per_order(landed.conformed("order_feed"), _KEPT_FROM_FEED)
     with staging_scope():
         sound = set_aside_refused(store, "order_feed", _screen_as_sales(orders, landed))
-        numbered = number_rows(sound.select("message_id", *_SALE_COLUMNS), "message_id", "sale_id")
+        sound = stage(sound.select("message_id", *_SALE_COLUMNS))
+        numbered = number_rows(sound, "message_id", "sale_id")
         stored = store.replace("fact_sales", numbered.select(FACT_SALES.columns))
 
     totals = stored.agg(
@@ -61,27 +68,42 @@ def load_sales_fact(spark: SparkSession, source: Source, target: str | None = No
     return stored
 
 
+def store_sales_if_absent(store: TableStore, landed: Warehouse) -> None:
+    """Let a target that has no sales fact start from the source's, laid out by month."""
+    if not store.exists("fact_sales"):
+        sales = _laid_out(landed.conformed("fact_sales"), store, landed)
+        store.replace("fact_sales", sales, partition_by=MONTH)
+
+
+def _laid_out(sales: DataFrame, store: TableStore, landed: Warehouse) -> DataFrame:
+    return by_month(sales, FACT_SALES, sales_key_of(store), landed["dim_date"])
+
+
+def _stored_sales(store: TableStore) -> DataFrame:
+    columns = audited_ddl("fact_sales") if store.namespace() else FACT_SALES.ddl
+    return store.read("fact_sales", f"{columns}, cal_year int, cal_month int")
+
+
 def append_new_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append the feed's new orders to the sales fact, one committed batch per month of arrival.
 
     An order enters with its first loadable message, and keys continue from the greatest stored.
     All pending batches are worked out in one pass over the feed and the fact, then committed oldest
-    first, so a rerun finds only what a stopped run left. A target without the fact starts from the
-    source's. Returns what each month's batch holds.
+    first, so a rerun finds only what a stopped run left. Each is laid out by sale month and key. A
+    target without the fact starts from the source's. Returns what each month's batch holds.
     """
     landed, store = open_warehouse(spark, source), open_store(spark, target)
-    if not store.exists("fact_sales"):
-        store.replace("fact_sales", landed.conformed("fact_sales"))
-    stored = store.read("fact_sales", FACT_SALES.ddl)
+    store_sales_if_absent(store, landed)
+    stored = _stored_sales(store)
 
     month = F.trunc(F.col("received_at").cast("date"), "month")
     feed = landed.conformed("order_feed").select(*_KEPT_FROM_FEED, month.alias("batch_month"))
     with staging_scope():
         loadable, refused = _screen_as_sales(feed.distinct(), landed)
         _add_to_quarantine(store, refused.drop("batch_month"))
-        last_sale_id = stored.agg(F.max("sale_id")).first()[0] or 0
-        _commit_batches(store, stage(_new_orders(loadable, stored)), last_sale_id)
-    return _batch_report(store, feed)
+        held, last_sale_id = stored.agg(F.count("*"), or_zero(F.max("sale_id"))).first()
+        held += _commit_batches(store, landed, stage(_new_orders(loadable, stored)), last_sale_id)
+    return _batch_report(store, feed, held)
 
 
 def _new_orders(messages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -107,35 +129,39 @@ def _add_to_quarantine(store: TableStore, refused: DataFrame) -> None:
         store.append(table, compacted(refused))
 
 
-def _commit_batches(store: TableStore, orders: DataFrame, last_sale_id: int) -> None:
-    """Append each month's orders as one write. Rows keep their ``batch_month`` as lineage."""
+def _commit_batches(store: TableStore, landed: Warehouse, orders: DataFrame, last_id: int) -> int:
+    """Append each month's orders as one write, and say how many there were in all."""
     numbered = number_rows(orders, "message_id", "place", group_by=["batch_month"])
     numbered = stage(numbered, partition_by=["batch_month"])
-    for month, size in sorted(orders.groupBy("batch_month").count().collect()):
-        batch = numbered.where(F.col("batch_month") == month).select(
-            (F.col("place") + last_sale_id).alias("sale_id"), *_SALE_COLUMNS, "batch_month"
-        )
-        store.append("fact_sales", batch)
-        last_sale_id += size
-
-
-def _batch_report(store: TableStore, feed: DataFrame) -> DataFrame:
+    sizes = dict(orders.groupBy("batch_month").count().collect())
+    for month, size in sorted(sizes.items()):
+        batch = numbered.where(F.col("batch_month") == month)
+        batch = _laid_out(batch.withColumn("sale_id", F.col("place") + last_id), store, landed)
+        label = f"arrived_{month}_ids_{last_id + 1}_{last_id + size}"
+        store.append("fact_sales", batch, label=label, partition_by=MONTH)
+        last_id += size
+    return sum(sizes.values())
+
+
+def _batch_report(store: TableStore, feed: DataFrame, held: int) -> DataFrame:
+    labels = (_BATCH_LABEL.fullmatch(w.label or "") for w in store.current_writes("fact_sales"))
+    committed = [(date.fromisoformat(m[1]), int(m[2]), int(m[3])) for m in labels if m]
     batches = (
-        store.read("fact_sales", "sale_id bigint, batch_month date")
+        local_rows(store.spark, committed, "batch_month date, first bigint, last bigint")
         .groupBy("batch_month")
         .agg(
-            F.count("*").alias("appended"),
-            F.min("sale_id").alias("first_sale_id"),
-            F.max("sale_id").alias("last_sale_id"),
+            F.expr("sum(last - first + 1)").alias("appended"),
+            F.min("first").alias("first_sale_id"),
+            F.max("last").alias("last_sale_id"),
         )
     )
     arrivals = feed.groupBy("batch_month").agg(F.count_distinct("message_id").alias("messages"))
-    # One row per month; the rows from before any batch have no month and so come first.
-    so_far = Window.orderBy("batch_month")
+    # This window sees one row per month.
+    later = Window.orderBy("batch_month").rowsBetween(1, Window.unboundedFollowing)
     return (
         side_by_side([arrivals, batches], ["batch_month"])
         .fillna({"appended": 0})
-        .withColumn("stored_rows", F.sum("appended").over(so_far))
+        .withColumn("stored_rows", held - or_zero(F.sum("appended").over(later)))
         .where(F.col("messages").isNotNull())
     )
 
@@ -146,25 +172,22 @@ def merge_order_updates(
     """Bring the status and delivery date of stored orders up to date from the feed.
 
     The latest message with a known status applies to every booking of its order, and nothing else
-    changes. The changes are found on a few columns first, so the whole rows meet only those, by
-    their unique id. A target without the fact starts from the source's. Returns the changed sales.
+    changes. The changes are found on a few columns first, and of a fact that is stored by month
+    only the months that hold one are written again. A target without the fact starts from the
+    source's. Returns the changed sales.
     """
     landed, store = open_warehouse(spark, source), open_store(spark, target)
-    is_stored = store.exists("fact_sales")
-    sales = store.read("fact_sales") if is_stored else landed.conformed("fact_sales")
+    is_by_month = store.is_partitioned("fact_sales")
+    sales = _stored_sales(store) if store.exists("fact_sales") else landed.conformed("fact_sales")
     changes = stage(compacted(_status_changes(sales, landed)))
 
-    if not is_stored or not changes.isEmpty():
-        news = changes.select("sale_id", "new_status_id", "new_delivery_date_id")
-        is_changed = F.col("new_status_id").isNotNull()
-        merged = sales.join(news, "sale_id", "left").withColumns(
-            {
-                name: F.when(is_changed, F.col(f"new_{name}")).otherwise(F.col(name))
-                for name in ("status_id", "delivery_date_id")
-            }
-        )
-        folders = [name for name in MONTH if name in sales.columns]
-        sales = store.replace("fact_sales", merged.select(sales.columns), partition_by=folders)
+    if not is_by_month:
+        merged = _laid_out(_with_changes(sales.drop(*MONTH), changes), store, landed)
+        sales = store.replace("fact_sales", merged, partition_by=MONTH)
+    elif months := changes.select(*MONTH).distinct().collect():
+        merged = _with_changes(sales.where(among(MONTH, months)), changes)
+        store.replace_partitions("fact_sales", _laid_out(merged, store, landed), MONTH)
+        sales = _stored_sales(store).where(among(MONTH, months))
 
     before = changes.select("sale_id", "old_status_id", "old_delivery_date_id")
     return sales.join(before, "sale_id").select(
@@ -177,6 +200,17 @@ def merge_order_updates(
     )
 
 
+def _with_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    news = changes.select("sale_id", "new_status_id", "new_delivery_date_id")
+    is_changed = F.col("new_status_id").isNotNull()
+    return sales.join(news, "sale_id", "left").withColumns(
+        {
+            name: F.when(is_changed, F.col(f"new_{name}")).otherwise(F.col(name))
+            for name in ("status_id", "delivery_date_id")
+        }
+    )
+
+
 def _status_changes(sales: DataFrame, landed: Warehouse) -> DataFrame:
     """The old and new status and delivery key of each sale for which the feed changes either."""
     statuses = broadcast_if_small(landed["dim_status"].select("status_id"))
@@ -197,6 +231,7 @@ def _status_changes(sales: DataFrame, landed: Warehouse) -> DataFrame:
             "new_status_id",
             F.col("delivery_date_id").alias("old_delivery_date_id"),
             delivery.alias("new_delivery_date_id"),
+            *(name for name in MONTH if name in sales.columns),
         )
         .where(
             "old_status_id IS DISTINCT FROM new_status_id"

@@ -11,13 +11,16 @@ WITH marked AS (
         FROM marked
     )
     GROUP BY user_id, visit
+), periods AS (
+    SELECT if(started_on IS NULL, 'month', 'day') AS grain,
+           coalesce(started_on, started_in) AS period_start,
+           count(*) AS sessions,
+           count(DISTINCT user_id) AS unique_users,
+           count(*) FILTER (converts) AS conversions,
+           100 * conversions / sessions AS conversion_pct,
+           coalesce(sum(spent), 0) AS revenue
+    FROM visits
+    GROUP BY GROUPING SETS ((started_on), (started_in))
 )
-SELECT if(started_on IS NULL, 'month', 'day') AS grain,
-       coalesce(started_on, started_in) AS period_start,
-       count(*) AS sessions,
-       count(DISTINCT user_id) AS unique_users,
-       count(*) FILTER (converts) AS conversions,
-       100 * conversions / sessions AS conversion_pct,
-       coalesce(sum(spent), 0) AS revenue
-FROM visits
-GROUP BY GROUPING SETS ((started_on), (started_in))
+SELECT grain, period_start, date_id, 2::BIGINT AS channel_id, periods.* EXCLUDE (grain, period_start)
+FROM periods LEFT JOIN dim_date ON calendar_date = period_start

@@ -1,5 +1,7 @@
 """Measures of the sales fact."""
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from tallyhouse.measures.grains import (
     widened,
     with_figures,
 )
-from tallyhouse.operators.dates import with_lead_days, with_prior_year
-from tallyhouse.operators.frames import picked
+from tallyhouse.operators.dates import a_year_later, with_dates, with_lead_days
+from tallyhouse.operators.frames import picked, stack
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.repeats import with_repeats
-from tallyhouse.operators.star import DIMENSION_OF, Filters, Star, found_in
+from tallyhouse.operators.star import DIMENSION_OF, Filters, Star, found_in, passes, require_known
 from tallyhouse.schema import DIM_DATE, MONTH, QUARTER
 from tallyhouse.settings import DEFAULTS, Settings, Targets
-from tallyhouse.sources.warehouse import Source, open_warehouse
+from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
 
 YEAR: Grains = {"year": ("cal_year",)}
 MARGIN_GRAINS = {**TOTAL, **YEAR, "month": MONTH, "category_year": ("category", "cal_year")}
@@ -35,6 +38,14 @@ LTV_GRAINS = {
 DELIVERY_GRAINS = {**TOTAL, "month": MONTH, "branch": ("branch_id",)}
 RETENTION_GRAINS = {**TOTAL, **YEAR, "branch_year": ("cal_year", "branch_id")}
 
+_APP = {"channel_name": "App de Bolsillo"}
+CHANNEL_SLICES: Mapping[str, Filters] = {
+    "unfiltered": {},
+    "app": _APP,
+    "digital": {"channel_type": "Digital"},
+    "app_segment_a": {**_APP, "segment": "A"},
+}
+
 
 def sales_and_cost() -> dict[str, Column]:
     """The aggregates that ``margin_measures`` reads."""
@@ -86,16 +97,56 @@ def _with_buyer(sales: DataFrame) -> DataFrame:
     return sales.withColumn("member", F.col("customer_id"))
 
 
-def _dated_sales(spark: SparkSession, source: Source, where: Filters | None) -> Star:
-    dated = {found_in("dim_date"): True, **(where or {})}
-    return Star(spark, source, "fact_sales", dated, keep_unmatched=True, skip_months=False)
-
+def _both_years(
+    warehouse: Warehouse,
+    where: Filters | None,
+    by: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    **sums: Column,
+) -> DataFrame:
+    """Partial totals of the selected sales, and as ``is_prior`` of those a year before their dates.
 
-def _sales_per_member(sales: Star, grains: Grains, count_name: str, value_name: str) -> DataFrame:
+    A sale is read once, and added up under the pair of periods that hold its date and that date a
+    year later. Only the totals are then repeated, once for each of the two.
+    """
+    undated = {name: wanted for name, wanted in (where or {}).items() if is_not_a_date(name)}
+    dates = {name: wanted for name, wanted in (where or {}).items() if name not in undated}
+    others = list(filter(is_not_a_date, by))
+    period = ["is_prior", *(name for name in by if name not in others)]
+    calendar = warehouse["dim_date"]
+
+    def with_periods(sales: DataFrame) -> DataFrame:
+        sales = with_dates(sales, calendar, "sale")
+        for side, day in (("own", F.col("sale_date")), ("later", a_year_later("sale_date"))):
+            days = calendar.where(passes(dates)).withColumn("is_prior", F.lit(side == "later"))
+            days = days.selectExpr("calendar_date _day", *[f"{n} _{side}_{n}" for n in period])
+            sales = sales.join(broadcast_if_small(days), F.col("_day") == day, "left").drop("_day")
+        return sales.where("coalesce(_own_is_prior, _later_is_prior) IS NOT NULL")
+
+    sales = Star(warehouse.spark, warehouse, "fact_sales", undated, keep_unmatched=True)
+    sales = (sales.transform(prepare) if prepare else sales).transform(with_periods)
+    sides = [{name: f"_{side}_{name}" for name in period} for side in ("own", "later")]
+    pair = [column for side in sides for column in side.values()]
+    either = F.array([F.struct([F.col(side[n]).alias(n) for n in period]) for side in sides])
+    cells = sales.totals([*pair, *others], few_valued=pair, **sums)
+    return cells.select(F.inline(either), *others, *sums).dropna(subset="is_prior")
+
+
+def _sales_per_member(
+    warehouse: Warehouse,
+    where: Filters | None,
+    with_member: Callable[[DataFrame], DataFrame],
+    grains: Grains,
+    count_name: str,
+    value_name: str,
+) -> DataFrame:
     """Net sales per distinct ``member`` now and last year; a row without one is its own member."""
     attributes = attributes_of(grains)
-    cells = sales.transform(with_prior_year, sales.warehouse["dim_date"]).totals(
-        [*attributes, "is_prior", "member"],
+    cells = _both_years(
+        warehouse,
+        where,
+        [*attributes, "member"],
+        with_member,
         net_sales=F.sum(amounts.billed()),
         singles=F.count_if(F.isnull("member")),
     )
@@ -130,8 +181,8 @@ def measure_average_ticket(
     where: Filters | None = None,
 ) -> DataFrame:
     """Net sales per order, and its growth over the same dates last year."""
-    sales = _dated_sales(spark, source, where).transform(_with_repeated_order)
-    return _sales_per_member(sales, grains, "order_count", "ticket")
+    tables = open_warehouse(spark, source)
+    return _sales_per_member(tables, where, _with_repeated_order, grains, "order_count", "ticket")
 
 
 def measure_ltv(
@@ -142,8 +193,8 @@ def measure_ltv(
     where: Filters | None = None,
 ) -> DataFrame:
     """Net sales per buyer, and its growth over the same dates last year."""
-    sales = _dated_sales(spark, source, where).transform(_with_buyer)
-    return _sales_per_member(sales, grains, "buyers", "ltv")
+    tables = open_warehouse(spark, source)
+    return _sales_per_member(tables, where, _with_buyer, grains, "buyers", "ltv")
 
 
 def measure_channel_growth(
@@ -158,9 +209,9 @@ def measure_channel_growth(
     An unfinished period is therefore compared with the same days only. For a single channel's
     figure at any grain, filter on its ``channel_name``.
     """
-    sales = _dated_sales(spark, source, {found_in("dim_channel"): True, **(where or {})})
-    cells = sales.transform(with_prior_year, sales.warehouse["dim_date"]).totals(
-        [*attributes_of(grains), "is_prior"], sales=F.sum(amounts.billed())
+    known = {found_in("dim_channel"): True, **(where or {})}
+    cells = _both_years(
+        open_warehouse(spark, source), known, attributes_of(grains), sales=F.sum(amounts.billed())
     )
     groups = roll_up(
         cells,
@@ -172,6 +223,69 @@ def measure_channel_growth(
     return with_sales.withColumn("growth", growth("net_sales", "prior_sales").value_or_zero)
 
 
+def measure_web_store_growth(
+    spark: SparkSession,
+    source: Source,
+    *,
+    by: Sequence[str] = QUARTER,
+    slices: Mapping[str, Filters] = CHANNEL_SLICES,
+    web_channel: str = "Portal Web",
+    store_channel: str = "Tienda de Barrio",
+) -> DataFrame:
+    """Net sales under each set of filters, beside the web's and the store's with their growth.
+
+    Those two replace a filter on ``channel_name`` and keep every other, so a dashboard that shows
+    one channel can still compare them. Growth is over the same dates last year. A grouping by the
+    calendar alone lists periods without sales too. Slices with equal date filters share one scan.
+    """
+    warehouse, scans = open_warehouse(spark, source), []
+    for name, where in slices.items():
+        require_known(where)
+        dates = {key: wanted for key, wanted in where.items() if not is_not_a_date(key)}
+        others = {key: wanted for key, wanted in where.items() if key not in dates}
+        linked = [DIMENSION_OF[key].name for key in others if key in DIMENSION_OF]
+        if dates not in [known for known, _ in scans]:
+            scans.append((dates, {}))
+        sharing = next(named for known, named in scans if known == dates)
+        sharing[name] = others | dict.fromkeys(map(found_in, linked), True)
+
+    parts = [_sliced_sales(warehouse, by, dates, named) for dates, named in scans]
+    if not any(map(is_not_a_date, by)):
+        for dates, named in scans:
+            names = F.explode(F.lit(list(named))).alias("slice_name")
+            parts.append(warehouse["dim_date"].where(passes(dates)).select(names, *by))
+
+    def sales_if(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("sales"))))
+
+    is_prior = F.col("is_prior")
+    figures = [sales_if(F.col("in_slice") & ~is_prior).alias("net_sales")]
+    for prefix, channel in (("web", web_channel), ("store", store_channel)):
+        counts = F.col("in_slice_but_for_name") & (F.col("channel_name") == channel)
+        now, before = sales_if(counts & ~is_prior), sales_if(counts & is_prior)
+        rate = growth(now, before).value_or_zero
+        figures += [now.alias(f"{prefix}_sales"), rate.alias(f"{prefix}_growth")]
+    return stack(parts).groupBy("slice_name", *by).agg(*figures)
+
+
+def _sliced_sales(
+    warehouse: Warehouse, by: Sequence[str], dates: Filters, slices: Mapping[str, Filters]
+) -> DataFrame:
+    """Both years' partial totals, once for each slice and marked with the filters they pass."""
+    filtered = [name for where in slices.values() for name in where]
+    attributes = list(dict.fromkeys([*by, "channel_name", *filtered]))
+    marks = [
+        F.struct(
+            F.lit(name).alias("slice_name"),
+            passes(where).alias("in_slice"),
+            passes({**where, "channel_name": lambda _: F.lit(True)}).alias("in_slice_but_for_name"),
+        )
+        for name, where in slices.items()
+    ]
+    cells = _both_years(warehouse, dates, attributes, sales=F.sum(amounts.billed()))
+    return cells.select("*", F.inline(F.array(marks)))
+
+
 def measure_on_time_delivery(
     spark: SparkSession,
     source: Source,

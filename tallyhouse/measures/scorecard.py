@@ -23,7 +23,7 @@ from tallyhouse.measures.experience import (
 from tallyhouse.measures.grains import TOTAL
 from tallyhouse.measures.sales import in_last_year, is_not_a_date, margin_measures
 from tallyhouse.operators.dates import a_year_later, with_lead_days
-from tallyhouse.operators.frames import named, side_by_side, stack
+from tallyhouse.operators.frames import named, side_by_side, stack, sums_of
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.star import DIMENSION_OF, Filters, Star, found_in, passes, require_known
 from tallyhouse.settings import DEFAULTS, Settings
@@ -147,20 +147,23 @@ def _sales_figures(
     now = F.col("selected") if dates else F.lit(True)
     prior, last_year = F.col("prior"), F.col("last_year")
 
-    def distinct(member: str, **conditions: Column) -> DataFrame:
-        """Several distinct counts of one column, in one shuffle."""
-        seen = sales.groupBy(member).agg(*[F.bool_or(c).alias(n) for n, c in conditions.items()])
-        return seen.agg(*[F.count_if(name).alias(name) for name in conditions])
+    def distinct(member: str, sums: Mapping[str, Column], **conditions: Column) -> DataFrame:
+        """Several distinct counts of one column, and any sums, in one scan and shuffle."""
+        flags = {name: F.bool_or(condition) for name, condition in conditions.items()}
+        seen = sales.groupBy(member).agg(*named({**flags, **sums}))
+        return seen.agg(*named({name: F.count_if(name) for name in flags} | sums_of(sums)))
 
     on_time = now & (F.col("lead_days") <= settings.targets.delivery_days)
+    money = {
+        "net_sales": F.sum(F.when(now, amounts.billed())),
+        "prior_sales": F.sum(F.when(prior, amounts.billed())),
+        "cogs": F.sum(F.when(now, amounts.cogs())),
+    }
+    buyers = {"buyers": now, "prior_buyers": prior, "last_year_buyers": last_year}
+    zeros = {name: or_zero(name) for name in ("net_sales", "cogs")}
     return [
-        distinct("order_number", orders=now, prior_orders=prior, on_time_orders=on_time),
-        distinct("customer_id", buyers=now, prior_buyers=prior, last_year_buyers=last_year),
-        sales.agg(
-            or_zero(F.sum(F.when(now, amounts.billed()))).alias("net_sales"),
-            F.sum(F.when(prior, amounts.billed())).alias("prior_sales"),
-            or_zero(F.sum(F.when(now, amounts.cogs()))).alias("cogs"),
-        ),
+        distinct("order_number", {}, orders=now, prior_orders=prior, on_time_orders=on_time),
+        distinct("customer_id", money, **buyers).withColumns(zeros),
     ]
 
 
@@ -174,31 +177,40 @@ def measures_under_filters(
     """A headline figure of every fact under each named set of dashboard filters.
 
     A filter reaches only the tables linked to its dimension: a channel filter leaves the ledger
-    whole. Each figure scans its table once, however many slices there are.
+    whole. Each figure scans its table once, however many slices there are, and is added up by key
+    before it meets a large dimension.
     """
     warehouse = open_warehouse(spark, source)
     flags = [f"_in_slice_{number}" for number in range(len(slices))]
 
-    def flagged(table: str, adapt: Callable[[Filters], Filters] = dict) -> DataFrame:
-        """The table's rows, marked with the slices they are in once their filters are adapted."""
+    def flagged(
+        table: str,
+        adapt: Callable[[Filters], Filters] = dict,
+        member: str | None = None,
+        **sums: Column,
+    ) -> DataFrame:
+        """Totals, or members, marked with the slices they are in once the filters are adapted."""
         star = Star(spark, warehouse, table, adapt({}), keep_unmatched=True)
         filters = [_as_far_as_they_reach(adapt(where), star) for where in slices.values()]
-        rows = star.rows(dict.fromkeys(attribute for where in filters for attribute in where))
-        return rows.withColumns(dict(zip(flags, map(passes, filters), strict=True)))
-
-    def by_flags(rows: DataFrame, **figure: Column) -> DataFrame:
-        return rows.groupBy(flags).agg(*named(figure))
-
-    last_year = flagged("fact_sales", lambda where: in_last_year(where, settings))
-    buyers = last_year.groupBy("customer_id").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
+        by = list(dict.fromkeys(attribute for where in filters for attribute in where))
+        kept = {"member": F.col(member)} if member else {}
+        # A figure may be named like a column that is filtered on.
+        partial_sums = {f"_{name}": figure for name, figure in sums.items()}
+        star = star.transform(lambda rows: rows.withColumns(kept))
+        marks = named(dict(zip(flags, map(passes, filters), strict=True)))
+        cells = star.totals([*by, *kept], **partial_sums)
+        return cells.select(*marks, *kept, *partial_sums).toDF(*flags, *kept, *sums)
+
+    last_year = flagged("fact_sales", lambda where: in_last_year(where, settings), "customer_id")
+    buyers = last_year.groupBy("member").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
     cells = stack(
         [
-            by_flags(flagged("fact_sales"), net_sales=F.sum(amounts.billed())),
-            by_flags(buyers, last_year_buyers=F.count("*")),
-            by_flags(flagged("fact_finance"), net_profit=F.sum("net_profit")),
-            by_flags(flagged("fact_survey"), surveys=F.count("*")),
-            by_flags(flagged("fact_web"), sessions=F.sum("sessions")),
-            by_flags(flagged("dim_employee", active_staff), headcount=F.count("*")),
+            flagged("fact_sales", net_sales=F.sum(amounts.billed())),
+            buyers.groupBy(flags).agg(F.count("*").alias("last_year_buyers")),
+            flagged("fact_finance", net_profit=F.sum("net_profit")),
+            flagged("fact_survey", surveys=F.count("*")),
+            flagged("fact_web", sessions=F.sum("sessions")),
+            flagged("dim_employee", active_staff, headcount=F.count("*")),
             # A row of no figures that is in every slice, so that an empty slice is listed too.
             spark.range(1).select([F.lit(True).alias(flag) for flag in flags]),
         ]

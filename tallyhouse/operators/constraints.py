@@ -1,17 +1,18 @@
 """The declared rules of a table, applied to rows: values, foreign keys and unique keys.
 
-Faults are found on as few columns as each rule needs and listed by row id. The whole rows then meet
-that one list, by a key that cannot be skewed, and in a healthy load without any shuffle.
+A large dimension meets only the distinct values of its key, and the rows meet only the values that
+it lacks. Faults are listed by row id. The whole rows then meet that one list, by a key that cannot
+be skewed: in a healthy load without any shuffle, and otherwise in one.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import all_of, named, side_by_side, stack
-from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, lookup, with_true_size
+from tallyhouse.operators.frames import all_of, stack
+from tallyhouse.operators.joins import fits_in_broadcast, is_small, lookup
 from tallyhouse.operators.repeats import with_repeats
 from tallyhouse.schema import TABLES, Field, Table
 from tallyhouse.sources.scratch import compacted, stage
@@ -20,6 +21,9 @@ from tallyhouse.sources.warehouse import Warehouse
 # A refused row's faults, as an array of "kind:column".
 REASONS = "reasons"
 
+# Foreign key columns, each with the name of its dimension.
+Keys = Mapping[str, str]
+
 
 class Screened(NamedTuple):
     """Rows split into those to load and those to refuse, the latter with their ``reasons``."""
@@ -39,76 +43,99 @@ def broken_rule(field: Field) -> Column | None:
     return F.expr(f"CASE {cases} END") if cases else None
 
 
-def _is_known(key: str) -> str:
+def is_known(key: str) -> str:
+    """The column that ``probe_small_dimensions`` adds: true for a key that is found, else null."""
     return f"_{key}_is_known"
 
 
-def _known_ids(dimensions: Warehouse, name: str, key: str) -> tuple[DataFrame, bool]:
-    """A dimension's ids under the name of a foreign key, and if they join without a shuffle."""
-    dimension = TABLES[name]
-    ids = dimensions[name].selectExpr(f"{dimension.id_column} {key}", f"true {_is_known(key)}")
-    return (ids, fits_in_broadcast(ids)) if dimension.grows else (broadcast_if_small(ids), True)
+def probe_small_dimensions(
+    rows: DataFrame, keys: Keys, dimensions: Warehouse
+) -> tuple[DataFrame, Keys]:
+    """Mark the keys whose dimensions join without a shuffle, and name the others."""
+    large = {key: name for key, name in keys.items() if not dimensions.is_small(name)}
+    for key, name in keys.items():
+        if key not in large:
+            ids = f"{TABLES[name].id_column} {key}", f"true {is_known(key)}"
+            rows = rows.join(F.broadcast(dimensions[name].selectExpr(*ids)), key, "left")
+    return rows, large
+
+
+def _key_value(key: str, value: str) -> str:
+    return f"named_struct('column_name', '{key}', 'missing_id', {value})"
+
+
+def missing_ids(rows: DataFrame, keys: Keys, dimensions: Warehouse) -> DataFrame:
+    """Like ``unmatched_keys``, in one scan that counts each value before it meets its dimension."""
+    values = rows.selectExpr(f"inline(array({', '.join(_key_value(key, key) for key in keys)}))")
+    known = stack(
+        dimensions[name].selectExpr(f"'{key}' column_name", f"{TABLES[name].id_column} missing_id")
+        for key, name in keys.items()
+    )
+    counts = values.groupBy(values.columns).agg(F.count("*").alias("row_count"))
+    return counts.join(known, values.columns, "left_anti")
 
 
 def unmatched_keys(warehouse: Warehouse, table: str, keys: Iterable[str]) -> DataFrame:
     """The values of a table's foreign keys, null included, that their dimension lacks.
 
     The result has ``column_name``, ``missing_id`` and ``row_count``. All the small dimensions are
-    probed in one scan. For a large one, the key is reduced to counts per value before the join.
+    probed in one scan, and all the large ones in another.
     """
-    rows = probed = warehouse[table]
-    parts, misses = [], {}
-    for key in keys:
-        known, is_small = _known_ids(warehouse, TABLES[table].foreign_keys[key], key)
-        miss = F.expr(f"named_struct('column_name', '{key}', 'missing_id', {key})")
-        if is_small:
-            probed = probed.join(known, key, "left")
-            misses[_is_known(key)] = miss
-        else:
-            counts = rows.groupBy(key).count().join(known, key, "left_anti")
-            parts.append(counts.select(miss.alias("miss"), "count"))
-    if misses:
-        each_miss = F.array([F.when(F.isnull(mark), miss) for mark, miss in misses.items()])
-        faulty = probed.where(~all_of(map(F.isnotnull, misses)))
-        found = faulty.select(F.explode(each_miss).alias("miss")).dropna()
-        parts.append(found.groupBy("miss").count())
-    return stack(parts).select("miss.*", F.col("count").alias("row_count"))
-
-
-def find_faults(
-    rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
+    rows, keys = warehouse[table], {key: TABLES[table].foreign_keys[key] for key in keys}
+    probed, large = probe_small_dimensions(rows, keys, warehouse)
+    parts = [missing_ids(rows, large, warehouse)] if large else []
+    if small := [key for key in keys if key not in large]:
+        misses = [f"if({is_known(key)}, NULL, {_key_value(key, key)})" for key in small]
+        faulty = probed.where(" OR ".join(f"{is_known(key)} IS NULL" for key in small))
+        found = faulty.selectExpr(f"inline(array({', '.join(misses)}))").dropna("all")
+        parts.append(found.groupBy(found.columns).agg(F.count("*").alias("row_count")))
+    return stack(parts)
+
+
+def _judged(
+    rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, kept: Sequence[str]
 ) -> DataFrame:
-    """The ``row_key`` and ``reasons`` of each row that breaks a value or foreign key rule.
+    """Each row's ``kept`` columns, and as ``reasons`` the value and foreign key rules it breaks."""
+    fields = list(fields)
+    keys = {field.name: field.dimension for field in fields if field.dimension}
+    probed, large = probe_small_dimensions(rows, keys, dimensions)
+    if large:
+        missing = stage(compacted(missing_ids(rows, large, dimensions)))
+    for key in large:
+        ids = missing.where(F.col("column_name") == key)
+        ids = ids.selectExpr(f"missing_id {key}", f"false {is_known(key)}")
+        if is_small(missing):
+            probed = probed.join(F.broadcast(ids), key, "left")
+        else:
+            probed = lookup(probed, ids, [key], spread_by=kept, counted_in=rows)
+        probed = probed.fillna({is_known(key): True})
 
-    ``row_key`` must be unique. The rows are read once more for each large dimension.
-    """
-    probed, reasons, local, remote = rows, [], {}, []
+    faults = []
     for field in fields:
         key, kind = field.name, broken_rule(field)
         if kind is not None:
-            reasons.append(f"_{key}_invalid")
-            local[reasons[-1]] = F.concat(kind, F.lit(f":{key}"))
-        if not field.dimension:
-            continue
-        reasons.append(f"_{key}_unknown")
-        unknown = F.when(F.isnotnull(key) & F.isnull(_is_known(key)), f"unknown:{key}")
-        known, is_small = _known_ids(dimensions, field.dimension, key)
-        if is_small:
-            probed = probed.join(known, key, "left")
-            local[reasons[-1]] = unknown
-        else:
-            orphans = lookup(rows, known, [key], spread_by=row_key).where(unknown.isNotNull())
-            remote.append(orphans.select(*row_key, unknown.alias(reasons[-1])))
+            faults.append(F.concat(kind, F.lit(f":{key}")))
+        if field.dimension:
+            is_unknown = f"{key} IS NOT NULL AND {is_known(key)} IS NOT TRUE"
+            faults.append(F.expr(f"if({is_unknown}, 'unknown:{key}', NULL)"))
+    listed = probed.select(*kept, F.concat_ws(",", *faults).alias(REASONS))
+    return listed.withColumn(REASONS, F.expr(f"split(nullif({REASONS}, ''), ',')"))
 
-    faults = probed.select(*row_key, *named(local)).where(F.coalesce(*local).isNotNull())
-    if remote:
-        faults = side_by_side([faults, *remote], row_key)
-    return faults.select(*row_key, F.split(F.concat_ws(",", *reasons), ",").alias(REASONS))
+
+def find_faults(
+    rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
+) -> DataFrame:
+    """The ``row_key`` and ``reasons`` of each row that breaks a value or foreign key rule."""
+    return _judged(rows, fields, dimensions, row_key).dropna(subset=REASONS)
 
 
 def _split_by(rows: DataFrame, faults: DataFrame, row_key: Sequence[str]) -> Screened:
-    sound = rows.join(faults, list(row_key), "left_anti")
-    refused = rows.join(faults, list(row_key))
+    """If the faults are too many to broadcast, the tagged rows are staged for both outputs."""
+    faults = stage(compacted(faults))
+    tagged = rows.join(faults, list(row_key), "left").withColumn("_is_sound", F.isnull(REASONS))
+    if not fits_in_broadcast(faults):
+        tagged = stage(tagged, partition_by=["_is_sound"])
+    sound, refused = tagged.where("_is_sound"), tagged.where("NOT _is_sound")
     return Screened(sound.select(rows.columns), refused.select(*rows.columns, REASONS))
 
 
@@ -116,8 +143,7 @@ def screen_rows(
     rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
 ) -> Screened:
     """Split rows that have a unique ``row_key`` by the value and foreign key rules alone."""
-    faults = find_faults(rows, fields, dimensions, row_key)
-    return _split_by(rows, stage(compacted(faults)), row_key)
+    return _split_by(rows, find_faults(rows, fields, dimensions, row_key), row_key)
 
 
 def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screened:
@@ -134,13 +160,13 @@ def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screen
         rows = stage(rows).withColumn("_row", F.struct(table.columns))
         row_key, contested = ["_row"], table.unique_keys
 
-    faults = find_faults(rows, table.fields, dimensions, row_key)
+    kept = [*row_key, *(name for key in contested for name in key)]
+    judged = _judged(rows, table.fields, dimensions, kept)
     for key in contested:
-        faults = with_true_size(faults)
-        rivals = _split_by(rows, faults, row_key).sound
-        faults = faults.union(_all_but_the_least(rivals, key, row_key))
+        judged = _refuse_losers(stage(judged), key, row_key)
 
-    sound, refused = _split_by(rows, stage(compacted(faults)), row_key)
+    faults = judged.dropna(subset=REASONS).select(*row_key, REASONS)
+    sound, refused = _split_by(rows, faults, row_key)
     further_copies = sound.where(F.col("copies") > 1).withColumns(
         {"copies": F.col("copies") - 1, REASONS: _duplicate(table.primary_key)}
     )
@@ -148,15 +174,18 @@ def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screen
 
 
 def _identifies_every_row(key: Sequence[str], rows: DataFrame) -> bool:
+    """The check of the primary key. Where it holds, the key also names a row in a few bytes."""
     is_own = (F.col("count") == 1) & all_of(map(F.isnotnull, key))
     return rows.groupBy(*key).count().agg(F.count_if(~is_own)).first()[0] == 0
 
 
-def _all_but_the_least(rows: DataFrame, key: Sequence[str], row_key: Sequence[str]) -> DataFrame:
-    """As faults, the rows whose key is also held by one with a smaller ``row_key``."""
+def _refuse_losers(judged: DataFrame, key: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+    """Refuse the sound rows whose key is also held by a sound one with a smaller ``row_key``."""
     place = F.struct(*row_key) if len(row_key) > 1 else F.col(row_key[0])
-    placed = with_repeats(rows, key, spread_by=row_key, _least=F.min(place))
-    return placed.where(place != F.col("_least")).select(*row_key, _duplicate(key).alias(REASONS))
+    rivals = judged.where(F.isnull(REASONS))
+    placed = with_repeats(rivals, key, spread_by=row_key, _least=F.min(place))
+    placed = placed.withColumn(REASONS, F.when(place != F.col("_least"), _duplicate(key)))
+    return judged.dropna(subset=REASONS).union(placed.select(judged.columns))
 
 
 def _duplicate(key: Sequence[str]) -> Column:

@@ -52,31 +52,6 @@ def a_year_later(day: str) -> Column:
     return F.add_months(day, 12)
 
 
-def with_prior_year(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Repeat each sale on the same date a year later, marked ``is_prior``, if that day exists.
-
-    Any calendar filter or grouping then selects a period's own sales together with those of the
-    same dates last year, in one scan.
-    """
-    anniversaries = calendar.select(
-        F.col("date_id").alias("sale_date_id"),
-        a_year_later("calendar_date").alias("_anniversary"),
-    )
-    days = calendar.select("calendar_date", "date_id").toDF("_anniversary", "_anniversary_id")
-    is_prior = F.col("is_prior")
-    return (
-        sales.join(broadcast_if_small(anniversaries), "sale_date_id", "left")
-        .join(broadcast_if_small(days), "_anniversary", "left")
-        .withColumn("is_prior", F.explode(F.lit([False, True])))
-        .where(~is_prior | F.col("_anniversary_id").isNotNull())
-        .withColumn(
-            "sale_date_id",
-            F.when(is_prior, F.col("_anniversary_id")).otherwise(F.col("sale_date_id")),
-        )
-        .drop("_anniversary", "_anniversary_id")
-    )
-
-
 def for_every_month(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each row for every calendar month, with the ``date_id`` of its earliest day.
 

@@ -29,6 +29,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def among(columns: Sequence[str], listed: Iterable[Sequence[object]]) -> Column:
+    """The condition that integer columns hold one of a few combinations, nulls included."""
+    spelled = F.array_join(F.array(*columns).cast("array<string>"), "/", str(None))
+    return spelled.isin(["/".join(map(str, values)) for values in listed])
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -28,9 +28,14 @@ def fits_in_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table that should not grow has stayed small enough to broadcast."""
+    return _estimated_bytes(table) <= FIXED_TABLE_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast a table that should not grow, such as the calendar, if it has stayed small."""
-    return F.broadcast(table) if _estimated_bytes(table) <= FIXED_TABLE_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def with_true_size(table: DataFrame) -> DataFrame:

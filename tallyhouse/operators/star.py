@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import Ratio
 from tallyhouse.operators.frames import all_of, named, sums_of
-from tallyhouse.operators.joins import broadcast_if_small, fits_in_broadcast, lookup, row_origin
+from tallyhouse.operators.joins import lookup, row_origin
 from tallyhouse.schema import DIMENSIONS, FACTS, MONTH, TABLES, Table
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
@@ -82,8 +82,7 @@ class Star:
     link to that dimension. Rows whose key is missing from a joined dimension are left out, or with
     ``keep_unmatched`` get null attributes. The calendar is joined on a sale's own date.
 
-    Of a fact that is stored by month, only the filtered months are read. Turn ``skip_months`` off
-    if a ``transform`` is going to move rows to other dates.
+    Of a fact that is stored by month, only the filtered months are read.
     """
 
     def __init__(
@@ -94,7 +93,6 @@ class Star:
         where: Filters | None = None,
         *,
         keep_unmatched: bool = False,
-        skip_months: bool = True,
     ):
         self.warehouse = open_warehouse(spark, source)
         self._table = TABLES[table]
@@ -103,7 +101,7 @@ class Star:
         require_known(where)
         self._filters = {name: where[name] for name in where if self._dimension_with(name)}
 
-        months = {name: where[name] for name in MONTH if skip_months and name in self._filters}
+        months = {name: where[name] for name in MONTH if name in self._filters}
         rows = self.warehouse.in_months(table, passes(months)) if months else self.warehouse[table]
         own = {n: where[n] for n in self._table.columns if n in where and n not in self._filters}
         self._scanned = self._rows = rows.where(passes(own)) if own else rows
@@ -133,13 +131,15 @@ class Star:
         *,
         means: Mapping[str, Column | str] | None = None,
         distinct: Mapping[str, str] | None = None,
+        few_valued: Sequence[str] = (),
         **sums: Column,
     ) -> DataFrame:
         """One row per group: sums and counts, then unrounded ``means``, then ``distinct`` counts.
 
         All are taken over the table's own columns. Rows are added up by foreign key before they
         meet a dimension that is too large to broadcast. The shuffle then carries partial totals,
-        and a hot key shrinks to a few rows.
+        and a hot key shrinks to a few rows. It is salted as well if it is also split by columns
+        that are neither attributes of a fixed dimension nor listed as ``few_valued``.
         """
         means, distinct = means or {}, distinct or {}
         parts = dict(sums)
@@ -152,8 +152,9 @@ class Star:
             pending = {attribute for link in large for attribute in link.attributes}
             cell = [name for name in by if name not in pending]
             cell += [*counted, *(link.key for link in large)]
-            growing = [n for n in cell if n not in DIMENSION_OF or DIMENSION_OF[n].grows]
-            rows = _aggregate(rows, cell, parts)
+            fixed = {*few_valued, *(n for n, table in DIMENSION_OF.items() if not table.grows)}
+            growing = [name for name in dict.fromkeys(cell) if name not in fixed]
+            rows = _aggregate(rows, list(dict.fromkeys(cell)), parts)
             rows = self._join_large(rows, large, growing if len(growing) > 1 else ())
             parts = sums_of(parts)
 
@@ -175,9 +176,9 @@ class Star:
         carried = [name for name in attributes if name not in (dimension.id_column, found)]
         members = members.selectExpr(f"{dimension.id_column} AS {key}", found, *carried)
         how = "left" if self._keep_unmatched and not filters else "inner"
-        if dimension.grows:
-            return _Link(key, members, attributes, how, fits_in_broadcast(members), dimension)
-        return _Link(key, broadcast_if_small(members), attributes, how, True, dimension)
+        is_small = self.warehouse.is_small(dimension.name)
+        members = F.broadcast(members) if is_small else members
+        return _Link(key, members, attributes, how, is_small, dimension)
 
     def _join_small(self, rows: DataFrame, wanted: Sequence[str]) -> tuple[DataFrame, list[_Link]]:
         """Join the dimensions that need no shuffle, and list the others."""

@@ -90,8 +90,8 @@ def quality_gate(
     """
     run_at = datetime.now(UTC)
     results = run_checks(open_warehouse(spark, source), checks)
-    verdict, tally = verdict_of(results), Counter(result.status for result in results)
-    summary = (verdict, tally[PASS], tally[WARNING], tally[FAIL])
+    tally = Counter(result.status for result in results)
+    summary = (verdict_of(tally), tally[PASS], tally[WARNING], tally[FAIL])
     log.info("Quality gate %s: %d passed, %d warned, %d failed", *summary)
 
     rows = [(run_at, *result, *summary) for result in results]

@@ -8,6 +8,37 @@ from tallyhouse.operators.star import Star
 from tallyhouse.reports.sales import BRANCH, for_every_branch
 from tallyhouse.sources.warehouse import Source
 
+# The same two views as Spark SQL over the tables of a namespace, for a catalog to keep. Sales are
+# added up before they meet a dimension, so that no product or branch overloads the join.
+LASTING_VIEWS = {
+    "view_sales_by_category": """
+        SELECT category, sum(sales) sale_count, sum(units) units, sum(net) net_sales,
+               try_divide(double(sum(prices)), sum(priced)) mean_price
+        FROM (
+            SELECT product_id, count(*) sales, sum(quantity) units,
+                   sum((unit_price - unit_discount) * quantity) net,
+                   sum(unit_price) prices, count(unit_price) priced
+            FROM {0}.fact_sales
+            GROUP BY product_id
+        ) JOIN {0}.dim_product USING (product_id)
+        GROUP BY category""",
+    "view_branch_metrics": """
+        SELECT branch_name, branch_city, coalesce(sum(sales), 0) sale_count, sum(units) units,
+               sum(net) net_sales, try_divide(double(sum(prices)), sum(priced)) mean_price,
+               try_divide(double(sum(profit)), sum(costed)) mean_profit,
+               count(DISTINCT customer_id) customers
+        FROM {0}.dim_branch LEFT JOIN (
+            SELECT branch_id, customer_id, count(*) sales, sum(quantity) units,
+                   sum((unit_price - unit_discount) * quantity) net,
+                   sum(unit_price) prices, count(unit_price) priced,
+                   sum((unit_price - unit_discount - unit_cost) * quantity) profit,
+                   count(unit_price, unit_discount, unit_cost, quantity) costed
+            FROM {0}.fact_sales
+            GROUP BY branch_id, customer_id
+        ) USING (branch_id)
+        GROUP BY branch_name, branch_city""",
+}
+
 
 def _publish(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)

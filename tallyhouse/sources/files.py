@@ -1,5 +1,7 @@
 """The few file system calls that the jobs need, on any file system that Spark can reach."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> "Location":
+        inner = copy(self)
+        inner._path = self._path.suffix(f"/{name}")
+        return inner
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -20,8 +27,38 @@ class Location:
         """The whole address, with the scheme and host that the session would assume."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
-    def children(self) -> list[str]:
-        """The names in this folder; none if it is absent."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+    def children(self, pattern: str = "*") -> list[str]:
+        """The paths inside this folder that match a pattern; none if it is absent."""
+        entries = self._files.globStatus((self / pattern)._path) or ()
+        levels = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries]
+
+    def write_text(self, text: str) -> None:
+        """Create a small text file. One that exists is never overwritten."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+
+class OwnFolder:
+    """A folder that this run is about to make, the only kind that the library ever removes."""
+
+    def __init__(self, location: Location):
+        if location.exists():
+            raise FileExistsError(location.uri())
+        self._path, self._files = location._path, location._files
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

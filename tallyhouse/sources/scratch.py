@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,22 +25,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-class _StagedFolder(Location):
-    """A folder of this run's own making, which is the only kind that the library ever removes."""
-
-    def __init__(self, spark: SparkSession):
-        self.name = new_folder(spark, "staged")
-        super().__init__(spark, self.name)
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
-    def remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
-
-
 # The folders staged in each open scope, the innermost last.
-_scopes: ContextVar[tuple[list[_StagedFolder], ...]] = ContextVar("scopes", default=())
+_scopes: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("scopes", default=())
 
 
 def stage(
@@ -56,13 +42,14 @@ def stage(
     true size of the data. The files last until the enclosing ``staging_scope`` ends, or else
     until the application does. A scope's ``result`` outlives it, as if staged just outside.
     """
-    folder, scopes = _StagedFolder(rows.sparkSession), _scopes.get()
-    rows.write.partitionBy(*partition_by).parquet(folder.name)
+    path = new_folder(rows.sparkSession, "staged")
+    folder, scopes = OwnFolder(Location(rows.sparkSession, path)), _scopes.get()
+    rows.write.partitionBy(*partition_by).parquet(path)
     if owners := scopes[:-1] if result else scopes:
         owners[-1].append(folder)
     else:
         folder.remove_on_exit()
-    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(folder.name)
+    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def compacted(rows: DataFrame) -> DataFrame:
@@ -73,7 +60,7 @@ def compacted(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove what ``stage`` wrote inside the block, for jobs whose results are stored elsewhere."""
-    staged: list[_StagedFolder] = []
+    staged: list[OwnFolder] = []
     token = _scopes.set((*_scopes.get(), staged))
     try:
         yield

@@ -1,26 +1,34 @@
 """Parquet tables that are replaced or appended to whole, or not at all.
 
-Every write goes to a new numbered folder, ``<table>/00000007-full`` or ``<table>/00000008-add``,
-and counts only once Spark has put its ``_SUCCESS`` marker there. A table is its newest full
-folder plus the additions after it. So a stopped job leaves the earlier contents readable, a job
-may replace the table it is reading, and nothing is ever deleted. A table has one writer at a time.
+Every write goes to a new numbered folder, such as ``<table>/00000007-full``, and counts only once
+Spark has put its ``_SUCCESS`` marker there. A table is its newest ``full`` folder, plus the later
+``add`` folders, with a ``swap`` folder standing in for the partitions that it holds. So a stopped
+job leaves the earlier contents readable, and a job may replace the table it is reading. A table has
+one writer at a time.
 """
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import Location
+from tallyhouse.operators.frames import stack
+from tallyhouse.sources.files import Location, OwnFolder
+from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-_FULL, _ADD = "full", "add"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADD})(?:-(.+))?")
+KEPT_VERSIONS_SETTING = "spark.tallyhouse.keptVersions"
+KEPT_VERSIONS = 3
+
+_FULL, _ADD, _SWAP = "full", "add", "swap"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADD}|{_SWAP})(?:-(.+))?")
+_NAMESPACE_FILE = "_namespace"
 
 
 class Write(NamedTuple):
@@ -37,26 +45,46 @@ class TableStore:
 
     A write may carry a ``label``. It is skipped when the table's last write has the same one,
     which makes it safe to repeat a step without knowing whether it had finished.
+
+    Of the versions that this object has itself written, it keeps ``spark.tallyhouse.keptVersions``
+    superseded ones for readers that are under way, so a stream does not pile them up. What earlier
+    runs wrote is never removed; ``superseded`` lists it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.root = Location(spark, self.folder)
+        self._own: dict[str, OwnFolder] = {}
+        self._retired: dict[str, list[list[OwnFolder]]] = defaultdict(list)
 
     def current_writes(self, table: str) -> list[Write]:
-        """The finished writes that make up the table now, oldest first."""
+        """The finished writes since the table was last replaced, oldest first."""
         current = []
         for write in reversed(self._all_writes(table)):
-            if Location(self.spark, f"{write.path}/_SUCCESS").exists():
+            if (self._location(write.path) / "_SUCCESS").exists():
                 current.append(write)
                 if write.kind == _FULL:
                     break
         return current[::-1]
 
+    def partitions(self, write: Write) -> set[str]:
+        """A write's partition folders, such as ``cal_year=2024/cal_month=1``."""
+        found, pattern = [], "*=*"
+        while deeper := self._location(write.path).children(pattern):
+            found, pattern = deeper, f"{pattern}/*=*"
+        return set(found)
+
+    def is_partitioned(self, table: str) -> bool:
+        current = self.current_writes(table)
+        return bool(current) and all(self._location(w.path).children("*=*") for w in current)
+
     def superseded(self, table: str) -> list[str]:
-        """Folders older than the table's current contents, for a retention policy to expire."""
+        """Folders that no longer hold any of the table, for a retention policy to expire."""
         current = self.current_writes(table)
-        return [write.path for write in self._all_writes(table) if current and write < current[0]]
+        needed = {*current[:1], *self._live_folders(current)}
+        earlier = [write for write in self._all_writes(table) if current and write < current[-1]]
+        return [write.path for write in earlier if write not in needed]
 
     def exists(self, table: str) -> bool:
         return bool(self.current_writes(table))
@@ -66,15 +94,18 @@ class TableStore:
         return current[-1].label if current else None
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        paths = [write.path for write in self.current_writes(table)]
-        if not paths:
+        """The table as it is now; the next writes do not change the returned rows."""
+        live = self._live_folders(self.current_writes(table))
+        if not live:
             raise FileNotFoundError(f"There is no table {table} in {self.folder}.")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        rows = reader.parquet(paths[0])
-        if paths[1:]:
-            rows = rows.unionByName(reader.parquet(*paths[1:]), allowMissingColumns=True)
-        return rows
+
+        def scan(paths: Sequence[str], **options: str) -> DataFrame:
+            return self.spark.read.load(list(paths), "parquet", schema, **options)
+
+        # Spark finds partitions under one root at a time; plain additions share a scan.
+        plain = [w.path for w in list(live)[1:] if not self._location(w.path).children("*=*")]
+        scans = [scan(paths, basePath=w.path) for w, paths in live.items() if w.path not in plain]
+        return stack(scans + ([scan(plain)] if plain else []))
 
     def replace(
         self,
@@ -87,29 +118,88 @@ class TableStore:
         """Make ``rows`` the whole table, creating it if absent, and return it as stored."""
         path = self._write(table, rows, _FULL, label, partition_by)
         if path is None:
-            return self.read(table, rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(path)
+            return self.read(table, rows.schema).select(rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    def append(self, table: str, rows: DataFrame, *, label: str | None = None) -> None:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        label: str | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         """Add ``rows`` to the table, creating it if absent."""
-        self._write(table, rows, _ADD, label, ())
+        self._write(table, rows, _ADD, label, partition_by)
+
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], *, label: str | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the others' files untouched."""
+        self._write(table, rows, _SWAP, label, partition_by)
+
+    def namespace(self) -> Namespace | None:
+        """The catalog namespace that follows the warehouse tables here, if they are published."""
+        marker = self.root / _NAMESPACE_FILE
+        return Namespace(self.spark, marker.read_text()) if marker.exists() else None
+
+    def publish_in(self, namespace: Namespace) -> None:
+        """From now on, every write of a warehouse table is stamped and shows in the namespace."""
+        known = self.namespace()
+        if known is None:
+            (self.root / _NAMESPACE_FILE).write_text(namespace.name)
+        elif known.name != namespace.name:
+            raise ValueError(f"{self.folder} is published as {known.name} already.")
 
     def _write(
         self, table: str, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str]
     ) -> str | None:
+        namespace = self.namespace() if Namespace.takes(table) else None
+        path = None
         if label and label == self.last_label(table):
             log.info("%s already holds %s", table, label)
-            return None
-        number = 1 + max((write.number for write in self._all_writes(table)), default=0)
-        path = f"{self.folder}/{table}/{number:08d}-{kind}" + (f"-{label}" if label else "")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(path)
-        log.info("Wrote %s", path)
+        else:
+            number = 1 + max((write.number for write in self._all_writes(table)), default=0)
+            path = f"{self.folder}/{table}/{number:08d}-{kind}" + (f"-{label}" if label else "")
+            self._own[path] = OwnFolder(self._location(path))
+            rows = namespace.stamped(table, rows) if namespace else rows
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.partitionBy(*partition_by).parquet(path)
+            log.info("Wrote %s", path)
+        if namespace:
+            live = self._live_folders(self.current_writes(table))
+            namespace.point_at(table, [folder for folders in live.values() for folder in folders])
+        if path and kind != _ADD and number > 1:
+            self._expire_own_versions(table)
         return path
 
+    def _expire_own_versions(self, table: str) -> None:
+        retired = self._retired[table]
+        if newly := [self._own.pop(path) for path in self.superseded(table) if path in self._own]:
+            retired.append(newly)
+        while len(retired) > int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(KEPT_VERSIONS))):
+            for folder in retired.pop(0):
+                folder.remove()
+
+    def _live_folders(self, current: Sequence[Write]) -> dict[Write, list[str]]:
+        """Of each write, oldest first, the folders that no later one has taken the place of."""
+        live, swapped = {}, set()
+        for write in reversed(current):
+            held = self.partitions(write) if swapped or write.kind == _SWAP else set()
+            if not held & swapped:
+                live[write] = [write.path]
+            elif held - swapped:
+                live[write] = [f"{write.path}/{name}" for name in sorted(held - swapped)]
+            if write.kind == _SWAP:
+                swapped |= held
+        return dict(reversed(live.items()))
+
+    def _location(self, path: str) -> Location:
+        return self.root / path.removeprefix(f"{self.folder}/")
+
     def _all_writes(self, table: str) -> list[Write]:
         folder = f"{self.folder}/{table}"
-        names = map(_FOLDER_NAME.fullmatch, Location(self.spark, folder).children())
+        names = map(_FOLDER_NAME.fullmatch, (self.root / table).children())
         return sorted(
             Write(int(name[1]), name[2], name[3], f"{folder}/{name[0]}") for name in names if name
         )
@@ -117,6 +207,7 @@ class TableStore:
 
 def open_store(spark: SparkSession, target: str | None) -> TableStore:
     """The store at ``target``. Without one, a job does a trial run into a new shared folder."""
-    if target and any(name.endswith(".parquet") for name in Location(spark, target).children()):
+    store = TableStore(spark, target or new_folder(spark, "trial"))
+    if target and store.root.children("*.parquet"):
         raise ValueError(f"{target} holds landed files, which would hide the tables stored there.")
-    return TableStore(spark, target or new_folder(spark, "trial"))
+    return store

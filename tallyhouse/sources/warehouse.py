@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.schema import FACTS, MONTH, TABLES, WAREHOUSE_TABLES, Field, Table
-from tallyhouse.sources.files import Location
 from tallyhouse.sources.store import TableStore
 
 
@@ -35,6 +36,7 @@ class Warehouse:
         self.spark = spark
         self._read = read
         self._opened: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -45,9 +47,20 @@ class Warehouse:
         """The same warehouse with some tables swapped for other rows."""
         return Warehouse(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def is_small(self, name: str) -> bool:
+        """Whether a table may be broadcast. One that grows is held to the session's threshold."""
+        if name not in self._small:
+            check = joins.fits_in_broadcast if TABLES[name].grows else joins.is_small
+            self._small[name] = check(self[name])
+        return self._small[name]
+
+    def as_found(self, name: str) -> DataFrame:
+        """A table with the columns and types that it really has, declared or not."""
+        return self[name]
+
     def conformed(self, name: str) -> DataFrame:
         """A table as a load takes it: cast to the declared types, omitted columns defaulted."""
-        return conform(self[name], TABLES[name])
+        return conform(self.as_found(name), TABLES[name])
 
     def in_months(self, name: str, months: Column) -> DataFrame:
         """At least the rows of a fact whose ``cal_year`` and ``cal_month`` pass a condition."""
@@ -66,16 +79,27 @@ class Warehouse:
 class FolderWarehouse(Warehouse):
     """Tables in a folder: landed as ``<name>.parquet``, or stored there by one of the loads."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fallback: Warehouse | None = None):
         super().__init__(spark, self._read_declared)
         self._store = TableStore(spark, folder)
+        self._fallback = fallback
         self._with_months: dict[str, DataFrame] = {}
 
-    def conformed(self, name: str) -> DataFrame:
-        landed = self._landed(name)
-        if landed is None:
+    def otherwise(self, fallback: Warehouse) -> Warehouse:
+        """The same tables, and those of another warehouse for the ones that the folder lacks."""
+        return FolderWarehouse(self.spark, self._store.folder, fallback)
+
+    def as_found(self, name: str) -> DataFrame:
+        if landed := self._landed(name):
+            return self.spark.read.option("mergeSchema", "true").parquet(landed)
+        if self._fallback and not self._store.exists(name):
+            return self._fallback.as_found(name)
+        try:
+            rows = self._store.read(name)
+        except AnalysisException:
+            # A write by month that had no rows has no file to tell its columns.
             return self[name]
-        return conform(self.spark.read.option("mergeSchema", "true").parquet(landed), TABLES[name])
+        return rows.drop(*MONTH) if TABLES[name] in FACTS else rows
 
     def in_months(self, name: str, months: Column) -> DataFrame:
         rows = self[name]
@@ -94,13 +118,15 @@ class FolderWarehouse(Warehouse):
         return files.agg(digest).first()[0] or "empty"
 
     def _landed(self, name: str) -> str | None:
-        path = f"{self._store.folder}/{name}.parquet"
-        return path if Location(self.spark, path).exists() else None
+        file = f"{name}.parquet"
+        return f"{self._store.folder}/{file}" if (self._store.root / file).exists() else None
 
     def _read_declared(self, name: str) -> DataFrame:
         table, landed = TABLES[name], self._landed(name)
         if landed:
             return self.spark.read.schema(table.ddl).parquet(landed)
+        if self._fallback and not self._store.exists(name):
+            return self._fallback[name]
         if table not in FACTS:
             return self._store.read(name, table.ddl)
         rows = self._store.read(name, f"{table.ddl}, cal_year int, cal_month int")

@@ -19,6 +19,7 @@ from tallyhouse.streaming.batches import UNTIL_CAUGHT_UP, Pace, read_arrivals, r
 from tallyhouse.streaming.tables import RunningTable
 
 FEED_COLUMNS = ("order_number", *RECENCY, "sale_date", "quantity", "unit_price", "unit_discount")
+ORDER_VALUES = "state/monthly_sales_orders"
 ORDER_VALUES_SCHEMA = (
     "order_number string, changed_at timestamp_ntz, message_id bigint, cal_year int,"
     " cal_month int, net_sales decimal(30,4)"
@@ -45,7 +46,7 @@ def stream_sales_vs_budget(
     store, budget = open_store(spark, target), amounts.money(settings.targets.monthly_budget)
     months = RunningTable(store, "monthly_sales", MONTHLY_SALES_SCHEMA, partial(_add_up, budget))
     values = RunningTable(
-        store, "state/monthly_sales_orders", ORDER_VALUES_SCHEMA, _latest_values, pace.fold_every
+        store, ORDER_VALUES, ORDER_VALUES_SCHEMA, _latest_values, pace.fold_every, "order_number"
     )
 
     def take(batch: DataFrame, label: str) -> None:
@@ -53,7 +54,7 @@ def stream_sales_vs_budget(
         days = calendar.select(F.col("calendar_date").cast("string").alias("sale_date"), *MONTH)
         valued = batch.withColumn("net_sales", amounts.net(settings.discount_per_unit))
         news = stage(_latest_values(valued.join(broadcast_if_small(days), "sale_date", "left")))
-        earlier = with_true_size(values.parts().join(news, "order_number", "left_semi"))
+        earlier = with_true_size(values.parts_near(news).join(news, "order_number", "left_semi"))
         before, after = _latest_values(earlier), _latest_values(stack([news, earlier]))
         months.add(stack([_entries(after, 1), _entries(before, -1)]), label)
         values.add(news, label)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.ratios import met_status
 from tallyhouse.functions.scores import net_promoter_score, promoter_counts
-from tallyhouse.operators.frames import named, sums_of
+from tallyhouse.operators.frames import among, named, stack, sums_of
 from tallyhouse.operators.star import Star
 from tallyhouse.schema import FACT_SURVEY, QUARTER
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.scratch import compacted, stage
 from tallyhouse.sources.store import open_store
 from tallyhouse.sources.warehouse import open_warehouse
 from tallyhouse.streaming.batches import UNTIL_CAUGHT_UP, Pace, read_arrivals, run_stream
@@ -30,7 +31,8 @@ def stream_branch_nps(
 ) -> DataFrame:
     """Keep ``branch_nps``, each branch's quarterly net promoter score, as responses arrive.
 
-    A response counts in the quarter of its own date, however late it is filed.
+    A response counts in the quarter of its own date, however late it is filed. The table has a
+    folder per quarter, and a batch writes only those that its responses fall in.
     """
     store = open_store(spark, target)
 
@@ -44,7 +46,10 @@ def stream_branch_nps(
     def take(batch: DataFrame, label: str) -> None:
         arrived = open_warehouse(spark, source).replacing(fact_survey=batch)
         responses = Star(spark, arrived, "fact_survey")
-        scores.add(responses.totals(BRANCH_QUARTER, **promoter_counts()), label)
+        counts = stage(responses.totals(BRANCH_QUARTER, **promoter_counts()))
+        if quarters := counts.select(*QUARTER).distinct().collect():
+            touched = score(stack([counts, scores.parts().where(among(QUARTER, quarters))]))
+            store.replace_partitions(scores.name, compacted(touched), QUARTER, label=label)
 
     run_stream(read_arrivals(spark, source, FACT_SURVEY, pace), store, scores.name, take, pace)
-    return scores.read()
+    return scores.parts().select(*BRANCH_QUARTER, *promoter_counts(), "nps", "status")

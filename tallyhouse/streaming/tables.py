@@ -5,8 +5,10 @@ last. Each write is skipped if it carries the batch's label already, so a batch
 after a stop finds the memory as it was and completes exactly the writes that are missing.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from tallyhouse.operators.joins import with_true_size
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore
 
+KEY_RANGES = 32
+
 
 @dataclass(frozen=True)
 class RunningTable:
@@ -23,7 +27,8 @@ class RunningTable:
 
     A batch writes only its own rows, except that every ``fold_every`` batches the table is
     rewritten merged. Small tables fold each time; a large one spreads that cost over many batches,
-    and ``read`` merges what is still apart.
+    and ``read`` merges what is still apart. Files that are ``ordered_by`` a key let ``parts_near``
+    skip most of them.
     """
 
     store: TableStore
@@ -31,6 +36,7 @@ class RunningTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     fold_every: int = 1
+    ordered_by: str | None = None
 
     def parts(self) -> DataFrame:
         """The stored rows, which may be several for one key."""
@@ -38,6 +44,16 @@ class RunningTable:
             return self.store.read(self.name, self.schema)
         return local_rows(self.store.spark, [], self.schema)
 
+    def parts_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows with these rows' keys, from a few ranges that cover them."""
+        if not self.store.exists(self.name):
+            return self.parts()
+        key = F.col(self.ordered_by)
+        ranged = rows.select(key).repartitionByRange(KEY_RANGES, key)
+        ranges = ranged.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+        covers = (key.between(lowest, highest) for _, lowest, highest in ranges)
+        return self.parts().where(reduce(operator.or_, covers, F.lit(False)))
+
     def read(self) -> DataFrame:
         is_merged = len(self.store.current_writes(self.name)) <= 1
         return self.parts() if is_merged else self.merge(self.parts())
@@ -45,9 +61,12 @@ class RunningTable:
     def add(self, rows: DataFrame, label: str) -> None:
         """Take in a batch's rows, unless the batch with this label is in already."""
         if 0 < len(self.store.current_writes(self.name)) < self.fold_every:
-            self.store.append(self.name, self.merge(rows), label=label)
+            self.store.append(self.name, self._arranged(rows), label=label)
         else:
-            self.store.replace(self.name, self.merge(stack([rows, self.parts()])), label=label)
+            self.store.replace(self.name, self._arranged(stack([rows, self.parts()])), label=label)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).orderBy(self.ordered_by) if self.ordered_by else self.merge(rows)
 
 
 class SeenMessages:

@@ -1,22 +1,22 @@
 """The checks of the quality gate, declared as data, and how they are measured."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import unmatched_keys
+from tallyhouse.operators.constraints import is_known, missing_ids, probe_small_dimensions
 from tallyhouse.operators.dates import with_dates
+from tallyhouse.schema import TABLES
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.validation.audits import orphans_under
 
 PASS, WARNING, FAIL = "PASS", "WARNING", "FAIL"
+CANNOT_RUN = (PySparkException, Py4JJavaError, OSError, LookupError)
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,6 @@ class Check:
         is_within = self.band[0] <= actual <= self.band[1] if self.band else actual <= self.limit
         return PASS if is_within else self.severity
 
-    @staticmethod
-    def measure_together(warehouse: Warehouse, checks: Sequence["Check"]) -> DataFrame:
-        """One row with the measures of checks that share their kind, table and dates."""
-        rows = warehouse[checks[0].table]
-        if checks[0].dates:
-            rows = with_dates(rows, warehouse["dim_date"], *checks[0].dates)
-        return rows.agg(*[F.expr(check.measure) for check in checks])
-
 
 @dataclass(frozen=True)
 class OrphanCheck(Check):
@@ -56,12 +48,6 @@ class OrphanCheck(Check):
 
     severity: str = FAIL
 
-    @staticmethod
-    def measure_together(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
-        keys = [check.measure for check in checks]
-        unmatched = unmatched_keys(warehouse, checks[0].table, dict.fromkeys(keys))
-        return unmatched.agg(*map(orphans_under, keys))
-
 
 GATE_CHECKS = (
     OrphanCheck("sales_product", "fact_sales", "product_id", "sales without a product"),
@@ -123,14 +109,33 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check] = GATE_CHECKS) -> l
 
     A check that cannot run, or whose measure is undefined, fails without stopping the others.
     """
-    scans: dict[tuple, list[Check]] = {}
+    scans: dict[str, list[Check]] = {}
     for check in checks:
-        scans.setdefault((type(check), check.table, check.dates), []).append(check)
+        scans.setdefault(check.table, []).append(check)
     outcomes = run_concurrently(warehouse.spark, lambda s: _run_scan(warehouse, s), scans.values())
     by_name = {result.check_name: result for results in outcomes for result in results}
     return [by_name[check.name] for check in checks]
 
 
+def _measure(warehouse: Warehouse, checks: Sequence[Check]) -> list[float | None]:
+    """The measures of one table's checks: a scan, and another if some dimensions are large."""
+    table = TABLES[checks[0].table]
+    keys = {c.measure: table.foreign_keys[c.measure] for c in checks if isinstance(c, OrphanCheck)}
+    rows, large = probe_small_dimensions(warehouse[table.name], keys, warehouse)
+    if roles := dict.fromkeys(role for check in checks for role in check.dates):
+        rows = with_dates(rows, warehouse["dim_date"], *roles)
+
+    found = {}
+    if local := [check.measure for check in checks if check.measure not in large]:
+        orphans = {key: f"count_if({is_known(key)} IS NULL)" for key in keys}
+        [values] = rows.selectExpr([orphans.get(measure, measure) for measure in local]).collect()
+        found.update(zip(local, values, strict=True))
+    if large:
+        missing = missing_ids(warehouse[table.name], large, warehouse)
+        found.update(zip(large, missing.agg(*map(orphans_under, large)).first(), strict=True))
+    return [found[check.measure] for check in checks]
+
+
 def _run_scan(warehouse: Warehouse, checks: Sequence[Check]) -> list[CheckResult]:
     started = time.monotonic()
 
@@ -140,8 +145,8 @@ def _run_scan(warehouse: Warehouse, checks: Sequence[Check]) -> list[CheckResult
         return CheckResult(check.name, status, float(check.limit), actual, message, elapsed_ms)
 
     try:
-        [measured] = checks[0].measure_together(warehouse, checks).collect()
-    except (PySparkException, Py4JJavaError, OSError, LookupError) as error:
+        measured = _measure(warehouse, checks)
+    except CANNOT_RUN as error:
         if len(checks) > 1:
             return [result for check in checks for result in _run_scan(warehouse, [check])]
         return [result(checks[0], None, f"Could not run: {error}".splitlines()[0])]
@@ -153,7 +158,7 @@ def _run_scan(warehouse: Warehouse, checks: Sequence[Check]) -> list[CheckResult
     ]
 
 
-def verdict_of(results: Sequence[CheckResult]) -> str:
+def verdict_of(statuses: Iterable[str]) -> str:
     """Whether the warehouse may be released."""
-    statuses = {result.status for result in results}
+    statuses = set(statuses)
     return "BLOCKED" if FAIL in statuses else "REVIEW" if WARNING in statuses else "READY"

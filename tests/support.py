@@ -104,5 +104,22 @@ def stopping_at(table: str, after: int = 0) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block has ended, the final physical plan of every query that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(index) for index in range(listed.size())]
+
+    earlier, plans = {each.executionId() for each in executions()}, []
+    with session_setting(spark, "spark.sql.ui.explainMode", "simple"):
+        with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+            yield plans
+    later = [each for each in executions() if each.executionId() not in earlier]
+    plans += [each.physicalPlanDescription().rsplit("== Initial Plan", 1)[0] for each in later]
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

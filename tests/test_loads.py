@@ -5,10 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse import open_warehouse
+from tallyhouse.kpis import kpi_conversion_rate
 from tallyhouse.loads.dimensions import extend_calendar, load_customer_dimension
 from tallyhouse.loads.facts import load_finance_fact, load_survey_fact, load_web_fact
 from tallyhouse.loads.orders import append_new_orders, load_sales_fact, merge_order_updates
 from tallyhouse.loads.screening import EmptyDimensionError
+from tallyhouse.schema import FACT_WEB
 from tests.rows import UNKNOWN, calendar, dated, day, message, sale
 from tests.support import session_setting, stopping_at, values
 
@@ -89,6 +92,22 @@ def test_sessions_follow_the_clock_as_written_in_any_time_zone(spark, landing):
     ]
 
 
+def test_the_months_of_a_known_channel_become_the_fact_that_reports_read(spark, landing, store):
+    visits = [{"user_id": user, "ts": datetime(2024, 3, user)} for user in (1, 2, 3)]
+    visits[0] |= {"event_type": "purchase", "value": 1.239}
+    source = landing.put(events=[*visits, {"ts": datetime(2030, 1, 1)}])
+    with pytest.raises(ValueError, match="no channel"):
+        load_web_fact(spark, source, store.folder, channel_id=UNKNOWN)
+    assert not store.exists("fact_web")
+
+    load_web_fact(spark, source, store.folder, channel_id=3)
+    stored = store.read("fact_web")
+    assert stored.dtypes == [(field.name, field.type) for field in FACT_WEB.fields]
+    assert stored.collect() == [(day("2024-03-01"), 3, 3, 3, 1, Decimal("33.33"), Decimal("1.24"))]
+    loaded = open_warehouse(spark, store.folder).otherwise(open_warehouse(spark, source))
+    assert values(kpi_conversion_rate(spark, loaded), "channel_name") == ["Aplicación"]
+
+
 def test_only_the_latest_message_decides_an_order(spark, landing, store):
     source = landing.put(
         order_feed=[

@@ -38,3 +38,17 @@ def test_a_large_dimension_meets_totals_and_is_not_broadcast(spark, source, larg
 
     assert "Broadcast" not in plan
     assert re.search(r"Join \[customer_id.*HashAggregate\(keys=\[customer_id", plan, re.DOTALL)
+
+
+def test_sliced_measures_add_up_before_each_large_join(spark, source, large_dimensions):
+    def unaggregated_scans(step) -> list[str]:
+        """The scans that reach this step without passing an aggregate; none may reach a join."""
+        below = [step.children().apply(index) for index in range(step.children().size())]
+        scans = [scan for child in below for scan in unaggregated_scans(child)]
+        if step.nodeName() == "SortMergeJoin":
+            assert not any("sale_date_id" in scan for scan in scans)
+        return [] if "Aggregate" in step.nodeName() else scans if below else [step.toString()]
+
+    result = JOBS["measures_under_filters"](spark, source)
+    unaggregated_scans(result._jdf.queryExecution().sparkPlan())
+    assert "SortMergeJoin" in plan_of(result)

@@ -1,5 +1,6 @@
 """The full refresh, the month layout and the deployment that chains them."""
 
+import re
 from datetime import date
 
 import pytest
@@ -13,12 +14,14 @@ from tallyhouse.loads.refresh import warehouse_full_refresh
 from tallyhouse.loads.screening import EmptyDimensionError
 from tallyhouse.measures.grains import TOTAL
 from tallyhouse.measures.sales import measure_channel_growth
+from tallyhouse.operators import constraints
+from tallyhouse.operators.constraints import screen_table
 from tallyhouse.plans.deploy import warehouse_deploy_run
-from tallyhouse.schema import WAREHOUSE_TABLES
+from tallyhouse.schema import FACT_SALES, FACT_SURVEY, WAREHOUSE_TABLES
 from tallyhouse.validation import violations
 from tests.awkward import fill_awkwardly
 from tests.rows import calendar, dated, day, message, sale
-from tests.support import assert_same_rows, plan_of, stopping_at, values
+from tests.support import assert_same_rows, executed_plans, plan_of, stopping_at, values
 
 
 def test_loaded_tables_keep_every_rule_and_no_row_is_lost(spark, landing, store):
@@ -141,6 +144,55 @@ def test_a_clustered_fact_takes_appends_and_merges_and_keeps_its_months(spark, l
         assert values(report, "net_sales") == [100]
 
 
+def test_after_appends_and_merges_a_month_is_its_own_files_in_key_order(spark, landing, store):
+    keys = [3, 1, 2, 3, 1]
+    source = landing.put(
+        fact_sales=[sale(on, branch_id=key) for on in ("2025-01-10", "2024-05-05") for key in keys],
+        order_feed=[
+            *[message(n, f"N{n}", sale_date="2025-02-01", branch_id=k) for n, k in enumerate(keys)],
+            message(8, "LATE", "2025-03-01", branch_id=2),
+            message(9, "O1", status_id=2),
+        ],
+    )
+    cluster_fact_tables(spark, source, store.folder, sales_key="branch_id")
+    append_new_orders(spark, source, store.folder)
+    merge_order_updates(spark, source, store.folder)
+
+    assert store.read("fact_sales").columns == [*FACT_SALES.columns, "cal_year", "cal_month"]
+    stored = open_warehouse(spark, store.folder)
+    for month, kind, size in ((5, "-full", 5), (2, "-add", 5), (1, "-swap", 6)):
+        rows = stored.in_months("fact_sales", F.col("cal_month") == month)
+        found = rows.select(F.input_file_name(), "branch_id").collect()
+        files, branches = zip(*sorted(found, key=lambda row: row[0]), strict=True)
+        assert "DataFilters: []" in plan_of(rows) and "Filter (" not in plan_of(rows)
+        assert all(kind in file and f"/cal_month={month}/" in file for file in files)
+        assert len(branches) == size and list(branches) == sorted(branches)
+
+
+def test_with_large_dimensions_sales_are_scanned_a_few_times_and_shuffled_whole_once(
+    spark, landing, large_dimensions
+):
+    with executed_plans(spark) as plans:
+        warehouse_full_refresh(spark, fill_awkwardly(landing))
+    scans = re.findall(r"FileScan parquet .*fact_sales\.parquet.*", "\n".join(plans))
+    whole = [scan for scan in scans if all(f"{name}#" in scan for name in FACT_SALES.columns)]
+    shuffled = [plan for plan in plans if "SortMergeJoin" in plan and any(s in plan for s in whole)]
+
+    assert len(scans) == 5
+    assert len(shuffled) == 1 and shuffled[0].count("SortMergeJoin") == 1
+
+
+def test_too_many_unknown_keys_to_broadcast_give_the_same_refusals(
+    spark, landing, large_dimensions, monkeypatch
+):
+    landed = open_warehouse(spark, fill_awkwardly(landing))
+    expected = screen_table(landed["fact_survey"], FACT_SURVEY, landed).refused.collect()
+    monkeypatch.setattr(constraints, "is_small", lambda _: False)
+    found = screen_table(landed["fact_survey"], FACT_SURVEY, landed).refused.collect()
+    assert any("unknown:customer_id" in row.reasons for row in found)
+    assert_same_rows(found, expected)
+
+
 def test_a_deployment_resumes_after_a_stop_unless_its_source_changed(spark, landing, store):
     refused = sale(price=7, delivery_date_id=day("2030-01-01") + 10**6)
     landing.put(fact_sales=[sale(price=1)], fact_survey=[dated()])

@@ -11,10 +11,14 @@ from tests.awkward import fill_awkwardly
 from tests.rows import Landing
 from tests.support import assert_matches_sql, broadcasts_off
 
-# Jobs with one column that no definition can fix: the definition of the rest, and that column.
+# Jobs with columns that no definition can fix: the definition of the rest, and those columns.
 PARTLY_DEFINED = {
     "quality_gate": ("gate_results", "message"),
     "cluster_fact_tables": ("month_layout", "file_count"),
+    "acceptance_suite_run": (
+        "acceptance_findings",
+        *("elapsed_ms", "status", "verdict", "report_line", "message"),
+    ),
 }
 DEFINED = [name for name in JOBS if name in PARTLY_DEFINED or sql_definition(name)]
 

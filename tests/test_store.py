@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import Warehouse, open_warehouse
+from tallyhouse import TableStore, Warehouse, open_warehouse
 from tallyhouse.reports.sales import report_monthly_sales
 from tallyhouse.sources.scratch import shared_folder, stage, staging_scope
 from tallyhouse.sources.store import open_store
@@ -43,6 +43,27 @@ def test_a_write_repeated_under_its_label_is_skipped(spark, store):
     assert store.read("numbers").count() == 2
 
 
+def test_swapped_partitions_replace_only_their_own_rows(spark, store):
+    def numbers(*bounds: int):
+        return spark.range(*bounds, numPartitions=1).selectExpr("id", "nullif(id % 3, 0) rest")
+
+    store.replace("numbers", numbers(0, 3), partition_by=["rest"])
+    store.append("numbers", numbers(3, 6), partition_by=["rest"])
+    store.replace_partitions("numbers", numbers(6, 8), ["rest"])
+    store.append("numbers", numbers(9, 10), partition_by=["rest"])
+    assert values(store.read("numbers", "id long, rest long"), "id") == [2, 5, 6, 7, 9]
+
+
+def test_a_store_expires_its_own_old_versions_and_nobody_elses(spark, store):
+    TableStore(spark, store.folder).replace("numbers", spark.range(1))
+    for number in range(20):
+        store.replace("numbers", spark.range(number, number + 1, numPartitions=1))
+
+    kept = sorted(int(path.name[:8]) for path in Path(store.folder, "numbers").iterdir())
+    assert kept == [1, 18, 19, 20, 21]
+    assert values(store.read("numbers"), "id") == [19]
+
+
 def test_a_landing_folder_is_no_target(spark, landing):
     with pytest.raises(ValueError, match="landed files"):
         open_store(spark, landing.path)
@@ -55,10 +76,19 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_result_outlives_its_scope_but_not_the_one_around_it(spark):
+    with staging_scope():
+        with staging_scope():
+            file = Path(urlparse(stage(spark.range(3), result=True).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+
+
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_without_a_checkpoint_folder_any_session_stages_in_its_warehouse(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///dw/"})
+    assert shared_folder(session) == "hdfs:///dw/tallyhouse-scratch"
 
 
 def test_reports_run_on_catalog_tables_too(spark, landing):

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import JOBS, sql_definition
-from tallyhouse.streaming import budget, orders
+from tallyhouse.streaming import budget, orders, responses
 from tallyhouse.streaming.batches import Pace
+from tallyhouse.streaming.tables import RunningTable
 from tests.awkward import fill_awkwardly
-from tests.rows import message
-from tests.support import assert_matches_sql, stopping_at, values
+from tests.rows import dated, message
+from tests.support import assert_matches_sql, plan_of, stopping_at, values
 
 FILE_BY_FILE = Pace(files_per_batch=1, fold_every=2)
 
@@ -53,6 +54,31 @@ def test_a_correction_moves_an_order_and_a_stale_message_does_not(spark, landing
     assert after("third", message(3, "A", "2025-02-01"), undated) == [(2, 1, 200)]
 
 
+def test_a_small_batch_reads_only_the_ranges_of_state_that_hold_its_orders(spark, store):
+    def numbered(*bounds: int):
+        return spark.range(*bounds).selectExpr("format_string('O%05d', id) order_number")
+
+    state = RunningTable(store, "state", "order_number string", lambda r: r, 9, "order_number")
+    state.add(numbered(20_000).repartition(3), "all")
+    near = state.parts_near(numbered(5, 20_000, 9_000))
+
+    assert values(near, "order_number") == ["O00005", "O09005", "O18005"]
+    assert "PushedFilters: [Or(" in plan_of(near)
+    stored = pq.read_table(store.current_writes("state")[0].path)["order_number"].to_pylist()
+    assert stored == sorted(stored)
+
+
+def test_many_batches_leave_few_folders_and_other_quarters_alone(spark, landing, store):
+    responses.stream_branch_nps(spark, landing.put(fact_survey=[dated("2023-05-05")]), store.folder)
+    for number in range(8):
+        landing.put_file("fact_survey", f"later-{number}", [dated()])
+    scores = responses.stream_branch_nps(spark, landing.path, store.folder, pace=FILE_BY_FILE)
+
+    assert values(scores, "cal_year", "surveys") == [(2023, 1), (2024, 8)]
+    folders = sorted(os.listdir(f"{store.folder}/branch_nps"))
+    assert [int(name[:8]) for name in folders] == [1, 6, 7, 8, 9]
+
+
 def test_a_message_without_an_order_is_quarantined_once(spark, landing, store):
     landing.put(order_feed=[message(1, None), message(1, None), message(2, "A")])
     landing.put_file("order_feed", "second", [message(1, None), message(3, None)])
