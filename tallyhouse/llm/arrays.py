@@ -69,6 +69,11 @@ def unroll(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets_of(counts)[runs]
 
 
+def dot(left: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """``left @ vector`` without BLAS, whose threads stall small products on a busy machine."""
+    return np.einsum("...i,i", left, vector)
+
+
 def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of the values between each two offsets, as one binary value per run."""
     ends = pa.py_buffer(pa.array(offsets * values.itemsize, pa.int32()).to_numpy())

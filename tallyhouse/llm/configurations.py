@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tallyhouse.llm.arrays import dot
+
 _MOST_PRICINGS = 200
 _LEAST_GAIN = 1e-4
 _PIVOT_TOLERANCE = 1e-7
@@ -74,18 +76,18 @@ def best_configurations(
     This is the revised simplex method with columns from a knapsack (Gilmore and Gomory, 1961).
     """
     basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    inverse = np.diag(1 / (capacity // sizes))
     # Equal demands make nearly every pivot degenerate unless they are nudged apart.
     wanted = demand + np.random.default_rng(0).uniform(0, 1e-3, len(sizes))
     for _ in range(_MOST_PRICINGS):
-        uses, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
+        uses, prices = np.maximum(dot(inverse, wanted), 0), inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
-        if (offers @ prices).max() <= 1 + _LEAST_GAIN:
+        if dot(offers, prices).max() <= 1 + _LEAST_GAIN:
             break
-        while (worth := offers @ prices).max() > 1 + _LEAST_GAIN:
+        while (worth := dot(offers, prices)).max() > 1 + _LEAST_GAIN:
             offer = offers[worth.argmax()]
             held = np.flatnonzero(offer)
-            change = inverse[:, held] @ offer[held]
+            change = dot(inverse[:, held], offer[held])
             shrinking = np.flatnonzero(change > _PIVOT_TOLERANCE)
             leaving = shrinking[np.argmin(uses[shrinking] / change[shrinking])]
             row, step = inverse[leaving] / change[leaving], uses[leaving] / change[leaving]
@@ -95,8 +97,7 @@ def best_configurations(
             prices = prices + (1 - worth.max()) * row
             inverse[leaving], uses[leaving], basis[:, leaving] = row, step, offer
             offer[:] = 0
-        inverse = np.linalg.inv(basis)
-    return list(zip(basis.T, np.floor(inverse @ demand + 1e-6).astype(np.int64).tolist()))
+    return list(zip(basis.T, np.floor(dot(inverse, demand) + 1e-6).astype(np.int64).tolist()))
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

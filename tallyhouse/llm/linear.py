@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tallyhouse.llm.arrays import dot
+
 _ITERATIONS = 60
 _MEMORY = 8
 
@@ -42,20 +44,20 @@ def fit_logistic(
     split = sparse.shape[1]
 
     def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = sparse.times(weights[:split]) + dense @ weights[split:]
+        margins = sparse.times(weights[:split]) + dot(dense, weights[split:])
         errors = (sigmoid(margins) - labels) * used
-        loss = (np.logaddexp(0, margins) - labels * margins) @ used
-        slope = np.concatenate([sparse.transposed().times(errors), errors @ dense])
-        return loss + penalty * (weights @ weights) / 2, slope + penalty * weights
+        loss = dot(np.logaddexp(0, margins) - labels * margins, used)
+        slope = np.concatenate([sparse.transposed().times(errors), dot(dense.T, errors)])
+        return loss + penalty * dot(weights, weights) / 2, slope + penalty * weights
 
     weights = np.zeros(split + dense.shape[1])
     loss, slope = loss_and_slope(weights)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
     for _ in range(_ITERATIONS):
         step = -_curved(slope, history)
-        if -(step @ slope) < 1e-6 * max(loss, 1):
+        if -dot(step, slope) < 1e-6 * max(loss, 1):
             break
-        while (trial := loss_and_slope(weights + step))[0] > loss + 1e-4 * (step @ slope):
+        while (trial := loss_and_slope(weights + step))[0] > loss + 1e-4 * dot(step, slope):
             step /= 2
         history.append((step, trial[1] - slope))
         weights, (loss, slope) = weights + step, trial
@@ -68,10 +70,10 @@ def _curved(slope: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) ->
         return slope / max(np.linalg.norm(slope), 1)
     direction, shares = slope.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(dot(step, direction) / dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= dot(step, change) / dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - change @ direction / (step @ change)) * step
+        direction += (share - dot(change, direction) / dot(step, change)) * step
     return direction

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Batches, hashes_of, in_chunks, offsets_of, split_words
+from tallyhouse.llm.arrays import Batches, dot, hashes_of, in_chunks, offsets_of, split_words
 from tallyhouse.llm.columns import carried, doc_id, or_empty
 from tallyhouse.llm.linear import Sparse, fit_logistic, sigmoid
 from tallyhouse.sources.scratch import stage, staging_scope
@@ -63,7 +63,7 @@ class Chain(NamedTuple):
         for number, weights in enumerate(self.weights.T):
             by_word = np.append(weights, 0)[places].sum(axis=0)
             evidence = np.bincount(owners, by_word[words.codes], len(texts)) * _damping(lengths)
-            inputs[:, number + 1] = sigmoid(evidence + inputs @ self.links[:, number])
+            inputs[:, number + 1] = sigmoid(evidence + dot(inputs, self.links[:, number]))
         return inputs[:, 1:] * (lengths > 0)[:, None]
 
 
@@ -120,7 +120,7 @@ def fit_chain(
             else:
                 inputs = counts.scaled(used, scale)
                 own, linked = fit_logistic(inputs, earlier, answers == 1, used, PENALTY)
-            predicted = sigmoid(counts.times(own * scale) + earlier @ linked)
+            predicted = sigmoid(counts.times(own * scale) + dot(earlier, linked))
             out_of_fold = np.where(fold == left_out, predicted, out_of_fold)
         weights[:, number], links[: number + 1, number] = own * scale, linked
         earlier = np.column_stack([earlier, out_of_fold])
