@@ -34,8 +34,14 @@ def doc_id() -> Column:
 def carried(rows: DataFrame, replaced: Iterable[str] = ()) -> Column:
     """The input's columns as one struct, ``row``, in which no working column can clash with them.
 
-    Those that the result will replace are left out. ``select("row.*")`` brings the others back.
+    Those that the result will replace are left out. ``with_results`` brings the others back.
     """
     replaced = set(replaced)
     names = [name.replace("`", "``") for name in rows.columns if name.lower() not in replaced]
     return F.struct(*[f"`{name}`" for name in names]).alias("row")
+
+
+def with_results(rows: DataFrame, *results: Column | str) -> DataFrame:
+    """The carried columns and then the results, which are worked out before those are unpacked."""
+    ready = rows.select("row", *results)
+    return ready.select("row.*", *ready.columns[1:])

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import carried, or_empty, word_count
+from tallyhouse.llm.columns import carried, or_empty, with_results, word_count
 from tallyhouse.operators.joins import broadcast_if_small, lookup, piece_count
 from tallyhouse.sources.scratch import compacted, stage, staging_scope
 
@@ -79,7 +79,7 @@ def mix_sources(
         lookup(keyed, plan, ["source"], spread_by=["key"])
         .withColumn("copies", F.col("epochs") + F.when(is_drawn, 1).otherwise(0))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select("row.*", *_RESULTS)
+        .transform(with_results, *_RESULTS)
     )
 
 

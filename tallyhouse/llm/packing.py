@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches, binary_runs, offsets_of, unroll
-from tallyhouse.llm.columns import carried, doc_id
+from tallyhouse.llm.columns import carried, doc_id, with_results
 from tallyhouse.llm.configurations import Alike, plan_sequences
 from tallyhouse.llm.tokenizing import encodable_text, encode_batches, share_vocabulary
 from tallyhouse.operators.frames import local_rows
@@ -91,10 +91,10 @@ def pack_pieces(
     ordered = staged.withColumn("order", F.col("length") * _DRAWS + draw)
     numbered = number_rows(ordered, "order", "number").withColumnRenamed("length", "own_length")
     in_run = F.expr("own_length = length AND number BETWEEN first AND last")
-    return numbered.join(broadcast_if_small(runs), in_run, "left").selectExpr(
-        "row.*",
-        "sequence + (number - first) div pieces AS sequence_id",
-        "opening + (number - first) % pieces * length AS offset",
+    return with_results(
+        numbered.join(broadcast_if_small(runs), in_run, "left"),
+        F.expr("sequence + (number - first) div pieces AS sequence_id"),
+        F.expr("opening + (number - first) % pieces * length AS offset"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches
-from tallyhouse.llm.columns import carried
+from tallyhouse.llm.columns import carried, with_results
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.operators.joins import lookup, row_origin
 from tallyhouse.operators.ranking import number_rows
@@ -80,7 +80,7 @@ def assign_shards(
         placed = lookup(keyed, schedule, ["group"], spread_by=["draw"], how="inner")
         placed = stage(placed.select("row", "draw", "shard"), result=True)
     numbered = number_rows(placed, "draw", "place", group_by=["shard"])
-    return numbered.select("row.*", "shard", (F.col("place") - 1).alias("slot"))
+    return with_results(numbered, "shard", (F.col("place") - 1).alias("slot"))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

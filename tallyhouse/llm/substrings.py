@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import Batches, as_bytes
 from tallyhouse.llm.automaton import SuffixAutomaton
-from tallyhouse.llm.columns import carried, doc_id, words_of
+from tallyhouse.llm.columns import carried, doc_id, with_results, words_of
 from tallyhouse.llm.routing import TILE_WINDOWS, find_routes
 from tallyhouse.llm.tables import partition_count, settle
 from tallyhouse.operators.joins import broadcast_if_small
@@ -93,17 +93,14 @@ def remove_repeated_spans(
     gaps = F.concat(F.lit([0]), cuts["stop"]), F.array_append(cuts["start"], F.size("words"))
     kept = F.zip_with(*gaps, lambda start, stop: F.slice("words", start + 1, stop - start))
     removed = F.aggregate(cuts, F.lit(0), lambda total, cut: total + cut["stop"] - cut["start"])
-    return (
-        docs.select(carried(docs, results), doc_id(), version)
-        .join(broadcast_if_small(spans), ["doc_id", "version"], "left")
-        .withColumn("words", words_of("row.text"))
-        .select(
-            "row.*",
-            F.size("words").cast("long").alias("n_words"),
-            removed.cast("long").alias("n_removed"),
-            cuts.alias("removed_spans"),
-            F.array_join(F.flatten(kept), " ").alias("kept_text"),
-        )
+    marked = docs.select(carried(docs, results), doc_id(), version)
+    marked = marked.join(broadcast_if_small(spans), ["doc_id", "version"], "left")
+    return with_results(
+        marked.withColumn("words", words_of("row.text")),
+        F.size("words").cast("long").alias("n_words"),
+        removed.cast("long").alias("n_removed"),
+        cuts.alias("removed_spans"),
+        F.array_join(F.flatten(kept), " ").alias("kept_text"),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches, dot, hashes_of, in_chunks, offsets_of, split_words
-from tallyhouse.llm.columns import carried, doc_id, or_empty
+from tallyhouse.llm.columns import carried, doc_id, or_empty, with_results
 from tallyhouse.llm.linear import Sparse, fit_logistic, sigmoid
 from tallyhouse.sources.scratch import stage, staging_scope
 
@@ -144,7 +144,7 @@ def score_categories(docs: DataFrame, chain: Chain) -> DataFrame:
     names = [f"{category}_probability" for category in chain.categories]
     scores = probabilities(F.make_valid_utf8("text")).alias("scores")
     scored = docs.select(carried(docs, map(str.lower, names)), scores)
-    return scored.select("row.*", *[F.col("scores")[i].alias(name) for i, name in enumerate(names)])
+    return with_results(scored, *[F.col("scores")[i].alias(name) for i, name in enumerate(names)])
 
 
 def _examples(

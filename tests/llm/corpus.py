@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "a spelled <|endoftext|> is ordinary text",
 ]
 # Names that the operators use for their own working columns.
-CLASHING = ("row", "key", "band", "group", "words", "version", "locator", "_salt", "a.b`c")
+CLASHING = "row key band group words spans version locator place scores _salt a.b`c".split()
 
 
 def words(text: str | None) -> list[str]:
