@@ -79,10 +79,11 @@ def pack_pieces(
     length = F.col("length").cast("long")
     length = F.when(length.between(1, capacity), length).otherwise(0).alias("length")
     staged = stage(pieces.select(carried(pieces, ["sequence_id", "offset"]), length))
-    histogram = dict(staged.where("length > 0").groupBy("length").count().collect())
+    histogram = dict(staged.groupBy("length").count().collect())
+    fitting = {size: count for size, count in histogram.items() if size}
     runs = local_rows(
         pieces.sparkSession,
-        _runs(plan_sequences(histogram, capacity, groups, small_share), histogram),
+        _runs(plan_sequences(fitting, capacity, groups, small_share), histogram),
         "length long, first long, last long, pieces long, sequence long, opening long",
     )
 
