@@ -61,4 +61,5 @@ class OwnFolder:
         self._files.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
+        self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)

@@ -29,6 +29,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 _scopes: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("scopes", default=())
 
 
+def scratch_folder(spark: SparkSession, *, result: bool = False) -> str:
+    """A new folder that lasts as long as the enclosing ``staging_scope``, or the application.
+
+    A scope's ``result`` outlives it, as if it had been made just outside.
+    """
+    path, scopes = new_folder(spark, "staged"), _scopes.get()
+    folder = OwnFolder(Location(spark, path))
+    if owners := scopes[:-1] if result else scopes:
+        owners[-1].append(folder)
+    else:
+        folder.remove_on_exit()
+    return f"{path}/data"
+
+
 def stage(
     rows: DataFrame,
     partition_by: Sequence[str] = (),
@@ -39,16 +53,10 @@ def stage(
     """Write rows once and read them back, in their own session or in ``read_with``.
 
     This cuts their lineage like a checkpoint, and also gives later steps column pruning and the
-    true size of the data. The files last until the enclosing ``staging_scope`` ends, or else
-    until the application does. A scope's ``result`` outlives it, as if staged just outside.
+    true size of the data. The files lie in a ``scratch_folder``.
     """
-    path = new_folder(rows.sparkSession, "staged")
-    folder, scopes = OwnFolder(Location(rows.sparkSession, path)), _scopes.get()
+    path = scratch_folder(rows.sparkSession, result=result)
     rows.write.partitionBy(*partition_by).parquet(path)
-    if owners := scopes[:-1] if result else scopes:
-        owners[-1].append(folder)
-    else:
-        folder.remove_on_exit()
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
