@@ -22,7 +22,7 @@ from tallyhouse.operators.frames import local_rows
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.session import session_options
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.scratch import compacted, stage, staging_scope
+from tallyhouse.sources.scratch import compacted, scratch_folder, stage, staging_scope
 from tallyhouse.sources.store import TableStore, open_store
 
 Digest = Callable[[Column], Column]
@@ -71,10 +71,12 @@ def follow_copies(
 
 def drop_exact_copies(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
     """The rows of a table that ``follow_copies`` keeps, when they all arrive as one delivery."""
-    docs, store = locatable(docs), open_store(docs.sparkSession, None)
-    _arrivals(docs, digest).write.parquet(f"{store.folder}/arrivals")
-    dropped = _check_arrivals(store, docs).where("NOT kept").select("locator")
-    return without(docs, stage(compacted(dropped)))
+    docs = locatable(docs)
+    with staging_scope():
+        store = TableStore(docs.sparkSession, scratch_folder(docs.sparkSession))
+        _arrivals(docs, digest).write.parquet(f"{store.folder}/arrivals")
+        dropped = _check_arrivals(store, docs).where("NOT kept").select("locator")
+        return without(docs, stage(compacted(dropped), result=True))
 
 
 def _arrivals(docs: DataFrame, digest: Digest) -> DataFrame:
