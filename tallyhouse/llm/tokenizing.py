@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +16,12 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import Batches, in_chunks, offsets_of
 from tallyhouse.llm.columns import or_empty
 
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
 VOCABULARY_BYTES = 64 << 20
-# The more text is encoded at once, the smaller the share of its words that are distinct.
-CHUNK_BYTES = 32 << 20
-OUTPUT_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+# The more text is encoded together, the smaller the share of its words that are distinct.
+CHUNKS_TOGETHER = 14
 
 _IDS = pa.large_list(pa.uint32())
 _PIECES_PER_CALL = 256
@@ -49,30 +52,39 @@ def encodable_text() -> Column:
 
 def encode_batches(
     batches: Batches, vocabulary: Broadcast, end_id: int | None = None
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+) -> Iterator[Encoded]:
     """A few rows at a time, with the ids of their texts in one array and where each text starts.
 
     No special tokens are added but ``end_id``, and their spellings in a text are ordinary text.
     Most tokenizers never merge across a word's start. Texts are then cut there and each distinct
     piece is encoded once, which gives the same ids several times faster.
     """
-    tokenizer = None
-    for chunk in in_chunks(batches, CHUNK_BYTES):
+    chunks, tokenizer = in_chunks(batches, CHUNK_BYTES), None
+    while together := list(islice(chunks, CHUNKS_TOGETHER)):
         if tokenizer is None:
             tokenizer = _load(vocabulary.value)
             by_word = _encodes_by_word(tokenizer)
-        pieces, first_piece = _cut(chunk["text"], by_word)
-        pieces = pieces.dictionary_encode()
-        known = _encode_each(tokenizer, pieces.dictionary)
-        row = 0
-        for rows in in_chunks([chunk], OUTPUT_BYTES):
-            bounds = first_piece[row : row + len(rows) + 1]
-            encoded = known.take(pieces.indices[bounds[0] : bounds[-1]])
-            ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds - bounds[0]]
+        for rows, ids, offsets in _encode_together(tokenizer, together, by_word):
             if end_id is not None:
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(bounds))
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
             yield rows, ids, offsets
-            row += len(rows)
+        together.clear()
+
+
+def _encode_together(
+    tokenizer: Tokenizer, chunks: list[pa.RecordBatch], by_word: bool
+) -> Iterator[Encoded]:
+    pieces, first_pieces = zip(*(_cut(chunk["text"], by_word) for chunk in chunks))
+    pieces = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+    known = _encode_each(tokenizer, pieces.dictionary)
+    # Python workers live on between tasks, and Arrow's allocator would sit on what it has freed.
+    pa.default_memory_pool().release_unused()
+    done = 0
+    for rows, bounds in zip(chunks, first_pieces):
+        encoded = known.take(pieces.indices.slice(done, bounds[-1]))
+        yield rows, encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
+        done += bounds[-1]
 
 
 def _load(definition: str) -> Tokenizer:
@@ -113,7 +125,7 @@ def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
     opens[starts] = True
     cuts = np.flatnonzero(opens)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return pieces, np.searchsorted(cuts, starts)
+    return pieces.cast(pa.string()), np.searchsorted(cuts, starts)
 
 
 def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:

@@ -29,11 +29,12 @@ def encoded(texts: list[str], definition: str) -> list[list[int]]:
 
 @pytest.mark.parametrize("vocabulary", [EXPORT_VOCABULARY, PACKING_VOCABULARY])
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(vocabulary, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CHUNK_BYTES", 100_000)
-    monkeypatch.setattr(tokenizing, "OUTPUT_BYTES", 30_000)
+    monkeypatch.setattr(tokenizing, "CHUNK_BYTES", 30_000)
+    monkeypatch.setattr(tokenizing, "CHUNKS_TOGETHER", 3)
     random, alphabet = Random(0), "".join(filter(None, ODD_TEXTS)) + " \n.,'ßÿ　" * 9
     texts = ["".join(random.choices(alphabet, k=random.randrange(30))) for _ in range(4000)]
     definition = tokenizing.vocabulary_path(vocabulary).read_text(encoding="utf-8")
+    assert encoded(["", ""], definition) == [[], []]
     assert encoded(texts, definition) == [token_ids(text, vocabulary) for text in texts]
 
 
