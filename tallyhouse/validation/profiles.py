@@ -1,14 +1,13 @@
 """Profiles: volumes and distributions for a person to read after a load. They assert nothing."""
 
 from collections.abc import Iterable
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import percent
-from tallyhouse.operators.frames import local_rows, stack, sums_of
+from tallyhouse.operators.frames import stack, sums_of
 from tallyhouse.operators.star import Star
 from tallyhouse.schema import MONTH, WAREHOUSE_TABLES
 from tallyhouse.session import run_concurrently
@@ -28,11 +27,12 @@ ALL_TABLES = tuple(table.name for table in WAREHOUSE_TABLES)
 def profile_row_counts(
     spark: SparkSession, source: Source, *, tables: Iterable[str] = ALL_TABLES
 ) -> DataFrame:
-    """The number of rows in every warehouse table, largest first."""
+    """The number of rows in every warehouse table."""
     warehouse = open_warehouse(spark, source)
-    counts = run_concurrently(spark, lambda name: (name, warehouse[name].count()), tables)
-    counts.sort(key=itemgetter(1), reverse=True)
-    return local_rows(spark, counts, "table_name string, row_count bigint")
+    numbers = {name: number for number, name in enumerate(tables)}
+    rows = run_concurrently(spark, lambda t: warehouse[t].selectExpr(f"{numbers[t]} n"), numbers)
+    counts = stack(rows).selectExpr([f"count_if(n = {n}) {name}" for name, n in numbers.items()])
+    return counts.unpivot([], list(numbers), "table_name", "row_count")
 
 
 def profile_calendar(spark: SparkSession, source: Source) -> DataFrame:
