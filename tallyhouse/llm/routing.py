@@ -6,6 +6,8 @@ share a window with a tile of an earlier document. It says neither where nor whe
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +51,8 @@ def find_routes(texts: DataFrame, width: int) -> DataFrame:
 
     One earlier occurrence is enough, so each chunk of input settles its own repeats and passes on
     only their earliest. A window that a third of the corpus shares is thus shuffled once a chunk.
+    The windows of one tile lie in many buckets, which all find the same route, so the routes stay
+    packed until those of a document have been brought together.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = partition_count(texts, size, TEXT_BYTES_PER_BUCKET)
@@ -58,8 +62,10 @@ def find_routes(texts: DataFrame, width: int) -> DataFrame:
             "bucket int, hashes binary, docs binary, tiles binary, routes binary",
         )
         .repartitionById(buckets, "bucket")
-        .mapInArrow(_gather, "doc_id long, tile int, ref_id long, ref_tile int")
-        .distinct()
+        .mapInArrow(partial(_gather, buckets=buckets), "bucket int, routes binary")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_distinct_routes, "doc_id long, tile int, ref_id long, ref_tile int")
     )
 
 
@@ -67,23 +73,46 @@ def _scatter(batches: Batches, width: int, buckets: int) -> Batches:
     """Per chunk and bucket, one row of packed windows, and a share of the routes found so far."""
     for chunk in in_chunks(batches):
         windows, routes = _keep_earliest(_windows_of(chunk, width))
-        bucket = ((windows.hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        windows = windows.take(np.argsort(bucket, kind="stable"))
-        ends = offsets_of(np.bincount(bucket, minlength=buckets))
+        order, ends = _deal(windows.hashes, buckets)
+        windows = windows.take(order)
         packed = {name: binary_runs(values, ends) for name, values in windows._asdict().items()}
         shares = binary_runs(routes, np.arange(buckets + 1) * len(routes) // buckets)
         numbers = np.arange(buckets, dtype=np.int32)
         yield pa.record_batch({"bucket": numbers, **packed, "routes": shares})
 
 
-def _gather(batches: Batches) -> Batches:
-    """The routes within a bucket. Only the earliest windows so far are held between batches."""
+def _gather(batches: Batches, buckets: int) -> Batches:
+    """A bucket's routes, packed by reader. Only the earliest windows are held between batches."""
     held = _Windows(*(np.empty(0, kind) for kind in _WINDOW_TYPES.values()))
     for batch in batches:
         arrived = (_unpacked(batch[name], kind) for name, kind in _WINDOW_TYPES.items())
         held, routes = _keep_earliest(_Windows(*map(np.concatenate, zip(held, arrived))))
         routes = np.concatenate([routes, _unpacked(batch["routes"], _ROUTE)])
-        yield pa.record_batch({name: routes[name].copy() for name in _ROUTE.names})
+        order, ends = _deal(routes["doc_id"].astype(np.uint64) * _MULTIPLIER, buckets)
+        dealt = [np.arange(buckets, dtype=np.int32), binary_runs(routes[order], ends)]
+        yield pa.record_batch(dealt, names=["bucket", "routes"]).filter(np.diff(ends) > 0)
+
+
+def _distinct_routes(batches: Batches) -> Batches:
+    """Each route once. Buckets come one after another, so only one's routes are held at a time."""
+    parts = (
+        (bucket, batch["routes"].filter(batch["bucket"].to_numpy() == bucket))
+        for batch in batches
+        for bucket in np.unique(batch["bucket"])
+    )
+    for _, of_bucket in groupby(parts, itemgetter(0)):
+        found = []
+        for _, packed in of_bucket:
+            routes = _unpacked(packed, _ROUTE)
+            found.append(pa.table({name: routes[name].copy() for name in _ROUTE.names}))
+            found = [pa.concat_tables(found).group_by(_ROUTE.names, False).aggregate([])]
+        yield from found[0].to_batches()
+
+
+def _deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts items into buckets by their hashes, and where each bucket starts."""
+    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    return np.argsort(bucket, kind="stable"), offsets_of(np.bincount(bucket, minlength=buckets))
 
 
 def _unpacked(column: pa.Array, kind: np.dtype | str) -> np.ndarray:
