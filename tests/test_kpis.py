@@ -41,7 +41,7 @@ def test_a_margin_on_its_floor_is_met(spark, landing):
         ]
     )
     report = kpis.kpi_gross_margin(spark, source)
-    assert [row.status for row in report.collect()] == ["MET", "NOT_MET", "NOT_MET"]
+    assert [row.status for row in sorted(report.collect())] == ["MET", "NOT_MET", "NOT_MET"]
 
 
 def test_ticket_counts_a_rebooked_order_once_and_needs_a_prior_month(spark, landing):
@@ -49,7 +49,7 @@ def test_ticket_counts_a_rebooked_order_once_and_needs_a_prior_month(spark, land
     source = landing.put(
         fact_sales=[*rebooked, sale("2023-01-10"), sale("2024-02-10"), sale("2023-03-10")]
     )
-    assert kpis.kpi_average_ticket(spark, source).collect() == [
+    assert sorted(kpis.kpi_average_ticket(spark, source).collect()) == [
         (1, 110.0, 100.0, 10.0, "MET"),
         (2, 100.0, None, None, "NOT_MET"),
     ]
@@ -102,7 +102,7 @@ def test_liquidity_is_the_sign_of_the_profit(spark, landing):
     profits = {"2024-01-01": 0.01, "2024-02-01": 0.1, "2024-02-15": -0.1, "2024-03-01": -0.01}
     source = landing.put(fact_finance=[dated(on, net_profit=p) for on, p in profits.items()])
     report = kpis.kpi_liquidity(spark, source)
-    assert [row.status for row in report.collect()] == ["POSITIVE", "NEUTRAL", "NEGATIVE"]
+    assert [row.status for row in sorted(report.collect())] == ["POSITIVE", "NEUTRAL", "NEGATIVE"]
 
 
 def test_a_promoter_score_of_fifty_is_not_enough(spark, landing):
@@ -129,7 +129,7 @@ def test_conversion_band_includes_both_ends(spark, landing):
     source = landing.put(
         fact_web=[dated(f"2024-0{m}-01", sessions=10_000, conversions=n) for m, n in months]
     )
-    statuses = [row.status for row in kpis.kpi_conversion_rate(spark, source).collect()]
+    statuses = [row.status for row in sorted(kpis.kpi_conversion_rate(spark, source).collect())]
     assert statuses == ["OUT_OF_RANGE", "IN_RANGE", "IN_RANGE", "OUT_OF_RANGE"]
 
 

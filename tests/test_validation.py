@@ -118,7 +118,7 @@ def test_stored_percentages_round_halves_away_from_zero_or_become_null(spark, la
     source = landing.put(
         fact_web=[dated(f"2024-0{m}-01", conversions=c, sessions=s) for m, (c, s) in traffic]
     )
-    months = profiles.profile_web_by_month(spark, source).collect()
+    months = sorted(profiles.profile_web_by_month(spark, source).collect())
     rates = [str(row.conversion_pct) for row in months]
     assert rates == ["0.13", "-0.13", "1.01", "None", "None"]
 
