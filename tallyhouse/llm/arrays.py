@@ -33,7 +33,7 @@ def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Bat
 
 
 class Words(NamedTuple):
-    """Texts as indexes into their distinct words: text i is ``codes[offsets[i]:offsets[i + 1]]``."""
+    """Texts as indexes of distinct words: text i is ``codes[offsets[i]:offsets[i + 1]]``."""
 
     vocabulary: pa.Array
     codes: np.ndarray

@@ -10,6 +10,7 @@ import heapq
 import math
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,6 +29,8 @@ GROUPS_PER_LANE = 50_000
 # A lane levels the shards well only if it has many groups for each of them.
 LEAST_GROUPS_PER_SHARD = 100
 
+_BANDS_PER_DOUBLING = 8
+
 
 class _Loads:
     """A heap of the shards by load. ``turn`` shifts which one wins a tie."""
@@ -65,8 +68,8 @@ def assign_shards(
     group's rows do not come in a row. Repeated rows each get a slot, and a null or negative size
     counts as 0. Every column is carried through two shuffles, so pass only those that you need.
     """
-    if min(shards, largest_groups) < 1:
-        raise ValueError("shards and largest_groups must be at least 1.")
+    if shards < 1:
+        raise ValueError("There must be at least one shard.")
     # Two groups with one hash would merely stay together as well.
     group, size = F.xxhash64(group), F.greatest(size.cast("long"), F.lit(0))
     with staging_scope():
@@ -91,21 +94,25 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 def _schedule(groups: DataFrame, shards: int, largest: int, per_lane: int) -> DataFrame:
     """The ``shard`` of every ``group``."""
-    largest_first = F.desc("size"), F.desc("group")
-    head = groups.orderBy(*largest_first).limit(largest).collect()
+    # Counting the groups in a few hundred bands of size shows which bands fit within the bound.
+    groups = groups.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("size") + 1)))
+    bands = sorted(groups.groupBy("band").count().collect(), reverse=True)
+    reached = list(accumulate(count for _, count in bands))
+    in_head = F.col("band").isin([band for (band, _), n in zip(bands, reached) if n <= largest])
+
+    head = sorted(groups.where(in_head).select("size", "group").collect(), reverse=True)
     loads = _Loads([0] * shards)
     places = zip([row["group"] for row in head], loads.place(row["size"] for row in head))
     scheduled = local_rows(groups.sparkSession, places, "group long, shard int")
 
-    lanes = math.ceil((groups.count() - len(head)) / per_lane)
+    lanes = math.ceil((max(reached, default=0) - len(head)) / per_lane)
     if not lanes:
         return scheduled
-    last = F.struct(*[F.lit(head[-1][name]).cast("long").alias(name) for name in ("size", "group")])
     opening = [load / lanes for load in loads.by_shard()]
     return scheduled.union(
-        groups.where(F.struct("size", "group") < last)
+        groups.where(~in_head)
         .repartitionById(lanes, F.pmod("group", lanes).cast("int"))
-        .sortWithinPartitions(*largest_first)
+        .sortWithinPartitions(F.desc("size"), F.desc("group"))
         .mapInArrow(partial(_schedule_lane, opening=opening), scheduled.schema)
     )
 

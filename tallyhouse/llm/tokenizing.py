@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import Batches, in_chunks, offsets_of
+from tallyhouse.llm.arrays import Batches, in_chunks
 from tallyhouse.llm.columns import or_empty
 
 Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]

@@ -37,6 +37,7 @@ LEAST_EXAMPLES, LEAST_RATIO = 3, 4.0
 
 # Added to a text's number of words, so that one word does not decide a very short text.
 _LENGTH_PRIOR = 30
+_OVERSAMPLING = 4
 _NOT_A_LETTER = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -150,14 +151,15 @@ def score_categories(docs: DataFrame, chain: Chain) -> DataFrame:
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int, folds: int
 ) -> DataFrame:
-    """The sample: per distinct text, its ``fold``, ``labels``, ``features`` and their ``values``."""
+    """The sample: per distinct text, its ``fold``, ``labels``, ``features`` and ``values``."""
     names = [f"label_{number}" for number in range(len(categories))]
     given = [(F.col(name).cast("int") > 0).cast("int") for name in categories]
     strongest = [F.max(name).alias(name) for name in names]
     answers = labels.select(doc_id(), *given).toDF("doc_id", *names).dropna("all", subset=names)
-    answers = answers.groupBy("doc_id").agg(*strongest)
-    answers = answers.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
-    answers = stage(answers.orderBy(F.xxhash64("doc_id")).limit(most))
+    # Thinned first, so that however many labels there are, few have to be ranked.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    answers = answers.where(draw * answers.count() <= _OVERSAMPLING * most)
+    answers = stage(answers.groupBy("doc_id").agg(*strongest).orderBy(draw).limit(most))
 
     texts = docs.select(doc_id(), F.make_valid_utf8(or_empty("text")).alias("text"))
     # One text for each id keeps the sample within its bound, however often an id is repeated.
