@@ -62,7 +62,11 @@ def _sales_version(store: TableStore) -> str:
 def _stale_months(store: TableStore) -> list[tuple[int, ...]]:
     """The months in which sales were written since the mart was, told from their folders' names."""
     reflected = int(store.last_label(MART) or 0)
-    later = [write for write in store.current_writes("fact_sales") if write.number > reflected]
+    writes = store.current_writes("fact_sales")
+    later = [write for write in writes if write.number > reflected]
+    if later == writes:
+        # The whole fact was replaced, so a month may also have lost all its sales.
+        later += store.current_writes(MART)
     folders = {folder for write in later for folder in store.partitions(write)}
     months = ([level.partition("=")[2] for level in folder.split("/")] for folder in folders)
     return sorted(tuple(map(int, month)) for month in months if month[0].isdigit())

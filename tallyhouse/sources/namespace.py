@@ -60,12 +60,15 @@ class Namespace:
         inner = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
         pattern = f"{unquote(Location(self.spark, root).uri())}/{{{inner}}}".replace("'", r"\'")
         name = f"{self.name}.{table}"
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE {name} ({audited_ddl(table)}) USING parquet"
-                f" OPTIONS (recursiveFileLookup true) LOCATION '{pattern}' COMMENT '{_COMMENT}'"
-            )
-        elif self.spark.catalog.getTable(name).description == _COMMENT:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{pattern}'")
-        else:
-            raise ValueError(f"{name} is someone else's table; dropping it could delete its files.")
+        if self.spark.catalog.tableExists(name):
+            earlier = self.spark.catalog.getTable(name)
+            if earlier.description == _COMMENT:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{pattern}'")
+                return
+            if earlier.tableType == "MANAGED":
+                raise ValueError(f"{name} is a managed table; replacing it would delete its files.")
+            self.spark.sql(f"DROP {'VIEW' if earlier.tableType == 'VIEW' else 'TABLE'} {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({audited_ddl(table)}) USING parquet"
+            f" OPTIONS (recursiveFileLookup true) LOCATION '{pattern}' COMMENT '{_COMMENT}'"
+        )

@@ -136,6 +136,8 @@ class TableStore:
         self, table: str, rows: DataFrame, partition_by: Sequence[str], *, label: str | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others' files untouched."""
+        if any(self._location(w.path).children("*.parquet") for w in self.current_writes(table)):
+            raise ValueError(f"{table} has rows outside any partition, which would stay as well.")
         self._write(table, rows, _SWAP, label, partition_by)
 
     def namespace(self) -> Namespace | None:

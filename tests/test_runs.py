@@ -1,7 +1,6 @@
 """The runs around a release: updating, accepting, comparing and publishing."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +56,8 @@ def test_the_suite_reports_slow_and_broken_checks_and_keeps_old_reports(spark, l
         REPORT_CHECKS[2],
     ]
     assert acceptance_suite_run(spark, source, str(folder), reports=[]).first().verdict == "READY"
-    *_, broken, slow, _ = acceptance_suite_run(spark, source, str(folder), reports=reports).collect()
+    outcomes = acceptance_suite_run(spark, source, str(folder), reports=reports)
+    *_, broken, slow, _ = outcomes.collect()
 
     assert (broken.actual, broken.report_line, broken.verdict) == (None, "[FAIL] broken", "BLOCKED")
     assert (slow.actual, slow.data_status, slow.report_line) == (1, "PASS", "[WARNING] slow")
@@ -91,6 +91,8 @@ def test_a_release_is_compared_by_key_and_by_column(spark, landing, store, tmp_p
 
 def test_another_session_reads_both_views_and_republishing_doubles_nothing(spark, landing):
     source = fill_awkwardly(landing)
+    spark.sql("CREATE NAMESPACE viewed")
+    spark.sql(f"CREATE TABLE viewed.fact_sales USING parquet LOCATION '{source}/events.parquet'")
     for _ in range(2):
         publish_warehouse_catalog(spark, source, namespace="viewed")
     for view in LASTING_VIEWS:
@@ -101,8 +103,8 @@ def test_another_session_reads_both_views_and_republishing_doubles_nothing(spark
 def test_published_tables_follow_later_loads_which_stamp_their_rows(spark, landing, tmp_path):
     feed = [message(1, "NEW"), message(2, "O1", status_id=3)]
     source = landing.put(fact_sales=[sale(), sale("2024-06-06")], order_feed=feed)
-    target = str(Path(tmp_path, "published tables"))
-    publish_warehouse_catalog(spark, source, target, namespace="live", loaded_at=datetime(2020, 1, 1))
+    target, long_ago = str(tmp_path / "published tables"), datetime(2020, 1, 1)
+    publish_warehouse_catalog(spark, source, target, namespace="live", loaded_at=long_ago)
     cluster_fact_tables(spark, target, target)
     append_new_orders(spark, source, target)
     merge_order_updates(spark, source, target)

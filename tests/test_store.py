@@ -53,6 +53,10 @@ def test_swapped_partitions_replace_only_their_own_rows(spark, store):
     store.append("numbers", numbers(9, 10), partition_by=["rest"])
     assert values(store.read("numbers", "id long, rest long"), "id") == [2, 5, 6, 7, 9]
 
+    store.append("numbers", numbers(0, 1))
+    with pytest.raises(ValueError, match="outside any partition"):
+        store.replace_partitions("numbers", numbers(0, 1), ["rest"])
+
 
 def test_a_store_expires_its_own_old_versions_and_nobody_elses(spark, store):
     TableStore(spark, store.folder).replace("numbers", spark.range(1))

@@ -65,7 +65,10 @@ IN_THE_SMALL_SHOP = {
         ("Portal WEB", "Digital", 1, 1, 50),
     ],
     "profile_sales_by_status": [("E1", 2, 3, 245), ("E2", 1, 4, None)],
-    "profile_finance_by_month": [(2023, 12, 1, 100, 60, 40, 10.0), (2024, 1, 2, 300, 120, 80, 40.0)],
+    "profile_finance_by_month": [
+        (2023, 12, 1, 100, 60, 40, 10.0),
+        (2024, 1, 2, 300, 120, 80, 40.0),
+    ],
     "profile_finance_by_branch": [("Punto 1", "Miralago", 3, 400 / 3, 10.0, 25.0)],
     "profile_survey_scores": [(8, 8, 9, 2, Decimal("66.67")), (2, 8, 6, 1, Decimal("33.33"))],
     "profile_survey_by_branch": [("Punto 1", 3, 6.0, 8.0, 8.0, Decimal("66.67"))],
@@ -123,10 +126,9 @@ def test_lifetime_value_meets_exactly_fifteen_percent_even_across_a_gap(spark, l
 
 
 def test_marketing_and_area_have_to_pass_their_targets_and_not_just_reach_them(spark, landing):
-    source = landing.put(
-        fact_web=[dated(revenue=200_000), dated("2024-04-01", revenue=200_001), dated("2024-07-01")],
-        fact_sales=[sale(price=1_000_000), sale("2024-02-02", 1_000_002)],
-    )
+    web = [dated(revenue=200_000), dated("2024-04-01", revenue=200_001), dated("2024-07-01")]
+    sales = [sale(price=1_000_000), sale("2024-02-02", 1_000_002)]
+    source = landing.put(fact_web=web, fact_sales=sales)
     assert values(JOBS["kpi_marketing_roi"](spark, source), "cal_quarter", "roi_pct", "status") == [
         (1, 300.0, "NOT_MET"),
         (2, 300.002, "MET"),
