@@ -41,7 +41,7 @@ def prose(random: Random, count: int) -> str:
 
 
 def write_documents(folder: Path, rows: Iterable[Sequence], name: str = "part", files: int = 3):
-    """Deal rows of ``doc_id, text[, lang[, source]]`` over some Parquet files, and name the folder."""
+    """Deal rows of ``doc_id, text[, lang[, source]]`` over Parquet files in a folder."""
     records = [dict(zip(DOCUMENTS.names, row, strict=False)) for row in rows]
     folder.mkdir(parents=True, exist_ok=True)
     for file in range(files):

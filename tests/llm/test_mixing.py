@@ -5,7 +5,6 @@ import re
 from collections import Counter
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import mix_sources, repeat_rows, with_size_and_quality

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import cycle
 from random import Random
 
 import duckdb
@@ -13,18 +14,28 @@ import pytest
 import corpus_pipeline
 from tallyhouse.catalog import sql_definition
 from tallyhouse.llm import queries
-from tallyhouse.llm.tables import read_table
+from tallyhouse.llm.simhash import simhash
 from tallyhouse.sources.scratch import stage
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids, words
+from tests.llm.test_simhash import least_reachable, near_pairs
 from tests.support import SPARK_TYPES, assert_same_rows
 
 TABLES = ("documents", "embeddings", "labels")
 
 
+@pytest.fixture(scope="module")
+def folder(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def corpus(folder) -> list[dict]:
+    return pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pylist()
+
+
 @pytest.mark.parametrize("name", ["substring_dedup", "exact_top_k", "exact_dedup"])
-def test_job_matches_its_sql_definition(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    result = getattr(queries, name)(spark, str(folder))
+def test_job_matches_its_sql_definition(spark, folder, name):
+    result = getattr(queries, name)(spark, folder)
     with duckdb.connect() as connection:
         for table in TABLES:
             connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
@@ -34,10 +45,46 @@ def test_job_matches_its_sql_definition(spark, data_dir, name):
         assert_same_rows(result.collect(), expected.fetchall())
 
 
-def test_shards_are_even_and_carry_each_text_digest(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    loads = Counter()
+def test_the_mix_comes_near_every_source_target(spark, folder, corpus):
+    sizes, taken, targets = Counter(), Counter(), {}
+    for row in corpus:
+        sizes[row["source"]] += len(words(row["text"]))
+    mixed = queries.source_mix(spark, folder).collect()
+    for row in mixed:
+        assert row.source_size == sizes[row.source] and row.taken <= 3 * row.size
+        taken[row.source] += row.taken
+        targets[row.source] = row.target
+
+    weights = dict(zip(sorted(sizes), cycle([1, 2, 3])))
+    level = max(targets[source] / weight for source, weight in weights.items())
+    assert sum(targets.values()) == pytest.approx(sizes.total())
+    for source, target in targets.items():
+        assert target == pytest.approx(min(level * weights[source], 3 * sizes[source]))
+        assert abs(taken[source] - target) <= max(r.size for r in mixed if r.source == source) / 2
+
+
+def test_fingerprints_are_spelled_in_sixteen_digits_and_grouped(spark, folder, corpus):
+    prints = [simhash((row["text"] or "").encode(), 3) for row in corpus]
+    roots = least_reachable(len(corpus), near_pairs(prints, 2))
+    assert sorted(queries.simhash_dedup(spark, folder).collect()) == [
+        (row["doc_id"], f"{value:016x}", corpus[root]["doc_id"])
+        for row, value, root in zip(corpus, prints, roots)
+    ]
+
+
+def test_exported_files_and_totals_hold_the_ids_of_the_whole_texts(spark, folder, corpus):
+    exported, start, totals = [], 0, Counter()
+    for row in corpus:
+        ids = np.array([*token_ids(row["text"], queries.EXPORT_VOCABULARY), 0], "<u4")
+        exported.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
+        totals[row["source"], row["lang"]] += len(ids) - 1
+        start += len(ids)
+    assert sorted(queries.token_export(spark, folder).collect()) == exported
+    assert {r[:2]: r.n_tokens for r in queries.token_totals(spark, folder).collect()} == totals
+
+
+def test_shards_are_even_and_carry_each_text_digest(spark, folder, corpus):
+    texts, loads = {row["doc_id"]: row["text"] for row in corpus}, Counter()
     for row in queries.balanced_shards(spark, folder).collect():
         content = (texts.pop(row.doc_id) or "").encode()
         assert (row.size, row.text_crc32) == (len(content) + 16, zlib.crc32(content))

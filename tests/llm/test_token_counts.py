@@ -18,7 +18,8 @@ def totals(ledger: TokenLedger) -> dict:
 
 def test_whole_texts_are_counted(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(Random(0), 60_000)]
-    rows = [(n, text, "en", None) for n, text in enumerate(texts)] + [(None, "a b", None, "web")] * 2
+    rows = [(n, text, "en", None) for n, text in enumerate(texts)]
+    rows += [(None, "a b", None, "web")] * 2
     counted = count_tokens(documents(spark, tmp_path, rows), EXPORT_VOCABULARY).collect()
     assert Counter(map(tuple, counted)) == Counter(
         (doc_id, source, lang, len(token_ids(text, EXPORT_VOCABULARY)), "byte_bpe_50k")
