@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches, binary_runs, offsets_of, unroll
-from tallyhouse.llm.columns import carried, doc_id, with_results
+from tallyhouse.llm.columns import carried, doc_id, row_draw, with_results
 from tallyhouse.llm.configurations import Alike, plan_sequences
 from tallyhouse.llm.tokenizing import encodable_text, encode_batches, share_vocabulary
 from tallyhouse.operators.frames import local_rows
-from tallyhouse.operators.joins import broadcast_if_small, row_origin
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.scratch import stage
 
@@ -28,8 +28,6 @@ CAPACITY = 2048
 LENGTH_GROUPS = 250
 SMALL_SHARE = 1 / 4
 
-_DRAWS = 1 << 30
-
 
 def cut_pieces(
     docs: DataFrame, vocabulary: str, *, capacity: int = CAPACITY, end_id: int = 0
@@ -70,7 +68,7 @@ def pack_pieces(
     groups: int = LENGTH_GROUPS,
     small_share: float = SMALL_SHARE,
 ) -> DataFrame:
-    """Add ``sequence_id`` (from 0) and a gapless ``offset`` to rows of ``doc_id, piece, length``.
+    """Add ``sequence_id`` (from 0) and a gapless ``offset`` to rows that have a ``length``.
 
     Lengths above ``small_share`` of the capacity are rounded up within ``groups`` groups, and more
     groups waste less. Repeated rows each get their own place. A row whose length is null, or not
@@ -78,7 +76,7 @@ def pack_pieces(
     """
     length = F.col("length").cast("long")
     length = F.when(length.between(1, capacity), length).otherwise(0).alias("length")
-    staged = stage(pieces.select(carried(pieces, ["sequence_id", "offset"]), length))
+    staged = stage(pieces.select(carried(pieces, ["sequence_id", "offset"]), length, row_draw()))
     histogram = dict(staged.groupBy("length").count().collect())
     fitting = {size: count for size, count in histogram.items() if size}
     runs = local_rows(
@@ -88,8 +86,8 @@ def pack_pieces(
     )
 
     # The draw spreads the pieces of one length, such as all the full ones, over many tasks.
-    draw = F.pmod(F.xxhash64("row.doc_id", "row.piece", row_origin(staged)), _DRAWS)
-    ordered = staged.withColumn("order", F.col("length") * _DRAWS + draw)
+    draws = 2**62 // capacity
+    ordered = staged.withColumn("order", F.col("length") * draws + F.pmod("draw", draws))
     numbered = number_rows(ordered, "order", "number").withColumnRenamed("length", "own_length")
     in_run = F.expr("own_length = length AND number BETWEEN first AND last")
     return with_results(

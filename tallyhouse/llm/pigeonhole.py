@@ -76,7 +76,8 @@ def hamming_links(
             "bucket long, is_probe boolean, node long, fingerprint long",
         )
         .repartition(partition_count(nodes, count * len(parts), ENTRIES_PER_TASK), "bucket")
-        .sortWithinPartitions("is_probe", "bucket")
+        # In a total order, so that a task which is run again returns the same stars.
+        .sortWithinPartitions("is_probe", "bucket", "node")
         .mapInArrow(partial(_verify, distance=distance), "left long, right long")
     )
 

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches
-from tallyhouse.llm.columns import carried, with_results
+from tallyhouse.llm.columns import carried, row_draw, with_results
 from tallyhouse.operators.frames import local_rows
-from tallyhouse.operators.joins import lookup, row_origin
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.scratch import stage, staging_scope
 
@@ -74,12 +74,11 @@ def assign_shards(
     group, size = F.xxhash64(group), F.greatest(size.cast("long"), F.lit(0))
     with staging_scope():
         row = carried(rows, ["shard", "slot"])
-        keyed = stage(rows.select(row, group.alias("group"), size.alias("size")))
+        keyed = stage(rows.select(row, group.alias("group"), size.alias("size"), row_draw()))
         groups = stage(keyed.groupBy("group").agg(F.sum("size").alias("size")))
         per_lane = max(groups_per_lane, LEAST_GROUPS_PER_SHARD * shards)
         schedule = stage(_schedule(groups, shards, largest_groups, per_lane))
 
-        keyed = keyed.withColumn("draw", F.xxhash64("group", row_origin(keyed)))
         placed = lookup(keyed, schedule, ["group"], spread_by=["draw"], how="inner")
         placed = stage(placed.select("row", "draw", "shard"), result=True)
     numbered = number_rows(placed, "draw", "place", group_by=["shard"])

@@ -26,7 +26,7 @@ from tallyhouse.llm.arrays import Batches, as_bytes
 from tallyhouse.llm.automaton import SuffixAutomaton
 from tallyhouse.llm.columns import carried, doc_id, with_results, words_of
 from tallyhouse.llm.routing import TILE_WINDOWS, find_routes
-from tallyhouse.llm.tables import partition_count, settle
+from tallyhouse.llm.tables import locatable, partition_count, settle
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import stage, staging_scope
 
@@ -82,6 +82,8 @@ def remove_repeated_spans(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
+    # The texts are read several times, and a task that is run again must find them in one order.
+    docs = locatable(docs)
     version = F.xxhash64("text").alias("version")
     texts = docs.select(doc_id(), version, "text").dropna()
     with staging_scope():
