@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import stage, staging_scope
+from tallyhouse.sources.scratch import discard, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,21 +18,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a long chain shrinks by a constant factor each time (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). Nodes without an edge to another node are not listed.
     """
-    with staging_scope():
-        edges = stage(_simplified(edges))
-        merges = []
-        for step in count():
-            merges.append(stage(_first_neighbours(edges, order=step // 2)))
-            edges = stage(_simplified(_contracted(edges, merges[-1])))
-            if edges.isEmpty():
-                break
-
-        labels = merges.pop()
-        for merge in reversed(merges):
-            later = labels.toDF("component", "merged_into")
-            labels = lookup(merge, later, ["component"], spread_by=["node"])
-            labels = stage(labels.selectExpr("node", "coalesce(merged_into, component) component"))
-        return stage(labels, result=True)
+    edges = stage(_simplified(edges))
+    merges = []
+    for step in count():
+        merges.append(stage(_first_neighbours(edges, order=step // 2)))
+        edges = _in_place_of([edges], _simplified(_contracted(edges, merges[-1])))
+        if edges.isEmpty():
+            break
+
+    labels = merges.pop()
+    for merge in reversed(merges):
+        later = labels.toDF("component", "merged_into")
+        merged = lookup(merge, later, ["component"], spread_by=["node"])
+        merged = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        labels = _in_place_of([labels, merge], merged)
+    return labels
+
+
+def _in_place_of(inputs: list[DataFrame], rows: DataFrame) -> DataFrame:
+    staged = stage(rows)
+    for table in inputs:
+        discard(table)
+    return staged
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

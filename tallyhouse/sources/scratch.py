@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,20 +28,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 # The folders staged in each open scope, the innermost last.
 _scopes: ContextVar[tuple[list[OwnFolder], ...]] = ContextVar("scopes", default=())
+_staged: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
-def scratch_folder(spark: SparkSession, *, result: bool = False) -> str:
-    """A new folder that lasts as long as the enclosing ``staging_scope``, or the application.
-
-    A scope's ``result`` outlives it, as if it had been made just outside.
-    """
+def _claim_folder(spark: SparkSession, result: bool = False) -> tuple[str, OwnFolder]:
     path, scopes = new_folder(spark, "staged"), _scopes.get()
     folder = OwnFolder(Location(spark, path))
     if owners := scopes[:-1] if result else scopes:
         owners[-1].append(folder)
     else:
         folder.remove_on_exit()
-    return f"{path}/data"
+    return f"{path}/data", folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts as long as the enclosing ``staging_scope``, or the application."""
+    return _claim_folder(spark)[0]
 
 
 def stage(
@@ -53,11 +56,19 @@ def stage(
     """Write rows once and read them back, in their own session or in ``read_with``.
 
     This cuts their lineage like a checkpoint, and also gives later steps column pruning and the
-    true size of the data. The files lie in a ``scratch_folder``.
+    true size of the data. The files last until the enclosing ``staging_scope`` ends, or else
+    until the application does. A scope's ``result`` outlives it, as if staged just outside.
     """
-    path = scratch_folder(rows.sparkSession, result=result)
+    path, folder = _claim_folder(rows.sparkSession, result)
     rows.write.partitionBy(*partition_by).parquet(path)
-    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    staged = (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _staged[staged] = folder
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Remove the files of a table that ``stage`` returned, once nothing will read it again."""
+    _staged.pop(staged).remove()
 
 
 def compacted(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import TableStore, Warehouse, open_warehouse
 from tallyhouse.reports.sales import report_monthly_sales
-from tallyhouse.sources.scratch import shared_folder, stage, staging_scope
+from tallyhouse.sources.scratch import discard, shared_folder, stage, staging_scope
 from tallyhouse.sources.store import open_store
 from tests.rows import sale
 from tests.support import values
@@ -88,6 +88,15 @@ def test_a_result_outlives_its_scope_but_not_the_one_around_it(spark):
     assert not file.exists()
 
 
+def test_only_a_staged_table_can_be_discarded(spark, landing):
+    staged = stage(spark.range(3))
+    file = Path(urlparse(staged.inputFiles()[0]).path)
+    discard(staged)
+    assert not file.exists()
+    with pytest.raises(KeyError):
+        discard(open_warehouse(spark, landing.path)["dim_date"])
+
+
 @pytest.mark.parametrize("master", ["local[2]", "yarn"])
 def test_without_a_checkpoint_folder_any_session_stages_in_its_warehouse(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
