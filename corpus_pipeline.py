@@ -15,7 +15,7 @@ from tallyhouse.llm.mixing import mix_sources, repeat_rows, with_size_and_qualit
 from tallyhouse.llm.simhash import drop_near_copies
 from tallyhouse.llm.tables import read_table, settle
 from tallyhouse.llm.toxicity import score_categories
-from tallyhouse.sources.scratch import staging_scope
+from tallyhouse.sources.scratch import discard, staging_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet, and the next reads that."""
     docs = read_table(spark, sf_dir, "documents")
-    with staging_scope():
-        for number, (_, step) in enumerate(STAGES, 1):
-            docs = settle(step(spark, docs, sf_dir), result=number == len(STAGES))
+    for number, (_, step) in enumerate(STAGES):
+        with staging_scope():
+            kept = settle(step(spark, docs, sf_dir), result=True)
+        if number:
+            discard(docs)
+        docs = kept
     return docs
