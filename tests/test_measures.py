@@ -195,3 +195,29 @@ def test_missing_and_conflicting_targets_leave_a_metric_unjudged(spark, landing)
         ("sales", None, None),
         ("ticket", 0.31, "NOT_MET"),
     ]
+
+
+def test_web_and_store_replace_a_filter_on_the_channel_name_and_keep_the_rest(spark, landing):
+    last_year = [sale("2024-02-29", 100, channel_id=2), sale("2024-03-01", 7, channel_id=2)]
+    this_year = [sale("2025-02-01", price, channel_id=n) for n, price in enumerate([40, 150, 9], 1)]
+    february = {"cal_year": 2025, "cal_month": 2}
+    slices = {
+        "app": february | {"channel_name": "Aplicación"},
+        "digital": february | {"channel_type": "Digital"},
+        "march": february | {"cal_month": 3},
+        "idle": {"cal_year": 2023},
+    }
+    measured = sales.measure_web_store_growth(
+        spark,
+        landing.put(fact_sales=last_year + this_year),
+        by=["cal_year"],
+        slices=slices,
+        web_channel="Portal WEB",
+        store_channel="Tienda",
+    )
+    assert sorted(measured.collect()) == [
+        ("app", 2025, 9, 150, 0.5, 40, 0.0),
+        ("digital", 2025, 159, 150, 0.5, 0, 0.0),
+        ("idle", 2023, 0, 0, 0.0, 0, 0.0),
+        ("march", 2025, 0, 0, -1.0, 0, 0.0),
+    ]
