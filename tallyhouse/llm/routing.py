@@ -2,124 +2,150 @@
 
 A document is cut into tiles of ``TILE_WINDOWS`` consecutive windows. A route says that a tile may
 share a window with a tile of an earlier document. It says neither where nor whether it truly does.
+
+There are as many windows as words, so they are shuffled in compressed blocks and not as rows. To
+keep the blocks large, a task deals its windows ``FAN_OUT`` ways at most, and a corpus that needs
+more buckets than that reaches them in several steps.
 """
 
 from collections.abc import Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import (
-    Batches,
-    as_bytes,
-    binary_runs,
-    hashes_of,
-    in_chunks,
-    offsets_of,
-    split_words,
-    unroll,
-)
+from tallyhouse.llm.arrays import Batches, as_bytes, hashes_of, in_chunks, split_words, unroll
 from tallyhouse.llm.tables import partition_count
 
 TILE_WINDOWS = 128
 TEXT_BYTES_PER_BUCKET = 12 << 20
+FAN_OUT = 4096
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_ROUTE = np.dtype([("doc_id", "<i8"), ("tile", "<i4"), ("ref_id", "<i8"), ("ref_tile", "<i4")])
-
-
-class _Windows(NamedTuple):
-    hashes: np.ndarray
-    docs: np.ndarray
-    tiles: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> "_Windows":
-        return _Windows(*(values[chosen] for values in self))
-
-
-_WINDOW_TYPES = {"hashes": "<u8", "docs": "<i8", "tiles": "<i4"}
+# Places and routes are matrices, with a row for each of these and a column for each item.
+_PLACE = ("doc_id", "tile")
+_ROUTE = (*_PLACE, "ref_id", "ref_tile")
+_BLOCKS = "bucket int, hashes binary, places binary, routes binary"
 
 
 def find_routes(texts: DataFrame, width: int) -> DataFrame:
     """``doc_id, tile, ref_id, ref_tile``: a route for every window that an earlier document has.
 
-    One earlier occurrence is enough, so each chunk of input settles its own repeats and passes on
+    One earlier occurrence is enough, so every step settles the repeats that it sees and passes on
     only their earliest. A window that a third of the corpus shares is thus shuffled once a chunk.
-    The windows of one tile lie in many buckets, which all find the same route, so the routes stay
-    packed until those of a document have been brought together.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = partition_count(texts, size, TEXT_BYTES_PER_BUCKET)
+    ranges = min(FAN_OUT, buckets)
+    scatter = partial(_scatter, width=width, ranges=ranges, buckets=buckets)
+    dealt = texts.mapInArrow(scatter, _BLOCKS)
+    while ranges < buckets:
+        ranges = min(ranges * FAN_OUT, buckets)
+        relay = partial(_relay, ranges=ranges, buckets=buckets)
+        # Sorted, so that a task which is run again passes on the very same blocks.
+        arrived = dealt.repartitionById(buckets, "bucket").sortWithinPartitions(dealt.columns)
+        dealt = arrived.mapInArrow(relay, _BLOCKS)
     return (
-        texts.mapInArrow(
-            partial(_scatter, width=width, buckets=buckets),
-            "bucket int, hashes binary, docs binary, tiles binary, routes binary",
-        )
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_gather, buckets=buckets), "bucket int, routes binary")
+        dealt.repartitionById(buckets, "bucket")
+        .mapInArrow(partial(_routes_by_reader, buckets=buckets), "bucket int, routes binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_distinct_routes, "doc_id long, tile int, ref_id long, ref_tile int")
+        .mapInArrow(_distinct_routes, ", ".join(f"{name} long" for name in _ROUTE))
     )
 
 
-def _scatter(batches: Batches, width: int, buckets: int) -> Batches:
-    """Per chunk and bucket, one row of packed windows, and a share of the routes found so far."""
+def _scatter(batches: Batches, width: int, ranges: int, buckets: int) -> Batches:
     for chunk in in_chunks(batches):
-        windows, routes = _keep_earliest(_windows_of(chunk, width))
-        order, ends = _deal(windows.hashes, buckets)
-        windows = windows.take(order)
-        packed = {name: binary_runs(values, ends) for name, values in windows._asdict().items()}
-        shares = binary_runs(routes, np.arange(buckets + 1) * len(routes) // buckets)
-        numbers = np.arange(buckets, dtype=np.int32)
-        yield pa.record_batch({"bucket": numbers, **packed, "routes": shares})
-
-
-def _gather(batches: Batches, buckets: int) -> Batches:
-    """A bucket's routes, packed by reader. Only the earliest windows are held between batches."""
-    held = _Windows(*(np.empty(0, kind) for kind in _WINDOW_TYPES.values()))
+        yield from _blocks(*_keep_earliest(*_windows_of(chunk, width)), ranges, buckets)
+
+
+def _relay(batches: Batches, ranges: int, buckets: int) -> Batches:
+    return _blocks(*_gather(batches), ranges, buckets)
+
+
+def _blocks(
+    hashes: np.ndarray, places: np.ndarray, routes: np.ndarray, ranges: int, buckets: int
+) -> Batches:
+    """A row per range of hashes, with its windows and a share of the routes found so far.
+
+    While there are fewer ranges than buckets, each has several, and a block's contents pick one.
+    """
+    if not len(hashes):
+        return
+    numbers, members = _deal(hashes, ranges)
+    lanes = buckets // ranges
+    yield pa.record_batch(
+        {
+            "bucket": numbers * lanes + int(np.bitwise_xor.reduce(hashes) % lanes),
+            "hashes": [hashes[each].tobytes() for each in members],
+            "places": [_squeezed(places[:, each]) for each in members],
+            "routes": list(map(_squeezed, np.array_split(routes, len(members), axis=1))),
+        }
+    )
+
+
+def _gather(batches: Batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The earliest windows of a bucket's blocks, and their routes with those found among them."""
+    hashes, places, routes = np.empty(0, np.uint64), _restored([], _PLACE), [_restored([], _ROUTE)]
     for batch in batches:
-        arrived = (_unpacked(batch[name], kind) for name, kind in _WINDOW_TYPES.items())
-        held, routes = _keep_earliest(_Windows(*map(np.concatenate, zip(held, arrived))))
-        routes = np.concatenate([routes, _unpacked(batch["routes"], _ROUTE)])
-        order, ends = _deal(routes["doc_id"].astype(np.uint64) * _MULTIPLIER, buckets)
-        dealt = [np.arange(buckets, dtype=np.int32), binary_runs(routes[order], ends)]
-        yield pa.record_batch(dealt, names=["bucket", "routes"]).filter(np.diff(ends) > 0)
+        hashes = np.append(hashes, np.frombuffer(b"".join(as_bytes(batch["hashes"])), np.uint64))
+        places = np.hstack([places, _restored(as_bytes(batch["places"]), _PLACE)])
+        hashes, places, found = _keep_earliest(hashes, places)
+        routes += [found, _restored(as_bytes(batch["routes"]), _ROUTE)]
+    return hashes, places, np.hstack(routes)
+
+
+def _routes_by_reader(batches: Batches, buckets: int) -> Batches:
+    """Many buckets find the same route of a tile. Sent by reader, those findings meet again."""
+    *_, routes = _gather(batches)
+    if routes.size:
+        numbers, members = _deal(routes[0].astype(np.uint64) * _MULTIPLIER, buckets)
+        blocks = [_squeezed(routes[:, each]) for each in members]
+        yield pa.record_batch({"bucket": numbers, "routes": blocks})
 
 
 def _distinct_routes(batches: Batches) -> Batches:
     """Each route once. Buckets come one after another, so only one's routes are held at a time."""
     parts = (
-        (bucket, batch["routes"].filter(batch["bucket"].to_numpy() == bucket))
+        (bucket, as_bytes(batch["routes"].filter(batch["bucket"].to_numpy() == bucket)))
         for batch in batches
         for bucket in np.unique(batch["bucket"])
     )
     for _, of_bucket in groupby(parts, itemgetter(0)):
         found = []
-        for _, packed in of_bucket:
-            routes = _unpacked(packed, _ROUTE)
-            found.append(pa.table({name: routes[name].copy() for name in _ROUTE.names}))
-            found = [pa.concat_tables(found).group_by(_ROUTE.names, False).aggregate([])]
+        for _, blocks in of_bucket:
+            found.append(pa.table(dict(zip(_ROUTE, _restored(blocks, _ROUTE)))))
+            found = [pa.concat_tables(found).group_by(_ROUTE, use_threads=False).aggregate([])]
         yield from found[0].to_batches()
 
 
-def _deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts items into buckets by their hashes, and where each bucket starts."""
-    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    return np.argsort(bucket, kind="stable"), offsets_of(np.bincount(bucket, minlength=buckets))
+def _deal(hashes: np.ndarray, ranges: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The ranges that some hashes fall in, and the indexes of those in each, in order."""
+    number = ((hashes >> 32) * ranges >> 32).astype(np.min_scalar_type(ranges))
+    order = np.argsort(number, kind="stable")
+    starts = np.flatnonzero(_differs_from_previous([number[order]]))
+    return number[order[starts]].astype(np.int32), np.split(order, starts[1:])
+
 
+def _squeezed(matrix: np.ndarray) -> bytes:
+    """Rows that rise slowly take a few bits an item once differenced and laid out byte by byte."""
+    steps = np.diff(matrix.ravel(), prepend=0)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.copy(), 1)
 
-def _unpacked(column: pa.Array, kind: np.dtype | str) -> np.ndarray:
-    return np.frombuffer(b"".join(as_bytes(column)), kind)
 
+def _restored(blocks: Sequence[bytes], rows: Sequence[str]) -> np.ndarray:
+    planes = (np.frombuffer(zstandard.decompress(block), np.uint8) for block in blocks)
+    steps = (each.reshape(8, -1).T.ravel().view(np.int64) for each in planes)
+    matrices = [np.cumsum(each).reshape(len(rows), -1) for each in steps]
+    return np.hstack([np.empty((len(rows), 0), np.int64), *matrices])
 
-def _windows_of(chunk: pa.RecordBatch, width: int) -> _Windows:
+
+def _windows_of(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(chunk["text"])
     symbols = hashes_of(words.vocabulary)[words.codes]
     hashes = np.zeros(max(len(symbols) - width + 1, 0), np.uint64)
@@ -127,34 +153,30 @@ def _windows_of(chunk: pa.RecordBatch, width: int) -> _Windows:
         hashes *= _MULTIPLIER
         hashes += symbols[step : step + len(hashes)]
     row, start = unroll(np.maximum(np.diff(words.offsets) - width + 1, 0))
-    tiles = (start // TILE_WINDOWS).astype(np.int32)
-    return _Windows(hashes[words.offsets[row] + start], chunk["doc_id"].to_numpy()[row], tiles)
+    places = np.array([chunk["doc_id"].to_numpy()[row], start // TILE_WINDOWS])
+    return hashes[words.offsets[row] + start], places
 
 
-def _keep_earliest(windows: _Windows) -> tuple[_Windows, np.ndarray]:
+def _keep_earliest(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
     """Keep each hash in its earliest document, once a tile, and route its other tiles there."""
-    order = np.argsort(windows.hashes)
-    repeats = ~_differs_from_previous([windows.hashes[order]])
+    order = np.argsort(hashes)
+    repeats = ~_differs_from_previous([hashes[order]])
     shared = np.sort(order[repeats | np.roll(repeats, -1)])
-    rivals = windows.take(shared)
-    ranking = np.lexsort(rivals[::-1])
-    ranked = rivals.take(ranking)
-
-    opens = _differs_from_previous([ranked.hashes])
-    leader = np.empty_like(ranking)
-    leader[ranking] = ranking[opens][np.cumsum(opens) - 1]
-    earliest = rivals.take(leader)
-    later = rivals.docs > earliest.docs
-    ends = [values[later] for values in (rivals.docs, rivals.tiles, earliest.docs, earliest.tiles)]
-    routes = np.rec.fromarrays(ends, dtype=_ROUTE)[_differs_from_previous(ends)]
-
-    kept = np.ones(len(order), bool)
-    kept[shared[later]] = False
-    kept[shared[ranking[~_differs_from_previous(ranked)]]] = False
-    return windows.take(kept), routes
-
-
-def _differs_from_previous(columns: Sequence[np.ndarray]) -> np.ndarray:
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    ranked = shared[np.lexsort([*places[::-1, shared], hashes[shared]])]
+
+    opens = _differs_from_previous([hashes[ranked]])
+    leader = np.empty_like(order)
+    leader[ranked] = ranked[opens][np.cumsum(opens) - 1]
+    later = shared[places[0, shared] > places[0, leader[shared]]]
+    routes = np.vstack([places[:, later], places[:, leader[later]]])
+
+    kept = np.ones(len(hashes), bool)
+    kept[ranked] = opens | _differs_from_previous(places[:, ranked])
+    kept[later] = False
+    return hashes[kept], places.compress(kept, axis=1), routes[:, _differs_from_previous(routes)]
+
+
+def _differs_from_previous(rows: Sequence[np.ndarray]) -> np.ndarray:
+    differs = np.ones(len(rows[0]), bool)
+    differs[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in rows])
     return differs

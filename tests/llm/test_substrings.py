@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import substrings
+from tallyhouse.llm import routing, substrings
 from tallyhouse.llm.automaton import SuffixAutomaton
 from tallyhouse.llm.substrings import remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, words
@@ -73,7 +73,10 @@ def test_any_split_between_broadcast_and_shards_cuts_the_same(spark, tmp_path, b
         assert edges == sorted(set(edges))
 
 
-def test_a_popular_shard_that_is_too_large_is_not_broadcast(spark, tmp_path, monkeypatch):
+def test_the_ways_of_a_huge_corpus_cut_the_same(spark, tmp_path, monkeypatch):
+    """Windows reach their buckets in several steps, and the popular shard is not broadcast."""
+    monkeypatch.setattr(routing, "FAN_OUT", 2)
+    monkeypatch.setattr(routing, "TEXT_BYTES_PER_BUCKET", 900)
     monkeypatch.setattr(substrings, "BROADCAST_BYTES", 10)
     random = Random(2)
     rows = [(n, " ".join(random.choices("abc", k=random.randrange(200)))) for n in range(30)]
