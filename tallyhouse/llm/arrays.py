@@ -28,6 +28,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Bat
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], size
+                # Workers outlive their tasks, and Arrow's allocator would sit on what was freed.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

@@ -23,8 +23,9 @@ from tallyhouse.llm.arrays import Batches, as_bytes, hashes_of, in_chunks, split
 from tallyhouse.llm.tables import partition_count
 
 TILE_WINDOWS = 128
-TEXT_BYTES_PER_BUCKET = 12 << 20
-FAN_OUT = 4096
+TEXT_BYTES_PER_CHUNK = 3 << 20
+TEXT_BYTES_PER_BUCKET = 8 << 20
+FAN_OUT = 1024
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Places and routes are matrices, with a row for each of these and a column for each item.
@@ -60,7 +61,7 @@ def find_routes(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _scatter(batches: Batches, width: int, ranges: int, buckets: int) -> Batches:
-    for chunk in in_chunks(batches):
+    for chunk in in_chunks(batches, TEXT_BYTES_PER_CHUNK):
         yield from _blocks(*_keep_earliest(*_windows_of(chunk, width)), ranges, buckets)
 
 

@@ -78,7 +78,6 @@ def _encode_together(
     pieces, first_pieces = zip(*(_cut(chunk["text"], by_word) for chunk in chunks))
     pieces = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
     known = _encode_each(tokenizer, pieces.dictionary)
-    # Python workers live on between tasks, and Arrow's allocator would sit on what it has freed.
     pa.default_memory_pool().release_unused()
     done = 0
     for rows, bounds in zip(chunks, first_pieces):
