@@ -121,7 +121,11 @@ def token_export(spark: SparkSession, folder: str, target: str | None = None) ->
 def token_totals(
     spark: SparkSession, folder: str, target: str | None = None, batch: str = "initial"
 ) -> DataFrame:
-    """Commit a delivery of documents to the token ledger in ``target``, and return its totals."""
-    ledger = TokenLedger(spark, target)
-    ledger.commit(batch, count_tokens(read_table(spark, folder, "documents"), EXPORT_VOCABULARY))
+    """Bring the token ledger in ``target`` level with the documents, and return its totals.
+
+    What was added, revised or deleted since the last batch is committed as signed deltas. Give
+    each state of the corpus its own ``batch`` name; under a known one, nothing changes.
+    """
+    ledger, docs = TokenLedger(spark, target), read_table(spark, folder, "documents")
+    ledger.commit_snapshot(batch, count_tokens(docs, EXPORT_VOCABULARY))
     return ledger.totals()

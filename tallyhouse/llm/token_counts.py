@@ -1,11 +1,12 @@
 """Token totals by source, language and tokenizer version, maintained from signed changes."""
 
 import re
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches
@@ -17,11 +18,13 @@ from tallyhouse.llm.tokenizing import (
     vocabulary_path,
 )
 from tallyhouse.operators.frames import local_rows, stack
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import compacted, stage, staging_scope
 from tallyhouse.sources.store import open_store
 
 GRAIN = ("source", "lang", "tokenizer_version")
 
+_AMOUNTS = ("n_documents", "n_tokens")
 _TOTALS = "source string, lang string, tokenizer_version string, n_documents long, n_tokens long"
 _DELTAS = f"doc_id long, {_TOTALS}"
 
@@ -68,14 +71,16 @@ class TokenLedger:
         and one that is counted in the same batch keeps just the new counts. Rows that share an id
         within a batch all count. Rows without an id count too, but cannot be revised or deleted.
         """
-        if not re.fullmatch(r"[\w.-]+", batch):
-            raise ValueError("A batch is named with letters, digits, dots and dashes.")
-        is_new = batch not in {write.label for write in self._store.current_writes("deltas")}
-        if is_new:
-            with staging_scope():
-                self._store.append("deltas", self._deltas(counts, deleted), label=batch)
-        self._roll_up()
-        return is_new
+        return self._commit(batch, lambda: self._changes(counts, deleted))
+
+    def commit_snapshot(self, batch: str, counts: DataFrame) -> bool:
+        """Like ``commit``, for counts of the whole corpus, from which the changes are worked out.
+
+        A document that ``counts`` lacks is deleted under every tokenizer version. The versions that
+        it has are restated in full, rows without an id included, and a document whose count is as
+        it was leaves no delta. An empty table empties the ledger.
+        """
+        return self._commit(batch, lambda: self._differences(counts))
 
     def totals(self) -> DataFrame:
         """``n_documents`` and ``n_tokens`` per source, language and version, null being one too.
@@ -84,22 +89,47 @@ class TokenLedger:
         """
         return self._read("totals", _TOTALS)
 
-    def _deltas(self, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
-        """The new counts, less whatever the ledger holds for the documents that change."""
-        held = self._read("deltas", _DELTAS)
-        held = held.withColumns({name: -F.col(name) for name in ("n_documents", "n_tokens")})
-        changes = [local_rows(self._store.spark, [], _DELTAS)]
-        if deleted is not None:
-            gone = stage(deleted.select(doc_id()).distinct())
-            changes.append(held.join(gone, "doc_id", "left_semi"))
-            held = held.join(gone, "doc_id", "left_anti")
-        if counts is not None:
-            amounts = F.lit(1).alias("n_documents"), F.zeroifnull("n_tokens").alias("n_tokens")
-            counted = stage(_netted(counts.select(doc_id(), *GRAIN, *amounts), "doc_id"))
-            key = {"key": F.struct("doc_id", "tokenizer_version")}
-            revised = counted.dropna(subset="doc_id").withColumns(key)
-            changes += [counted, held.withColumns(key).join(revised, "key", "left_semi")]
-        return _netted(stack(changes), "doc_id")
+    def _commit(self, batch: str, signed_rows: Callable[[], list[DataFrame]]) -> bool:
+        if not re.fullmatch(r"[\w.-]+", batch):
+            raise ValueError("A batch is named with letters, digits, dots and dashes.")
+        is_new = batch not in {write.label for write in self._store.current_writes("deltas")}
+        if is_new:
+            with staging_scope():
+                deltas = _netted(stack(signed_rows()), "doc_id").sortWithinPartitions("doc_id")
+                self._store.append("deltas", deltas, label=batch)
+        self._roll_up()
+        return is_new
+
+    def _changes(self, counts: DataFrame | None, deleted: DataFrame | None) -> list[DataFrame]:
+        """The new counts, less what one pass over the history finds for the changed documents."""
+        nothing = local_rows(self._store.spark, [], _DELTAS)
+        counted = nothing if counts is None else stage(_entries(counts))
+        gone = (nothing if deleted is None else deleted).select(doc_id())
+        # A deleted document has no ``version``, and so matches all of them.
+        changed = stack([counted.select("doc_id", _version()), gone]).dropna(subset="doc_id")
+        changed = stage(changed.distinct().withColumnRenamed("doc_id", "changed_id"))
+
+        # Deltas are stored in id order, so Parquet skips the history outside the batch's range.
+        lowest, highest = changed.agg(F.min("changed_id"), F.max("changed_id")).first()
+        held = self._reversals().where(F.col("doc_id").between(lowest, highest))
+        is_changed = F.expr(
+            "doc_id = changed_id AND (version IS NULL OR version = struct(tokenizer_version))"
+        )
+        return [counted, held.join(broadcast_if_small(changed), is_changed, "left_semi")]
+
+    def _differences(self, counts: DataFrame) -> list[DataFrame]:
+        """The counts, less all of their versions and what other versions hold of absent ids."""
+        counted = stage(_entries(counts))
+        versions = broadcast_if_small(stage(compacted(counted.select(_version()).distinct())))
+        document = F.struct("doc_id").alias("document")
+        held = self._reversals().select("*", _version(), document)
+        others = held.join(versions, "version", "left_anti")
+        absent = others.join(counted.select(document), "document", "left_anti")
+        return [counted, held.join(versions, "version", "left_semi"), absent]
+
+    def _reversals(self) -> DataFrame:
+        """Every delta so far, with the opposite sign."""
+        return self._read("deltas", _DELTAS).withColumns({name: -F.col(name) for name in _AMOUNTS})
 
     def _roll_up(self) -> None:
         reached = int(self._store.last_label("totals") or 0)
@@ -116,6 +146,16 @@ class TokenLedger:
         return local_rows(self._store.spark, [], schema)
 
 
+def _version() -> Column:
+    """The tokenizer version in a struct, where a null one joins like any other."""
+    return F.struct("tokenizer_version").alias("version")
+
+
+def _entries(counts: DataFrame) -> DataFrame:
+    amounts = F.lit(1).alias("n_documents"), F.zeroifnull("n_tokens").alias("n_tokens")
+    return _netted(counts.select(doc_id(), *GRAIN, *amounts), "doc_id")
+
+
 def _netted(changes: DataFrame, *keys: str) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n_documents", "n_tokens")]
+    sums = [F.sum(name).alias(name) for name in _AMOUNTS]
     return changes.groupBy(*keys, *GRAIN).agg(*sums).where("n_documents != 0 OR n_tokens != 0")

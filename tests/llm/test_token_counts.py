@@ -3,11 +3,13 @@
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
+
 from tallyhouse.llm.queries import EXPORT_VOCABULARY
 from tallyhouse.llm.token_counts import TokenLedger, count_tokens
 from tallyhouse.operators.frames import local_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
-from tests.support import stopping_at
+from tests.support import executed_plans, stopping_at
 
 COUNTS = "doc_id long, source string, lang string, tokenizer_version string, n_tokens long"
 
@@ -57,3 +59,36 @@ def test_a_stop_before_the_totals_are_written_loses_and_doubles_nothing(spark, t
     assert totals(ledger) == {}
     assert not ledger.commit("only", counts)
     assert totals(ledger) == {("web", "en", "v1"): (1, 10)}
+
+
+def test_a_snapshot_commits_only_what_was_added_revised_or_deleted(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    first = [(n, "web", "en", version, 10) for n in (1, 2, 3) for version in ("v1", None)]
+    ledger.commit("first", local_rows(spark, [*first, (None, "web", "en", "v1", 7)], COUNTS))
+
+    now = [(1, "web", "en", "v1", 10), (2, "web", "en", "v1", 12), (None, "web", "en", "v1", 7)]
+    now = local_rows(spark, now + [(4, None, "de", "v1", 5)] * 2, COUNTS)
+    assert ledger.commit_snapshot("second", now) and not ledger.commit_snapshot("first", now)
+    assert totals(ledger) == {
+        ("web", "en", "v1"): (3, 29),
+        ("web", "en", None): (2, 20),
+        (None, "de", "v1"): (2, 10),
+    }
+    deltas = pq.read_table(next(tmp_path.glob("deltas/*second"))).to_pylist()
+    signed = sorted((row["doc_id"], row["n_documents"], row["n_tokens"]) for row in deltas)
+    assert signed == [(2, 0, 2), (3, -1, -10), (3, -1, -10), (4, 2, 10)]
+
+    assert ledger.commit_snapshot("third", local_rows(spark, [], COUNTS)) and totals(ledger) == {}
+
+
+def test_a_batch_reads_the_history_once_and_only_in_its_range_of_ids(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    rows = [(n, "web", "en", None, 10) for n in range(50)]
+    ledger.commit("first", local_rows(spark, rows, COUNTS))
+    revised = local_rows(spark, [(20, "web", "en", None, 11)], COUNTS)
+    with executed_plans(spark) as plans:
+        ledger.commit("second", revised, local_rows(spark, [(20,), (22,)], "doc_id long"))
+
+    [scan] = [line for plan in plans for line in plan.splitlines() if "add-first" in line]
+    assert "GreaterThanOrEqual(doc_id,20), LessThanOrEqual(doc_id,22)" in scan
+    assert ledger.commit("empty") and totals(ledger) == {("web", "en", None): (49, 491)}
