@@ -18,12 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches, dot, hashes_of, in_chunks, offsets_of, split_words
 from tallyhouse.llm.columns import carried, doc_id, or_empty, with_results
 from tallyhouse.llm.linear import Sparse, fit_logistic, sigmoid
+from tallyhouse.operators.frames import local_rows
 from tallyhouse.sources.scratch import stage, staging_scope
 
 FEATURES = 1 << 22
@@ -39,6 +40,9 @@ LEAST_EXAMPLES, LEAST_RATIO = 3, 4.0
 _LENGTH_PRIOR = 30
 _OVERSAMPLING = 4
 _NOT_A_LETTER = r"[^\p{L}\p{M}\p{N}]+"
+_STORED_CHAIN = (
+    "categories array<string>, features array<int>, weights array<double>, links array<double>"
+)
 
 
 class Chain(NamedTuple):
@@ -148,6 +152,19 @@ def score_categories(docs: DataFrame, chain: Chain) -> DataFrame:
     return with_results(scored, *[F.col("scores")[i].alias(name) for i, name in enumerate(names)])
 
 
+def write_chain(spark: SparkSession, chain: Chain, folder: str) -> None:
+    """Store a chain as one Parquet row in a new folder, to judge later deliveries alike."""
+    row = [list(chain.categories), *(values.ravel().tolist() for values in chain[1:])]
+    local_rows(spark, [row], _STORED_CHAIN).write.parquet(folder)
+
+
+def read_chain(spark: SparkSession, folder: str) -> Chain:
+    """The chain that ``write_chain`` stored, which gives the very same probabilities."""
+    categories, features, *matrices = spark.read.schema(_STORED_CHAIN).parquet(folder).first()
+    weights, links = (np.reshape(values, (-1, len(categories))) for values in matrices)
+    return Chain(tuple(categories), np.array(features, np.int32), weights, links)
+
+
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int, folds: int
 ) -> DataFrame:

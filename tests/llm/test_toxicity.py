@@ -3,11 +3,19 @@
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.linear import Sparse
 from tallyhouse.llm.tables import read_table
-from tallyhouse.llm.toxicity import fit_chain, score_categories, train_chain
+from tallyhouse.llm.toxicity import (
+    Chain,
+    fit_chain,
+    read_chain,
+    score_categories,
+    train_chain,
+    write_chain,
+)
 from tallyhouse.operators.frames import local_rows
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose
 
@@ -64,3 +72,12 @@ def test_precision_and_recall_on_unseen_labelled_documents(spark, data_dir):
     caught = rows.count((1, True))
     assert caught / (caught + rows.count((1, False))) > 0.9
     assert caught / (caught + rows.count((0, True))) > 0.9
+
+
+@pytest.mark.parametrize("features", [0, 5])
+def test_a_stored_chain_comes_back_exactly(spark, tmp_path, features):
+    weights = np.random.default_rng(0).normal(size=(features, 2))
+    links = np.array([[-np.inf, 0.1], [0, 1 / 3], [0, 0]])
+    chain = Chain(("insult", "threat"), np.arange(features, dtype=np.int32), weights, links)
+    write_chain(spark, chain, str(tmp_path / "chain"))
+    assert all(map(np.array_equal, read_chain(spark, str(tmp_path / "chain")), chain))
