@@ -28,14 +28,14 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 # By default Spark passes over a file dated a week before the newest, such as one that is resent.
-_ANY_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 
 
 def read_arrivals(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
     """A landed table as a stream of its files."""
     if not Location(spark, f"{source}/{table.name}.parquet").exists():
         raise FileNotFoundError(f"There is no {table.name}.parquet in {source}.")
-    reader = spark.readStream.schema(table.ddl).option("maxFileAge", _ANY_AGE)
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", ANY_FILE_AGE)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may be one file as well as a folder of them.
