@@ -24,6 +24,7 @@ from tallyhouse.session import session_options
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import compacted, scratch_folder, stage, staging_scope
 from tallyhouse.sources.store import TableStore, open_store
+from tallyhouse.streaming.batches import ANY_FILE_AGE
 
 Digest = Callable[[Column], Column]
 
@@ -53,7 +54,8 @@ def follow_copies(
     """Take in the Parquet files of ``source`` that are new, and group all documents seen so far.
 
     The state lives in ``target``. A later call with the same one resumes, also after a failure,
-    and reads an earlier file only to check a hit, so those files must stay in place.
+    and reads an earlier file only to check a hit, so those files must stay in place. A file is new
+    if its path is, whatever its date.
 
     Texts are equal if they are the same once single-spaced; null counts as empty. There is a row
     for every document, with ``doc_id``, ``keep_id`` (the smallest id of its group), ``group_size``,
@@ -63,7 +65,8 @@ def follow_copies(
     store = open_store(spark, target)
     # A file source takes a folder or a pattern, and so a single file only as a pattern.
     pattern = f"{source[:-1]}[{source[-1]}]" if Location(spark, source).is_file() else source
-    landing = spark.readStream.schema(spark.read.parquet(source).schema).parquet(pattern)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    landing = reader.option("maxFileAge", ANY_FILE_AGE).parquet(pattern)
     digesting = _arrivals(landing, digest).writeStream.format("parquet")
     _catch_up(digesting.option("path", f"{store.folder}/arrivals"), f"{store.folder}/progress")
     return _check_arrivals(store, spark.read.parquet(source))

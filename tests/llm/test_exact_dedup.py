@@ -1,5 +1,6 @@
 """Streaming exact deduplication against grouping the texts in memory."""
 
+import os
 import re
 from collections import Counter, defaultdict
 from random import Random
@@ -65,3 +66,12 @@ def test_one_whole_row_of_each_group_stays_even_if_rows_were_multiplied(spark, t
     expected = [doc_id for doc_id, _, _, stays in brute_force(FIRST).elements() if stays]
     assert Counter(row.doc_id for row in kept) == Counter(expected)
     assert list(kept[0].asDict()) == doubled.columns and keeps_clashing_columns(kept)
+
+
+def test_a_file_is_taken_in_however_old_its_date(spark, tmp_path):
+    folder, target = tmp_path / "landed", str(tmp_path / "state")
+    first, restored = [(5, "a b")], [(1, "a b"), (2, "c")]
+    follow_copies(spark, write_documents(folder, first, files=1), target)
+    source = write_documents(folder, restored, name="restored", files=1)
+    os.utime(folder / "restored-0.parquet", (1, 1))
+    assert outcomes(follow_copies(spark, source, target)) == brute_force(first + restored)
