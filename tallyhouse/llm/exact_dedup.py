@@ -28,6 +28,9 @@ from tallyhouse.streaming.batches import ANY_FILE_AGE
 
 Digest = Callable[[Column], Column]
 
+# Hits in more files than this are looked for in the whole table, not in a list of its files.
+LISTED_FILES = 2_000
+
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -129,8 +132,9 @@ def _false_hits(hits: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``locator`` and ``other_text`` of hits whose bytes differ from those of their first."""
     either = F.explode(F.array("locator", "first.locator")).alias("locator")
     wanted = stage(hits.select(either, F.col("first.locator").alias("original")).distinct())
-    files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-    in_files = stored.where(stored.metadataColumn("_metadata")["file_path"].isin(files))
+    files = [row.file for row in wanted.select("locator.file").distinct().take(LISTED_FILES + 1)]
+    is_listed = stored.metadataColumn("_metadata")["file_path"].isin(files)
+    in_files = stored.where(is_listed) if len(files) <= LISTED_FILES else stored
     texts = in_files.select(locator(in_files), "text").join(broadcast_if_small(wanted), "locator")
     texts = stage(texts.withColumn("text", single_spaced("text")))
 

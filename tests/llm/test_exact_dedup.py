@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import exact_dedup
 from tallyhouse.llm.exact_dedup import drop_exact_copies, follow_copies, sha256
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, write_documents
 from tests.support import stopping_at
@@ -75,3 +76,10 @@ def test_a_file_is_taken_in_however_old_its_date(spark, tmp_path):
     source = write_documents(folder, restored, name="restored", files=1)
     os.utime(folder / "restored-0.parquet", (1, 1))
     assert outcomes(follow_copies(spark, source, target)) == brute_force(first + restored)
+
+
+def test_hits_in_too_many_files_to_list_are_all_checked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "LISTED_FILES", 1)
+    docs = documents(spark, tmp_path, enumerate(["a", "b", "c", "c", "a", "b"]))
+    kept = drop_exact_copies(docs, digest=by_length).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1, 2]
