@@ -44,11 +44,11 @@ def stream_order_upsert(
     seen = SeenMessages(store, orders.name, pace.fold_every)
 
     def take(batch: DataFrame, label: str) -> None:
-        messages = seen.mark_new(batch)
+        is_nameless = F.isnull("order_number")
+        messages, figures = seen.mark_new(batch, nameless=F.count_if(is_nameless))
         fresh = messages.where("is_new").drop("is_new", "copies")
-        nameless = fresh.where(F.isnull("order_number"))
-        if not nameless.isEmpty():
-            refused = nameless.withColumn(REASONS, F.lit(["required:order_number"]))
+        if figures["nameless"]:
+            refused = fresh.where(is_nameless).withColumn(REASONS, F.lit(["required:order_number"]))
             store.append(quarantine_of(orders.name), compacted(refused), label=label)
         history = {"messages": F.lit(1), "first_changed_at": F.col("changed_at")}
         orders.add(fresh.dropna(subset="order_number").withColumns(history), label)

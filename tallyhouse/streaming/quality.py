@@ -39,7 +39,7 @@ def stream_feed_quality(
     key_rules = [field for field in FACT_SALES.fields if field.name in CHECKED_KEYS]
 
     def take(batch: DataFrame, label: str) -> None:
-        messages = seen.mark_new(batch)
+        messages, _ = seen.mark_new(batch)
         orphans = find_faults(messages, key_rules, open_warehouse(spark, source), ["message_id"])
         days.add(_findings(messages.join(with_true_size(orphans), "message_id", "left")), label)
         seen.remember(messages, label)

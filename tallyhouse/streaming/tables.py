@@ -9,11 +9,12 @@ import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import local_rows, stack
+from tallyhouse.operators.frames import local_rows, named, stack
 from tallyhouse.operators.joins import with_true_size
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore
@@ -81,15 +82,23 @@ class SeenMessages:
             fold_every,
         )
 
-    def mark_new(self, batch: DataFrame) -> DataFrame:
-        """Each message of the batch once, with its ``copies`` and whether it ``is_new``."""
-        messages = stage(batch.groupBy(batch.columns).agg(F.count("*").alias("copies")))
+    def mark_new(self, batch: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Each message of the batch once, with its ``copies`` and whether it ``is_new``.
+
+        ``figures`` are aggregates over those messages. Their values come second, and cost no job
+        of their own, as they are observed while the batch is staged.
+        """
+        figures |= {"lowest": F.min("message_id"), "highest": F.max("message_id")}
+        observation = Observation()
+        messages = batch.groupBy(batch.columns).agg(F.count("*").alias("copies"))
+        messages = stage(messages.observe(observation, *named(figures)))
+        observed = observation.get
         # Ids mostly rise with time, so the batch's range lets Parquet skip most of the history.
-        lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
-        seen = self._ids.parts().where(F.col("message_id").between(lowest, highest))
+        in_range = F.col("message_id").between(observed["lowest"], observed["highest"])
+        seen = self._ids.parts().where(in_range)
         repeats = with_true_size(seen.join(messages, "message_id", "left_semi"))
         marked = messages.join(repeats.withColumn("is_new", F.lit(False)), "message_id", "left")
-        return marked.fillna({"is_new": True})
+        return marked.fillna({"is_new": True}), observed
 
     def remember(self, messages: DataFrame, label: str) -> None:
         self._ids.add(messages.where("is_new"), label)
