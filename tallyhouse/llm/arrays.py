@@ -14,11 +14,13 @@ CHUNK_BYTES = 8 << 20
 ROW_BYTES = 64
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Batches:
-    """The same rows in order, regrouped to about ``size`` bytes of ``text`` at a time."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, column: str = "text"
+) -> Batches:
+    """The same rows in order, regrouped to about ``size`` bytes of a column at a time."""
     held, room = [], size
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES
         reached, start = offsets_of(sizes), 0
         while start < len(batch):
             stop = min(int(np.searchsorted(reached, reached[start] + room)), len(batch))
@@ -81,3 +83,18 @@ def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ends = pa.py_buffer(pa.array(offsets * values.itemsize, pa.int32()).to_numpy())
     content = pa.py_buffer(np.ascontiguousarray(values))
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, content])
+
+
+def from_binary_runs(runs: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``binary_runs`` packed."""
+    runs, width = runs.cast(pa.large_binary()), np.dtype(kind).itemsize
+    _, offsets, content = runs.buffers()
+    ends = np.frombuffer(offsets, np.int64)[runs.offset : runs.offset + len(runs) + 1]
+    return np.frombuffer(content[ends[0] : ends[-1]], kind), (ends - ends[0]) // width
+
+
+def opens_group(*keys: np.ndarray) -> np.ndarray:
+    """Whether each element differs from the one before it in any of the keys."""
+    opens = np.ones(len(keys[0]), bool)
+    opens[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in keys])
+    return opens

@@ -1,7 +1,9 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
 
@@ -16,20 +18,42 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import Batches, in_chunks
 from tallyhouse.llm.columns import or_empty
 
+# The ids of several texts in one array, and where each text starts.
+Ids = tuple[np.ndarray, np.ndarray]
+# The pieces of several texts, and the index of each text's first piece.
+Pieces = tuple[pa.Array, np.ndarray]
 Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
 VOCABULARY_BYTES = 64 << 20
 CHUNK_BYTES = 2 << 20
 # The more text is encoded together, the smaller the share of its words that are distinct.
 CHUNKS_TOGETHER = 14
+ID_LISTS = pa.large_list(pa.uint32())
 
-_IDS = pa.large_list(pa.uint32())
 _PIECES_PER_CALL = 256
 # The bytes that can open a white space character in UTF-8, and so must not follow a cut.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)])))
-_PROBE = "It's a test,  of 12 345 Words.\n\nNaïve \u00a0 café, (x.y) in the 東京 e\u0301 end. "
+# The normalizers and pre-tokenizers that are known to end a token wherever ``_word_starts`` cuts.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_WORDS_ONLY = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_WORDWISE_STEPS = (
+    [_BYTE_LEVEL | {"use_regex": True}],
+    [
+        {"type": "NFC"},
+        _ONE_SPACE,
+        {"type": "Lowercase"},
+        _WORDS_ONLY,
+        _BYTE_LEVEL | {"use_regex": False},
+    ],
+)
 
 
 def vocabulary_path(name: str) -> Path:
@@ -42,7 +66,7 @@ def share_vocabulary(spark: SparkSession, name: str) -> Broadcast:
     path = vocabulary_path(name)
     if path.stat().st_size > VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary.")
-    return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast(path.read_bytes())
 
 
 def encodable_text() -> Column:
@@ -55,91 +79,128 @@ def encode_batches(
 ) -> Iterator[Encoded]:
     """A few rows at a time, with the ids of their texts in one array and where each text starts.
 
-    No special tokens are added but ``end_id``, and their spellings in a text are ordinary text.
-    Most tokenizers never merge across a word's start. Texts are then cut there and each distinct
-    piece is encoded once, which gives the same ids several times faster.
+    The ids are the tokenizer's own for the whole text. No special token is added but ``end_id``.
     """
-    chunks, tokenizer = in_chunks(batches, CHUNK_BYTES), None
-    while together := list(islice(chunks, CHUNKS_TOGETHER)):
-        if tokenizer is None:
-            tokenizer = _load(vocabulary.value)
-            by_word = _encodes_by_word(tokenizer)
-        for rows, ids, offsets in _encode_together(tokenizer, together, by_word):
+    encoder = None
+    for chunks in chunks_together(batches):
+        encoder = encoder or Encoder(vocabulary.value)
+        for rows, (ids, offsets) in zip(chunks, encoder.encode([each["text"] for each in chunks])):
             if end_id is not None:
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
             yield rows, ids, offsets
+
+
+def chunks_together(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
+    """As many chunks of rows at a time as are worth encoding together."""
+    chunks = in_chunks(batches, CHUNK_BYTES)
+    while together := list(islice(chunks, CHUNKS_TOGETHER)):
+        yield together
         together.clear()
 
 
-def _encode_together(
-    tokenizer: Tokenizer, chunks: list[pa.RecordBatch], by_word: bool
-) -> Iterator[Encoded]:
-    pieces, first_pieces = zip(*(_cut(chunk["text"], by_word) for chunk in chunks))
-    pieces = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-    known = _encode_each(tokenizer, pieces.dictionary)
+class Encoder:
+    """A tokenizer for many texts at once. ``plain_specials`` takes a spelled special token as text.
+
+    If it is known never to merge across a word's start, texts are cut there and each distinct
+    piece is encoded once, which gives the same ids several times faster.
+    """
+
+    def __init__(self, definition: bytes, *, plain_specials: bool = False):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        self.tokenizer.encode_special_tokens = plain_specials
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._added = "|".join(re.escape(token.content) for token in added)
+        self._by_word = _steps_of(self.tokenizer) in _WORDWISE_STEPS and (
+            self.tokenizer.normalizer is None or not any(token.normalized for token in added)
+        )
+
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[Ids]:
+        """The ids of each chunk of texts."""
+        return encode_distinct([self._cut(texts) for texts in chunks], self._encode_each)
+
+    def _cut(self, texts: pa.Array) -> Pieces:
+        # An added token is matched before anything else, and so may span the start of a word.
+        return cut_texts(texts, _word_starts, self._spell_added(texts) | (not self._by_word))
+
+    def _spell_added(self, texts: pa.Array) -> np.ndarray:
+        if not self._added:
+            return np.zeros(len(texts), bool)
+        return np.array(pc.match_substring_regex(texts, self._added))
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        """Plain words go straight to the model, which saves most of the time."""
+        spelling = _spelling(self.tokenizer) if self._by_word else {}
+        is_plain = np.array(pc.match_substring_regex(pieces, f"^ [{_LATIN}]+$")) & bool(spelling)
+        is_plain &= ~self._spell_added(pieces)
+        tokenize, encoded = self.tokenizer.model.tokenize, []
+        for words in in_calls(pieces.filter(is_plain)):
+            ids = [[token.id for token in tokenize(word.translate(spelling))] for word in words]
+            encoded.append(pa.array(ids, ID_LISTS))
+        for others in in_calls(pieces.filter(~is_plain)):
+            encodings = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            encoded.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return pa.chunked_array(encoded, ID_LISTS).combine_chunks().take(places)
+
+
+def encode_distinct(
+    chunks: list[Pieces], encode_each: Callable[[pa.Array], pa.Array]
+) -> Iterator[Ids]:
+    """The ids of each chunk of cut texts, from one encoding of every distinct piece."""
+    first_pieces = [bounds for _, bounds in chunks]
+    pieces = pa.chunked_array([each for each, _ in chunks]).dictionary_encode().combine_chunks()
+    chunks.clear()
+    known = encode_each(pieces.dictionary)
     pa.default_memory_pool().release_unused()
     done = 0
-    for rows, bounds in zip(chunks, first_pieces):
+    for bounds in first_pieces:
         encoded = known.take(pieces.indices.slice(done, bounds[-1]))
-        yield rows, encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
+        yield encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
         done += bounds[-1]
 
 
-def _load(definition: str) -> Tokenizer:
-    # Spark runs a task on every core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encodes_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits text before it merges, and a probe comes out the same cut up."""
-    if tokenizer.pre_tokenizer is None:
-        return False
-    pieces, _ = _cut(pa.array([_PROBE]), by_word=True)
-    whole = tokenizer.encode(_PROBE, add_special_tokens=False)
-    splits = len(set(whole.word_ids)) >= len(pieces)
-    return splits and _encode_each(tokenizer, pieces).values.to_pylist() == whole.ids
+def cut_texts(
+    texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray], whole: np.ndarray
+) -> Pieces:
+    """Cut the texts that are not marked ``whole``, without copying them.
 
-
-def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, without copying them, and the index of each text's first piece.
-
-    A piece starts at the space before a word, and at a comma or full stop after a letter.
+    ``find_cuts`` gives the places in their joined bytes. No text is cut before its last byte.
     """
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
     data = np.frombuffer(content, np.uint8, starts[-1])
     opens = np.zeros(len(data) + 1, bool)
-    if by_word:
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        opens[spaces] = ~_MAY_OPEN_SPACE[data[1:][spaces]]
-        marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-        opens[marks] = _IS_LETTER[data[marks - 1]]
+    opens[find_cuts(data)] = True
+    for text in np.flatnonzero(whole):
+        opens[starts[text] : starts[text + 1]] = False
+    opens[starts - 1] = False
     opens[starts] = True
     cuts = np.flatnonzero(opens)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return pieces.cast(pa.string()), np.searchsorted(cuts, starts)
 
 
-def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
-    """The ids of each piece. Plain words go straight to the model, which saves most of the time."""
-    spelling, tokenize = _spelling(tokenizer), tokenizer.model.tokenize
-    is_plain = np.array(pc.match_substring_regex(pieces, f"^ [{_LATIN}]+$")) & bool(spelling)
-    encoded = []
-    for words in _in_calls(pieces.filter(is_plain)):
-        ids = [[token.id for token in tokenize(word.translate(spelling))] for word in words]
-        encoded.append(pa.array(ids, _IDS))
-    for others in _in_calls(pieces.filter(~is_plain)):
-        encodings = tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        encoded.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-    places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
-    return pa.chunked_array(encoded, _IDS).combine_chunks().take(places)
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The space before a word, and a comma or full stop after a letter."""
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    return np.append(spaces[~_MAY_OPEN_SPACE[data[1:][spaces]]], marks[_IS_LETTER[data[marks - 1]]])
+
+
+def _steps_of(tokenizer: Tokenizer) -> list[dict]:
+    """The settings of each step that a text goes through before the model."""
+    steps = []
+    for part in (tokenizer.normalizer, tokenizer.pre_tokenizer):
+        if part is not None:
+            step = json.loads(part.__getstate__())
+            steps += step.get("normalizers", step.get("pretokenizers", [step]))
+    return steps
 
 
 def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
@@ -149,15 +210,11 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
         text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
         return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    if tokenizer.pre_tokenizer is None:
-        return {}
-    if not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
-        return {}
     spelling = {ord(letter): "".join(prepared(letter)) for letter in " " + _LATIN}
     word = f" {_LATIN}{_LATIN[::-1]}"
     return spelling if prepared(word) == [word.translate(spelling)] else {}
 
 
-def _in_calls(pieces: pa.Array) -> Iterator[list[str]]:
+def in_calls(pieces: pa.Array) -> Iterator[list[str]]:
     for start in range(0, len(pieces), _PIECES_PER_CALL):
         yield pieces[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()

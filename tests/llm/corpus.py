@@ -2,6 +2,7 @@
 
 import os
 import re
+from base64 import b64decode
 from collections.abc import Iterable, Sequence
 from functools import cache
 from pathlib import Path
@@ -24,7 +25,7 @@ ODD_TEXTS = [
     " Two\x0bWORDS\x0c",
     "no break here\x1cor\x85there   but  here\n\n and here. ",
     "ÉCOLE İstanbul ΟΔΟΣ é ́ 東京 😀 it's 12,345.6 a.b, c\x00d",
-    "a spelled <|endoftext|> is ordinary text",
+    "a spelled <|endoftext|> and\n <|startoftext|>, <s> or <0x41>",
 ]
 # Names that the operators use for their own working columns.
 CLASHING = "row key band group words spans version locator place scores _salt a.b`c".split()
@@ -61,11 +62,18 @@ def keeps_clashing_columns(rows: Sequence) -> bool:
 
 
 @cache
-def _tokenizer(vocabulary: str) -> Tokenizer:
+def _tokenizer(vocabulary: str, plain_specials: bool) -> Tokenizer:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain_specials
     return tokenizer
 
 
-def token_ids(text: str | None, vocabulary: str) -> list[int]:
-    return _tokenizer(vocabulary).encode(text or "", add_special_tokens=False).ids
+def token_ids(text: str | None, vocabulary: str, plain_specials: bool = False) -> list[int]:
+    return _tokenizer(vocabulary, plain_specials).encode(text or "", add_special_tokens=False).ids
+
+
+@cache
+def byte_level_spellings() -> dict[int, bytes]:
+    """The bytes of each id of the byte-level vocabulary, from its file of ranks."""
+    lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes().splitlines()
+    return {int(rank): b64decode(token) for token, rank in map(bytes.split, lines)}

@@ -33,14 +33,14 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(vocabulary, monkeypatc
     monkeypatch.setattr(tokenizing, "CHUNKS_TOGETHER", 3)
     random, alphabet = Random(0), "".join(filter(None, ODD_TEXTS)) + " \n.,'ßÿ　" * 9
     texts = ["".join(random.choices(alphabet, k=random.randrange(30))) for _ in range(4000)]
-    definition = tokenizing.vocabulary_path(vocabulary).read_text(encoding="utf-8")
+    definition = tokenizing.vocabulary_path(vocabulary).read_bytes()
     assert encoded(["", ""], definition) == [[], []]
     assert encoded(texts, definition) == [token_ids(text, vocabulary) for text in texts]
 
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     model = models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])
-    assert encoded(["a a", ""], Tokenizer(model).to_str()) == [[2, 0], []]
+    assert encoded(["a a", ""], Tokenizer(model).to_str().encode()) == [[2, 0], []]
 
 
 def test_a_word_holds_its_selector_and_codes_lowest_first():
