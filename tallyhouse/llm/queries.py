@@ -7,15 +7,19 @@ digests, so that two runs are cheap to compare.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.alignment import align_tokens, spelled_groups
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.exact_dedup import follow_copies
+from tallyhouse.llm.harmonic import cut_snug_pieces, pack_by_class
+from tallyhouse.llm.link_counts import count_id_pairs, score_links
 from tallyhouse.llm.mixing import mix_sources, with_size_and_quality
 from tallyhouse.llm.packing import cut_pieces, pack_pieces
+from tallyhouse.llm.periodic_runs import find_periodic_runs, strongest_run
 from tallyhouse.llm.search import top_k
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import near_copy_groups
 from tallyhouse.llm.substrings import remove_repeated_spans
-from tallyhouse.llm.tables import read_table, table_path
+from tallyhouse.llm.tables import read_table, stage_tightly, table_path
 from tallyhouse.llm.token_counts import TokenLedger, count_tokens
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.toxicity import Chain, score_categories, train_chain
@@ -29,6 +33,7 @@ SHARDS, ROW_OVERHEAD_BYTES = 40, 16
 SHINGLE_WORDS, BIT_DISTANCE = 3, 2
 PACKING_VOCABULARY = "word_bpe_49k.json"
 EXPORT_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,3 +134,36 @@ def token_totals(
     ledger, docs = TokenLedger(spark, target), read_table(spark, folder, "documents")
     ledger.commit_snapshot(batch, count_tokens(docs, EXPORT_VOCABULARY))
     return ledger.totals()
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs, the strongest of them, and what is left once they collapse."""
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    docs = read_table(spark, folder, "documents")
+    aligned = stage_tightly(align_tokens(docs, EXPORT_VOCABULARY, PIECE_VOCABULARY))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest), count_id_pairs(aligned))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return scored.select("doc_id", *counts, "groups_sha256")
+
+
+def harmonic_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole corpus cut and laid out, class by class, in sequences of 1,024 tokens."""
+    pieces = cut_snug_pieces(read_table(spark, folder, "documents"), EXPORT_VOCABULARY)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pack_by_class(pieces.select("doc_id", "start", "length", digest, "doc_tokens"))

@@ -1,15 +1,16 @@
 """Reading corpus tables, pointing at single rows of them, and sizing their shuffles."""
 
 import math
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import carried
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.session import session_options
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import compacted, discard, stage
 
 LOCATOR = "struct<file: string, position: bigint>"
 
@@ -37,6 +38,12 @@ def settle(rows: DataFrame, *, result: bool = False) -> DataFrame:
         return stage(rows, result=result)
 
 
+def stage_tightly(rows: DataFrame) -> DataFrame:
+    """Stage rows of packed token ids, which Parquet's default codec would leave twice as large."""
+    with session_options(rows.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return stage(rows)
+
+
 def locator(rows: DataFrame) -> Column:
     """Where each row of Parquet files is stored. It tells even identical rows apart."""
     place = rows.metadataColumn("_metadata")
@@ -60,3 +67,24 @@ def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """Locatable rows, less those whose ``locator`` a staged table lists."""
     located = rows.select(carried(rows), locator(rows))
     return located.join(broadcast_if_small(dropped), "locator", "left_anti").select("row.*")
+
+
+def with_draws(rows: DataFrame, seed: int = 0) -> DataFrame:
+    """Stage carried rows with a random 64-bit ``draw`` each.
+
+    It is a hash of the seed and the row's values, and so the same however the input is split. Only
+    rows that are repeated are told apart by the order in which they came.
+    """
+    fields = rows.schema["row"].dataType.fields
+    hashable = [each for each in fields if not re.search("map<|variant", each.simpleString())]
+    draw = F.xxhash64(F.lit(seed), *(F.col("row")[each.name] for each in hashable))
+    staged = stage(rows.withColumns({"draw": draw, "arrival": F.monotonically_increasing_id()}))
+    repeats = staged.groupBy("draw").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeats = stage(compacted(repeats))
+    if repeats.isEmpty():
+        return staged.drop("arrival")
+    own = F.when(F.isnull("copies"), F.col("draw")).otherwise(F.xxhash64("draw", "arrival"))
+    marked = lookup(staged, repeats, ["draw"], spread_by=["arrival"])
+    parted = stage(marked.withColumn("draw", own).drop("arrival", "copies"))
+    discard(staged)
+    return parted

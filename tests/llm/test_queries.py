@@ -102,6 +102,12 @@ def test_shards_are_even_and_carry_each_text_digest(spark, folder, corpus):
         queries.exact_dedup,
         queries.token_export,
         queries.token_totals,
+        queries.source_mix,
+        queries.toxicity_scores,
+        queries.sequence_packing,
+        queries.simhash_dedup,
+        queries.tokenizer_alignment,
+        queries.harmonic_packing,
         corpus_pipeline.run,
     ],
 )
