@@ -9,7 +9,7 @@ slice the groups, and the difference of two neighbouring ranks is the range that
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -77,7 +77,7 @@ def spelled_groups() -> Column:
     def spell_groups(a_ids: pa.Array, b_ids: pa.Array, steps: pa.Array) -> pa.Array:
         rows = pa.record_batch([a_ids, b_ids, steps], names=ALIGNMENT)
         highest = max(from_binary_runs(ids, "<u4")[0].max(initial=0) for ids in (a_ids, b_ids))
-        numerals = _numerals(int(highest) + 1)
+        numerals = _numerals(1 << int(highest).bit_length())
         return pa.concat_arrays([_spell(chunk, numerals) for chunk in in_link_chunks([rows])])
 
     return spell_groups(*ALIGNMENT)
@@ -204,6 +204,7 @@ def _spell(rows: pa.RecordBatch, numerals: pa.Array) -> pa.Array:
     return pc.ascii_rtrim(binary_runs(content, ends[a_offsets + b_offsets]).view(pa.string()), ";")
 
 
+@lru_cache(maxsize=1)
 def _numerals(count: int) -> pa.Array:
     """Every id three times: inside a list, last on a group's A side, and last on its B side."""
     ids = pa.array(np.repeat(np.arange(count), 3)).cast(pa.string())

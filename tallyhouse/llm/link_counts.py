@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.alignment import ALIGNMENT, Links, in_link_chunks
 from tallyhouse.llm.arrays import Batches, offsets_of
 from tallyhouse.llm.columns import carried, with_results
-from tallyhouse.llm.tables import locatable, locator
+from tallyhouse.llm.tables import locatable, locator, small_batches
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import compacted, stage
 
@@ -51,7 +51,8 @@ def score_links(
     A row without tokens gets zeros. Rows with null or repeated ids are each scored on their own.
     Other columns stay, unless they are named like a result.
     """
-    counts = locatable(counts).select(_pair().alias("pair"), "links", "is_best")
+    with small_batches(aligned.sparkSession):
+        counts = locatable(counts).select(_pair().alias("pair"), "links", "is_best")
     is_frequent = _among_most_frequent(counts, broadcast_pairs)
     # A pair's worth holds its count, and in the lowest bit whether it is a best one.
     frequent = counts.where(is_frequent).selectExpr("pair", "2 * links + int(is_best)").toArrow()
@@ -65,7 +66,8 @@ def score_links(
 
     row = carried(aligned, [*ALIGNMENT, *_RESULTS])
     scored = aligned.select(row, frequent_links(*ALIGNMENT).alias("found"))
-    scored = stage(scored.select("row", "found.*"))
+    with small_batches(aligned.sparkSession):
+        scored = stage(scored.select("row", "found.*"))
     rest = (
         scored.select(locator(scored), F.explode("rare").alias("pair"))
         .join(counts.where(~is_frequent), "pair")

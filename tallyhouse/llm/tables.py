@@ -2,6 +2,7 @@
 
 import math
 import re
+from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,10 @@ LOCATOR = "struct<file: string, position: bigint>"
 
 _ROW_PRESERVING_STEPS = {"Project", "Filter", "SubqueryAlias"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,9 +43,15 @@ def settle(rows: DataFrame, *, result: bool = False) -> DataFrame:
         return stage(rows, result=result)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Move wide rows a few megabytes at a time; an executor holds several copies of each batch."""
+    return session_options(spark, _SMALL_BATCHES)
+
+
 def stage_tightly(rows: DataFrame) -> DataFrame:
     """Stage rows of packed token ids, which Parquet's default codec would leave twice as large."""
-    with session_options(rows.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+    codec = {"spark.sql.parquet.compression.codec": "zstd"}
+    with session_options(rows.sparkSession, codec), small_batches(rows.sparkSession):
         return stage(rows)
 
 
