@@ -45,7 +45,7 @@ def by_month(rows: DataFrame, table: Table, key: str, calendar: DataFrame) -> Da
 
 def sales_key_of(store: TableStore) -> str:
     """The key that the stored sales were last laid out by, which later writes keep to."""
-    labels = [write.label or "" for write in store.current_writes("fact_sales")]
+    labels = filter(None, store.labels("fact_sales"))
     keys = [key for label in labels for key in SALES_KEYS if label.startswith(key)]
     return keys[-1] if keys else LOOKUP_KEYS["fact_sales"]
 
@@ -72,15 +72,18 @@ def cluster_fact_tables(
     """Lay out the sales, survey and finance facts for fast reads, and list the resulting pieces.
 
     A fact that is already laid out by the same key from the same files is not written again, so a
-    stopped run does only what is left.
+    stopped run does only what is left. The target may be the source.
     """
     if sales_key not in SALES_KEYS:
         raise ValueError(f"The sales key must be one of {', '.join(SALES_KEYS)}.")
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
-    keys = {**LOOKUP_KEYS, "fact_sales": sales_key}
+    keys, calendar = {**LOOKUP_KEYS, "fact_sales": sales_key}, warehouse.fingerprint(["dim_date"])
 
     def lay_out(name: str) -> DataFrame:
-        label = f"{keys[name]}-{warehouse.fingerprint([name, 'dim_date'])}"
+        layout, last = f"{keys[name]}-{calendar}-", store.last_label(name) or ""
+        # In place, the files to lay out are those of the last layout, so they cannot be compared.
+        is_done = warehouse.is_stored_in(store, name) and last.startswith(layout)
+        label = last if is_done else layout + warehouse.fingerprint([name])
         rows = warehouse.as_found(name) if store.namespace() else warehouse[name]
         rows = by_month(rows, TABLES[name], keys[name], warehouse["dim_date"])
         stored = store.replace(name, rows, label=label, partition_by=MONTH)

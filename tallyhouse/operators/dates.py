@@ -15,6 +15,12 @@ def with_dates(sales: DataFrame, calendar: DataFrame, *roles: str) -> DataFrame:
     return sales
 
 
+def with_months(rows: DataFrame, calendar: DataFrame, date_key: str) -> DataFrame:
+    """Add the ``cal_year`` and ``cal_month`` of a date key; null where the calendar lacks it."""
+    days = broadcast_if_small(calendar.select(F.col("date_id").alias(date_key), *MONTH))
+    return rows.join(days, date_key, "left").select(*rows.columns, *MONTH)
+
+
 def with_lead_days(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``lead_days`` from order to delivery; null unless the calendar has both dates."""
     dated = with_dates(sales, calendar, "order", "delivery")

@@ -11,6 +11,7 @@ from tallyhouse.sources.scratch import compacted, stage
 
 FIXED_TABLE_BYTES = 10 * 1024 * 1024
 MAX_PIECES = 100_000
+SALT = "_salt"
 
 
 def piece_count(rows: DataFrame) -> int:
@@ -18,19 +19,19 @@ def piece_count(rows: DataFrame) -> int:
     return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast this table by itself, under the session's own threshold."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether a table that should not grow has stayed small enough to broadcast."""
-    return _estimated_bytes(table) <= FIXED_TABLE_BYTES
+    return estimated_bytes(table) <= FIXED_TABLE_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -58,7 +59,9 @@ def row_origin(rows: DataFrame) -> Column:
         return F.spark_partition_id()
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None, pieces: int) -> DataFrame:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], pieces: int, weight: str | None = None
+) -> DataFrame:
     """The keys that fill more than one piece, with how many ``_salts`` they fill.
 
     However large the data, there are fewer such keys than pieces, and under twice as many salts.
@@ -92,14 +95,28 @@ def lookup(
         return rows.join(table, keys, how)
 
     pieces = piece_count(rows)
-    hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, weight, pieces))
-    salts = F.coalesce("_salts", F.lit(1))
+    hot = hot_keys(rows if counted_in is None else counted_in, keys, pieces, weight)
+    salted, copied = with_salts(rows, table, keys, spread_by, hot, pieces)
+    return salted.join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def with_salts(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    hot: DataFrame,
+    pieces: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with one of their key's salts each, and the table with a row for every salt."""
+    hot, salts = F.broadcast(hot), F.coalesce("_salts", F.lit(1))
     has_key = all_of(map(F.isnotnull, keys))
     salt = F.pmod(F.hash(*spread_by), F.when(has_key, salts).otherwise(pieces))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copied = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return (
+        rows.join(hot, keys, "left").withColumn(SALT, salt).drop("_salts"),
+        table.join(hot, keys, "left").withColumn(SALT, every_salt).drop("_salts"),
+    )
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,14 +56,14 @@ def _current(store: TableStore, landed: Warehouse) -> Warehouse:
 
 
 def _sales_version(store: TableStore) -> str:
-    return str(store.current_writes("fact_sales")[-1].number)
+    return str(store.current_writes("fact_sales")[-1].version)
 
 
 def _stale_months(store: TableStore) -> list[tuple[int, ...]]:
     """The months in which sales were written since the mart was, told from their folders' names."""
     reflected = int(store.last_label(MART) or 0)
     writes = store.current_writes("fact_sales")
-    later = [write for write in writes if write.number > reflected]
+    later = [write for write in writes if write.version > reflected]
     if later == writes:
         # The whole fact was replaced, so a month may also have lost all its sales.
         later += store.current_writes(MART)

@@ -52,6 +52,14 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other options, which jobs that run beside it never see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in options.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -4,6 +4,9 @@ from copy import copy
 
 from pyspark.sql import SparkSession
 
+# How Spark names the folder of a partition whose value is null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Location:
     """A file or folder, resolved with the session's Hadoop configuration."""
@@ -25,7 +28,18 @@ class Location:
 
     def uri(self) -> str:
         """The whole address, with the scheme and host that the session would assume."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        return self.java_uri().toASCIIString()
+
+    def java_uri(self) -> object:
+        return self._files.makeQualified(self._path).toUri()
+
+    def address(self) -> str:
+        """The whole address without escapes, as Spark's readers, writers and SQL take it."""
+        return self._files.makeQualified(self._path).toString()
+
+    def sql(self) -> str:
+        escaped = self.address().replace("\\", r"\\").replace("'", r"\'")
+        return f"'{escaped}'"
 
     def children(self, pattern: str = "*") -> list[str]:
         """The paths inside this folder that match a pattern; none if it is absent."""

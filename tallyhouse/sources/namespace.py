@@ -1,7 +1,13 @@
-"""The warehouse tables under names in Spark's catalog, where other sessions can query them."""
+"""The warehouse tables under names in Spark's catalog, where other sessions can query them.
 
-import posixpath
-from collections.abc import Sequence
+A session remembers the files of an ordinary table, but asks the catalog for the partitions of a
+partitioned one in every query. So each stored folder is registered as a partition, under its month
+and the number of the write that made it. Sessions then see a later load without ``REFRESH TABLE``,
+and a filter on ``cal_year`` and ``cal_month`` lists and reads only that month's folders.
+"""
+
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
@@ -9,12 +15,16 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import DIM_DATE, FACTS, TABLES, WAREHOUSE_TABLES
-from tallyhouse.sources.files import Location
+from tallyhouse.schema import DIM_DATE, FACTS, MONTH, TABLES, WAREHOUSE_TABLES
+from tallyhouse.sources.files import NULL_FOLDER, Location
 
 AUDIT_COLUMNS = ("created_at", "modified_at")
+WRITE_NO = "write_no"
+
+# The values of a table's partition columns: its month, if it has one, and a write's number.
+Partition = tuple[int | None, ...]
 
-_COMMENT = "Published by tallyhouse"
+_COMMENT = "Published by tallyhouse, a partition for each stored folder"
 
 
 def audit_columns(table: str) -> tuple[str, ...]:
@@ -26,9 +36,14 @@ def audited_ddl(table: str) -> str:
     return ", ".join([TABLES[table].ddl, *(f"{n} timestamp_ntz" for n in audit_columns(table))])
 
 
+def month_columns(table: str) -> tuple[str, ...]:
+    """In the catalog, the facts that grow are split by month."""
+    return MONTH if TABLES[table] in FACTS and TABLES[table].grows else ()
+
+
 @dataclass(frozen=True)
 class Namespace:
-    """A catalog database of external tables, each of which points at a stored table's files."""
+    """A catalog database of views and external tables; dropping one never deletes a file."""
 
     spark: SparkSession
     name: str
@@ -41,12 +56,34 @@ class Namespace:
     def takes(table: str) -> bool:
         return TABLES.get(table) in WAREHOUSE_TABLES
 
-    def create(self) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name}")
+    def create(self, folder: str | None = None) -> None:
+        place = f" LOCATION {Location(self.spark, folder).sql()}" if folder else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name}{place}")
 
     def folder(self) -> str:
         """Where its tables are stored by default, and so the ``target`` of later loads."""
-        return self.spark.catalog.getDatabase(self.name).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+
+    def holds(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.name}.{name}")
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.name}.{name}")
+
+    def define_view(self, name: str, query: str) -> None:
+        """Create or change a view. ``CREATE OR REPLACE`` would leave it absent for a moment."""
+        verb = "ALTER" if self.holds(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name}.{name} AS {query}")
+
+    def define_table(
+        self, name: str, ddl: str, split_by: tuple[str, ...], folder: Location, comment: str
+    ) -> None:
+        """Create a Parquet table, if absent, with integer partition columns after its own."""
+        columns = ", ".join([ddl, *(f"{column} int" for column in split_by)])
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name}.{name} ({columns}) USING parquet"
+            f" PARTITIONED BY ({', '.join(split_by)}) LOCATION {folder.sql()} COMMENT '{comment}'"
+        )
 
     def stamped(self, table: str, rows: DataFrame, at: datetime | None = None) -> DataFrame:
         """Give the load time, by default the clock's, to the rows that have none yet."""
@@ -54,21 +91,66 @@ class Namespace:
         stamps = {n: F.coalesce(n, now) if n in rows.columns else now for n in audit_columns(table)}
         return rows.withColumns(stamps)
 
-    def point_at(self, table: str, folders: Sequence[str]) -> None:
-        """Make the files in these folders the table, in one step for its readers."""
-        root = posixpath.dirname(posixpath.commonprefix(folders))
-        inner = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
-        pattern = f"{unquote(Location(self.spark, root).uri())}/{{{inner}}}".replace("'", r"\'")
+    def point_at(self, table: str, root: Location, folders: Mapping[Partition, str]) -> None:
+        """Make these folders inside ``root`` the table's partitions, in one step for its readers.
+
+        Partitions are added and dropped only while they point at an empty folder. In between, a
+        single call to the catalog gives all of them their new locations.
+        """
+        name, split_by = f"{self.name}.{table}", (*month_columns(table), WRITE_NO)
+        nowhere = root / "empty"
+        self._make_room_for(table)
+        self.define_table(table, audited_ddl(table), split_by, nowhere, _COMMENT)
+
+        def clause(partition: Partition) -> str:
+            values = ("NULL" if value is None else value for value in partition)
+            return f"PARTITION ({', '.join(map('{}={}'.format, split_by, values))})"
+
+        if folders:
+            added = " ".join(f"{clause(each)} LOCATION {nowhere.sql()}" for each in folders)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+        locations = {partition: root / folder for partition, folder in folders.items()}
+        if emptied := self._relocate(name, split_by, locations, nowhere):
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(clause, emptied))}")
+        self.spark.catalog.refreshTable(name)
+        if not TABLES[table].grows:
+            # A size lets SQL broadcast the table. Sessions remember it, so one that grows has none.
+            self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+
+    def _relocate(
+        self,
+        name: str,
+        split_by: tuple[str, ...],
+        locations: Mapping[Partition, Location],
+        nowhere: Location,
+    ) -> list[Partition]:
+        """``SET LOCATION`` for all partitions at once, which SQL cannot say; lists the unwanted."""
+        state, jvm = self.spark._jsparkSession.sessionState(), self.spark._jvm
+        catalog, table = state.catalog(), state.sqlParser().parseTableIdentifier(name)
+        option = getattr(jvm, "scala.Option")
+        registered, moved, unwanted = catalog.listPartitions(table, option.empty()), [], []
+        for old in map(registered.toVector().apply, range(registered.size())):
+            spec, storage = old.spec(), old.storage()
+            values = dict(re.findall(r"(\w+) -> ([\w-]+)", spec.toString()))
+            partition = tuple(None if values[n] == NULL_FOLDER else int(values[n]) for n in split_by)
+            if partition not in locations:
+                unwanted.append(partition)
+            address = option.apply(locations.get(partition, nowhere).java_uri())
+            if not address.equals(storage.locationUri()):
+                formats = storage.inputFormat(), storage.outputFormat(), storage.serde()
+                storage = storage.copy(address, *formats, storage.compressed(), storage.properties())
+                times = old.createTime(), old.lastAccessTime()
+                moved.append(old.copy(spec, storage, old.parameters(), *times, option.empty()))
+        if moved:
+            catalog.alterPartitions(table, jvm.PythonUtils.toSeq(moved))
+        return unwanted
+
+    def _make_room_for(self, table: str) -> None:
+        if not self.holds(table):
+            return
         name = f"{self.name}.{table}"
-        if self.spark.catalog.tableExists(name):
-            earlier = self.spark.catalog.getTable(name)
-            if earlier.description == _COMMENT:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{pattern}'")
-                return
-            if earlier.tableType == "MANAGED":
-                raise ValueError(f"{name} is a managed table; replacing it would delete its files.")
+        earlier = self.spark.catalog.getTable(name)
+        if earlier.tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; replacing it would delete its files.")
+        if earlier.description != _COMMENT:
             self.spark.sql(f"DROP {'VIEW' if earlier.tableType == 'VIEW' else 'TABLE'} {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({audited_ddl(table)}) USING parquet"
-            f" OPTIONS (recursiveFileLookup true) LOCATION '{pattern}' COMMENT '{_COMMENT}'"
-        )

@@ -18,12 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallyhouse-scratch"
+    warehouse, master = spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master
+    if warehouse.startswith("file:") and not master.startswith("local"):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    return f"{warehouse.rstrip('/')}/tallyhouse-scratch"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder, inside the shared one, that nobody has used."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, inside: str | None = None) -> str:
+    """The path of a folder that nobody has used, by default inside the shared one."""
+    return f"{str(inside or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
 # The folders staged in each open scope, the innermost last.

@@ -5,20 +5,27 @@ Spark has put its ``_SUCCESS`` marker there. A table is its newest ``full`` fold
 ``add`` folders, with a ``swap`` folder standing in for the partitions that it holds. So a stopped
 job leaves the earlier contents readable, and a job may replace the table it is reading. A table has
 one writer at a time.
+
+A ``compact`` folder counts as a ``full`` one, and lists the earlier files that remain beside its own.
 """
 
+import json
 import logging
+import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.dates import with_months
 from tallyhouse.operators.frames import stack
-from tallyhouse.sources.files import Location, OwnFolder
-from tallyhouse.sources.namespace import Namespace
+from tallyhouse.schema import DIM_DATE, TABLES
+from tallyhouse.sources.files import NULL_FOLDER, Location, OwnFolder
+from tallyhouse.sources.namespace import Namespace, month_columns
 from tallyhouse.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -26,9 +33,10 @@ log = logging.getLogger(__name__)
 KEPT_VERSIONS_SETTING = "spark.tallyhouse.keptVersions"
 KEPT_VERSIONS = 3
 
-_FULL, _ADD, _SWAP = "full", "add", "swap"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADD}|{_SWAP})(?:-(.+))?")
-_NAMESPACE_FILE = "_namespace"
+_FULL, _ADD, _SWAP, _COMPACT = "full", "add", "swap", "compact"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADD}|{_SWAP}|{_COMPACT})(?:-(.+))?")
+_NAMESPACE_FILE, _INHERITED_FILE = "_namespace", "_inherited.json"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Write(NamedTuple):
@@ -39,6 +47,11 @@ class Write(NamedTuple):
     label: str | None
     path: str
 
+    @property
+    def version(self) -> int:
+        """The number of the last write up to this one that changed any row."""
+        return int(self.label) if self.kind == _COMPACT else self.number
+
 
 class TableStore:
     """The tables under one folder.
@@ -59,53 +72,64 @@ class TableStore:
         self._retired: dict[str, list[list[OwnFolder]]] = defaultdict(list)
 
     def current_writes(self, table: str) -> list[Write]:
-        """The finished writes since the table was last replaced, oldest first."""
+        """The finished writes since the table was last replaced or compacted, oldest first."""
         current = []
         for write in reversed(self._all_writes(table)):
             if (self._location(write.path) / "_SUCCESS").exists():
                 current.append(write)
-                if write.kind == _FULL:
+                if write.kind in (_FULL, _COMPACT):
                     break
         return current[::-1]
 
     def partitions(self, write: Write) -> set[str]:
-        """A write's partition folders, such as ``cal_year=2024/cal_month=1``."""
-        found, pattern = [], "*=*"
-        while deeper := self._location(write.path).children(pattern):
-            found, pattern = deeper, f"{pattern}/*=*"
-        return set(found)
+        """The partitions that a write has rows in, such as ``cal_year=2024/cal_month=1``."""
+        return {_partition_of(f) for path in self._paths_of(write) for f in self._leaves(path)} - {""}
 
     def is_partitioned(self, table: str) -> bool:
         current = self.current_writes(table)
         return bool(current) and all(self._location(w.path).children("*=*") for w in current)
 
+    def has_rows_outside_partitions(self, table: str) -> bool:
+        return any(self._location(w.path).children("*.parquet") for w in self.current_writes(table))
+
     def superseded(self, table: str) -> list[str]:
         """Folders that no longer hold any of the table, for a retention policy to expire."""
         current = self.current_writes(table)
-        needed = {*current[:1], *self._live_folders(current)}
+        live = [*(write.path for write in current[:1]), *self._live_paths(current)]
+        needed = {self._inside(table, path).split("/")[0] for path in live}
         earlier = [write for write in self._all_writes(table) if current and write < current[-1]]
-        return [write.path for write in earlier if write not in needed]
+        return [write.path for write in earlier if self._inside(table, write.path) not in needed]
 
     def exists(self, table: str) -> bool:
         return bool(self.current_writes(table))
 
+    def labels(self, table: str) -> list[str | None]:
+        """The labels of the writes since the table was last replaced, compacted ones included."""
+        labels = []
+        for write in self.current_writes(table):
+            labels += self._inherited(write)["labels"] if write.kind == _COMPACT else [write.label]
+        return labels
+
     def last_label(self, table: str) -> str | None:
-        current = self.current_writes(table)
-        return current[-1].label if current else None
+        return next(reversed(self.labels(table)), None)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now; the next writes do not change the returned rows."""
-        live = self._live_folders(self.current_writes(table))
-        if not live:
-            raise FileNotFoundError(f"There is no table {table} in {self.folder}.")
-
-        def scan(paths: Sequence[str], **options: str) -> DataFrame:
-            return self.spark.read.load(list(paths), "parquet", schema, **options)
-
-        # Spark finds partitions under one root at a time; plain additions share a scan.
-        plain = [w.path for w in list(live)[1:] if not self._location(w.path).children("*=*")]
-        scans = [scan(paths, basePath=w.path) for w, paths in live.items() if w.path not in plain]
-        return stack(scans + ([scan(plain)] if plain else []))
+        return stack(self.scans(table, schema))
+
+    def scans(self, table: str, schema: StructType | str | None = None) -> list[DataFrame]:
+        """The table's parts, three at most however many writes it has had."""
+        first, *later = paths = self._paths_or_fail(table)
+        split = {p: None for p in paths if _partition_of(p) or self._location(p).children("*=*")}
+        plain = [[path for path in some if path not in split] for some in ([first], later)]
+        # The numbered folders are no partitions, and Spark has to be told to look through them.
+        options = {"basePath": f"{self.folder}/{table}", "ignoreInvalidPartitionPaths": True}
+        groups = filter(None, [plain[0], list(split), plain[1]])
+        return [self.spark.read.load(group, "parquet", schema, **options) for group in groups]
+
+    def files(self, table: str) -> DataFrame:
+        """Each data ``file`` of the table, by its path in the table's folder, with its ``bytes``."""
+        return self._files_in(self._paths_or_fail(table))
 
     def replace(
         self,
@@ -136,10 +160,52 @@ class TableStore:
         self, table: str, rows: DataFrame, partition_by: Sequence[str], *, label: str | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others' files untouched."""
-        if any(self._location(w.path).children("*.parquet") for w in self.current_writes(table)):
+        if self.has_rows_outside_partitions(table):
             raise ValueError(f"{table} has rows outside any partition, which would stay as well.")
         self._write(table, rows, _SWAP, label, partition_by)
 
+    def replace_files(
+        self,
+        table: str,
+        files: Collection[str],
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        most_bytes: int,
+    ) -> bool:
+        """Let the same rows, arranged anew, stand in for some ``files`` of a partitioned table.
+
+        The others stay where they are. If a new file comes out too large, nothing changes and the
+        answer is False.
+        """
+        current = self.current_writes(table)
+        inherited = {"paths": list(self._paths_besides(table, files)), "labels": self.labels(table)}
+        path = self._claim(table, _COMPACT, str(current[-1].version))
+        rows.write.option(_MARK_SUCCESS, "false").partitionBy(*partition_by).parquet(path)
+        if not self._files_in([path]).where(F.col("bytes") > most_bytes).isEmpty():
+            self._own.pop(path).remove()
+            return False
+        if self.current_writes(table) != current:
+            raise RuntimeError(f"{table} was written to while its files were being merged.")
+        (self._location(path) / _INHERITED_FILE).write_text(json.dumps(inherited))
+        (self._location(path) / "_SUCCESS").write_text("")
+        self.show_in_catalog(table)
+        self._expire_own_versions(table)
+        return True
+
+    def show_in_catalog(self, table: str) -> None:
+        """Bring a published table's partitions level with its folders, as every write does."""
+        namespace = self.namespace() if Namespace.takes(table) else None
+        if not namespace:
+            return
+        folders = {}
+        for leaf in (leaf for path in self._paths_or_fail(table) for leaf in self._leaves(path)):
+            folder = self._inside(table, leaf)
+            month = [None if v == NULL_FOLDER else int(v) for v in re.findall("=([^/]+)", folder)]
+            # A write by month that had no rows has no folder of any month.
+            if len(month) == len(month_columns(table)):
+                folders[*month, int(folder.partition("-")[0])] = folder
+        namespace.point_at(table, self.root / table, folders)
+
     def namespace(self) -> Namespace | None:
         """The catalog namespace that follows the warehouse tables here, if they are published."""
         marker = self.root / _NAMESPACE_FILE
@@ -161,20 +227,25 @@ class TableStore:
         if label and label == self.last_label(table):
             log.info("%s already holds %s", table, label)
         else:
-            number = 1 + max((write.number for write in self._all_writes(table)), default=0)
-            path = f"{self.folder}/{table}/{number:08d}-{kind}" + (f"-{label}" if label else "")
-            self._own[path] = OwnFolder(self._location(path))
+            path = self._claim(table, kind, label)
             rows = namespace.stamped(table, rows) if namespace else rows
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.partitionBy(*partition_by).parquet(path)
+            if namespace and not partition_by and (partition_by := month_columns(table)):
+                calendar, day = self.read(DIM_DATE.name), TABLES[table].key_to(DIM_DATE.name)
+                rows = with_months(rows, calendar, day).hint("rebalance", *partition_by)
+            rows.write.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(path)
             log.info("Wrote %s", path)
         if namespace:
-            live = self._live_folders(self.current_writes(table))
-            namespace.point_at(table, [folder for folders in live.values() for folder in folders])
-        if path and kind != _ADD and number > 1:
+            self.show_in_catalog(table)
+        if path and kind != _ADD and len(self._all_writes(table)) > 1:
             self._expire_own_versions(table)
         return path
 
+    def _claim(self, table: str, kind: str, label: str | None) -> str:
+        number = 1 + max((write.number for write in self._all_writes(table)), default=0)
+        path = f"{self.folder}/{table}/{number:08d}-{kind}" + (f"-{label}" if label else "")
+        self._own[path] = OwnFolder(self._location(path))
+        return path
+
     def _expire_own_versions(self, table: str) -> None:
         retired = self._retired[table]
         if newly := [self._own.pop(path) for path in self.superseded(table) if path in self._own]:
@@ -183,18 +254,60 @@ class TableStore:
             for folder in retired.pop(0):
                 folder.remove()
 
-    def _live_folders(self, current: Sequence[Write]) -> dict[Write, list[str]]:
-        """Of each write, oldest first, the folders that no later one has taken the place of."""
-        live, swapped = {}, set()
+    def _paths_or_fail(self, table: str) -> list[str]:
+        if paths := self._live_paths(self.current_writes(table)):
+            return paths
+        raise FileNotFoundError(f"There is no table {table} in {self.folder}.")
+
+    def _live_paths(self, current: Sequence[Write]) -> list[str]:
+        """The folders and files, oldest first, that no later write has taken the place of."""
+        live, swapped = [], set()
         for write in reversed(current):
-            held = self.partitions(write) if swapped or write.kind == _SWAP else set()
-            if not held & swapped:
-                live[write] = [write.path]
-            elif held - swapped:
-                live[write] = [f"{write.path}/{name}" for name in sorted(held - swapped)]
+            for path in reversed(self._paths_of(write)):
+                leaves = self._leaves(path) if swapped else []
+                left = [leaf for leaf in leaves if _partition_of(leaf) not in swapped]
+                live += [path] if left == leaves else left[::-1]
             if write.kind == _SWAP:
-                swapped |= held
-        return dict(reversed(live.items()))
+                swapped |= self.partitions(write)
+        return live[::-1]
+
+    def _paths_besides(self, table: str, files: Collection[str]) -> Iterator[str]:
+        """What is left of the table without some files, as few paths in the table's folder."""
+        files, folders = set(files), set(map(posixpath.dirname, files))
+        touched = folders | {name.split("/")[0] for name in files}
+        pending = [self._inside(table, path) for path in self._paths_or_fail(table)]
+        for path in pending:
+            if path in folders:
+                names = (self.root / table / path).children("*.parquet")
+                pending += [f"{path}/{name}" for name in names]
+            elif path in touched:
+                leaves = self._leaves(f"{self.folder}/{table}/{path}")
+                pending += [self._inside(table, leaf) for leaf in leaves]
+            elif path not in files:
+                yield path
+
+    def _paths_of(self, write: Write) -> list[str]:
+        kept = self._inherited(write)["paths"] if write.kind == _COMPACT else []
+        return [*(f"{posixpath.dirname(write.path)}/{path}" for path in kept), write.path]
+
+    def _inherited(self, write: Write) -> dict[str, list]:
+        return json.loads((self._location(write.path) / _INHERITED_FILE).read_text())
+
+    def _leaves(self, path: str) -> list[str]:
+        """The innermost partition folders of a write; any other path stands for itself."""
+        found, pattern = [], "*=*"
+        while not _partition_of(path) and (deeper := self._location(path).children(pattern)):
+            found, pattern = deeper, f"{pattern}/*=*"
+        return [f"{path}/{name}" for name in sorted(found)] or [path]
+
+    def _files_in(self, paths: Sequence[str]) -> DataFrame:
+        listed = self.spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        name = F.regexp_extract("path", r"[^/]+(/[^/]+=[^/]+)*/[^/]+$", 0).alias("file")
+        tasks = self.spark.sparkContext.defaultParallelism
+        return listed.select(name, F.col("length").alias("bytes")).coalesce(tasks)
+
+    def _inside(self, table: str, path: str) -> str:
+        return path.removeprefix(f"{self.folder}/{table}/")
 
     def _location(self, path: str) -> Location:
         return self.root / path.removeprefix(f"{self.folder}/")
@@ -207,6 +320,12 @@ class TableStore:
         )
 
 
+def _partition_of(path: str) -> str:
+    """The partition that a folder or file of a write lies in; empty for the write's own folder."""
+    folder = posixpath.dirname(path) if path.endswith(".parquet") else path
+    return re.search(r"(/[^/]+=[^/]+)*$", folder)[0].lstrip("/")
+
+
 def open_store(spark: SparkSession, target: str | None) -> TableStore:
     """The store at ``target``. Without one, a job does a trial run into a new shared folder."""
     store = TableStore(spark, target or new_folder(spark, "trial"))

@@ -1,6 +1,9 @@
 """Read access to the warehouse's tables by name, wherever they are kept."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -9,8 +12,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
 from tallyhouse.schema import FACTS, MONTH, TABLES, WAREHOUSE_TABLES, Field, Table
+from tallyhouse.session import session_with
+from tallyhouse.sources.namespace import WRITE_NO, Namespace
+from tallyhouse.sources.releases import Production
 from tallyhouse.sources.store import TableStore
 
+CATALOG_PREFIX = "catalog:"
+
+# Only Spark's newer Parquet reader takes a count from the files' footers, and only when told to.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
+class Buckets(NamedTuple):
+    """A fact and one of its dimensions, stored in matching buckets of their key and a salt."""
+
+    facts: DataFrame
+    dimension: str
+    members: DataFrame
+
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Give rows the declared columns, order and types.
@@ -37,6 +59,7 @@ class Warehouse:
         self._read = read
         self._opened: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
+        self._with_months: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -64,7 +87,23 @@ class Warehouse:
 
     def in_months(self, name: str, months: Column) -> DataFrame:
         """At least the rows of a fact whose ``cal_year`` and ``cal_month`` pass a condition."""
-        return self[name]
+        rows = self[name]
+        if name not in self._with_months:
+            return rows
+        # Rows stored outside any month folder have no year there, and may be of any month.
+        return self._with_months[name].where(months | F.isnull("cal_year")).drop(*MONTH)
+
+    def in_buckets(self, name: str) -> Buckets | None:
+        """The bucketed form of a fact, if it has one."""
+        return None
+
+    def is_stored_in(self, store: TableStore, name: str) -> bool:
+        """Whether writing a table to that store would replace the one that is read here."""
+        return False
+
+    def for_counting(self) -> Callable[[str], list[DataFrame]]:
+        """A way to open a table as parts, each of which is as cheap to count as it can be."""
+        return lambda name: [self[name]]
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A text that is the same next time only if these tables are known to be unchanged."""
@@ -83,7 +122,6 @@ class FolderWarehouse(Warehouse):
         super().__init__(spark, self._read_declared)
         self._store = TableStore(spark, folder)
         self._fallback = fallback
-        self._with_months: dict[str, DataFrame] = {}
 
     def otherwise(self, fallback: Warehouse) -> Warehouse:
         """The same tables, and those of another warehouse for the ones that the folder lacks."""
@@ -101,21 +139,31 @@ class FolderWarehouse(Warehouse):
             return self[name]
         return rows.drop(*MONTH) if TABLES[name] in FACTS else rows
 
-    def in_months(self, name: str, months: Column) -> DataFrame:
-        rows = self[name]
-        if name not in self._with_months:
-            return rows
-        # Rows stored outside any month folder have no year there, and may be of any month.
-        return self._with_months[name].where(months | F.isnull("cal_year")).drop(*MONTH)
+    def is_stored_in(self, store: TableStore, name: str) -> bool:
+        if self._fallback and not self._landed(name) and not self._store.exists(name):
+            return self._fallback.is_stored_in(store, name)
+        return not self._landed(name) and self._store.root.uri() == store.root.uri()
+
+    def for_counting(self) -> Callable[[str], list[DataFrame]]:
+        store = TableStore(session_with(self.spark, _FOOTER_COUNTS), self._store.folder)
+
+        def parts(name: str) -> list[DataFrame]:
+            if landed := self._landed(name):
+                return [store.spark.read.schema(TABLES[name].ddl).parquet(landed)]
+            return store.scans(name, TABLES[name].ddl) if store.exists(name) else [self[name]]
+
+        return parts
 
     def fingerprint(self, names: Iterable[str]) -> str:
-        paths = []
+        paths, lacking = [], []
         for name in names:
             landed = self._landed(name)
-            paths += [landed] if landed else [w.path for w in self._store.current_writes(name)]
+            own = [landed] if landed else [w.path for w in self._store.current_writes(name)]
+            paths, lacking = paths + own, lacking + ([] if own else [name])
+        others = self._fallback.fingerprint(lacking) if self._fallback and lacking else ""
         files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
         digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        return files.agg(digest).first()[0] or "empty"
+        return (files.agg(digest).first()[0] or "empty") + others
 
     def _landed(self, name: str) -> str | None:
         file = f"{name}.parquet"
@@ -133,9 +181,42 @@ class FolderWarehouse(Warehouse):
         return self._with_months.setdefault(name, rows).drop(*MONTH)
 
 
+class CatalogWarehouse(Warehouse):
+    """Tables in Spark's catalog, of whose facts a job reads only the months that it filters on."""
+
+    def __init__(self, spark: SparkSession, table: Callable[[str], DataFrame]):
+        super().__init__(spark, self._read_declared)
+        self._table = table
+
+    @classmethod
+    def of(cls, spark: SparkSession, namespace: str) -> "CatalogWarehouse":
+        """A namespace's tables. Of a production, that is the release which is live right now."""
+        production = Production(spark, namespace)
+        if production.exists():
+            return cls(spark, partial(production.table, number=production.live()))
+        return cls(spark, Namespace(spark, namespace).table)
+
+    def as_found(self, name: str) -> DataFrame:
+        return self._table(name).drop(WRITE_NO, *(MONTH if TABLES[name] in FACTS else ()))
+
+    def is_stored_in(self, store: TableStore, name: str) -> bool:
+        folder = urlparse((store.root / name).uri()).path
+        return any(urlparse(file).path.startswith(f"{folder}/") for file in self[name].inputFiles())
+
+    def _read_declared(self, name: str) -> DataFrame:
+        rows, columns = self._table(name), TABLES[name].columns
+        if TABLES[name] in FACTS and set(MONTH) <= set(rows.columns):
+            self._with_months[name] = rows.select(*columns, *MONTH)
+        return rows.select(columns)
+
+
 Source = str | Warehouse
 
 
 def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
-    """Every job takes its ``source`` either as a folder or as a warehouse that is open already."""
-    return source if isinstance(source, Warehouse) else FolderWarehouse(spark, source)
+    """Every job takes its ``source`` as a folder, as ``catalog:<namespace>``, or open already."""
+    if isinstance(source, Warehouse):
+        return source
+    if str(source).startswith(CATALOG_PREFIX):
+        return CatalogWarehouse.of(spark, source.removeprefix(CATALOG_PREFIX))
+    return FolderWarehouse(spark, source)

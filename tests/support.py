@@ -123,3 +123,31 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def metrics_of(result: DataFrame, metric: str, step_name: str = "") -> list[int]:
+    """Run a query, and give a metric of every step of its plan that has it and that name."""
+
+    def walk(step) -> Iterator[int]:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            step = step.executedPlan()
+        if step.nodeName().endswith("QueryStage"):
+            step = step.plan()
+        if step.nodeName().startswith(step_name) and step.metrics().contains(metric):
+            yield step.metrics().apply(metric).value()
+        for index in range(step.children().size()):
+            yield from walk(step.children().apply(index))
+
+    fresh = result.select("*")
+    fresh.collect()
+    return list(walk(fresh._jdf.queryExecution().executedPlan()))
+
+
+class Scanned(NamedTuple):
+    files: int
+    rows: int
+
+
+def scanned(result: DataFrame) -> Scanned:
+    """How many files a query opens, and how many rows it reads from them."""
+    return Scanned(*(sum(metrics_of(result, n, "Scan")) for n in ("numFiles", "numOutputRows")))

@@ -112,6 +112,23 @@ def test_clustering_finishes_a_stopped_run_and_redoes_only_what_changed(spark, l
     assert writes() == [2, 2, 1]
 
 
+def test_a_layout_in_place_is_redone_only_after_new_rows_or_a_new_calendar(spark, landing, store):
+    landed = open_warehouse(spark, landing.put(fact_sales=[sale()], fact_survey=[dated()]))
+    facts = ("fact_sales", "fact_survey", "fact_finance")
+    for name in ("dim_date", *facts):
+        store.replace(name, landed[name])
+
+    def lay_out() -> list[int]:
+        assert cluster_fact_tables(spark, store.folder, store.folder).count() == 2
+        return [store.current_writes(name)[-1].number for name in facts]
+
+    assert lay_out() == lay_out() == [2, 2, 2]
+    store.append("fact_sales", landed["fact_sales"])
+    assert lay_out() == [4, 2, 2]
+    store.replace("dim_date", landed["dim_date"])
+    assert lay_out() == [5, 3, 3]
+
+
 def test_reports_prune_months_without_losing_rows(spark, landing, store):
     sales = [sale("2023-01-10", 1), sale("2024-01-10", 2), sale("2024-12-10", 4)]
     whole = open_warehouse(spark, landing.path)
