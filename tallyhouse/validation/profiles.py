@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
-from tallyhouse.functions.ratios import percent
+from tallyhouse.functions.ratios import or_zero, percent
 from tallyhouse.operators.frames import stack, sums_of
 from tallyhouse.operators.star import Star
 from tallyhouse.schema import MONTH, WAREHOUSE_TABLES
@@ -27,12 +27,20 @@ ALL_TABLES = tuple(table.name for table in WAREHOUSE_TABLES)
 def profile_row_counts(
     spark: SparkSession, source: Source, *, tables: Iterable[str] = ALL_TABLES
 ) -> DataFrame:
-    """The number of rows in every warehouse table."""
-    warehouse = open_warehouse(spark, source)
-    numbers = {name: number for number, name in enumerate(tables)}
-    rows = run_concurrently(spark, lambda t: warehouse[t].selectExpr(f"{numbers[t]} n"), numbers)
-    counts = stack(rows).selectExpr([f"count_if(n = {n}) {name}" for name, n in numbers.items()])
-    return counts.unpivot([], list(numbers), "table_name", "row_count")
+    """The number of rows in every warehouse table, from the footers of its files.
+
+    Each count is a subquery, as Spark prepares and runs those side by side.
+    """
+    parts_of = open_warehouse(spark, source).for_counting()
+
+    def counted(name: str) -> Column:
+        counts = (part.selectExpr("count(*)").scalar() for part in parts_of(name))
+        return F.named_struct(
+            F.lit("table_name"), F.lit(name), F.lit("row_count"), sum(map(or_zero, counts))
+        )
+
+    lines = F.array(run_concurrently(spark, counted, dict.fromkeys(tables))).alias("lines")
+    return spark.range(1, numPartitions=1).select(lines).select(F.inline("lines"))
 
 
 def profile_calendar(spark: SparkSession, source: Source) -> DataFrame:

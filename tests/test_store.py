@@ -11,8 +11,9 @@ from tallyhouse import TableStore, Warehouse, open_warehouse
 from tallyhouse.reports.sales import report_monthly_sales
 from tallyhouse.sources.scratch import discard, shared_folder, stage, staging_scope
 from tallyhouse.sources.store import open_store
+from tallyhouse.validation.profiles import profile_row_counts
 from tests.rows import sale
-from tests.support import values
+from tests.support import plan_of, values
 
 
 def test_a_table_is_its_last_replacement_and_the_appends_since(spark, store):
@@ -104,6 +105,33 @@ def test_without_a_checkpoint_folder_any_session_stages_in_its_warehouse(master)
     assert shared_folder(session) == "hdfs:///dw/tallyhouse-scratch"
 
 
+def test_a_cluster_never_stages_on_a_single_machine():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/dw"})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
+def test_rows_are_counted_from_the_footers_of_landed_and_stored_tables(spark, landing, store):
+    source = landing.put(fact_sales=[sale(), sale("2025-02-02")], dim_status=[{}] * 5)
+    landing.put_file("dim_status", "second", [{}] * 2)
+    sales = open_warehouse(spark, source)["fact_sales"]
+    store.replace("fact_sales", sales, partition_by=["sale_date_id"])
+    store.append("fact_sales", sales.limit(1))
+    store.replace("fact_web", sales.limit(0), partition_by=["sale_date_id"])
+
+    landed = profile_row_counts(spark, source)
+    stored = profile_row_counts(spark, store.folder, tables=["fact_sales", "fact_web"])
+    assert dict(landed.collect()) == {
+        **dict.fromkeys(["dim_product", "dim_customer", "dim_branch", "dim_employee"], 3),
+        **dict.fromkeys(["fact_finance", "fact_survey", "fact_web"], 0),
+        **{"dim_date": 1067, "dim_channel": 3, "dim_status": 7, "fact_sales": 2},
+    }
+    assert dict(stored.collect()) == {"fact_sales": 3, "fact_web": 0}
+    for plan in map(plan_of, (landed, stored)):
+        assert plan.count("PushedAggregation: [COUNT(*)]") == plan.count("Scan parquet") > 2
+
+
 def test_reports_run_on_catalog_tables_too(spark, landing):
     open_warehouse(spark, landing.put(fact_sales=[sale()])).create_views()
     report = report_monthly_sales(spark, Warehouse(spark, spark.table))
