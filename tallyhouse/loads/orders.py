@@ -16,6 +16,7 @@ from tallyhouse.operators.constraints import Screened, screen_rows
 from tallyhouse.operators.dates import with_date_key, with_date_keys
 from tallyhouse.operators.frames import among, local_rows, side_by_side
 from tallyhouse.operators.joins import broadcast_if_small, lookup, with_true_size
+from tallyhouse.operators.membership import keys_held
 from tallyhouse.operators.messages import latest_per_order
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schema import FACT_SALES, MONEY, MONTH, ORDER_FEED
@@ -73,6 +74,9 @@ def store_sales_if_absent(store: TableStore, landed: Warehouse) -> None:
     if not store.exists("fact_sales"):
         sales = _laid_out(landed.conformed("fact_sales"), store, landed)
         store.replace("fact_sales", sales, partition_by=MONTH)
+    else:
+        # The last run may have stopped between a write and telling the catalog of it.
+        store.show_in_catalog("fact_sales")
 
 
 def _laid_out(sales: DataFrame, store: TableStore, landed: Warehouse) -> DataFrame:
@@ -107,17 +111,12 @@ def append_new_orders(spark: SparkSession, source: Source, target: str | None =
 
 
 def _new_orders(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first message, by month and then id, of each order that is not stored.
-
-    The fact is probed for the feed's orders and not the other way about, so a small feed is
-    broadcast and the fact is not shuffled.
-    """
-    offered, held = (rows.select("order_number").distinct() for rows in (messages, stored))
+    """The first message, by month and then id, of each order that is not stored."""
     return (
         messages.groupBy("order_number")
         .agg(F.min(F.struct("batch_month", "message_id", *_SALE_COLUMNS[1:])).alias("first"))
         .select("order_number", "first.*")
-        .join(held.join(offered, "order_number", "left_semi"), "order_number", "left_anti")
+        .join(keys_held(stored, messages, "order_number"), "order_number", "left_anti")
     )
 
 
@@ -144,7 +143,7 @@ def _commit_batches(store: TableStore, landed: Warehouse, orders: DataFrame, las
 
 
 def _batch_report(store: TableStore, feed: DataFrame, held: int) -> DataFrame:
-    labels = (_BATCH_LABEL.fullmatch(w.label or "") for w in store.current_writes("fact_sales"))
+    labels = (_BATCH_LABEL.fullmatch(label or "") for label in store.labels("fact_sales"))
     committed = [(date.fromisoformat(m[1]), int(m[2]), int(m[3])) for m in labels if m]
     batches = (
         local_rows(store.spark, committed, "batch_month date, first bigint, last bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import Ratio
 from tallyhouse.operators.frames import all_of, named, sums_of
-from tallyhouse.operators.joins import lookup, row_origin
+from tallyhouse.operators.joins import SALT, lookup, row_origin
 from tallyhouse.schema import DIMENSIONS, FACTS, MONTH, TABLES, Table
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
@@ -82,7 +82,8 @@ class Star:
     link to that dimension. Rows whose key is missing from a joined dimension are left out, or with
     ``keep_unmatched`` get null attributes. The calendar is joined on a sale's own date.
 
-    Of a fact that is stored by month, only the filtered months are read.
+    Of a fact that is stored by month, only the filtered months are read. One that is stored in
+    buckets meets the dimension that shares them without a shuffle.
     """
 
     def __init__(
@@ -103,6 +104,8 @@ class Star:
 
         months = {name: where[name] for name in MONTH if name in self._filters}
         rows = self.warehouse.in_months(table, passes(months)) if months else self.warehouse[table]
+        self._buckets = self.warehouse.in_buckets(table)
+        rows = self._buckets.facts if self._buckets else rows
         own = {n: where[n] for n in self._table.columns if n in where and n not in self._filters}
         self._scanned = self._rows = rows.where(passes(own)) if own else rows
 
@@ -166,14 +169,16 @@ class Star:
         dimension = DIMENSION_OF.get(attribute)
         return dimension if dimension and self._table.key_to(dimension.name) else None
 
-    def _link(self, dimension: Table, wanted: Sequence[str]) -> _Link:
+    def _link(self, dimension: Table, wanted: Sequence[str], in_buckets: bool = False) -> _Link:
         key, found = self._table.key_to(dimension.name), found_in(dimension.name)
         filters = {n: value for n, value in self._filters.items() if DIMENSION_OF[n] is dimension}
         attributes = [name for name in wanted if DIMENSION_OF.get(name) is dimension]
-        members = self.warehouse[dimension.name].withColumn(found, F.lit(True))
+        members = self._buckets.members if in_buckets else self.warehouse[dimension.name]
+        members = members.withColumn(found, F.lit(True))
         if filters:
             members = members.where(passes(filters))
         carried = [name for name in attributes if name not in (dimension.id_column, found)]
+        carried += [SALT] if in_buckets else []
         members = members.selectExpr(f"{dimension.id_column} AS {key}", found, *carried)
         how = "left" if self._keep_unmatched and not filters else "inner"
         is_small = self.warehouse.is_small(dimension.name)
@@ -186,6 +191,12 @@ class Star:
         if unrelated:
             raise ValueError(f"{self._table.name} cannot be grouped by {unrelated}.")
         needed = dict.fromkeys(map(self._dimension_with, [*self._filters, *wanted]))
+        if self._buckets and SALT in rows.columns:
+            if (paired := TABLES[self._buckets.dimension]) in needed:
+                del needed[paired]
+                link = self._link(paired, wanted, in_buckets=True)
+                rows = link.show_own_key(rows.join(link.members, [link.key, SALT], link.how))
+            rows = rows.drop(SALT)
         links = [self._link(dimension, wanted) for dimension in needed if dimension]
         for link in links:
             if link.is_small:
