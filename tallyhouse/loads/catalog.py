@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
+from tallyhouse.loads.layout import LOOKUP_KEYS, by_month
+from tallyhouse.measures.routines import define_routines
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.reports.views import LASTING_VIEWS
-from tallyhouse.schema import MONEY_TOTAL, WAREHOUSE_TABLES
+from tallyhouse.schema import MONEY_TOTAL, WAREHOUSE_TABLES, Table
 from tallyhouse.session import run_concurrently
-from tallyhouse.settings import DEFAULTS
-from tallyhouse.sources.namespace import AUDIT_COLUMNS, Namespace
+from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.namespace import AUDIT_COLUMNS, Namespace, month_columns
+from tallyhouse.sources.releases import Production
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import open_store
 from tallyhouse.sources.warehouse import Source, open_warehouse
 
@@ -21,6 +25,29 @@ LISTING_SCHEMA = (
     f" modified_rows bigint, net_sales {MONEY_TOTAL}"
 )
 
+# A call of every published routine and measure, as a SQL user would write it.
+_ALL_CALLS = """
+    WITH months AS (
+        SELECT coalesce(left(string(calendar_date), 7), 'undated') AS item,
+               sum({0}.net_sales(unit_price, unit_discount, quantity)) AS net_sales,
+               sum({0}.cogs(unit_cost, quantity)) AS cogs
+        FROM {0}.fact_sales LEFT JOIN {0}.dim_date ON date_id = sale_date_id
+        GROUP BY 1
+    ), measures AS (
+        SELECT *, {0}.sales_attainment(net_sales) AS sales_attainment,
+               {0}.gross_profit(net_sales, cogs) AS gross_profit,
+               {0}.margin(net_sales, cogs) AS margin,
+               CAST({0}.margin_met(net_sales, cogs) AS decimal(38,2)) AS margin_met
+        FROM months
+    )
+    SELECT object_name, item, exact_value, ratio_value
+    FROM measures LATERAL VIEW stack(6,
+        'net_sales', net_sales, NULL, 'cogs', cogs, NULL, 'gross_profit', gross_profit, NULL,
+        'margin_met', margin_met, NULL, 'margin', NULL, margin,
+        'sales_attainment', NULL, sales_attainment) lines AS object_name, exact_value, ratio_value
+    UNION ALL SELECT 'row_counts', table_name, row_count, NULL FROM {0}.row_counts
+    UNION ALL SELECT 'scorecard', kpi, NULL, kpi_value FROM {0}.scorecard"""
+
 
 def publish_warehouse_catalog(
     spark: SparkSession,
@@ -33,21 +60,13 @@ def publish_warehouse_catalog(
     """Publish the eleven tables, stamped with the load time, and both views under a namespace.
 
     The files go to ``target``, by default the namespace's own folder. Any later load into that
-    folder stamps the rows it inserts and brings the catalog up to date; as with every Parquet
-    table, a session that has read one before runs ``REFRESH TABLE`` to see that. Returns each
+    folder stamps the rows it inserts and brings the catalog up to date, also for sessions that are
+    open already. The large facts are partitioned by ``cal_year`` and ``cal_month``. Returns each
     object's rows and net sales as a second session finds them.
     """
-    warehouse, published = open_warehouse(spark, source), Namespace(spark, namespace)
-    published.create()
-    store = open_store(spark, target or published.folder())
-    store.publish_in(published)
-
-    tables = [table.name for table in WAREHOUSE_TABLES]
-    run_concurrently(
-        spark, lambda t: store.replace(t, published.stamped(t, warehouse[t], loaded_at)), tables
-    )
+    published = publish_tables(spark, source, target, namespace, loaded_at)
     for name, query in LASTING_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query.format(namespace)}")
+        published.define_view(name, query.format(namespace))
 
     visitor = spark.newSession()
 
@@ -67,5 +86,47 @@ def publish_warehouse_catalog(
             F.sum("net_sales" if is_view else net),
         ).first()
 
-    listing = run_concurrently(spark, describe, [*tables, *LASTING_VIEWS])
-    return local_rows(spark, listing, LISTING_SCHEMA)
+    names = [*(table.name for table in WAREHOUSE_TABLES), *LASTING_VIEWS]
+    return local_rows(spark, run_concurrently(spark, describe, names), LISTING_SCHEMA)
+
+
+def publish_sql_measures(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    namespace: str = "tallyhouse_measures",
+) -> DataFrame:
+    """Publish the eleven tables with routines and measures that SQL users call by name.
+
+    The routines are ``row_counts`` and ``scorecard``, as of ``settings.as_of``. The measures are
+    ``net_sales``, ``cogs``, ``sales_attainment``, ``gross_profit``, ``margin`` and ``margin_met``.
+    All follow later loads. Spark keeps a function that a session has called, so that session needs
+    ``REFRESH FUNCTION`` once the budget or the margin target changes. Returns what a second session
+    gets from both routines, and from each measure per month.
+    """
+    loaded_at = datetime.combine(settings.as_of, time())
+    define_routines(publish_tables(spark, source, target, namespace, loaded_at), settings)
+    return stage(spark.newSession().sql(_ALL_CALLS.format(namespace)), read_with=spark)
+
+
+def publish_tables(
+    spark: SparkSession, source: Source, target: str | None, namespace: str, loaded_at: datetime
+) -> Namespace:
+    """Store the source's tables in a folder that a namespace follows from then on."""
+    warehouse, published = open_warehouse(spark, source), Namespace(spark, namespace)
+    if Production(spark, namespace).exists():
+        raise ValueError(f"{namespace} shows releases, which only an offer may change.")
+    published.create()
+    store = open_store(spark, target or published.folder())
+    store.publish_in(published)
+
+    def publish(table: Table) -> None:
+        rows = published.stamped(table.name, warehouse[table.name], loaded_at)
+        if table.name in LOOKUP_KEYS:
+            rows = by_month(rows, table, LOOKUP_KEYS[table.name], warehouse["dim_date"])
+        store.replace(table.name, rows, partition_by=month_columns(table.name))
+
+    run_concurrently(spark, publish, WAREHOUSE_TABLES)
+    return published

@@ -26,7 +26,7 @@ from tallyhouse.operators.dates import a_year_later, with_lead_days
 from tallyhouse.operators.frames import named, side_by_side, stack, sums_of
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.star import DIMENSION_OF, Filters, Star, found_in, passes, require_known
-from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.settings import DEFAULTS, Settings, Targets
 from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
 
 _LATEST_QUARTER = {"cal_year": 2025, "cal_quarter": 3}
@@ -45,6 +45,29 @@ DASHBOARD_SLICES: Mapping[str, Filters] = {
 }
 
 
+def scorecard_lines(targets: Targets) -> list[tuple[str, str, float, str]]:
+    """Each line's name, the measure that it shows, its target in percent and its tables."""
+    return [
+        ("sales", "sales_attainment", 100, "fact_sales"),
+        ("margin", "margin_met", 100, "fact_sales"),
+        ("ticket", "ticket_growth", targets.ticket_growth_pct, "fact_sales, dim_date"),
+        ("on_time", "on_time_share", targets.on_time_pct, "fact_sales, dim_date"),
+        ("ebitda", "ebitda_attainment", 100, "fact_finance"),
+        ("expenses", "expense_attainment", 100, "fact_finance"),
+        ("roi", "roi_attainment", 100, "fact_finance, dim_branch"),
+        ("nps", "nps_attainment", 100, "fact_survey"),
+        ("retention", "retention", targets.retention_pct, "fact_sales, dim_date"),
+        ("satisfaction", "satisfaction_attainment", 100, "fact_survey"),
+        ("ltv", "ltv_growth", targets.ltv_growth_pct, "fact_sales, dim_date"),
+        ("conversion", "conversion_attainment", 100, "fact_web"),
+        ("traffic", "traffic_growth", targets.traffic_growth_pct, "fact_web, dim_date"),
+        ("marketing", "marketing_attainment", 100, "fact_web"),
+        ("area", "area_attainment", 100, "fact_sales, dim_branch"),
+        ("turnover", "turnover_attainment", 100, "fact_sales"),
+        ("productivity", "productivity_attainment", 100, "fact_sales, dim_employee"),
+    ]
+
+
 def kpi_scorecard(
     spark: SparkSession,
     source: Source,
@@ -94,25 +117,6 @@ def kpi_scorecard(
         "on_time_share": Ratio("on_time_orders", "orders").value_or_zero,
         "retention": Ratio("last_year_buyers", "buyers").value_or_zero,
     }
-    lines = [
-        ("sales", "sales_attainment", 100, "fact_sales"),
-        ("margin", "margin_met", 100, "fact_sales"),
-        ("ticket", "ticket_growth", targets.ticket_growth_pct, "fact_sales, dim_date"),
-        ("on_time", "on_time_share", targets.on_time_pct, "fact_sales, dim_date"),
-        ("ebitda", "ebitda_attainment", 100, "fact_finance"),
-        ("expenses", "expense_attainment", 100, "fact_finance"),
-        ("roi", "roi_attainment", 100, "fact_finance, dim_branch"),
-        ("nps", "nps_attainment", 100, "fact_survey"),
-        ("retention", "retention", targets.retention_pct, "fact_sales, dim_date"),
-        ("satisfaction", "satisfaction_attainment", 100, "fact_survey"),
-        ("ltv", "ltv_growth", targets.ltv_growth_pct, "fact_sales, dim_date"),
-        ("conversion", "conversion_attainment", 100, "fact_web"),
-        ("traffic", "traffic_growth", targets.traffic_growth_pct, "fact_web, dim_date"),
-        ("marketing", "marketing_attainment", 100, "fact_web"),
-        ("area", "area_attainment", 100, "fact_sales, dim_branch"),
-        ("turnover", "turnover_attainment", 100, "fact_sales"),
-        ("productivity", "productivity_attainment", 100, "fact_sales, dim_employee"),
-    ]
     rows = [
         F.struct(
             F.lit(kpi).alias("kpi"),
@@ -120,7 +124,7 @@ def kpi_scorecard(
             F.lit(target_pct / 100).alias("kpi_target"),
             F.lit(tables).alias("kpi_source"),
         )
-        for kpi, measure, target_pct, tables in lines
+        for kpi, measure, target_pct, tables in scorecard_lines(targets)
     ]
     return figures.select(F.inline(F.array(*rows)))
 
