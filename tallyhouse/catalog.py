@@ -1,20 +1,33 @@
-"""Every job that runs on a source folder, by name, and the SQL that defines what each returns."""
+"""Every job by name, the order in which its rows are shown, and the SQL that defines what each returns."""
 
 from collections.abc import Callable
 from pathlib import Path
 from string import Template
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics import branches, customers, estimates, products
 from tallyhouse.kpis import KPI_REPORTS
-from tallyhouse.loads import catalog, dimensions, facts, layout, orders, publish, refresh
+from tallyhouse.loads import (
+    buckets,
+    catalog,
+    compaction,
+    dimensions,
+    extract,
+    facts,
+    layout,
+    lookups,
+    orders,
+    publish,
+    refresh,
+)
 from tallyhouse.measures import branches as branch_measures
 from tallyhouse.measures import experience, scorecard, targets
 from tallyhouse.measures import products as product_measures
 from tallyhouse.measures import sales as sales_measures
 from tallyhouse.models import delivery, forecast, retention
-from tallyhouse.plans import acceptance, deploy, release, reporting, update
+from tallyhouse.plans import acceptance, deploy, promotion, release, reporting, update
 from tallyhouse.reports import sales as sales_reports
 from tallyhouse.reports import views
 from tallyhouse.streaming import budget, quality, responses
@@ -44,10 +57,25 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         facts.load_finance_fact,
         facts.load_web_fact,
         layout.cluster_fact_tables,
+        lookups.index_sales_lookups,
+        buckets.bucket_sales_fact,
+        extract.extract_test_warehouse,
         catalog.publish_warehouse_catalog,
+        catalog.publish_sql_measures,
         publish.database_round_trip,
         publish.rehearse_round_trip,
     ),
+    "Stored sales": (
+        compaction.compact_sales_fact,
+        lookups.look_up_sales,
+        lookups.list_sales_blocks,
+    ),
+    "Releases": (
+        promotion.adopt_release,
+        promotion.offer_release,
+        promotion.refresh_release,
+        promotion.roll_back_release,
+    ),
     "Streams": (
         order_stream.stream_order_upsert,
         budget.stream_sales_vs_budget,
@@ -109,6 +137,30 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in SECTIONS.values() for job in jobs}
 
+# The reports that are read as rankings, each with the columns whose greatest values come first.
+RANKED_BY = {
+    "kpi_product_satisfaction": ["mean_score"],
+    "profile_row_counts": ["row_count"],
+    "profile_dimension_mix": ["members"],
+    "profile_sales_by_category": ["net_sales"],
+    "profile_sales_by_channel": ["net_sales"],
+    "profile_sales_by_status": ["sale_count"],
+    "profile_finance_by_branch": ["mean_sales"],
+    "profile_survey_scores": ["overall_score", "surveys"],
+    "profile_survey_by_branch": ["mean_overall"],
+    "profile_conversion_spread": ["mean_pct"],
+    "report_category_mix": ["sale_count"],
+    "report_channel_mix": ["sale_count"],
+    "report_branch_activity": ["sale_count"],
+    "report_top_customers": ["gross_sales"],
+    "report_top_products": ["sale_count"],
+}
+
+
+def in_display_order(name: str, result: DataFrame) -> DataFrame:
+    """A job's rows as a person reads them: rankings from the top, the rest by leading columns."""
+    return result.orderBy(*map(F.desc_nulls_last, RANKED_BY.get(name, ())), *result.columns)
+
 
 def sql_definition(name: str) -> str | None:
     """What a job returns with its default arguments, as DuckDB SQL over the source's tables.

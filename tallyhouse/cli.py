@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import JOBS, Job
+from tallyhouse.catalog import JOBS, Job, in_display_order
+from tallyhouse.loads.buckets import BUCKET_KEYS
 from tallyhouse.loads.layout import SALES_KEYS
 from tallyhouse.session import build_session
 from tallyhouse.settings import DEFAULTS, Settings, Targets
@@ -23,8 +24,8 @@ EXIT_BLOCKED = 1
 
 # Options that are handed to a job as they are, if it has a parameter of that name.
 JOB_OPTIONS = {
-    "source": {"required": True, "help": "folder of landed or stored tables"},
-    "release": {"required": True, "help": "folder of the tables to compare with the source"},
+    "source": {"help": "folder of landed or stored tables, or catalog:<namespace>"},
+    "release": {"help": "folder of the tables to compare with the source"},
     "grains": {"type": json.loads, "help": 'JSON, such as {"year": ["cal_year"]}'},
     "where": {"type": json.loads, "help": 'JSON, such as {"segment": ["A", "B"]}'},
     "slices": {"type": json.loads, "help": "JSON, from each slice's name to its filters"},
@@ -36,6 +37,15 @@ JOB_OPTIONS = {
     "store_channel": {"help": "name of the store channel"},
     "channel_id": {"type": int, "help": "the channel that the events belong to"},
     "namespace": {"help": "catalog database to publish in"},
+    "waive": {"nargs": "+", "help": "checks that have no say in the verdict"},
+    "accept_warnings": {"action": "store_true", "help": "promote on the verdict REVIEW too"},
+    "keys": {"nargs": "+", "help": "columns that look-ups will name"},
+    "blocks": {"type": int, "help": "how many blocks to store the sales in"},
+    "bucket_key": {"choices": BUCKET_KEYS, "help": "key of the dimension to share buckets with"},
+    "buckets": {"type": int, "help": "how many buckets to store both tables in"},
+    "file_bytes": {"type": int, "help": "size to merge small files to"},
+    "scale": {"type": float, "help": "share of the orders and responses to keep"},
+    "seed": {"type": int, "help": "decides which are kept"},
     "loaded_at": {"type": datetime.fromisoformat, "help": "load time to stamp the rows with"},
 }
 
@@ -64,9 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     result = job(spark, **passed)
     if target and "target" not in parameters:
         result = TableStore(spark, target).replace(f"reports/{job.__name__}", result)
-    # Jobs leave their rows unsorted unless they list the top ones; only those shown need an order.
-    shown = result if "top" in parameters else result.orderBy(result.columns)
-    shown.show(options["show"], truncate=False)
+    in_display_order(job.__name__, result).show(options["show"], truncate=False)
     return EXIT_BLOCKED if _is_blocked(result) else 0
 
 
@@ -93,7 +101,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     for name, option in JOB_OPTIONS.items():
         if name in parameters:
-            add(f"--{name.replace('_', '-')}", **option)
+            is_required = parameters[name].default is inspect.Parameter.empty
+            add(f"--{name.replace('_', '-')}", required=is_required, **option)
     add("--target", help="folder to store the tables in")
     if "settings" in parameters:
         add("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="today, as yyyy-mm-dd")

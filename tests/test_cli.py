@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tallyhouse.catalog import JOBS
+from tallyhouse.catalog import JOBS, RANKED_BY
 from tallyhouse.cli import main
 from tests.rows import UNKNOWN, dated, sale
 from tests.support import values
@@ -34,6 +34,14 @@ def test_a_measure_takes_grains_and_filters(landing, store):
     assert values(stored, "channel_type", "net_sales") == [("Digital", 200)]
 
 
+def test_a_ranking_is_shown_from_the_top(spark, landing, capsys):
+    source = landing.put(fact_sales=[sale(branch_id=3), sale(branch_id=3), sale()])
+    main(["report_branch_activity", "--source", source, "--show", "1"])
+    assert "Punto 3" in capsys.readouterr().out
+    for name, columns in RANKED_BY.items():
+        assert set(columns) <= set(JOBS[name](spark, source).columns)
+
+
 def test_a_blocked_gate_fails_the_command(spark, landing):
     command = ["quality_gate", "--source", landing.put(fact_survey=[dated()])]
     assert main(command) == 0
