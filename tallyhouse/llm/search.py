@@ -5,31 +5,48 @@ segments, of n * ((mean - mean')^2 + (deviation - deviation')^2), and shorter se
 bound (Hwang, Han and Ahn, "A fast nearest neighbor search algorithm by nonlinear embedding", 2012).
 The norms being known, a lower bound on the distance is an upper bound on the inner product.
 
-Queries and vectors are dealt into blocks of bounded size, and a task searches one block of each.
+The vectors are stored once and never shuffled. Queries are broadcast a bounded batch at a time and
+meet them in waves of growing size. The k-th best score of the waves so far is the bar for the next,
+which prunes from a task's first vector on and lets only a few matches per query reach the shuffle.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.llm.arrays import unroll
+from tallyhouse.functions.draws import uniform
+from tallyhouse.llm.arrays import Batches, unroll
+from tallyhouse.operators.frames import local_rows
+from tallyhouse.sources.scratch import scratch_folder, stage, staging_scope
 
+# The components of one batch of queries: 8 MB, unless a single query is longer.
 BLOCK_COMPONENTS = 1 << 20
 METRICS = ("inner_product", "euclidean")
+WAVE_GROWTH = 16
 
 _QUERIES_AT_ONCE = 128
 _VECTORS_AT_ONCE = 2048
 # Loosens the bounds, relative to the squared norms, by far more than rounding can tighten them.
 _ROUNDING_SLACK = 1e-9
-# Below this squared norm, any two integer vectors have a score that fits in 64 bits.
-_INTEGER_NORM_LIMIT = 2.0**61
-_FLOAT_NORM_LIMIT = 2.0**1021
+# While two squared norms add up to less, no step of an integer score leaves 64 bits.
+_SAFE_NORMS = 2.0**61
+# A score that does not fit is held as the nearest of these, and fails the search only if it ranks.
+_OUT_OF_RANGE = {"long": (1 - 2**63, 2**63 - 1), "double": (-math.inf, math.inf)}
+
+
+class _Scoring(NamedTuple):
+    k: int
+    euclidean: bool
+    kind: str
+    scale: float | None = None
 
 
 def top_k(
@@ -38,76 +55,124 @@ def top_k(
     k: int,
     *,
     metric: str = "inner_product",
+    scale: float | None = None,
     block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, as ``query_id, rank, vec_id, score``.
 
-    Both inputs have ``vec_id`` and ``embedding``. The score is the inner product, or minus the
-    squared ``euclidean`` distance; it is an exact integer if both embeddings hold integers. Ties
-    go to the smaller id. A query never finds a row with its own id, and finds all if there are
-    fewer than ``k``.
-
-    Rows take no part if the id, the vector or a component is null, or the vector is not finite or
-    so long that a score could overflow. A shorter vector counts as padded with zeros. A repeated
-    vector row is found as often as it occurs. A repeated query is answered once, and different
-    queries under one id each get their own ranks.
+    Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner
+    product, or minus the squared ``euclidean`` distance. It is an exact integer if both embeddings
+    hold integers, or with a ``scale``, which turns each component x into floor(scale * x). Ties go
+    to the smaller id. A query never finds a row with its own id, and finds all if there are fewer
+    than ``k``; an empty input gives an empty result.
+
+    Rows take no part if the id, the vector or a component is null, or a component is not finite.
+    All others do, however large, and only a score that ranks and does not fit its type is an
+    OverflowError. Vectors may have any length, a shorter one counting as padded with zeros. A
+    repeated vector row is found as often as it occurs. A repeated query is answered once, and
+    different queries under one id each get their own ranks.
     """
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive and metric one of {METRICS}.")
     elements = [rows.schema["embedding"].dataType.elementType for rows in (queries, vectors)]
-    kind = "long" if all(isinstance(each, IntegralType) for each in elements) else "double"
-    queries, vectors = _usable(queries, kind).distinct(), _usable(vectors, kind)
-
-    shapes = [
-        rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, vectors)
-    ]
-    width = max(size or 1 for _, size in shapes)
-    query_blocks, vector_blocks = (1 + count * width // block_components for count, _ in shapes)
-
-    def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        spread = rows.withColumn("tag", F.xxhash64("vec_id", "embedding"))
-        spread = spread.withColumn(own, F.pmod("tag", own_count).cast("int"))
-        spread = spread.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        cell = "query_block", "vector_block"
-        return spread.repartition(query_blocks * vector_blocks, *cell).groupBy(*cell)
-
-    found = (
-        in_cells(queries, "query_block", query_blocks, "vector_block", vector_blocks)
-        .cogroup(in_cells(vectors, "vector_block", vector_blocks, "query_block", query_blocks))
-        .applyInArrow(
-            partial(_search_cell, k=k, width=width, euclidean=metric == "euclidean"),
-            f"query_id long, tag long, vec_id long, score {kind}",
-        )
-    )
-    best_first = Window.partitionBy("query_id", "tag").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    stored_as = "long" if all(isinstance(each, IntegralType) for each in elements) else "double"
+    scoring = _Scoring(k, metric == "euclidean", "long" if scale else stored_as, scale)
+
+    spark = vectors.sparkSession
+    folder = scratch_folder(spark)
+    nothing = local_rows(spark, [], f"query_id long, rank int, vec_id long, score {scoring.kind}")
+    nothing.write.parquet(folder)
+    with staging_scope():
+        waves = _in_waves(_usable(vectors, stored_as), block_components)
+        for batch in _in_batches(_usable(queries, stored_as).distinct(), block_components):
+            with staging_scope():
+                answers = _answer(batch, waves, scoring)
+                answers.select(nothing.columns).write.parquet(folder, "append")
+
+    found = spark.read.schema(nothing.schema).parquet(folder)
+    if unfit := found.where(F.col("score").isin(*_OUT_OF_RANGE[scoring.kind])).first():
+        raise OverflowError(f"The score of {unfit.query_id} and {unfit.vec_id} is out of range.")
+    return found
 
 
 def _usable(rows: DataFrame, kind: str) -> DataFrame:
     rows = rows.selectExpr("bigint(vec_id) vec_id", f"CAST(embedding AS array<{kind}>) embedding")
-    norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    limit = _INTEGER_NORM_LIMIT if kind == "long" else _FLOAT_NORM_LIMIT
-    return rows.where(F.isnotnull("vec_id") & (norm < limit))
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    return rows.where(F.isnotnull("vec_id") & is_finite)
+
+
+def _in_waves(vectors: DataFrame, first_components: int) -> list[DataFrame]:
+    """The vectors, dealt at random into parts of which each is several times the last."""
+    components = vectors.agg(F.sum(F.size("embedding") + 1)).first()[0] or 1
+    blocks = max(components / first_components, 1)
+    reach = uniform(F.struct("vec_id", "embedding")) * blocks
+    wave = F.ceil(F.log(float(WAVE_GROWTH), F.greatest(reach, F.lit(1.0)))).cast("int")
+    last = math.ceil(math.log(blocks, WAVE_GROWTH))
+    staged = stage(vectors.withColumn("wave", F.least(wave, F.lit(last))), ["wave"])
+    return [staged.where(F.col("wave") == number).drop("wave") for number in range(last + 1)]
+
+
+def _in_batches(queries: DataFrame, components: int) -> Iterator[pa.Table]:
+    """About so many components at a time, of queries whose lengths are within a factor of two."""
+    width = F.pow(2, F.ceil(F.log2(F.greatest(F.size("embedding"), F.lit(1))))).cast("long")
+    queries = stage(queries.withColumn("width", width))
+    for width, count in queries.groupBy("width").count().collect():
+        batches = min(count, -(-count * width // components))
+        dealt = F.pmod(F.xxhash64("vec_id", "embedding"), batches).alias("batch")
+        alike = queries.where(F.col("width") == width).select("vec_id", "embedding", dealt)
+        alike = stage(alike.repartition("batch"), ["batch"]) if batches > 1 else alike
+        for number in range(batches):
+            if batch := alike.where(F.col("batch") == number).drop("batch").toArrow():
+                yield batch
+
+
+def _answer(batch: pa.Table, waves: list[DataFrame], scoring: _Scoring) -> DataFrame:
+    """The ranked matches of a batch of queries, each known by its ``place`` in the batch."""
+    context = waves[0].sparkSession.sparkContext
+    asked = context.broadcast(batch.combine_chunks().to_batches()[0])
+    schema = f"place long, query_id long, vec_id long, score {scoring.kind}"
+    rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("score"), "vec_id"))
+    best, bars = None, np.full(len(batch), -np.inf)
+    for wave in waves:
+        if best is not None:
+            last = best.where(F.col("rank") == scoring.k).select("place", "score").toArrow()
+            bars[last["place"].to_numpy()] = last["score"].to_numpy()
+        search = partial(_search_partition, asked=asked, bars=bars.copy(), scoring=scoring)
+        found = wave.mapInArrow(search, schema)
+        found = found if best is None else found.union(best.drop("rank"))
+        best = stage(found.withColumn("rank", rank).where(F.col("rank") <= scoring.k))
+    asked.destroy()
+    return best
 
 
 class _Block(NamedTuple):
-    """Vectors with their squared norms, and their segment statistics from coarse to fine."""
+    """Vectors cut or padded to one width, and their segment statistics from coarse to fine.
+
+    ``norms`` are those of the whole vectors, squared and rounded; ``exact_norms`` are not rounded.
+    """
 
     ids: np.ndarray
     values: np.ndarray
     norms: np.ndarray
+    exact_norms: np.ndarray
     levels: list[np.ndarray]
 
     @classmethod
-    def of(cls, rows: pa.Table, width: int) -> "_Block":
-        lists = rows["embedding"].combine_chunks()
-        components = lists.flatten().to_numpy()
+    def of(cls, rows: pa.RecordBatch, width: int, scoring: _Scoring) -> "_Block":
+        components = rows["embedding"].flatten().to_numpy()
+        if scoring.scale:
+            components = np.nan_to_num(np.floor(components * float(scoring.scale)))
+        row, place = unroll(rows["embedding"].value_lengths().to_numpy())
         values = np.zeros((len(rows), width), components.dtype)
-        values[unroll(lists.value_lengths().to_numpy())] = components
-        lengths = [2 * 4**step for step in reversed(range(max(1, round(math.log(width, 4)))))]
+        values[row[place < width], place[place < width]] = components[place < width]
+
+        norms = np.bincount(row, components.astype(np.float64) ** 2, len(rows))
+        exact = _exactly(components, scoring, norms.max() < _SAFE_NORMS)
+        exact_norms = np.zeros(len(rows), exact.dtype)
+        np.add.at(exact_norms, row, exact * exact)
+        lengths = [8 * 4**step for step in reversed(range(max(1, round(math.log(width / 4, 4)))))]
         levels = [segment_statistics(values, length) for length in lengths]
-        return cls(rows["vec_id"].to_numpy(), values, (values * values).sum(axis=1), levels)
+        return cls(rows["vec_id"].to_numpy(), values, norms, exact_norms, levels)
 
 
 def segment_statistics(values: np.ndarray, length: int) -> np.ndarray:
@@ -120,68 +185,87 @@ def segment_statistics(values: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
 
 
-def _search_cell(
-    asked: pa.Table, offered: pa.Table, *, k: int, width: int, euclidean: bool
-) -> pa.Table:
-    queries, vectors = _Block.of(asked, width), _Block.of(offered, width)
-    groups = np.array_split(np.arange(len(asked)), 1 + len(asked) // _QUERIES_AT_ONCE)
-    found = [_search(queries, group, vectors, k, euclidean) for group in groups]
-    query, vector, score = map(np.concatenate, zip(*found))
-    columns = [queries.ids[query], asked["tag"].take(query), vectors.ids[vector], score]
-    return pa.table(columns, names=["query_id", "tag", "vec_id", "score"])
-
-
-def _search(
-    queries: _Block, group: np.ndarray, vectors: _Block, k: int, euclidean: bool
-) -> tuple[np.ndarray, ...]:
-    """The best pairs of a group of queries. Vectors come in growing steps, as the bar rises."""
-    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, vectors.values.dtype)
-    to_beat = np.full(len(queries.ids), -np.inf)
-    start = 0
-    while start < len(vectors.ids):
-        stop = min(start + min(start + k, _VECTORS_AT_ONCE), len(vectors.ids))
-        pairs = _survivors(queries, group, vectors, np.arange(start, stop), to_beat, euclidean)
-        scored = *pairs, _exact_scores(queries, vectors, *pairs, euclidean)
-        good = scored[2] >= to_beat[pairs[0]]
-        query, vector, score = (np.concatenate([old, new[good]]) for old, new in zip(best, scored))
-
-        order = np.lexsort((vectors.ids[vector], -score, query))
-        _, rank = unroll(np.bincount(query))
-        last = order[rank == k - 1]
-        to_beat[query[last]] = score[last]
-        best = tuple(values[order[rank < k]] for values in (query, vector, score))
-        start = stop
-    return best
+def _search_partition(
+    batches: Batches, asked: Broadcast, bars: np.ndarray, scoring: _Scoring
+) -> Batches:
+    """Each query's best matches in one partition. Vectors come in growing steps, as bars rise."""
+    width = max(1, asked.value["embedding"].value_lengths().to_numpy().max())
+    step, most = scoring.k, min(_VECTORS_AT_ONCE, 1 + BLOCK_COMPONENTS // width)
+    with np.errstate(over="ignore", invalid="ignore"):
+        queries, bars = _Block.of(asked.value, width, scoring), bars.copy()
+        groups = np.array_split(np.arange(len(bars)), -(-len(bars) // _QUERIES_AT_ONCE))
+        best = [tuple(np.empty(0, kind) for kind in ("long", "long", scoring.kind))] * len(groups)
+        for rows in batches:
+            while len(rows):
+                step = min(2 * step, most)
+                vectors, rows = _Block.of(rows[:step], width, scoring), rows[step:]
+                for number, group in enumerate(groups):
+                    query, vector = _survivors(queries, group, vectors, bars, scoring.euclidean)
+                    scores = _exact_scores(queries, vectors, query, vector, scoring)
+                    found = query, vectors.ids[vector], scores
+                    best[number] = _keep_best(best[number], found, bars, scoring.k)
+    for place, vec_id, score in best:
+        yield pa.record_batch(
+            {"place": place, "query_id": queries.ids[place], "vec_id": vec_id, "score": score}
+        )
+
+
+def _keep_best(best: tuple, found: tuple, bars: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best queries, ids and scores of two such lists. It raises ``bars`` to the last."""
+    good = found[2] >= bars[found[0]]
+    query, vec_id, score = (np.concatenate([old, new[good]]) for old, new in zip(best, found))
+    order = np.lexsort((vec_id, -score, query))
+    _, rank = unroll(np.unique(query, return_counts=True)[1])
+    last = order[rank == k - 1]
+    bars[query[last]] = score[last]
+    return tuple(values[order[rank < k]] for values in (query, vec_id, score))
 
 
 def _survivors(
-    queries: _Block,
-    query: np.ndarray,
-    vectors: _Block,
-    vector: np.ndarray,
-    to_beat: np.ndarray,
-    euclidean: bool,
+    queries: _Block, query: np.ndarray, vectors: _Block, bars: np.ndarray, euclidean: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that no level rules out. A level skips queries and vectors with no pair left."""
-    alive = queries.ids[query, None] != vectors.ids[vector]
-    for of_queries, of_vectors in zip(queries.levels, vectors.levels):
-        norms = queries.norms[query, None] + vectors.norms[vector]
-        distance = norms * (1 - _ROUNDING_SLACK) - 2 * (of_queries[query] @ of_vectors[vector].T)
-        alive &= (-distance if euclidean else (norms - distance) / 2) >= to_beat[query, None]
-        rows, columns = alive.any(axis=1), alive.any(axis=0)
-        query, vector, alive = query[rows], vector[columns], alive[rows][:, columns]
+    """The pairs that no level rules out. The last is the rounded score, from the components.
+
+    While many pairs are left, a level is one matrix product; then it is taken pair by pair.
+    """
+    norms = queries.norms[query, None] + vectors.norms
+    # A score reaches the bar only if the inner product reaches this.
+    needed = (bars[query, None] + norms) / 2 if euclidean else bars[query, None]
+    needed = needed - norms * _ROUNDING_SLACK
+    alive = queries.ids[query, None] != vectors.ids
+    for left, right in zip([*queries.levels, queries.values], [*vectors.levels, vectors.values]):
+        left, right = np.asarray(left[query], np.float64), np.asarray(right, np.float64)
+        # An overflow gives no number, and rules nothing out.
+        if np.count_nonzero(alive) * left.shape[1] > alive.size:
+            alive &= ~(left @ right.T < needed)
+        else:
+            rows, columns = np.nonzero(alive)
+            products = np.einsum("ij,ij->i", left[rows], right[columns])
+            alive[rows, columns] = ~(products < needed[rows, columns])
     rows, columns = np.nonzero(alive)
-    return query[rows], vector[columns]
+    return query[rows], columns
 
 
 def _exact_scores(
-    queries: _Block, vectors: _Block, query: np.ndarray, vector: np.ndarray, euclidean: bool
+    queries: _Block, vectors: _Block, query: np.ndarray, vector: np.ndarray, scoring: _Scoring
 ) -> np.ndarray:
+    def score(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        is_safe = (queries.norms[left] + vectors.norms[right]).max(initial=0) < _SAFE_NORMS
+        exactly = partial(_exactly, scoring=scoring, is_safe=is_safe)
+        scores = (exactly(queries.values[left]) * exactly(vectors.values[right])).sum(axis=1)
+        if scoring.euclidean:
+            norms = exactly(queries.exact_norms[left]) + exactly(vectors.exact_norms[right])
+            scores = 2 * scores - norms
+        lowest, highest = _OUT_OF_RANGE[scoring.kind]
+        return np.where(scores < highest, np.maximum(scores, lowest), highest).astype(scoring.kind)
+
     steps = 1 + len(query) * vectors.values.shape[1] // BLOCK_COMPONENTS
-    products = np.concatenate(
-        [
-            np.einsum("ij,ij->i", queries.values[left], vectors.values[right])
-            for left, right in zip(np.array_split(query, steps), np.array_split(vector, steps))
-        ]
-    )
-    return 2 * products - queries.norms[query] - vectors.norms[vector] if euclidean else products
+    parts = map(score, np.array_split(query, steps), np.array_split(vector, steps))
+    return np.concatenate(list(parts))
+
+
+def _exactly(numbers: np.ndarray, scoring: _Scoring, is_safe: bool) -> np.ndarray:
+    """Whole numbers in 64 bits where that is safe, and as Python's unbounded integers where not."""
+    if scoring.kind == "double":
+        return numbers
+    return numbers.astype(np.int64, copy=False) if is_safe else np.frompyfunc(int, 1, 1)(numbers)

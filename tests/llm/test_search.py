@@ -1,6 +1,7 @@
 """Top-k search against scoring every pair."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from tallyhouse.llm import search
 from tallyhouse.llm.queries import exact_top_k
 from tallyhouse.llm.search import segment_statistics, top_k
+from tests.support import executed_plans
 
 
 def test_bounds_tighten_with_the_resolution_and_never_pass_the_distance():
@@ -24,16 +26,15 @@ def test_bounds_tighten_with_the_resolution_and_never_pass_the_distance():
 def test_most_pairs_of_clustered_vectors_are_never_scored(monkeypatch):
     random = np.random.default_rng(1)
     values = random.normal(size=(20, 64))[np.arange(5000) % 20] + random.normal(0, 0.1, (5000, 64))
-    rows = pa.table({"vec_id": range(5000), "tag": range(5000), "embedding": list(values)})
-    scored, exact_scores = [], search._exact_scores
+    rows = pa.record_batch({"vec_id": range(5000), "embedding": list(values)})
+    scoring, asked = search._Scoring(5, True, "double"), SimpleNamespace(value=rows[:50])
+    found = search._search_partition([rows], asked, np.full(50, -np.inf), scoring)
+    bars = next(found)["score"].to_numpy().reshape(50, 5).min(axis=1)
 
-    def counting(queries, vectors, query, vector, euclidean):
-        scored.append(len(query))
-        return exact_scores(queries, vectors, query, vector, euclidean)
-
-    monkeypatch.setattr(search, "_exact_scores", counting)
-    assert len(search._search_cell(rows[:50], rows, k=5, width=64, euclidean=True)) == 250
-    assert sum(scored) < 0.1 * 50 * 5000
+    # With components that rule nothing out, the pairs that are left are left by the statistics.
+    queries, vectors = (search._Block.of(each, 64, scoring) for each in (rows[:50], rows))
+    blind = vectors._replace(values=np.full_like(values, np.nan))
+    assert len(search._survivors(queries, np.arange(50), blind, bars, True)[0]) < 0.1 * 50 * 5000
 
 
 @pytest.mark.parametrize("metric, kind", [("inner_product", "int"), ("euclidean", "float")])
@@ -42,12 +43,13 @@ def test_blocks_ties_repeats_and_short_vectors_match_brute_force(spark, metric,
     values = random.integers(-4, 5, (300, 11))
     values[::3] = values[0]
     vectors = [(n, list(map(number, row))) for n, row in zip(range(900, 0, -3), values)]
-    vectors += [vectors[4], (1, [number(9)]), (2, [])]
-    queries = [*vectors[::25], vectors[0], vectors[-1]]
+    vectors += [vectors[4], (1, [number(9)]), (4, [number(1)] * 50_000), (2, [])]
+    queries = [*vectors[::25], vectors[0], *vectors[-2:]]
     unusable = [(None, [number(50)] * 11), (5, None), (7, [number(50), None])]
 
     def score(one: list, other: list) -> float:
-        one, other = (np.pad(np.array(each, float), (0, 11 - len(each))) for each in (one, other))
+        width = max(len(one), len(other))
+        one, other = (np.pad(np.array(v, float), (0, width - len(v))) for v in (one, other))
         return one @ other if metric == "inner_product" else -((one - other) ** 2).sum()
 
     expected = []
@@ -60,13 +62,39 @@ def test_blocks_ties_repeats_and_short_vectors_match_brute_force(spark, metric,
         spark.createDataFrame(rows + unusable, schema).selectExpr("*", "0 score", "0 tag")
         for rows in (queries, vectors)
     )
-    found = top_k(asked, offered, 4, metric=metric, block_components=150 * 11)
+    found = top_k(asked, offered, 4, metric=metric, block_components=150)
     assert sorted(found.collect()) == sorted(expected)
 
 
-def test_few_candidates_are_all_returned_and_non_finite_ones_take_no_part(spark, tmp_path):
-    vectors = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [math.nan, 1.0]), (3, [1e30, 0.0])]
-    vectors += [(50, [math.inf, 0.0]), (100, None), (150, [None, 1.0])]
+def stored(spark, folder, vectors: list) -> str:
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
-    table.coalesce(1).write.parquet(str(tmp_path / "embeddings.parquet"))
-    assert exact_top_k(spark, str(tmp_path)).collect() == [(0, 1, 1, 128 * 256 - 256)]
+    table.coalesce(1).write.parquet(str(folder / "embeddings.parquet"))
+    return str(folder)
+
+
+def test_every_finite_vector_is_ranked_exactly_and_the_others_take_no_part(spark, tmp_path):
+    vectors = [(0, [0.5, -0.001, 0.0]), (1, [1.0, 1.0]), (2, [math.nan, 1.0]), (3, [1e7, 0.0])]
+    vectors += [(4, [2.0**90, 2.0**97, 1.0]), (5, [0.0, 0.005, 1e30]), (6, [2.0**40, 0.005])]
+    vectors += [(7, [-1e30]), (50, [math.inf, 0.0]), (100, None), (150, [None, 1.0])]
+    assert sorted(exact_top_k(spark, stored(spark, tmp_path, vectors)).collect()) == [
+        (0, 1, 6, 2**55 - 1),
+        (0, 2, 3, 128 * 256 * 10**7),
+        (0, 3, 1, 128 * 256 - 256),
+        (0, 4, 4, 0),
+        (0, 5, 5, -1),
+    ]
+
+
+def test_few_candidates_are_all_returned_unless_a_score_does_not_fit(spark, tmp_path):
+    few = stored(spark, tmp_path / "few", [(0, [1.0]), (1, [-2.0])])
+    assert exact_top_k(spark, few).collect() == [(0, 1, 1, -256 * 512)]
+    with pytest.raises(OverflowError, match="0 and 3"):
+        exact_top_k(spark, stored(spark, tmp_path / "huge", [(0, [1.0]), (3, [1e30])]))
+
+
+def test_vectors_are_never_shuffled_however_many_batches_of_queries_there_are(spark):
+    vectors = spark.range(400).selectExpr("id vec_id", "array(id % 9, hash(id) % 9) embedding")
+    with executed_plans(spark) as plans:
+        assert top_k(vectors, vectors, 2, block_components=200).count() == 800
+    searches = [plan.partition("MapInArrow")[2] for plan in plans if "MapInArrow" in plan]
+    assert len(searches) == 4 * 2 and not any("Exchange" in below for below in searches)
