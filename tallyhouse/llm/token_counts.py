@@ -1,6 +1,7 @@
 """Token totals by source, language and tokenizer version, maintained from signed changes."""
 
 import re
+import sys
 from collections.abc import Callable
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches
 from tallyhouse.llm.columns import doc_id
+from tallyhouse.llm.tables import locatable
 from tallyhouse.llm.tokenizing import (
     encodable_text,
     encode_batches,
@@ -24,9 +26,14 @@ from tallyhouse.sources.store import open_store
 
 GRAIN = ("source", "lang", "tokenizer_version")
 
-_AMOUNTS = ("n_documents", "n_tokens")
+# After this many batches their deltas are folded into one row per document.
+FOLD_EVERY = 16
+
+# A document's ``digest`` is added up like its counts, so it too is undone by the opposite sign.
+_AMOUNTS = ("n_documents", "n_tokens", "digest")
+_DIGEST = "decimal(38,0)"
 _TOTALS = "source string, lang string, tokenizer_version string, n_documents long, n_tokens long"
-_DELTAS = f"doc_id long, {_TOTALS}"
+_DELTAS = f"doc_id long, {_TOTALS}, digest {_DIGEST}"
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, *, version: str | None = None) -> DataFrame:
@@ -35,11 +42,20 @@ def count_tokens(docs: DataFrame, vocabulary: str, *, version: str | None = None
     Whole texts are counted, without special tokens, and a null text has none. The version defaults
     to the name of the vocabulary's file.
     """
-    count = partial(_count, vocabulary=share_vocabulary(docs.sparkSession, vocabulary))
+    return _counted(_with_digests(docs), vocabulary, version).drop("digest")
+
+
+def _with_digests(docs: DataFrame) -> DataFrame:
     names = [F.col(name).cast("string") for name in ("source", "lang")]
+    digest = F.xxhash64("source", F.isnull("source"), "lang", "text")
+    return docs.select(doc_id(), *names, encodable_text()).withColumn("digest", digest)
+
+
+def _counted(docs: DataFrame, vocabulary: str, version: str | None) -> DataFrame:
+    count = partial(_count, vocabulary=share_vocabulary(docs.sparkSession, vocabulary))
     return (
-        docs.select(doc_id(), *names, encodable_text())
-        .mapInArrow(count, "doc_id long, source string, lang string, n_tokens long")
+        docs.select("doc_id", "source", "lang", "digest", "text")
+        .mapInArrow(count, "doc_id long, source string, lang string, digest long, n_tokens long")
         .withColumn("tokenizer_version", F.lit(version or vocabulary_path(vocabulary).stem))
     )
 
@@ -82,6 +98,17 @@ class TokenLedger:
         """
         return self._commit(batch, lambda: self._differences(counts))
 
+    def commit_documents(
+        self, batch: str, docs: DataFrame, vocabulary: str, *, version: str | None = None
+    ) -> bool:
+        """Like ``commit_snapshot``, for the corpus itself. Only what has changed is tokenized.
+
+        A document has changed if the digest of its text, source and language is not the ledger's,
+        which has none for counts that were committed in another way. Other columns are ignored.
+        """
+        version = version or vocabulary_path(vocabulary).stem
+        return self._commit(batch, lambda: self._revisions(docs, vocabulary, version))
+
     def totals(self) -> DataFrame:
         """``n_documents`` and ``n_tokens`` per source, language and version, null being one too.
 
@@ -92,18 +119,20 @@ class TokenLedger:
     def _commit(self, batch: str, signed_rows: Callable[[], list[DataFrame]]) -> bool:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError("A batch is named with letters, digits, dots and dashes.")
-        is_new = batch not in {write.label for write in self._store.current_writes("deltas")}
+        is_new = batch not in self._store.labels("deltas")
         if is_new:
             with staging_scope():
                 deltas = _netted(stack(signed_rows()), "doc_id").sortWithinPartitions("doc_id")
                 self._store.append("deltas", deltas, label=batch)
         self._roll_up()
+        if len(self._store.current_writes("deltas")) >= FOLD_EVERY:
+            self._fold()
         return is_new
 
     def _changes(self, counts: DataFrame | None, deleted: DataFrame | None) -> list[DataFrame]:
         """The new counts, less what one pass over the history finds for the changed documents."""
         nothing = local_rows(self._store.spark, [], _DELTAS)
-        counted = nothing if counts is None else stage(_entries(counts))
+        counted = nothing if counts is None else stage(_entries(counts.drop("digest")))
         gone = (nothing if deleted is None else deleted).select(doc_id())
         # A deleted document has no ``version``, and so matches all of them.
         changed = stack([counted.select("doc_id", _version()), gone]).dropna(subset="doc_id")
@@ -119,7 +148,7 @@ class TokenLedger:
 
     def _differences(self, counts: DataFrame) -> list[DataFrame]:
         """The counts, less all of their versions and what other versions hold of absent ids."""
-        counted = stage(_entries(counts))
+        counted = stage(_entries(counts.drop("digest")))
         versions = broadcast_if_small(stage(compacted(counted.select(_version()).distinct())))
         document = F.struct("doc_id").alias("document")
         held = self._reversals().select("*", _version(), document)
@@ -127,17 +156,41 @@ class TokenLedger:
         absent = others.join(counted.select(document), "document", "left_anti")
         return [counted, held.join(versions, "version", "left_semi"), absent]
 
+    def _revisions(self, docs: DataFrame, vocabulary: str, version: str) -> list[DataFrame]:
+        """The counts of changed documents, less what is held of those and of absent ones."""
+        if not self._store.exists("deltas"):
+            return [_entries(_counted(_with_digests(docs), vocabulary, version))]
+        document = F.struct("doc_id").alias("document")
+        docs = _with_digests(locatable(docs)).select("*", document)
+        present = stage(docs.select("document", F.lit(1).alias("n_documents"), "digest"))
+        held = self._reversals().select("*", document)
+        is_own = F.col("tokenizer_version").eqNullSafe(version)
+        balances = stack([present, held.where(is_own)]).groupBy("document")
+        changed = balances.agg(F.expr("sum(n_documents) != 0 OR sum(digest) != 0 AS differs"))
+        changed = broadcast_if_small(stage(changed.where("differs").select("document")))
+        return [
+            _entries(_counted(docs.join(changed, "document", "left_semi"), vocabulary, version)),
+            held.where(is_own).join(changed, "document", "left_semi"),
+            held.where(~is_own).join(present, "document", "left_anti"),
+        ]
+
+    def _fold(self) -> None:
+        """Net the history, so that a batch reads a row per document however many came before."""
+        files = [row.file for row in self._store.files("deltas").collect()]
+        netted = _netted(self._read("deltas", _DELTAS), "doc_id").orderBy("doc_id")
+        self._store.replace_files("deltas", files, netted, (), sys.maxsize)
+
     def _reversals(self) -> DataFrame:
         """Every delta so far, with the opposite sign."""
         return self._read("deltas", _DELTAS).withColumns({name: -F.col(name) for name in _AMOUNTS})
 
     def _roll_up(self) -> None:
         reached = int(self._store.last_label("totals") or 0)
-        pending = [each for each in self._store.current_writes("deltas") if each.number > reached]
+        pending = [each for each in self._store.current_writes("deltas") if each.version > reached]
         if pending:
             paths = [each.path for each in pending]
             deltas = self._store.spark.read.schema(_DELTAS).parquet(*paths)
-            totals = _netted(stack([self.totals(), deltas]))
+            totals = _netted(stack([self.totals(), deltas.drop("digest")]))
             self._store.replace("totals", compacted(totals), label=str(pending[-1].number))
 
     def _read(self, table: str, schema: str) -> DataFrame:
@@ -153,9 +206,11 @@ def _version() -> Column:
 
 def _entries(counts: DataFrame) -> DataFrame:
     amounts = F.lit(1).alias("n_documents"), F.zeroifnull("n_tokens").alias("n_tokens")
-    return _netted(counts.select(doc_id(), *GRAIN, *amounts), "doc_id")
+    digest = (F.col("digest") if "digest" in counts.columns else F.lit(0)).cast(_DIGEST)
+    return _netted(counts.select(doc_id(), *GRAIN, *amounts, digest.alias("digest")), "doc_id")
 
 
 def _netted(changes: DataFrame, *keys: str) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _AMOUNTS]
-    return changes.groupBy(*keys, *GRAIN).agg(*sums).where("n_documents != 0 OR n_tokens != 0")
+    amounts = [name for name in _AMOUNTS if name in changes.columns]
+    netted = changes.groupBy(*keys, *GRAIN).agg(*(F.sum(name).alias(name) for name in amounts))
+    return netted.where(" OR ".join(f"{name} != 0" for name in amounts))

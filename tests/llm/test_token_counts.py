@@ -5,11 +5,12 @@ from random import Random
 
 import pyarrow.parquet as pq
 
+from tallyhouse.llm import token_counts
 from tallyhouse.llm.queries import EXPORT_VOCABULARY
 from tallyhouse.llm.token_counts import TokenLedger, count_tokens
 from tallyhouse.operators.frames import local_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
-from tests.support import executed_plans, stopping_at
+from tests.support import executed_plans, stopping_at, values
 
 COUNTS = "doc_id long, source string, lang string, tokenizer_version string, n_tokens long"
 
@@ -92,3 +93,33 @@ def test_a_batch_reads_the_history_once_and_only_in_its_range_of_ids(spark, tmp_
     [scan] = [line for plan in plans for line in plan.splitlines() if "add-first" in line]
     assert "GreaterThanOrEqual(doc_id,20), LessThanOrEqual(doc_id,22)" in scan
     assert ledger.commit("empty") and totals(ledger) == {("web", "en", None): (49, 491)}
+
+
+def test_only_changed_documents_are_tokenized_also_after_folding(spark, tmp_path, monkeypatch):
+    ledger = TokenLedger(spark, str(tmp_path / "ledger"))
+    tokenized, counted = [], token_counts._counted
+
+    def noting(docs, *settings):
+        tokenized[:] = values(docs, "doc_id")
+        return counted(docs, *settings)
+
+    def commit(batch: str, rows: list[tuple]) -> list:
+        docs = documents(spark, tmp_path / batch, rows)
+        assert ledger.commit_documents(batch, docs, EXPORT_VOCABULARY, version="v")
+        expected = {}
+        for _, text, lang, source in rows:
+            held, tokens = expected.get((source, lang, "v"), (0, 0))
+            expected[source, lang, "v"] = held + 1, tokens + len(token_ids(text, EXPORT_VOCABULARY))
+        assert totals(ledger) == expected
+        return tokenized
+
+    monkeypatch.setattr(token_counts, "_counted", noting)
+    monkeypatch.setattr(token_counts, "FOLD_EVERY", 2)
+    same = [(1, "as before", "en", "web"), *[(2, None, None, None)] * 2, (None, "a", "en", "web")]
+    commit("first", [*same, (3, "a cat", "en", "web"), (4, "moves", "x", None), (5, "b", "x", "y")])
+    now = [*same, (3, "a dog", "en", "web"), (4, "moves", None, "x"), (6, "new", "de", "web")]
+    assert commit("second", now) == [3, 4, 6]
+    assert commit("third", now) == []
+    assert commit("fourth", now[:2]) == [2]
+    assert not ledger.commit("first")
+    assert len(pq.read_table(max(tmp_path.glob("ledger/deltas/*-compact-*")))) == 2
