@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.llm.columns import doc_id, single_spaced
-from tallyhouse.llm.tables import LOCATOR, locatable, locator, without
+from tallyhouse.llm.tables import LOCATOR, broadcast_if_few, locatable, locator, without
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.session import session_options
@@ -30,6 +30,8 @@ Digest = Callable[[Column], Column]
 
 # Hits in more files than this are looked for in the whole table, not in a list of its files.
 LISTED_FILES = 2_000
+# The files that are digested and committed together, and so the most that a failure repeats.
+BATCH_BYTES = 256 << 30
 
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,27 +54,37 @@ def sha256(text: Column) -> Column:
 
 
 def follow_copies(
-    spark: SparkSession, source: str, target: str | None = None, *, digest: Digest = sha256
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    digest: Digest = sha256,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Take in the Parquet files of ``source`` that are new, and group all documents seen so far.
 
     The state lives in ``target``. A later call with the same one resumes, also after a failure,
     and reads an earlier file only to check a hit, so those files must stay in place. A file is new
-    if its path is, whatever its date.
+    if its path is, whatever its date; no clock has any say.
 
     Texts are equal if they are the same once single-spaced; null counts as empty. There is a row
     for every document, with ``doc_id``, ``keep_id`` (the smallest id of its group), ``group_size``,
     ``kept``, ``digest`` and ``locator``. Exactly one row of a group is kept, even if ids repeat;
-    a row without an id is kept only if its whole group has none.
+    a row without an id is kept only if its whole group has none. Texts of any length are compared
+    whole, other columns are ignored, and an empty table gives an empty one.
     """
-    store = open_store(spark, target)
+    store, stored = open_store(spark, target), spark.read.parquet(source)
+    if _logged_batches(store, "offsets") > _logged_batches(store, "commits"):
+        # A stopped batch is finished before anything else arrives, so each run has just one.
+        _check_arrivals(store, stored)
     # A file source takes a folder or a pattern, and so a single file only as a pattern.
     pattern = f"{source[:-1]}[{source[-1]}]" if Location(spark, source).is_file() else source
-    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    reader = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes)
     landing = reader.option("maxFileAge", ANY_FILE_AGE).parquet(pattern)
     digesting = _arrivals(landing, digest).writeStream.format("parquet")
     _catch_up(digesting.option("path", f"{store.folder}/arrivals"), f"{store.folder}/progress")
-    return _check_arrivals(store, spark.read.parquet(source))
+    _check_arrivals(store, stored)
+    return _groups_in(store)
 
 
 def drop_exact_copies(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
@@ -81,7 +93,8 @@ def drop_exact_copies(docs: DataFrame, *, digest: Digest = sha256) -> DataFrame:
     with staging_scope():
         store = TableStore(docs.sparkSession, scratch_folder(docs.sparkSession))
         _arrivals(docs, digest).write.parquet(f"{store.folder}/arrivals")
-        dropped = _check_arrivals(store, docs).where("NOT kept").select("locator")
+        _check_arrivals(store, docs)
+        dropped = _groups_in(store).where("NOT kept").select("locator")
         return without(docs, stage(compacted(dropped), result=True))
 
 
@@ -93,13 +106,19 @@ def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
-def _check_arrivals(store: TableStore, stored: DataFrame) -> DataFrame:
-    """Run the new arrivals through the state, record a verdict on each, and group them all."""
+def _logged_batches(store: TableStore, log: str) -> int:
+    """How many batches the stateful stream has begun (``offsets``) or finished (``commits``)."""
+    names = (store.root / "state" / log).children()
+    return 1 + max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def _check_arrivals(store: TableStore, stored: DataFrame) -> None:
+    """Run the new arrivals through the state as one batch, and record a verdict on each."""
     spark = store.spark
     arrivals = spark.readStream.schema(_ARRIVALS).parquet(f"{store.folder}/arrivals")
-    # The batch's time comes first, so a later batch never displaces what the state holds.
-    claims = arrivals.withColumn("seen_at", F.current_timestamp())
-    claim = F.struct("seen_at", F.isnull("doc_id").alias("unnamed"), "doc_id", "locator")
+    # The batch's number comes first, so a later batch never displaces what the state holds.
+    claims = arrivals.withColumn("batch", F.lit(_logged_batches(store, "commits")))
+    claim = F.struct("batch", F.isnull("doc_id").alias("unnamed"), "doc_id", "locator")
     state = claims.groupBy("digest").agg(F.min(claim).alias("first"))
 
     # A batch holds its arrivals, and the state of each digest among them.
@@ -108,6 +127,8 @@ def _check_arrivals(store: TableStore, stored: DataFrame) -> DataFrame:
     with session_options(spark, STATE_OPTIONS):
         _catch_up(writer, f"{store.folder}/state")
 
+
+def _groups_in(store: TableStore) -> DataFrame:
     if not store.exists("verdicts"):
         return _grouped(local_rows(spark, [], _VERDICTS))
     return _grouped(store.read("verdicts", _VERDICTS))
@@ -135,7 +156,7 @@ def _false_hits(hits: DataFrame, stored: DataFrame) -> DataFrame:
     files = [row.file for row in wanted.select("locator.file").distinct().take(LISTED_FILES + 1)]
     is_listed = stored.metadataColumn("_metadata")["file_path"].isin(files)
     in_files = stored.where(is_listed) if len(files) <= LISTED_FILES else stored
-    texts = in_files.select(locator(in_files), "text").join(broadcast_if_small(wanted), "locator")
+    texts = in_files.select(locator(in_files), "text").join(broadcast_if_few(wanted), "locator")
     texts = stage(texts.withColumn("text", single_spaced("text")))
 
     is_original = F.col("locator") == F.col("original")

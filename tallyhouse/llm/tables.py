@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import carried
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import is_small, lookup
 from tallyhouse.session import session_options
 from tallyhouse.sources.scratch import compacted, discard, stage
 
 LOCATOR = "struct<file: string, position: bigint>"
 
+# A locator takes a few bytes in a file and a few hundred in memory, so lists are also counted.
+BROADCAST_ROWS = 250_000
+
 _ROW_PRESERVING_STEPS = {"Project", "Filter", "SubqueryAlias"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALL_BATCHES = {
@@ -74,10 +77,16 @@ def locatable(rows: DataFrame) -> DataFrame:
     return rows if step.nodeName() == "LogicalRelation" else stage(rows)
 
 
+def broadcast_if_few(staged: DataFrame) -> DataFrame:
+    """Broadcast a list that is small and short. A longer one never is, whatever its files' size."""
+    is_few = is_small(staged) and staged.count() <= BROADCAST_ROWS
+    return staged.hint("broadcast" if is_few else "merge")
+
+
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """Locatable rows, less those whose ``locator`` a staged table lists."""
     located = rows.select(carried(rows), locator(rows))
-    return located.join(broadcast_if_small(dropped), "locator", "left_anti").select("row.*")
+    return located.join(broadcast_if_few(dropped), "locator", "left_anti").select("row.*")
 
 
 def with_draws(rows: DataFrame, seed: int = 0) -> DataFrame:

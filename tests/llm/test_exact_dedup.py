@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import exact_dedup
 from tallyhouse.llm.exact_dedup import drop_exact_copies, follow_copies, sha256
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, write_documents
-from tests.support import stopping_at
+from tests.support import executed_plans, stopping_at
 
 LONG_TEXT = prose(Random(0), 200_000)
 FIRST = [
@@ -83,3 +83,17 @@ def test_hits_in_too_many_files_to_list_are_all_checked(spark, tmp_path, monkeyp
     docs = documents(spark, tmp_path, enumerate(["a", "b", "c", "c", "a", "b"]))
     kept = drop_exact_copies(docs, digest=by_length).collect()
     assert sorted(row.doc_id for row in kept) == [0, 1, 2]
+
+
+def test_a_delivery_in_several_batches_gives_the_same_groups_and_reads_no_clock(spark, tmp_path):
+    folder, target = tmp_path / "landed", tmp_path / "state"
+    first, later = [(5, "a b"), (6, "c"), (7, "a  b")], [(1, "a b")]
+    with executed_plans(spark) as plans:
+        follow_copies(spark, write_documents(folder, first), str(target), batch_bytes=1)
+    groups = follow_copies(spark, write_documents(folder, later, "later", 1), str(target))
+
+    assert outcomes(groups) == brute_force(first + later)
+    assert len(list(target.glob("progress/commits/[0-9]"))) == 3 + 1
+    # The claim that the state keeps opens with the number of the batch, and not with a time.
+    logical = [plan for plan in plans if "StateStoreSave" in plan]
+    assert logical and all("min(struct(batch, " in plan for plan in logical)
