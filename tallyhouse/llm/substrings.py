@@ -7,7 +7,8 @@ corpus, so ``routing`` first tells which shards each tile of a document has to m
 
 The shard of the most requested tiles, such as licences and boilerplate, is broadcast, so that their
 readers are never brought together. A broadcast must not grow with the corpus: every other shard
-is built in the one task that its readers are sent to.
+is built in the one task that its readers are sent to, and a tile with many readers is copied into
+as many shards as they fill.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,18 +27,17 @@ from tallyhouse.llm.arrays import Batches, as_bytes
 from tallyhouse.llm.automaton import SuffixAutomaton
 from tallyhouse.llm.columns import carried, doc_id, with_results, words_of
 from tallyhouse.llm.routing import TILE_WINDOWS, find_routes
-from tallyhouse.llm.tables import locatable, partition_count, settle
-from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.sources.scratch import stage, staging_scope
+from tallyhouse.llm.tables import broadcast_if_few, locatable, partition_count, settle
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import compacted, stage, staging_scope
 
 TILES_PER_SHARD = 512
 SHARDS_PER_TASK = 8
 # Neighbouring tiles go to one shard, so that a reader which straddles two is streamed once.
 TILES_PER_STRETCH = 32
-# If very long words take the popular shard beyond this size, it is treated like the others.
+# If very long words take the popular tiles beyond this size, they go to their ordinary shards.
 BROADCAST_BYTES = 32 << 20
 
-_POPULAR_SHARD = -1
 _ROWS_PER_BATCH = 2048
 _SPANS = pa.schema(
     {"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
@@ -45,6 +45,7 @@ _SPANS = pa.schema(
 _TILES = pa.schema(
     {
         "shard": pa.int64(),
+        "is_popular": pa.bool_(),
         "is_reader": pa.bool_(),
         "doc_id": pa.int64(),
         "version": pa.int64(),
@@ -58,6 +59,7 @@ class _Tile(NamedTuple):
     """Words of a document from ``start`` on. ``version`` tells texts under one id apart."""
 
     shard: int
+    is_popular: bool
     is_reader: bool
     doc_id: int
     version: int
@@ -78,7 +80,8 @@ def remove_repeated_spans(
     A null text has no words. Rows that share an id do not cut each other, and a row without an id
     neither cuts nor is cut. Texts of any length are taken whole, a tile at a time. The automata
     compare the words themselves, so nothing is ever cut on the strength of a hash; a clash of
-    64-bit hashes in the routing could only leave one window standing.
+    64-bit hashes in the routing could only leave one window standing. An empty table gives an
+    empty one. Other columns stay, unless they are named like a result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
@@ -96,7 +99,7 @@ def remove_repeated_spans(
     kept = F.zip_with(*gaps, lambda start, stop: F.slice("words", start + 1, stop - start))
     removed = F.aggregate(cuts, F.lit(0), lambda total, cut: total + cut["stop"] - cut["start"])
     marked = docs.select(carried(docs, results), doc_id(), version)
-    marked = marked.join(broadcast_if_small(spans), ["doc_id", "version"], "left")
+    marked = marked.join(broadcast_if_few(spans), ["doc_id", "version"], "left")
     return with_results(
         marked.withColumn("words", words_of("row.text")),
         F.size("words").cast("long").alias("n_words"),
@@ -110,18 +113,23 @@ def _requested_tiles(texts: DataFrame, width: int, broadcast_tiles: int) -> Data
     """The tiles that each shard is built from, and those that are to be streamed through it."""
     routes = settle(find_routes(texts.drop("version"), width))
     reference = ["ref_id", "ref_tile"]
-    demand = routes.groupBy(reference).count()
+    demand = stage(routes.groupBy(reference).count())
+    copies = F.ceil(F.col("count") / TILES_PER_SHARD).alias("copies")
+    crowded = stage(compacted(demand.select(*reference, copies).where("copies > 1")))
     popular = stage(demand.orderBy(F.desc("count"), *reference).limit(broadcast_tiles))
 
     shards = 1 + routes.count() // TILES_PER_SHARD
     stretch = F.xxhash64("ref_id", F.floor(F.col("ref_tile") / TILES_PER_STRETCH))
+    own_copy = F.xxhash64(*reference, F.pmod(F.xxhash64("doc_id", "tile"), F.col("copies")))
+    stretch = F.when(F.isnull("copies"), stretch).otherwise(own_copy)
     ends = F.array(
         F.expr("struct(doc_id, tile, true AS is_reader)"),
         F.expr("struct(ref_id AS doc_id, ref_tile AS tile, false AS is_reader)"),
     )
     request = F.struct("tile", "is_reader", "shard", "is_popular")
     requests = (
-        routes.join(F.broadcast(popular), reference, "left")
+        lookup(routes, crowded, reference, spread_by=["doc_id", "tile"])
+        .join(F.broadcast(popular), reference, "left")
         .select(
             F.pmod(stretch, shards).alias("shard"),
             F.isnotnull("count").alias("is_popular"),
@@ -132,7 +140,7 @@ def _requested_tiles(texts: DataFrame, width: int, broadcast_tiles: int) -> Data
         # A tile is a reference once and a reader once per window at most.
         .agg(F.collect_list(request).alias("requests"))
     )
-    requested = texts.join(broadcast_if_small(stage(requests)), "doc_id")
+    requested = texts.join(broadcast_if_few(stage(requests)), "doc_id")
     return settle(requested.mapInArrow(partial(_cut_tiles, width=width), from_arrow_schema(_TILES)))
 
 
@@ -143,10 +151,8 @@ def _cut_tiles(batches: Batches, width: int) -> Batches:
             for request in row["requests"]:
                 start = request["tile"] * TILE_WINDOWS
                 piece = b" ".join(words[start : start + TILE_WINDOWS + width - 1])
-                shard = _POPULAR_SHARD if request["is_popular"] else request["shard"]
-                yield _Tile(
-                    shard, request["is_reader"], row["doc_id"], row["version"], start, piece
-                )
+                role = request["shard"], request["is_popular"], request["is_reader"]
+                yield _Tile(*role, row["doc_id"], row["version"], start, piece)
 
     for batch in batches:
         yield from _as_batches(tiles(batch), _TILES)
@@ -154,12 +160,12 @@ def _cut_tiles(batches: Batches, width: int) -> Batches:
 
 def _matching_spans(tiles: DataFrame, least: int) -> DataFrame:
     """The spans of each reader that its shard's automaton finds in an earlier document."""
-    is_popular = F.col("shard") == _POPULAR_SHARD
-    is_common = is_popular & ~F.col("is_reader")
-    last_shard, size = tiles.agg(F.max("shard"), F.sum(F.when(is_common, F.length("text")))).first()
-    is_broadcast = is_popular & F.lit((size or 0) <= BROADCAST_BYTES)
+    popular = stage(tiles.where("is_popular AND NOT is_reader").select("doc_id", "text").distinct())
+    size = popular.agg(F.sum(F.length("text"))).first()[0] or 0
+    is_broadcast = F.col("is_popular") & F.lit(size <= BROADCAST_BYTES)
+    last_shard = tiles.agg(F.max("shard")).first()[0]
 
-    passages = sorted(tiles.where(is_broadcast & is_common).select("doc_id", "text").collect())
+    passages = sorted(popular.collect()) if size <= BROADCAST_BYTES else []
     common = tiles.sparkSession.sparkContext.broadcast(tuple(SuffixAutomaton.of(passages)))
     schema = from_arrow_schema(_SPANS)
     in_place = tiles.where(is_broadcast & F.col("is_reader")).mapInArrow(

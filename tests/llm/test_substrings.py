@@ -82,3 +82,16 @@ def test_the_ways_of_a_huge_corpus_cut_the_same(spark, tmp_path, monkeypatch):
     rows = [(n, " ".join(random.choices("abc", k=random.randrange(200)))) for n in range(30)]
     result = remove_repeated_spans(documents(spark, tmp_path, rows), min_words=7)
     assert outcomes(result.collect()) == brute_force(rows, 7)
+
+
+def test_the_readers_of_a_hot_tile_that_is_not_broadcast_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(substrings, "BROADCAST_BYTES", 10)
+    monkeypatch.setattr(substrings, "TILES_PER_SHARD", 20)
+    rows = [(n, f"{n} {prose(Random(n % 3), 30)}") for n in range(900)]
+    docs = documents(spark, tmp_path, rows)
+
+    tiles = substrings._requested_tiles(docs.selectExpr("doc_id", "0L version", "text"), 13, 2)
+    readers = Counter(row.shard for row in tiles.where("is_reader").collect())
+    assert readers.total() >= 897 and max(readers.values()) <= 6 * 20
+    result = remove_repeated_spans(docs, broadcast_tiles=2)
+    assert outcomes(result.collect()) == brute_force(rows, 13)
