@@ -31,11 +31,6 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def row_draw() -> Column:
-    """A random 64-bit ``draw`` that differs even for identical rows. Stage it before using it."""
-    return F.xxhash64(F.monotonically_increasing_id()).alias("draw")
-
-
 def carried(rows: DataFrame, replaced: Iterable[str] = ()) -> Column:
     """The input's columns as one struct, ``row``, in which no working column can clash with them.
 

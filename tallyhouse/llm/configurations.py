@@ -5,6 +5,7 @@ in linear time", 1981). Sequences with the same contents are handled as one batc
 the size of the plan depend on the capacity, and not on the number of pieces.
 """
 
+import logging
 from bisect import bisect_left, insort
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
@@ -14,7 +15,10 @@ import numpy as np
 
 from tallyhouse.llm.arrays import dot
 
-_MOST_PRICINGS = 200
+log = logging.getLogger(__name__)
+
+# A guard against cycling. The programme converges in less than one pricing per size.
+_PRICINGS_PER_SIZE = 20
 _LEAST_GAIN = 1e-4
 _PIVOT_TOLERANCE = 1e-7
 
@@ -79,7 +83,7 @@ def best_configurations(
     inverse = np.diag(1 / (capacity // sizes))
     # Equal demands make nearly every pivot degenerate unless they are nudged apart.
     wanted = demand + np.random.default_rng(0).uniform(0, 1e-3, len(sizes))
-    for _ in range(_MOST_PRICINGS):
+    for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
         uses, prices = np.maximum(dot(inverse, wanted), 0), inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
         if dot(offers, prices).max() <= 1 + _LEAST_GAIN:
@@ -97,6 +101,8 @@ def best_configurations(
             prices = prices + (1 - worth.max()) * row
             inverse[leaving], uses[leaving], basis[:, leaving] = row, step, offer
             offer[:] = 0
+    else:
+        log.warning("The packing plan did not converge; it is valid, but may not be the tightest.")
     return list(zip(basis.T, np.floor(dot(inverse, demand) + 1e-6).astype(np.int64).tolist()))
 
 

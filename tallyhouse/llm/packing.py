@@ -5,9 +5,9 @@ Sequences are planned for the whole corpus at once, from its histogram of length
 each run of numbers goes. Neither the histogram nor the plan grows with the corpus.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches, binary_runs, offsets_of, unroll
-from tallyhouse.llm.columns import carried, doc_id, row_draw, with_results
+from tallyhouse.llm.columns import carried, doc_id, with_results
 from tallyhouse.llm.configurations import Alike, plan_sequences
+from tallyhouse.llm.tables import with_draws
 from tallyhouse.llm.tokenizing import encodable_text, encode_batches, share_vocabulary
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.sources.scratch import stage
 
 CAPACITY = 2048
 LENGTH_GROUPS = 250
 SMALL_SHARE = 1 / 4
+# Each part has a plan of its own, so values that are to be kept apart take turns among this many.
+PARTS = 64
 
 
 def cut_pieces(
@@ -36,7 +38,8 @@ def cut_pieces(
 
     There is a row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length``, and ``ids`` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece of the end id alone.
-    Every row is cut on its own, whether its id is null or repeated.
+    Texts of any length are taken whole. Every row is cut on its own, whether its id is null or
+    repeated. Other columns are ignored, and an empty table gives an empty one.
     """
     shared = share_vocabulary(docs.sparkSession, vocabulary)
     return docs.select(doc_id(), encodable_text()).mapInArrow(
@@ -61,55 +64,75 @@ def _cut(batches: Batches, vocabulary: Broadcast, capacity: int, end_id: int) ->
         )
 
 
+def with_epochs(pieces: DataFrame) -> DataFrame:
+    """Number the copies of each row from 0, as its ``epoch``. They meet only as a count."""
+    counted = pieces.groupBy(carried(pieces, ["epoch"])).count()
+    epochs = F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1))
+    return with_results(counted, epochs.alias("epoch"))
+
+
 def pack_pieces(
     pieces: DataFrame,
     *,
     capacity: int = CAPACITY,
     groups: int = LENGTH_GROUPS,
     small_share: float = SMALL_SHARE,
+    apart_by: str | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Add ``sequence_id`` (from 0) and a gapless ``offset`` to rows that have a ``length``.
 
     Lengths above ``small_share`` of the capacity are rounded up within ``groups`` groups, and more
-    groups waste less. Repeated rows each get their own place. A row whose length is null, or not
-    between 1 and the capacity, has no place, and gets nulls.
+    groups waste less. Among equal lengths the seed and the rows' values decide, so the layout does
+    not depend on how the input is split. Rows that differ by less than 64 in the integer column
+    ``apart_by``, such as the epochs of a mix, never share a sequence.
+
+    Repeated rows each get their own place. A row whose length is null, or not between 1 and the
+    capacity, has no place, and gets nulls. An empty table gives an empty one. Other columns stay,
+    unless they are named like a result.
     """
     length = F.col("length").cast("long")
-    length = F.when(length.between(1, capacity), length).otherwise(0).alias("length")
-    staged = stage(pieces.select(carried(pieces, ["sequence_id", "offset"]), length, row_draw()))
-    histogram = dict(staged.groupBy("length").count().collect())
-    fitting = {size: count for size, count in histogram.items() if size}
+    length = F.when(length.between(1, capacity), length).otherwise(0)
+    part = F.pmod(F.zeroifnull(apart_by), PARTS) if apart_by else F.lit(0)
+    # Pieces of one kind are interchangeable: they have the same part and length.
+    kind = (part * (capacity + 1) + length).alias("own_kind")
+    drawn = with_draws(pieces.select(carried(pieces, ["sequence_id", "offset"]), kind), seed)
+    counts = dict(drawn.groupBy("own_kind").count().collect())
+    plan = partial(plan_sequences, capacity=capacity, groups=groups, small_share=small_share)
     runs = local_rows(
         pieces.sparkSession,
-        _runs(plan_sequences(fitting, capacity, groups, small_share), histogram),
-        "length long, first long, last long, pieces long, sequence long, opening long",
+        _runs(counts, capacity + 1, plan),
+        "kind long, length long, first long, last long, pieces long, sequence long, opening long",
     )
 
-    # The draw spreads the pieces of one length, such as all the full ones, over many tasks.
-    draws = 2**62 // capacity
-    ordered = staged.withColumn("order", F.col("length") * draws + F.pmod("draw", draws))
-    numbered = number_rows(ordered, "order", "number").withColumnRenamed("length", "own_length")
-    in_run = F.expr("own_length = length AND number BETWEEN first AND last")
+    # The draw spreads the pieces of one kind, such as all the full ones, over many tasks.
+    draws = 2**62 // (1 + max(counts, default=0))
+    ordered = drawn.withColumn("order", F.col("own_kind") * draws + F.pmod("draw", draws))
+    in_run = F.expr("own_kind = kind AND number BETWEEN first AND last")
     return with_results(
-        numbered.join(broadcast_if_small(runs), in_run, "left"),
+        number_rows(ordered, "order", "number").join(broadcast_if_small(runs), in_run, "left"),
         F.expr("sequence + (number - first) div pieces AS sequence_id"),
         F.expr("opening + (number - first) % pieces * length AS offset"),
     )
 
 
-def _runs(plan: Sequence[Alike], histogram: Mapping[int, int]) -> Iterator[tuple[int, ...]]:
+def _runs(
+    counts: Mapping[int, int], lengths: int, plan: Callable[[Mapping[int, int]], list[Alike]]
+) -> Iterator[tuple[int, ...]]:
     """Runs of piece numbers that go, so many to a sequence, to one offset of alike sequences."""
-    lengths = sorted(histogram)
-    unplaced = dict(zip(lengths, accumulate((histogram[size] for size in lengths), initial=1)))
+    kinds = sorted(counts)
+    unplaced = dict(zip(kinds, accumulate((counts[kind] for kind in kinds), initial=1)))
     sequence = 0
-    for alike in plan:
-        opening = 0
-        for length, pieces in alike.contents:
-            first = unplaced[length]
-            unplaced[length] += pieces * alike.count
-            yield length, first, unplaced[length] - 1, pieces, sequence, opening
-            opening += length * pieces
-        sequence += alike.count
+    for part, of_part in groupby(kinds, lambda kind: kind // lengths):
+        for alike in plan({kind % lengths: counts[kind] for kind in of_part if kind % lengths}):
+            opening = 0
+            for length, pieces in alike.contents:
+                kind = part * lengths + length
+                first = unplaced[kind]
+                unplaced[kind] += pieces * alike.count
+                yield kind, length, first, unplaced[kind] - 1, pieces, sequence, opening
+                opening += length * pieces
+            sequence += alike.count
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

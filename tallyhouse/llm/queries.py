@@ -13,14 +13,14 @@ from tallyhouse.llm.exact_dedup import follow_copies
 from tallyhouse.llm.harmonic import cut_snug_pieces, pack_by_class
 from tallyhouse.llm.link_counts import count_id_pairs, score_links
 from tallyhouse.llm.mixing import mix_sources, with_size_and_quality
-from tallyhouse.llm.packing import cut_pieces, pack_pieces
+from tallyhouse.llm.packing import cut_pieces, pack_pieces, with_epochs
 from tallyhouse.llm.periodic_runs import find_periodic_runs, strongest_run
 from tallyhouse.llm.search import top_k
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import near_copy_groups
 from tallyhouse.llm.substrings import remove_repeated_spans
 from tallyhouse.llm.tables import read_table, stage_tightly, table_path
-from tallyhouse.llm.token_counts import TokenLedger, count_tokens
+from tallyhouse.llm.token_counts import TokenLedger
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.toxicity import Chain, score_categories, train_chain
 from tallyhouse.sources.scratch import new_folder, stage
@@ -45,14 +45,9 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest quantised inner product."""
-
-    def quantised(component):
-        scaled = component.cast("double") * QUANTISATION
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
-
     vectors = read_table(spark, folder, "embeddings")
-    vectors = vectors.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
-    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_k(asked, vectors, NEIGHBOURS, scale=QUANTISATION)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,15 +92,18 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in the training sequences."""
-    pieces = cut_pieces(docs, PACKING_VOCABULARY)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def _digested_pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, PACKING_VOCABULARY).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The whole corpus laid out in as few sequences of 2,048 tokens as linear grouping finds."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    return pack_pieces(_digested_pieces(read_table(spark, folder, "documents")))
+
+
+def mix_packing(mixed: DataFrame) -> DataFrame:
+    """Where each piece of a mix lies in the training sequences, in each epoch that takes it."""
+    return pack_pieces(with_epochs(_digested_pieces(mixed)), apart_by="epoch")
 
 
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,15 +122,17 @@ def token_export(spark: SparkSession, folder: str, target: str | None = None) ->
 
 
 def token_totals(
-    spark: SparkSession, folder: str, target: str | None = None, batch: str = "initial"
+    spark: SparkSession, folder: str, target: str | None = None, batch: str | None = None
 ) -> DataFrame:
     """Bring the token ledger in ``target`` level with the documents, and return its totals.
 
-    What was added, revised or deleted since the last batch is committed as signed deltas. Give
-    each state of the corpus its own ``batch`` name; under a known one, nothing changes.
+    What was added, revised or deleted since the last batch is committed as signed deltas. Each
+    state of the corpus needs its own ``batch`` name; under a known one, nothing changes.
     """
+    if target and not batch:
+        raise ValueError("A ledger that lasts needs a name for each batch.")
     ledger, docs = TokenLedger(spark, target), read_table(spark, folder, "documents")
-    ledger.commit_snapshot(batch, count_tokens(docs, EXPORT_VOCABULARY))
+    ledger.commit_documents(batch or "initial", docs, EXPORT_VOCABULARY)
     return ledger.totals()
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches
-from tallyhouse.llm.columns import carried, row_draw, with_results
+from tallyhouse.llm.columns import carried, with_results
+from tallyhouse.llm.tables import with_draws
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_rows
@@ -60,13 +61,18 @@ def assign_shards(
     group: Column,
     largest_groups: int = LARGEST_GROUPS,
     groups_per_lane: int = GROUPS_PER_LANE,
+    seed: int = 0,
 ) -> DataFrame:
     """Add ``shard`` (from 0), and ``slot``, the row's gapless place in it (from 0).
 
     Rows with equal ``group`` share a shard, null being a group like any other. One that is larger
-    than a fair share has a shard to itself. Slots follow a hash, so a shard reads as shuffled and a
-    group's rows do not come in a row. Repeated rows each get a slot, and a null or negative size
-    counts as 0. Every column is carried through two shuffles, so pass only those that you need.
+    than a fair share, such as a very long text, has a shard to itself. Groups of equal size take
+    their turns by a hash of their value. Slots follow a hash of the seed and the row, so a shard
+    reads as shuffled, and in the same way however the input is split.
+
+    Repeated rows each get a slot, a null or negative size counts as 0, and an empty table gives an
+    empty one. Other columns stay, unless they are named like a result; as they go through two
+    shuffles, pass only those that you need.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -74,7 +80,7 @@ def assign_shards(
     group, size = F.xxhash64(group), F.greatest(size.cast("long"), F.lit(0))
     with staging_scope():
         row = carried(rows, ["shard", "slot"])
-        keyed = stage(rows.select(row, group.alias("group"), size.alias("size"), row_draw()))
+        keyed = with_draws(rows.select(row, group.alias("group"), size.alias("size")), seed)
         groups = stage(keyed.groupBy("group").agg(F.sum("size").alias("size")))
         per_lane = max(groups_per_lane, LEAST_GROUPS_PER_SHARD * shards)
         schedule = stage(_schedule(groups, shards, largest_groups, per_lane))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.configurations import best_fit, equal_groups, plan_sequences
-from tallyhouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from tallyhouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces, with_epochs
 from tallyhouse.llm.queries import PACKING_VOCABULARY
 from tallyhouse.operators.frames import local_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
@@ -79,3 +79,36 @@ def test_a_piece_that_cannot_fit_has_no_place_and_other_columns_stay(spark):
     packed = sorted(pack_pieces(local_rows(spark, rows, schema), capacity=8).collect())
     places = [(None, None)] * 3 + [(0, 0), (0, 5)]
     assert packed == [(*row[:5], *place) for row, place in zip(rows, places)]
+
+
+def fewest_sequences(lengths: list[int], rooms: tuple[int, ...] = ()) -> int:
+    """The optimum for a capacity of 60, from trying every way."""
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    ways = {(*rooms, 60 - first)}
+    ways |= {(*rooms[:n], room - first, *rooms[n + 1 :]) for n, room in enumerate(rooms)}
+    return min(fewest_sequences(rest, way) for way in ways if min(way) >= 0)
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 60), max_size=8))
+def test_a_plan_is_within_one_sequence_of_the_optimum(lengths):
+    planned = sequence_count(plan_sequences(Counter(lengths), 60, 8, 1 / 8))
+    assert 0 <= planned - fewest_sequences(lengths) <= 1
+
+
+def test_epochs_never_share_a_sequence_and_splitting_the_input_moves_nothing(spark):
+    random = Random(3)
+    rows = [(n, random.randint(1, 40)) for n in range(300)]
+    pieces = local_rows(spark, rows + rows[:100] + rows[:10], "doc_id long, length int")
+    one, other = (
+        sorted(pack_pieces(with_epochs(split), capacity=64, apart_by="epoch").collect())
+        for split in (pieces, pieces.repartition(5))
+    )
+    assert one == other and Counter(row.epoch for row in one) == {0: 300, 1: 100, 2: 10}
+    filled = Counter()
+    for row in sorted(one, key=lambda row: row.offset):
+        assert filled[row.sequence_id, row.epoch] == row.offset <= 64 - row.length
+        filled[row.sequence_id, row.epoch] += row.length
+    assert sorted(sequence for sequence, _ in filled) == list(range(len(filled)))

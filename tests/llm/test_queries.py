@@ -1,5 +1,6 @@
 """The jobs over whole tables, and the pipeline that chains five of them."""
 
+import math
 import zlib
 from collections import Counter
 from itertools import cycle
@@ -10,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from tallyhouse.catalog import sql_definition
@@ -83,6 +86,39 @@ def test_exported_files_and_totals_hold_the_ids_of_the_whole_texts(spark, folder
     assert {r[:2]: r.n_tokens for r in queries.token_totals(spark, folder).collect()} == totals
 
 
+def test_rejections_agree_with_the_labels_and_with_a_plain_chain(spark, folder, corpus):
+    scored = {row.doc_id: row for row in queries.toxicity_scores(spark, folder).collect()}
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
+    assert len(scored) == len(corpus)
+    assert sum(scored[row["doc_id"]].toxic != row["toxic"] for row in labels) <= 0.01 * len(labels)
+
+    chain = queries.toxicity_chain(spark, folder)
+    weights = dict(zip(chain.features.tolist(), chain.weights))
+    for row in (row for row in corpus[::10] if words(row["text"])):
+        evidence, earlier = np.zeros(2), [1.0]
+        for word in words(row["text"]):
+            letters = regex.sub(r"[^\p{L}\p{M}\p{N}]", "", word.lower())
+            for kind, form in enumerate([letters, letters[:4], letters[:5], letters[:7]]):
+                evidence += weights.get((xxh64_intdigest(form.encode()) + kind) % 2**22, 0)
+        for number, own in enumerate(evidence / math.sqrt(len(words(row["text"])) + 30)):
+            earlier.append(1 / (1 + math.exp(-own - earlier @ chain.links[: number + 1, number])))
+        assert scored[row["doc_id"]][1:3] == pytest.approx(earlier[1:], abs=1e-9)
+
+
+def test_packing_places_every_id_in_nearly_the_fewest_sequences(spark, folder, corpus):
+    expected, filled = set(), Counter()
+    for row in corpus:
+        ids = np.array([*token_ids(row["text"], queries.PACKING_VOCABULARY), 0], "<u4")
+        starts = range(0, len(ids), 2048)
+        expected |= {(row["doc_id"], at, zlib.crc32(ids[at : at + 2048])) for at in starts}
+    placed = sorted(queries.sequence_packing(spark, folder).collect(), key=lambda row: row.offset)
+    assert sorted((row.doc_id, row.start, row.ids_crc32) for row in placed) == sorted(expected)
+    for row in placed:
+        assert filled[row.sequence_id] == row.offset <= 2048 - row.length
+        filled[row.sequence_id] += row.length
+    assert len(filled) <= 1.01 * filled.total() / 2048
+
+
 def test_shards_are_even_and_carry_each_text_digest(spark, folder, corpus):
     texts, loads = {row["doc_id"]: row["text"] for row in corpus}, Counter()
     for row in queries.balanced_shards(spark, folder).collect():
@@ -148,3 +184,5 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
         ids = np.array([*token_ids(texts[n], queries.PACKING_VOCABULARY), 0], "<u4")
         expected.update((n, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048))
     assert Counter((row.doc_id, row.start, row.ids_crc32) for row in results[-1]) == expected
+    for key in (("doc_id", "epoch", "piece"), ("sequence_id", "doc_id", "piece")):
+        assert len({tuple(row[name] for name in key) for row in results[-1]}) == len(results[-1])

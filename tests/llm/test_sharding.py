@@ -57,3 +57,20 @@ def test_lanes_level_the_shards_around_a_group_of_a_third_of_the_rows(spark, lar
     assert len(result) == len(rows) and len(others) == 7
     assert hot == sum(size for family, size in rows if family is None)
     assert max(others) - min(others) < 0.001 * max(others)
+
+
+def test_lanes_come_as_close_as_one_heap_however_the_input_is_split(spark):
+    random = Random(2)
+    rows = [(n, 16 + int(random.lognormvariate(6, 1.2))) for n in range(8000)]
+    docs, textbook = local_rows(spark, rows, "family long, size long"), [0] * 8
+    settings = {"size": F.col("size"), "group": F.col("family"), "largest_groups": 50}
+    one, other = (
+        sorted(assign_shards(split, 8, **settings, groups_per_lane=1000).collect())
+        for split in (docs, docs.repartition(5))
+    )
+    for size in sorted((size for _, size in rows), reverse=True):
+        textbook[textbook.index(min(textbook))] += size
+
+    # Each of the eight lanes ends level to within its last and smallest groups.
+    loads = loads_of(one, lambda row: row.size, lambda row: row.family)
+    assert one == other and max(loads) - max(textbook) < 8 * 30
