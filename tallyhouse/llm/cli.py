@@ -18,12 +18,15 @@ JOB_OPTIONS = {
     "above": {"type": float, "help": "probability above which a document goes"},
     "shingle_words": {"type": int, "help": "words in a shingle"},
     "distance": {"type": int, "help": "most bits in which linked fingerprints differ"},
-    "min_words": {"type": int, "help": "words in the shortest passage to cut"},
+    "min_words": {"type": int, "help": "words in the shortest passage or run to cut"},
+    "min_repeats": {"type": int, "help": "periods in the shortest run to cut"},
+    "quality": {"help": "column of quality scores; by default one is guessed from the text"},
     "weights": {"type": json.loads, "help": 'JSON, such as {"web": 2, "books": 1}'},
     "share": {"type": float, "help": "size of the mix, as a multiple of the corpus"},
     "max_epochs": {"type": float, "help": "most times that a source is repeated"},
     "seed": {"type": int, "help": "seed of the sample"},
     "vocabulary": {"help": "tokenizer file: a path, or a name in TOKENIZER_DIR"},
+    "other_vocabulary": {"help": "the second tokenizer file or SentencePiece model"},
     "capacity": {"type": int, "help": "tokens in a sequence"},
     "end_id": {"type": int, "help": "id that ends each document"},
     "shards": {"type": int, "help": "number of shards"},

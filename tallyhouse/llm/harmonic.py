@@ -96,7 +96,7 @@ def _cut(
 
 
 def pack_by_class(pieces: DataFrame, *, capacity: int = CAPACITY, seed: int = 0) -> DataFrame:
-    """Add ``sequence_id`` (from 0), a gapless ``offset`` and ``size_class`` to rows of a ``length``.
+    """Add ``sequence_id`` (from 0), gapless ``offset`` and ``size_class`` to rows of a ``length``.
 
     A sequence holds as many pieces as their class says, in an order that the seed and the rows'
     values decide, so equal lengths need no tie-break and a rerun gives the same layout. Only the

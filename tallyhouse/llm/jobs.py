@@ -9,16 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import harmonic, queries
+from tallyhouse.llm.alignment import align_tokens
 from tallyhouse.llm.columns import carried, or_empty
 from tallyhouse.llm.exact_dedup import drop_exact_copies
+from tallyhouse.llm.link_counts import count_id_pairs
 from tallyhouse.llm.mixing import Weights, mix_sources, repeat_rows, with_size_and_quality
 from tallyhouse.llm.packing import CAPACITY, assemble_sequences, cut_pieces, pack_pieces
+from tallyhouse.llm.periodic_runs import MIN_REPEATS, MIN_WORDS, find_periodic_runs
 from tallyhouse.llm.search import top_k
 from tallyhouse.llm.sharding import assign_shards, write_shards
 from tallyhouse.llm.simhash import drop_near_copies
 from tallyhouse.llm.substrings import remove_repeated_spans
-from tallyhouse.llm.token_counts import TokenLedger, count_tokens
+from tallyhouse.llm.tables import small_batches
+from tallyhouse.llm.token_counts import TokenLedger
 from tallyhouse.llm.token_files import write_token_files
 from tallyhouse.llm.toxicity import (
     TRAINING_ROWS,
@@ -87,6 +91,20 @@ def cut_repeated_passages(
     rewritten.select("row.*").write.parquet(target)
 
 
+def collapse_runs(
+    docs: DataFrame, target: str, *, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+) -> None:
+    """Cut every run of words that repeat with a fixed period down to its first period.
+
+    A text that loses words comes out single-spaced. The others stay as they are.
+    """
+    texts = docs.select(carried(docs), "text")
+    found = find_periodic_runs(texts, min_words=min_words, min_repeats=min_repeats)
+    text = F.when(F.col("n_dropped") > 0, F.col("collapsed_text")).otherwise(F.col("text"))
+    rewritten = found.withColumn("row", F.col("row").withField("text", text))
+    rewritten.select("row.*").write.parquet(target)
+
+
 def mix(
     docs: DataFrame,
     target: str,
@@ -95,9 +113,11 @@ def mix(
     share: float = 1.0,
     max_epochs: float = queries.MAX_EPOCHS,
     seed: int = 0,
+    quality: str | None = None,
 ) -> None:
     """Write each document as many times as a mix of the sources takes it."""
-    sized = with_size_and_quality(docs.select(carried(docs), "doc_id", "source", "text"))
+    given = F.col("row")[quality] if quality else None
+    sized = with_size_and_quality(docs.select(carried(docs), "doc_id", "source", "text"), given)
     mixed = mix_sources(sized, weights, share=share, max_epochs=max_epochs, seed=seed)
     repeat_rows(mixed).select("row.*").write.parquet(target)
 
@@ -110,6 +130,27 @@ def pack(
     assemble_sequences(pack_pieces(pieces, capacity=capacity)).write.parquet(target)
 
 
+def pack_by_class(
+    docs: DataFrame,
+    target: str,
+    *,
+    vocabulary: str,
+    capacity: int = harmonic.CAPACITY,
+    end_id: int = 0,
+) -> None:
+    """Write training sequences by harmonic packing, which cuts documents to save padding."""
+    pieces = harmonic.cut_snug_pieces(docs, vocabulary, capacity=capacity, end_id=end_id)
+    assemble_sequences(harmonic.pack_by_class(pieces, capacity=capacity)).write.parquet(target)
+
+
+def align(docs: DataFrame, target: str, *, vocabulary: str, other_vocabulary: str) -> None:
+    """Write how two tokenizers' tokens line up in each text, and how often each two ids do."""
+    align_tokens(docs, vocabulary, other_vocabulary).write.parquet(f"{target}/texts")
+    with small_batches(docs.sparkSession):
+        aligned = docs.sparkSession.read.parquet(f"{target}/texts")
+        count_id_pairs(aligned).write.parquet(f"{target}/id_pairs")
+
+
 def shard(docs: DataFrame, target: str, *, shards: int, together: str = "text") -> None:
     """Write shards of near-equal bytes, none of which splits a group."""
     size = F.octet_length(or_empty("text")).cast("long") + queries.ROW_OVERHEAD_BYTES
@@ -123,7 +164,7 @@ def export_tokens(docs: DataFrame, target: str, *, vocabulary: str, end_id: int
 
 def update_ledger(docs: DataFrame, target: str, *, vocabulary: str, batch: str) -> None:
     """Bring a token ledger level with the documents, unless it has had this batch."""
-    TokenLedger(docs.sparkSession, target).commit_snapshot(batch, count_tokens(docs, vocabulary))
+    TokenLedger(docs.sparkSession, target).commit_documents(batch, docs, vocabulary)
 
 
 def search(
@@ -145,8 +186,11 @@ JOBS = (
     remove_exact_copies,
     remove_near_copies,
     cut_repeated_passages,
+    collapse_runs,
     mix,
     pack,
+    pack_by_class,
+    align,
     shard,
     export_tokens,
     update_ledger,

@@ -27,8 +27,13 @@ _RESULTS = ("size", "source_size", "target", "copies", "taken")
 _RANDOM_BITS = 52
 
 
-def with_size_and_quality(docs: DataFrame) -> DataFrame:
-    """Add ``size`` in words, and a plain ``quality`` that is low for stubs and for non-prose."""
+def with_size_and_quality(docs: DataFrame, given: Column | None = None) -> DataFrame:
+    """Set ``size``, the words of the whole text, and ``quality``; columns of those names go.
+
+    The quality is the ``given`` score, or else a plain one that is low for stubs and non-prose.
+    """
+    if given is not None:
+        return docs.withColumns({"size": word_count("text"), "quality": given})
     word_length = F.try_divide(F.length(or_empty("text")), F.col("size"))
     is_prose = F.when(word_length.between(3, 12), 1.0).otherwise(0.25)
     sized = docs.withColumn("size", word_count("text"))
@@ -55,6 +60,8 @@ def mix_sources(
 
     Null is a source of its own. A null or negative size counts as 0, and a quality that is not
     positive puts the row last. Repeated rows draw one key, so they count as one larger document.
+    A document of any size is taken whole or not at all, and an empty table gives an empty one.
+    Other columns stay, unless they are named like a result.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     key = _exponential_key(F.xxhash64(F.lit(seed), "doc_id", size), F.col("quality"))
@@ -84,7 +91,7 @@ def mix_sources(
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row ``copies`` times, with the ``epoch`` (from 0) that it belongs to."""
+    """The mix itself: each row ``copies`` times, with ``epoch`` set to the copy's number from 0."""
     epochs = F.sequence(F.lit(0), F.col("copies") - 1)
     return mixed.where("copies > 0").withColumn("epoch", F.explode(epochs))
 

@@ -55,7 +55,8 @@ def near_copy_groups(docs: DataFrame, *, shingle_words: int = 3, distance: int =
     smallest id of its group), ``kept`` and ``locator``. Equal fingerprints are searched as one, so
     any number of copies costs what one does. Texts without words are linked like any other.
     Exactly one row of a group is kept, even if ids repeat; a row without an id is kept only if its
-    whole group has none.
+    whole group has none. Texts of any length are taken whole, other columns are ignored, and an
+    empty table gives an empty one.
     """
     docs = locatable(docs)
     claim = F.struct(F.isnull("doc_id").alias("unnamed"), doc_id(), locator(docs)).alias("claim")

@@ -87,6 +87,7 @@ def train_chain(
     those only the counts of the chosen features leave the cluster. Identical texts are one
     example, so they cannot leak between folds. Where labels repeat or disagree, 1 wins. A null
     label leaves its row out for that category, and a category without examples is never predicted.
+    Each model uses its ``features_per_model`` strongest features, which bounds the sample's width.
     """
     if folds < 2:
         raise ValueError("Out-of-fold predictions need at least 2 folds.")
@@ -135,7 +136,8 @@ def fit_chain(
 def score_categories(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add ``<category>_probability`` for each category, from whole texts and without a shuffle.
 
-    Every row is scored on its text alone. A null or blank text has probability 0.
+    Every row is scored on its text alone. A null or blank text has probability 0, and an empty
+    table gives an empty one. Other columns stay, unless they are named like a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(chain))
 

@@ -11,7 +11,7 @@ import pytest
 
 from tallyhouse.llm.cli import main
 from tallyhouse.llm.jobs import JOBS
-from tallyhouse.llm.queries import EXPORT_VOCABULARY
+from tallyhouse.llm.queries import EXPORT_VOCABULARY, PIECE_VOCABULARY
 from tallyhouse.llm.token_counts import TokenLedger
 from tallyhouse.llm.token_files import read_token_files
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, token_ids, words, write_documents
@@ -79,6 +79,23 @@ def test_every_output_holds_the_whole_corpus(spark, tmp_path):
     assert len({(row["text"], row["shard"]) for row in sharded}) == len(set(texts))
 
 
+def test_loops_collapse_and_the_rest_is_aligned_and_packed_by_class(tmp_path):
+    texts, docs = [prose(Random(0), 200), "it goes\n" + "on and " * 9 + "ends"], tmp_path / "landed"
+    write_documents(docs, enumerate(texts))
+    docs, texts[1] = run("collapse_runs", docs), "it goes on and ends"
+    assert sorted((row["doc_id"], row["text"]) for row in rows_in(docs)) == list(enumerate(texts))
+
+    ids = [number for text in texts for number in [*token_ids(text, EXPORT_VOCABULARY), 0]]
+    encoding = "--vocabulary", EXPORT_VOCABULARY
+    sequences = rows_in(run("pack_by_class", docs, *encoding, "--capacity", 64))
+    packed = [np.frombuffer(row["ids"], "<u4") for row in sequences]
+    assert max(map(len, packed)) == 64 and sorted(np.hstack(packed)) == sorted(ids)
+
+    aligned = run("align", docs, *encoding, "--other-vocabulary", PIECE_VOCABULARY)
+    links = sum(row["links"] for row in rows_in(aligned / "id_pairs"))
+    assert links == sum(row["n_links"] for row in rows_in(aligned / "texts")) >= len(ids)
+
+
 def test_search_takes_its_queries_from_another_table(tmp_path):
     vectors, asked = tmp_path / "vectors.parquet", tmp_path / "asked.parquet"
     pq.write_table(pa.table({"vec_id": [1, 2], "embedding": [[1, 1], [9, 9]]}), vectors)

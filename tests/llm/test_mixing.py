@@ -69,3 +69,26 @@ def test_sizes_count_words_and_every_text_has_some_quality(spark, tmp_path):
     docs = documents(spark, tmp_path, enumerate([*ODD_TEXTS, "word " * 300_000]))
     for row in with_size_and_quality(docs).collect():
         assert row.size == len(words(row.text)) and 0 < row.quality <= 1
+
+
+def test_the_mix_is_a_plain_sort_by_key_with_a_prefix_sum(spark):
+    random = Random(4)
+    rows = [(n, "web", random.randint(1, 99), random.uniform(0.1, 5)) for n in range(2000)]
+    docs = local_rows(spark, rows + [rows[7]] * 30, SIZED)
+    sizes = Counter()
+    for row in docs.withColumn("draw", F.xxhash64(F.lit(9), "doc_id", "size")).collect():
+        uniform = ((row.draw % 2**64 >> 12) + 0.5) / 2**52
+        sizes[-math.log(uniform) / row.quality, row.doc_id] += row.size
+
+    left, expected = 0.4 * sizes.total(), {}
+    for (_, doc_id), size in sorted(sizes.items()):
+        expected[doc_id], left = 1 + (size / 2 <= left), left - size
+    mixed = mix_sources(docs, [1], share=1.4, seed=9)
+    assert {row.doc_id: row.copies for row in mixed.collect()} == expected
+
+
+def test_a_given_score_is_the_quality_and_columns_named_like_results_are_replaced(spark):
+    schema = "text string, size string, score double, epoch string"
+    docs = local_rows(spark, [("a b", "large", 0.3, "first")], schema)
+    sized = with_size_and_quality(docs, F.col("score")).withColumn("copies", F.lit(1))
+    assert repeat_rows(sized).select("size", "quality", "epoch").collect() == [(2, 0.3, 0)]

@@ -47,7 +47,8 @@ def described(text: str | None, *limits: int) -> dict:
 
 
 def repeated(parts: st.SearchStrategy) -> st.SearchStrategy:
-    return st.builds(lambda unit, n: sum(unit, []) * n, st.lists(parts, max_size=3), st.integers(1, 6))
+    units, counts = st.lists(parts, max_size=3), st.integers(1, 6)
+    return st.builds(lambda unit, count: sum(unit, []) * count, units, counts)
 
 
 NESTED_LOOPS = st.recursive(st.lists(st.sampled_from("abc"), max_size=3), repeated, max_leaves=8)
