@@ -3,10 +3,14 @@
 Toxic documents go, then exact copies, then near copies. What is left is mixed to the target
 weights of its sources and packed. Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir``
 is the folder of the corpus tables, and all but the last return the columns of their input.
+
+In every stage a null text counts as empty, a text of any length is taken whole, and an empty table
+gives an empty one. Extra columns pass through the first four unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.columns import carried
@@ -19,33 +23,51 @@ from tallyhouse.sources.scratch import discard, staging_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier chain, trained on the folder's labelled documents, does not reject."""
+    """Keep what a classifier chain, trained on the folder's labelled documents, does not reject.
+
+    A blank text is kept, and repeated rows stay or go together.
+    """
     chain = queries.toxicity_chain(spark, sf_dir)
     scored = score_categories(docs.select(carried(docs), "text"), chain)
     return scored.where(F.col("toxic_probability") <= queries.TOXIC_ABOVE).select("row.*")
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the one with the smallest id."""
+    """Of texts that differ in white space at most, keep the one with the smallest id.
+
+    Of repeated rows one stays. A row without an id stays only if none of its copies has one.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of linked SimHash fingerprints, keep the document with the smallest id.
+
+    Blank texts are one group. Exactly one row of a group stays, even if ids are null or repeated.
+    """
     settings = {"shingle_words": queries.SHINGLE_WORDS, "distance": queries.BIT_DISTANCE}
     return drop_near_copies(docs, **settings)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as many times as the mix takes it, which may be none."""
-    sized = with_size_and_quality(docs.select(carried(docs), "doc_id", "source", "text"))
+    """Each document as many times as the mix takes it, which may be none.
+
+    A numeric ``quality`` column weighs the documents; without one, it is guessed from the text.
+    Null is a source of its own, and repeated rows are taken equally often.
+    """
+    numbers = [field.name for field in docs.schema if isinstance(field.dataType, NumericType)]
+    given = F.col("row.quality") if "quality" in numbers else None
+    sized = with_size_and_quality(docs.select(carried(docs), "doc_id", "source", "text"), given)
     mixed = mix_sources(sized, queries.SOURCE_WEIGHTS, max_epochs=queries.MAX_EPOCHS)
     return repeat_rows(mixed).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of every row of the mix, with its sequence and offset."""
-    return queries.packing_layout(docs)
+    """A row for each piece of every row of the mix, with its sequence and offset.
+
+    The copies of a repeated row are numbered as its ``epoch``, and lie in different sequences.
+    """
+    return queries.mix_packing(docs)
 
 
 STAGES = [

@@ -1,4 +1,4 @@
-"""Every job by name, the order in which its rows are shown, and the SQL that defines what each returns."""
+"""Every job by name, the order in which its rows are shown, and the SQL that defines them."""
 
 from collections.abc import Callable
 from pathlib import Path

@@ -83,7 +83,7 @@ def compact_table(
         most_bytes = 2 * max([file_bytes, *(file.bytes for file in copied)])
         if not _merge(store, table, groups + [[file] for file in copied], order_by, most_bytes):
             if max(map(len, groups)) == 2:
-                raise RuntimeError(f"Two small files of {table} merge into over {most_bytes} bytes.")
+                raise RuntimeError(f"Two small files merge into over {most_bytes} bytes.")
             group_bytes //= 2
 
 

@@ -87,5 +87,6 @@ def _key_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _may_hold(key: str, wanted: Wanted) -> Column:
     values = list(wanted) if isinstance(wanted, list | tuple | set) else [wanted]
-    enclosed = F.exists(F.lit(values), lambda v: v.between(F.col(f"min_{key}"), F.col(f"max_{key}")))
+    least, greatest = F.col(f"min_{key}"), F.col(f"max_{key}")
+    enclosed = F.exists(F.lit(values), lambda value: value.between(least, greatest))
     return enclosed | (F.col(f"null_{key}") > 0) if None in values else enclosed

@@ -98,10 +98,12 @@ def _measures(home: str, targets: Targets) -> dict[str, str]:
     sums = f"net {MONEY_TOTAL}, cost {MONEY_TOTAL}"
     profit = f"{home}.gross_profit(net, cost)"
     over, under = (Fraction(str(targets.margin_pct)) / 100).as_integer_ratio()
+    excess = f"{profit} * {under} - net * {over}"
     return {
         "net_sales": f"""(unit_price {MONEY}, unit_discount {MONEY}, quantity int)
             RETURNS {MONEY_TOTAL} COMMENT 'One sale after the discount on every unit; sum it'
-            RETURN (coalesce(unit_price, 0) - coalesce(unit_discount, 0)) * coalesce(quantity, 0)""",
+            RETURN (coalesce(unit_price, 0) - coalesce(unit_discount, 0))
+                   * coalesce(quantity, 0)""",
         "cogs": f"""(unit_cost {MONEY}, quantity int)
             RETURNS {MONEY_TOTAL} COMMENT 'The cost of the goods of one sale; sum it'
             RETURN coalesce(unit_cost * quantity, 0)""",
@@ -116,7 +118,7 @@ def _measures(home: str, targets: Targets) -> dict[str, str]:
             RETURN {_ratio(profit, "net")}""",
         "margin_met": f"""({sums})
             RETURNS int COMMENT '1 if the exact margin reaches {targets.margin_pct}%, else 0'
-            RETURN if(net <> 0 AND sign({profit} * {under} - net * {over}) * sign(net) >= 0, 1, 0)""",
+            RETURN if(net <> 0 AND sign({excess}) * sign(net) >= 0, 1, 0)""",
     }
 
 
@@ -136,6 +138,7 @@ def _scorecard(home: str, settings: Settings) -> str:
     def attained(value: str, target_pct: float) -> str:
         return _ratio(value, target_pct / 100)
 
+    conversion_rate = _ratio("conversions", "sessions")
     marketing_roi = _ratio(f"revenue - {targets.marketing_spend}", targets.marketing_spend)
     roi = _ratio("net_profit", f"branches * {targets.branch_investment}")
     sales_per_m2 = _ratio("net", f"branches * {targets.branch_area_m2}")
@@ -151,7 +154,7 @@ def _scorecard(home: str, settings: Settings) -> str:
         "retention": _ratio("last_year_buyers", "buyers"),
         "satisfaction_attainment": _ratio("product_score", targets.product_score),
         "ltv_growth": growth_per("buyers"),
-        "conversion_attainment": attained(_ratio("conversions", "sessions"), targets.conversion_pct),
+        "conversion_attainment": attained(conversion_rate, targets.conversion_pct),
         "traffic_growth": _ratio("this_month - last_month", "last_month"),
         "marketing_attainment": attained(marketing_roi, targets.marketing_roi_pct),
         "area_attainment": _ratio(sales_per_m2, targets.sales_per_m2),
@@ -170,8 +173,8 @@ def _scorecard(home: str, settings: Settings) -> str:
         for kpi, measure, target_pct, tables in scorecard_lines(targets)
     ]
     return (
-        f"SELECT stack({len(lines)}, {', '.join(lines)}) AS (kpi, kpi_value, kpi_target, kpi_source)"
-        f" FROM (SELECT {values} FROM ({figures}))"
+        f"SELECT stack({len(lines)}, {', '.join(lines)})"
+        f" AS (kpi, kpi_value, kpi_target, kpi_source) FROM (SELECT {values} FROM ({figures}))"
     )
 
 

@@ -4,9 +4,6 @@ from copy import copy
 
 from pyspark.sql import SparkSession
 
-# How Spark names the folder of a partition whose value is null.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Location:
     """A file or folder, resolved with the session's Hadoop configuration."""

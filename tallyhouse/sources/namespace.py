@@ -6,8 +6,7 @@ and the number of the write that made it. Sessions then see a later load without
 and a filter on ``cal_year`` and ``cal_month`` lists and reads only that month's folders.
 """
 
-import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import DIM_DATE, FACTS, MONTH, TABLES, WAREHOUSE_TABLES
-from tallyhouse.sources.files import NULL_FOLDER, Location
+from tallyhouse.sources.files import Location
 
 AUDIT_COLUMNS = ("created_at", "modified_at")
 WRITE_NO = "write_no"
@@ -25,6 +24,8 @@ WRITE_NO = "write_no"
 Partition = tuple[int | None, ...]
 
 _COMMENT = "Published by tallyhouse, a partition for each stored folder"
+# How Spark spells a partition value that is null.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def audit_columns(table: str) -> tuple[str, ...]:
@@ -41,6 +42,10 @@ def month_columns(table: str) -> tuple[str, ...]:
     return MONTH if TABLES[table] in FACTS and TABLES[table].grows else ()
 
 
+def partition_values(spelled: Iterable[str]) -> Partition:
+    return tuple(None if text == _NULL else int(text) for text in spelled)
+
+
 @dataclass(frozen=True)
 class Namespace:
     """A catalog database of views and external tables; dropping one never deletes a file."""
@@ -131,14 +136,13 @@ class Namespace:
         registered, moved, unwanted = catalog.listPartitions(table, option.empty()), [], []
         for old in map(registered.toVector().apply, range(registered.size())):
             spec, storage = old.spec(), old.storage()
-            values = dict(re.findall(r"(\w+) -> ([\w-]+)", spec.toString()))
-            partition = tuple(None if values[n] == NULL_FOLDER else int(values[n]) for n in split_by)
+            partition = partition_values(map(spec.apply, split_by))
             if partition not in locations:
                 unwanted.append(partition)
             address = option.apply(locations.get(partition, nowhere).java_uri())
             if not address.equals(storage.locationUri()):
-                formats = storage.inputFormat(), storage.outputFormat(), storage.serde()
-                storage = storage.copy(address, *formats, storage.compressed(), storage.properties())
+                form = storage.inputFormat(), storage.outputFormat(), storage.serde()
+                storage = storage.copy(address, *form, storage.compressed(), storage.properties())
                 times = old.createTime(), old.lastAccessTime()
                 moved.append(old.copy(spec, storage, old.parameters(), *times, option.empty()))
         if moved:

@@ -43,12 +43,12 @@ class Production:
     def create(self, folder: str | None = None) -> None:
         """Define whatever is absent. Until a release goes live, all eleven tables are empty."""
         if not self.exists() and any(self.shown.holds(table.name) for table in WAREHOUSE_TABLES):
-            raise ValueError(f"{self.shown.name} has tables of its own, which could not be switched.")
+            raise ValueError(f"{self.shown.name} has tables of its own, which cannot be switched.")
         self.shown.create()
         self.archive.create(folder)
         if not self.exists():
             self.switch([])
-        root = self._root()
+        root, live = self._root(), f"{self.shown.name}.{LIVE_RELEASE}"
         for name, ddl in ((OUTCOMES, _OUTCOME_SCHEMA), (GATE_REPORTS, GATE_REPORT_SCHEMA)):
             self.archive.define_table(name, ddl, (RELEASE_NO,), root / name, _COMMENT)
         for name in (table.name for table in WAREHOUSE_TABLES if not self.shown.holds(table.name)):
@@ -57,7 +57,7 @@ class Production:
             self.shown.define_view(
                 name,
                 f"SELECT {', '.join([*table.columns, *months])} FROM {self.archive.name}.{name}"
-                f" WHERE {RELEASE_NO} = (SELECT {RELEASE_NO} FROM {self.shown.name}.{LIVE_RELEASE})",
+                f" WHERE {RELEASE_NO} = (SELECT {RELEASE_NO} FROM {live})",
             )
 
     def stage(self, rows_of: Callable[[str], DataFrame]) -> int:

@@ -6,7 +6,7 @@ Spark has put its ``_SUCCESS`` marker there. A table is its newest ``full`` fold
 job leaves the earlier contents readable, and a job may replace the table it is reading. A table has
 one writer at a time.
 
-A ``compact`` folder counts as a ``full`` one, and lists the earlier files that remain beside its own.
+A ``compact`` folder counts as a ``full`` one, and lists the earlier files that stay in use.
 """
 
 import json
@@ -24,8 +24,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.dates import with_months
 from tallyhouse.operators.frames import stack
 from tallyhouse.schema import DIM_DATE, TABLES
-from tallyhouse.sources.files import NULL_FOLDER, Location, OwnFolder
-from tallyhouse.sources.namespace import Namespace, month_columns
+from tallyhouse.sources.files import Location, OwnFolder
+from tallyhouse.sources.namespace import Namespace, month_columns, partition_values
 from tallyhouse.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,8 @@ class TableStore:
 
     def partitions(self, write: Write) -> set[str]:
         """The partitions that a write has rows in, such as ``cal_year=2024/cal_month=1``."""
-        return {_partition_of(f) for path in self._paths_of(write) for f in self._leaves(path)} - {""}
+        leaves = (leaf for path in self._paths_of(write) for leaf in self._leaves(path))
+        return set(filter(None, map(_partition_of, leaves)))
 
     def is_partitioned(self, table: str) -> bool:
         current = self.current_writes(table)
@@ -128,7 +129,7 @@ class TableStore:
         return [self.spark.read.load(group, "parquet", schema, **options) for group in groups]
 
     def files(self, table: str) -> DataFrame:
-        """Each data ``file`` of the table, by its path in the table's folder, with its ``bytes``."""
+        """Each data ``file``, by its path in the table's folder, with its ``bytes``."""
         return self._files_in(self._paths_or_fail(table))
 
     def replace(
@@ -200,7 +201,7 @@ class TableStore:
         folders = {}
         for leaf in (leaf for path in self._paths_or_fail(table) for leaf in self._leaves(path)):
             folder = self._inside(table, leaf)
-            month = [None if v == NULL_FOLDER else int(v) for v in re.findall("=([^/]+)", folder)]
+            month = partition_values(re.findall("=([^/]+)", folder))
             # A write by month that had no rows has no folder of any month.
             if len(month) == len(month_columns(table)):
                 folders[*month, int(folder.partition("-")[0])] = folder

@@ -20,6 +20,7 @@ from tests.awkward import fill_awkwardly
 from tests.rows import UNKNOWN, dated, message, sale
 from tests.support import Stopped, assert_same_rows, plan_of, scanned, values
 
+JANUARY = "cal_year = 2025 AND cal_month = 1"
 NET = "sum(measured.net_sales(unit_price, unit_discount, quantity))"
 COST = "sum(measured.cogs(unit_cost, quantity))"
 
@@ -33,7 +34,7 @@ def test_an_open_session_sees_every_later_load_and_reads_only_its_month(spark, l
     visitor = spark.newSession()
 
     def seen() -> tuple[list, list, int]:
-        month = visitor.sql("FROM watched.fact_sales SELECT * WHERE cal_year = 2025 AND cal_month = 1")
+        month = visitor.sql(f"SELECT * FROM watched.fact_sales WHERE {JANUARY}")
         sales = values(visitor.table("watched.fact_sales"), "status_id")
         return sales, values(visitor.table("watched.dim_branch"), "branch_id"), scanned(month).files
 
@@ -76,18 +77,20 @@ def test_a_stop_on_either_side_of_the_switch_leaves_one_whole_version(spark, lan
     assert visitor.table("switched.fact_sales").isEmpty()
 
 
-def test_named_measures_follow_any_grouping_later_loads_and_a_new_publication(spark, landing, store):
+def test_named_measures_follow_any_grouping_later_loads_and_new_settings(spark, landing, store):
     source, visitor = fill_awkwardly(landing), spark.newSession()
     publish_sql_measures(spark, source, store.folder, namespace="measured")
     by_segment = visitor.sql(
         f"""SELECT segment, {NET} net_sales, {COST} cogs,
                    measured.sales_attainment({NET}) sales_attainment,
                    measured.gross_profit({NET}, {COST}) gross_profit,
-                   measured.margin({NET}, {COST}) margin, measured.margin_met({NET}, {COST}) margin_met
+                   measured.margin({NET}, {COST}) margin,
+                   measured.margin_met({NET}, {COST}) margin_met
             FROM measured.fact_sales LEFT JOIN measured.dim_customer USING (customer_id)
             WHERE cal_year = 2024 GROUP BY segment"""
     )
-    expected = measure_sales_margin(spark, source, grains={"": ["segment"]}, where={"cal_year": 2024})
+    scope = {"grains": {"segment": ["segment"]}, "where": {"cal_year": 2024}}
+    expected = measure_sales_margin(spark, source, **scope)
     assert_same_rows(by_segment.collect(), expected.select(by_segment.columns).collect())
     visitor.sql("USE measured")
     assert visitor.sql("SELECT * FROM scorecard()").count() == 17
@@ -98,8 +101,8 @@ def test_named_measures_follow_any_grouping_later_loads_and_a_new_publication(sp
     scorecard = visitor.sql("SELECT * FROM scorecard()").collect()
     assert_same_rows(scorecard, kpi_scorecard(spark, source, settings).collect())
 
-    on_target = sale(price=0.04, unit_cost=0.03, quantity=7)
-    store.replace("fact_sales", open_warehouse(spark, landing.put(fact_sales=[on_target]))["fact_sales"])
+    on_target = landing.put(fact_sales=[sale(price=0.04, unit_cost=0.03, quantity=7)])
+    store.replace("fact_sales", open_warehouse(spark, on_target)["fact_sales"])
     assert dict(visitor.sql("SELECT * FROM row_counts()").collect())["fact_sales"] == 1
     totals = visitor.sql(f"SELECT {NET}, margin_met({NET}, {COST}) FROM fact_sales")
     assert totals.collect() == [(Decimal("0.28"), 1)]

@@ -98,7 +98,8 @@ def test_a_merge_that_comes_out_too_large_is_done_again_in_smaller_groups(spark,
 
 def test_loads_go_on_as_before_after_a_stopped_and_a_finished_compaction(spark, landing, store):
     feed = [message(1, "A"), message(2, "B", "2025-02-01"), message(3, "C", sale_date="2025-03-03")]
-    source = landing.put(fact_sales=[sale("2025-01-02"), sale(sale_date_id=UNKNOWN)], order_feed=feed)
+    sales = [sale("2025-01-02"), sale(sale_date_id=UNKNOWN)]
+    source = landing.put(fact_sales=sales, order_feed=feed)
     warehouse_update_run(spark, source, store.folder)
     before = files_of(store)
     with patch.object(Location, "write_text", side_effect=Stopped), pytest.raises(Stopped):
@@ -108,17 +109,20 @@ def test_loads_go_on_as_before_after_a_stopped_and_a_finished_compaction(spark,
     compact_sales_fact(spark, store.folder)
     compacted = files_of(store)
     replayed = append_new_orders(spark, source, store.folder)
-    assert values(replayed, "first_sale_id", "last_sale_id", "stored_rows") == [(3, 4, 4), (5, 5, 5)]
+    batches = values(replayed, "first_sale_id", "last_sale_id", "stored_rows")
+    assert batches == [(3, 4, 4), (5, 5, 5)]
     assert files_of(store) == compacted and len(compacted) == 3
 
-    news = [message(4, "D", "2025-04-01"), message(5, "C", "2025-04-01", delivery_date="2025-03-04")]
-    restated = warehouse_update_run(spark, landing.put(order_feed=feed + news), store.folder)
+    feed.append(message(4, "D", "2025-04-01"))
+    feed.append(message(5, "C", "2025-04-01", delivery_date="2025-03-04"))
+    restated = warehouse_update_run(spark, landing.put(order_feed=feed), store.folder)
     assert values(restated, "cal_month") == [1, 3]
     sales = open_warehouse(spark, store.folder)["fact_sales"]
     assert values(sales, "sale_id", "order_number")[2:] == [(3, "A"), (4, "C"), (5, "B"), (6, "D")]
 
 
 def test_only_sales_stored_by_month_can_be_compacted(spark, landing, store):
-    store.replace("fact_sales", open_warehouse(spark, landing.put(fact_sales=[sale()]))["fact_sales"])
+    landed = open_warehouse(spark, landing.put(fact_sales=[sale()]))
+    store.replace("fact_sales", landed["fact_sales"])
     with pytest.raises(ValueError, match="not stored by month"):
         compact_sales_fact(spark, store.folder)

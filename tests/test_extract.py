@@ -51,7 +51,7 @@ def test_exactly_the_rows_that_the_drawn_facts_need_are_kept(spark, landing, sto
     assert sorted(again) == sorted(listed)
 
 
-def test_every_month_keeps_its_share_and_the_earlier_cut_is_replaced(spark, data_dir, landing, store):
+def test_every_month_keeps_its_share_and_an_earlier_cut_goes(spark, data_dir, landing, store):
     source = str(data_dir / "sf0.1")
     extract_test_warehouse(spark, landing.path, store.folder)
     extract_test_warehouse(spark, source, store.folder)

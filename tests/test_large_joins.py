@@ -36,7 +36,8 @@ def test_sales_meet_customers_without_an_exchange(spark, source, large_dimension
 
 def test_the_walk_in_customer_is_split_over_the_buckets(spark, source):
     sales = BucketedWarehouse(spark, "paired", source)["fact_sales"]
-    buckets = sales.groupBy(F.input_file_name()).agg(F.count("*"), F.count_if(F.expr("customer_id = 1")))
+    is_walk_in = F.col("customer_id") == 1
+    buckets = sales.groupBy(F.input_file_name()).agg(F.count("*"), F.count_if(is_walk_in))
     _, sizes, walk_ins = zip(*buckets.collect(), strict=True)
 
     assert len(sizes) == 16 and sum(walk_ins) > 0.3 * sum(sizes)
@@ -51,11 +52,12 @@ def test_jobs_give_the_same_results_on_buckets(spark, source, large_dimensions,
     assert_matches_sql(result, sql_definition(name), source)
 
 
-def test_bucketing_is_redone_only_for_other_files_and_open_sessions_follow(spark, landing, tmp_path):
+def test_buckets_are_redone_only_for_other_files_and_sessions_follow(spark, landing, tmp_path):
     visitor, target = spark.newSession(), tmp_path / "in buckets"
 
     def bucket() -> tuple[int, list]:
-        bucket_sales_fact(spark, landing.path, str(target), namespace="again", bucket_key="product_id")
+        options = {"namespace": "again", "bucket_key": "product_id"}
+        bucket_sales_fact(spark, landing.path, str(target), **options)
         return len(list(target.iterdir())), values(visitor.table("again.bucketed_sales"), "sku")
 
     landing.put(fact_sales=[sale(product_id=None)])
@@ -64,9 +66,9 @@ def test_bucketing_is_redone_only_for_other_files_and_open_sessions_follow(spark
     assert bucket() == (2, ["P2", "P2"])
 
 
-@pytest.mark.parametrize(("most_bits", "most_shuffled"), [(membership.MOST_BITS, 4_000), (64, 10**6)])
+@pytest.mark.parametrize(("bits", "most_shuffled"), [(membership.MOST_BITS, 4_000), (64, 10**6)])
 def test_a_bloom_filter_keeps_stored_keys_out_of_the_shuffle_and_loses_none(
-    spark, large_dimensions, monkeypatch, most_bits, most_shuffled
+    spark, large_dimensions, monkeypatch, bits, most_shuffled
 ):
     def orders(*bounds: int):
         return stage(spark.range(*bounds).selectExpr("nullif(concat('O', id), 'O0') order_number"))
@@ -78,7 +80,7 @@ def test_a_bloom_filter_keeps_stored_keys_out_of_the_shuffle_and_loses_none(
         assert re.search(r"might_contain\(.*order_number", plan_of(rows))
         return rows
 
-    monkeypatch.setattr(membership, "MOST_BITS", most_bits)
+    monkeypatch.setattr(membership, "MOST_BITS", bits)
     monkeypatch.setattr(membership, "compacted", count_shuffled)
     table = orders(0, 100_000).union(orders(0, 200))
     held = membership.keys_held(table, orders(0, 120_000, 200), "order_number")

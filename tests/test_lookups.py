@@ -70,8 +70,12 @@ def test_look_ups_are_exact_and_read_only_blocks_that_enclose_them(spark, data_d
     for keys in (*([key] for key in LOOKUP_BY), LOOKUP_BY):
         where = {key: some[key] for key in keys}
         found = look_up_sales(spark, store.folder, where=where)
-        enclosing = [b for b in blocks if all(b[f"min_{k}"] <= some[k] <= b[f"max_{k}"] for k in keys)]
-        assert scanned(found).rows <= sum(block.row_count for block in enclosing) < len(placed) * 0.6
+        enclosing = sum(
+            block.row_count
+            for block in blocks
+            if all(block[f"min_{key}"] <= some[key] <= block[f"max_{key}"] for key in keys)
+        )
+        assert scanned(found).rows <= enclosing < 0.6 * len(placed)
         assert_same_rows(found.collect(), sales.where(passes(where)).collect())
     for where in ({"product_id": None}, {"branch_id": [some.branch_id, None], "quantity": 2}):
         found = look_up_sales(spark, store.folder, where=where)
