@@ -150,3 +150,22 @@ def test_productivity_counts_active_sellers_where_they_sold(spark, landing):
     assert kpis.kpi_employee_productivity(spark, source).collect() == [
         ("Punto 2", 2024, 1, 2, 3000, 1500.0, "NOT_MET")
     ]
+
+
+def test_turnover_is_a_year_s_cost_over_the_stock_and_must_exceed_forty(spark, landing):
+    source = landing.put(
+        dim_product=[{}, {"category": "Lácteos"}],
+        fact_sales=[
+            sale("2024-01-10", unit_cost=20_000_000, quantity=2),
+            sale("2024-12-31", unit_cost=8_000_000),
+            sale("2025-01-01", unit_cost=600_000),
+            sale("2024-03-03", unit_cost=48_600_000, product_id=2),
+            sale("2024-03-03", unit_cost=1, product_id=None),
+        ],
+    )
+    report = kpis.kpi_inventory_turnover(spark, source)
+    assert values(report, "category", "cal_year", "turnover", "status") == [
+        ("Carnes", 2024, 40.0, "NOT_MET"),
+        ("Carnes", 2025, 0.5, "NOT_MET"),
+        ("Lácteos", 2024, 40.5, "MET"),
+    ]
