@@ -1,5 +1,6 @@
 """Logistic regression on a sparse sample that fits in memory."""
 
+import logging
 from collections import deque
 from typing import NamedTuple
 
@@ -7,7 +8,10 @@ import numpy as np
 
 from tallyhouse.llm.arrays import dot
 
-_ITERATIONS = 60
+log = logging.getLogger(__name__)
+
+# A guard against a fit that never settles. One usually does within a hundred steps or so.
+_ITERATIONS = 5_000
 _MEMORY = 8
 
 
@@ -61,6 +65,8 @@ def fit_logistic(
             step /= 2
         history.append((step, trial[1] - slope))
         weights, (loss, slope) = weights + step, trial
+    else:
+        log.warning("A logistic fit did not converge in %d steps.", _ITERATIONS)
     return weights[:split], weights[split:]
 
 

@@ -103,7 +103,8 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_packing(mixed: DataFrame) -> DataFrame:
     """Where each piece of a mix lies in the training sequences, in each epoch that takes it."""
-    return pack_pieces(with_epochs(_digested_pieces(mixed)), apart_by="epoch")
+    packed = pack_pieces(with_epochs(_digested_pieces(mixed)), apart_by="epoch")
+    return packed.select(*packed.drop("epoch").columns, "epoch")
 
 
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches, dot, hashes_of, in_chunks, offsets_of, split_words
@@ -30,7 +30,6 @@ from tallyhouse.sources.scratch import stage, staging_scope
 FEATURES = 1 << 22
 BEGINNINGS = (4, 5, 7)
 TRAINING_ROWS = 20_000
-FEATURES_PER_MODEL = 2_000
 FOLDS = 3
 PENALTY = 0.05
 # A feature is evidence if this many examples have it, at this multiple of the others' rate.
@@ -78,7 +77,6 @@ def train_chain(
     categories: Sequence[str],
     *,
     training_rows: int = TRAINING_ROWS,
-    features_per_model: int = FEATURES_PER_MODEL,
     folds: int = FOLDS,
 ) -> Chain:
     """Fit a chain to ``labels``, which has ``doc_id`` and a 0/1 column for each category, in order.
@@ -87,13 +85,12 @@ def train_chain(
     those only the counts of the chosen features leave the cluster. Identical texts are one
     example, so they cannot leak between folds. Where labels repeat or disagree, 1 wins. A null
     label leaves its row out for that category, and a category without examples is never predicted.
-    Each model uses its ``features_per_model`` strongest features, which bounds the sample's width.
     """
     if folds < 2:
         raise ValueError("Out-of-fold predictions need at least 2 folds.")
     with staging_scope():
         examples = stage(_examples(docs, labels, categories, training_rows, folds))
-        features, scales = _evidence(examples, len(categories), folds, features_per_model)
+        features, scales = _evidence(examples, len(categories), folds)
         shared = docs.sparkSession.sparkContext.broadcast(features)
         chosen = examples.mapInArrow(partial(_restrict, features=shared), examples.schema)
         sample = chosen.toArrow().sort_by("example").combine_chunks()
@@ -195,9 +192,7 @@ def _examples(
     )
 
 
-def _evidence(
-    examples: DataFrame, categories: int, folds: int, most: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(examples: DataFrame, categories: int, folds: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that some model uses, and their log ratios by category and left-out fold."""
     models = [(category, fold) for category in range(categories) for fold in range(folds + 1)]
     tallies = {
@@ -220,15 +215,12 @@ def _evidence(
             F.log(marked / others).alias("scale"),
         )
 
-    strongest = Window.partitionBy("model").orderBy(F.expr("-examples * scale"), "feature")
     chosen = (
         examples.select("fold", "labels", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.array([judged(number, *model) for number, model in enumerate(models)]).alias("all"))
         .select("feature", F.inline("all"))
         .where((F.col("examples") >= LEAST_EXAMPLES) & (F.col("scale") >= math.log(LEAST_RATIO)))
-        .withColumn("rank", F.row_number().over(strongest))
-        .where(F.col("rank") <= most)
         .toArrow()
     )
     features, places = np.unique(chosen["feature"].to_numpy(), return_inverse=True)
