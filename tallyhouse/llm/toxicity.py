@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Batches, dot, hashes_of, in_chunks, offsets_of, split_words
 from tallyhouse.llm.columns import carried, doc_id, or_empty, with_results
 from tallyhouse.llm.linear import Sparse, fit_logistic, sigmoid
+from tallyhouse.llm.tables import small_batches
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.sources.scratch import stage, staging_scope
 
@@ -88,7 +89,7 @@ def train_chain(
     """
     if folds < 2:
         raise ValueError("Out-of-fold predictions need at least 2 folds.")
-    with staging_scope():
+    with staging_scope(), small_batches(docs.sparkSession):
         examples = stage(_examples(docs, labels, categories, training_rows, folds))
         features, scales = _evidence(examples, len(categories), folds)
         shared = docs.sparkSession.sparkContext.broadcast(features)
