@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.session import session_with
 from tallyhouse.sources.scratch import compacted, stage
 
@@ -25,7 +26,7 @@ def keys_held(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     probing = session_with(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
     offered = stage(batch.select(key).dropna().distinct(), read_with=probing)
     count, lowest, highest = offered.agg(F.count(key), F.min(key), F.max(key)).first()
-    for name, value in _filter_settings(max(count, 1)).items():
+    for name, value in _filter_settings(max(count, 1), estimated_bytes(offered)).items():
         probing.conf.set(f"{_BLOOM_FILTER}.{name}", value)
 
     # Spark builds the filter only from a side that has a condition, which the range is.
@@ -33,13 +34,13 @@ def keys_held(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stage(compacted(offered.join(table.select(key), key).distinct()), read_with=spark)
 
 
-def _filter_settings(keys: int) -> dict[str, int | bool]:
-    """By default Spark would filter only a scan of over 10 GB, and by a side of under 10 MB."""
+def _filter_settings(keys: int, batch_bytes: int) -> dict[str, int | bool]:
+    """Filter any scan that is larger than the batch, and so never the batch by the table."""
     bits = min(keys * BITS_PER_KEY, MOST_BITS)
     return {
         "enabled": True,
         "creationSideThreshold": 2**62,
-        "applicationSideScanSizeThreshold": 0,
+        "applicationSideScanSizeThreshold": batch_bytes + 1,
         "expectedNumItems": keys,
         "maxNumItems": keys,
         "numBits": bits,

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS, sql_definition
 from tallyhouse.loads.buckets import BucketedWarehouse, bucket_sales_fact
+from tallyhouse.loads.orders import append_new_orders
 from tallyhouse.operators import membership
 from tallyhouse.operators.star import Star
 from tallyhouse.sources.scratch import stage
 from tests.awkward import fill_awkwardly
-from tests.rows import Landing, sale
-from tests.support import assert_matches_sql, metrics_of, plan_of, values
+from tests.rows import Landing, message, sale
+from tests.support import assert_matches_sql, executed_plans, metrics_of, plan_of, values
 
 
 @pytest.fixture(scope="module")
@@ -66,9 +67,12 @@ def test_buckets_are_redone_only_for_other_files_and_sessions_follow(spark, land
     assert bucket() == (2, ["P2", "P2"])
 
 
-@pytest.mark.parametrize(("bits", "most_shuffled"), [(membership.MOST_BITS, 4_000), (64, 10**6)])
+@pytest.mark.parametrize(
+    ("scans", "bits", "most_shuffled"),
+    [(1, membership.MOST_BITS, 4_000), (2, membership.MOST_BITS, 4_000), (1, 64, 10**6)],
+)
 def test_a_bloom_filter_keeps_stored_keys_out_of_the_shuffle_and_loses_none(
-    spark, large_dimensions, monkeypatch, bits, most_shuffled
+    spark, large_dimensions, monkeypatch, scans, bits, most_shuffled
 ):
     def orders(*bounds: int):
         return stage(spark.range(*bounds).selectExpr("nullif(concat('O', id), 'O0') order_number"))
@@ -82,8 +86,19 @@ def test_a_bloom_filter_keeps_stored_keys_out_of_the_shuffle_and_loses_none(
 
     monkeypatch.setattr(membership, "MOST_BITS", bits)
     monkeypatch.setattr(membership, "compacted", count_shuffled)
-    table = orders(0, 100_000).union(orders(0, 200))
+    table = orders(0, 100_000) if scans == 1 else orders(0, 100_000).union(orders(0, 200))
     held = membership.keys_held(table, orders(0, 120_000, 200), "order_number")
 
     assert values(held, "order_number") == sorted(f"O{n}" for n in range(200, 100_000, 200))
     assert 1_000 < sum(shuffled) < most_shuffled
+
+
+def test_an_append_filters_the_stored_orders_by_its_batch(spark, landing, large_dimensions):
+    source = landing.put(fact_sales=[sale()] * 3, order_feed=[message(1, "O2"), message(2, "NEW")])
+    with executed_plans(spark) as plans:
+        assert values(append_new_orders(spark, source), "appended") == [1]
+
+    # The filter is built from the staged batch, whose scan follows it in the plan.
+    [plan] = [plan for plan in plans if "might_contain" in plan]
+    built_from = re.search(r"bloom_filter_agg.*?(FileScan[^\n]*)", plan, re.DOTALL)[1]
+    assert "/staged-" in built_from and "fact_sales" not in built_from
