@@ -82,7 +82,12 @@ def _descend(rows: DataFrame, cuts: DataFrame, place: Column, is_one_tile: bool)
         rows = rows.withColumn("_parts", cuts.select("_parts").scalar())
     else:
         rows = rows.join(broadcast_if_small(cuts), BLOCK_NO)
-    reached = F.size(F.filter("_parts", lambda part: part["start"] <= place))
-    rows = rows.withColumn("_part", F.get("_parts", F.greatest(reached - 1, F.lit(0))))
-    moved = {name: F.col("_part")[name] for name in (BLOCK_NO, "_blocks")}
+    # A binary search, written out so that it is compiled with the rest of the stage.
+    widest = cuts.agg(F.max(F.size("_parts"))).first()[0] or 1
+    rows = rows.withColumn("_part", F.lit(0))
+    for bit in reversed(range((widest - 1).bit_length())):
+        further = F.col("_part") + 2**bit
+        is_reached = F.get("_parts", further)["start"] <= place
+        rows = rows.withColumn("_part", F.when(is_reached, further).otherwise(F.col("_part")))
+    moved = {name: F.get("_parts", "_part")[name] for name in (BLOCK_NO, "_blocks")}
     return rows.withColumns(moved).drop("_parts", "_part")
