@@ -26,6 +26,7 @@ TILE_WINDOWS = 128
 TEXT_BYTES_PER_CHUNK = 3 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
 FAN_OUT = 1024
+HASH_BITS = 64
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Places and routes are matrices, with a row for each of these and a column for each item.
@@ -34,7 +35,7 @@ _ROUTE = (*_PLACE, "ref_id", "ref_tile")
 _BLOCKS = "bucket int, hashes binary, places binary, routes binary"
 
 
-def find_routes(texts: DataFrame, width: int) -> DataFrame:
+def find_routes(texts: DataFrame, width: int, bits: int = HASH_BITS) -> DataFrame:
     """``doc_id, tile, ref_id, ref_tile``: a route for every window that an earlier document has.
 
     One earlier occurrence is enough, so every step settles the repeats that it sees and passes on
@@ -43,7 +44,7 @@ def find_routes(texts: DataFrame, width: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = partition_count(texts, size, TEXT_BYTES_PER_BUCKET)
     ranges = min(FAN_OUT, buckets)
-    scatter = partial(_scatter, width=width, ranges=ranges, buckets=buckets)
+    scatter = partial(_scatter, width=width, bits=bits, ranges=ranges, buckets=buckets)
     dealt = texts.mapInArrow(scatter, _BLOCKS)
     while ranges < buckets:
         ranges = min(ranges * FAN_OUT, buckets)
@@ -60,9 +61,22 @@ def find_routes(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _scatter(batches: Batches, width: int, ranges: int, buckets: int) -> Batches:
+def window_hashes(texts: pa.Array, width: int, bits: int) -> tuple[np.ndarray, ...]:
+    """For every window in order: the leading ``bits`` of its hash, its text and its first word."""
+    words = split_words(texts)
+    symbols = hashes_of(words.vocabulary)[words.codes]
+    hashes = np.zeros(max(len(symbols) - width + 1, 0), np.uint64)
+    for step in range(width):
+        hashes *= _MULTIPLIER
+        hashes += symbols[step : step + len(hashes)]
+    hashes &= np.uint64(2**HASH_BITS - 2 ** (HASH_BITS - bits))
+    row, start = unroll(np.maximum(np.diff(words.offsets) - width + 1, 0))
+    return hashes[words.offsets[row] + start], row, start
+
+
+def _scatter(batches: Batches, width: int, bits: int, ranges: int, buckets: int) -> Batches:
     for chunk in in_chunks(batches, TEXT_BYTES_PER_CHUNK):
-        yield from _blocks(*_keep_earliest(*_windows_of(chunk, width)), ranges, buckets)
+        yield from _blocks(*_keep_earliest(*_windows_of(chunk, width, bits)), ranges, buckets)
 
 
 def _relay(batches: Batches, ranges: int, buckets: int) -> Batches:
@@ -146,16 +160,9 @@ def _restored(blocks: Sequence[bytes], rows: Sequence[str]) -> np.ndarray:
     return np.hstack([np.empty((len(rows), 0), np.int64), *matrices])
 
 
-def _windows_of(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(chunk["text"])
-    symbols = hashes_of(words.vocabulary)[words.codes]
-    hashes = np.zeros(max(len(symbols) - width + 1, 0), np.uint64)
-    for step in range(width):
-        hashes *= _MULTIPLIER
-        hashes += symbols[step : step + len(hashes)]
-    row, start = unroll(np.maximum(np.diff(words.offsets) - width + 1, 0))
-    places = np.array([chunk["doc_id"].to_numpy()[row], start // TILE_WINDOWS])
-    return hashes[words.offsets[row] + start], places
+def _windows_of(chunk: pa.RecordBatch, width: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes, row, start = window_hashes(chunk["text"], width, bits)
+    return hashes, np.array([chunk["doc_id"].to_numpy()[row], start // TILE_WINDOWS])
 
 
 def _keep_earliest(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -8,10 +8,10 @@ corpus, so ``routing`` first tells which shards each tile of a document has to m
 The shard of the most requested tiles, such as licences and boilerplate, is broadcast, so that their
 readers are never brought together. A broadcast must not grow with the corpus: every other shard
 is built in the one task that its readers are sent to, and a tile with many readers is copied into
-as many shards as they fill.
+as many shards as they fill. What the routing's hashes get wrong, ``clashes`` puts right.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, islice
 from operator import attrgetter
@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import Batches, as_bytes
 from tallyhouse.llm.automaton import SuffixAutomaton
+from tallyhouse.llm.clashes import Passage, ShardHashes, found_earlier
 from tallyhouse.llm.columns import carried, doc_id, with_results, words_of
-from tallyhouse.llm.routing import TILE_WINDOWS, find_routes
+from tallyhouse.llm.routing import HASH_BITS, TILE_WINDOWS, find_routes
 from tallyhouse.llm.tables import broadcast_if_few, locatable, partition_count, settle
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import compacted, stage, staging_scope
@@ -39,8 +40,16 @@ TILES_PER_STRETCH = 32
 BROADCAST_BYTES = 32 << 20
 
 _ROWS_PER_BATCH = 2048
+# A span that is still in doubt is one window, and carries its words and its slot in a filter.
 _SPANS = pa.schema(
-    {"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
+    {
+        "doc_id": pa.int64(),
+        "version": pa.int64(),
+        "start": pa.int32(),
+        "stop": pa.int32(),
+        "window": pa.binary(),
+        "slot": pa.int32(),
+    }
 )
 _TILES = pa.schema(
     {
@@ -66,32 +75,48 @@ class _Tile(NamedTuple):
     start: int
     text: bytes
 
+    def span(self, start: int, stop: int, window: bytes | None = None, slot: int = 0) -> tuple:
+        return self.doc_id, self.version, self.start + start, self.start + stop, window, slot
+
+
+class _Shard(NamedTuple):
+    automaton: SuffixAutomaton
+    hashes: ShardHashes
+
+    @classmethod
+    def of(cls, passages: Sequence[Passage], width: int, bits: int) -> "_Shard":
+        return cls(SuffixAutomaton.of(passages), ShardHashes.of(passages, width, bits))
+
 
 def remove_repeated_spans(
-    docs: DataFrame, *, min_words: int = 13, broadcast_tiles: int = 1024
+    docs: DataFrame, *, min_words: int = 13, broadcast_tiles: int = 1024, hash_bits: int = HASH_BITS
 ) -> DataFrame:
     """Cut every run of ``min_words`` or more words that a document with a smaller id also has.
 
     Each row comes back with ``n_words``, ``n_removed``, ``removed_spans`` (maximal, in order, as
     ``start`` and ``stop`` word positions) and ``kept_text`` (the other words, single-spaced).
     Matches are judged on the input, not on what is left of it, and repeats within one document
-    stay. ``broadcast_tiles`` bounds the broadcast shard and never changes the result.
+    stay. ``broadcast_tiles`` bounds the broadcast shard, and ``hash_bits`` is the width of the
+    routing's hashes. Neither changes the result.
 
     A null text has no words. Rows that share an id do not cut each other, and a row without an id
-    neither cuts nor is cut. Texts of any length are taken whole, a tile at a time. The automata
-    compare the words themselves, so nothing is ever cut on the strength of a hash; a clash of
-    64-bit hashes in the routing could only leave one window standing. An empty table gives an
-    empty one. Other columns stay, unless they are named like a result.
+    neither cuts nor is cut. Texts of any length are taken whole, a tile at a time. The words
+    themselves decide, so a clash of hashes neither cuts a window nor leaves one standing. An empty
+    table gives an empty one. Other columns stay, unless they are named like a result.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1.")
+    if min_words < 1 or not 1 <= hash_bits <= HASH_BITS:
+        raise ValueError(f"min_words must be at least 1, and hash_bits from 1 to {HASH_BITS}.")
     # The texts are read several times, and a task that is run again must find them in one order.
     docs = locatable(docs)
     version = F.xxhash64("text").alias("version")
     texts = docs.select(doc_id(), version, "text").dropna()
     with staging_scope():
-        tiles = _requested_tiles(texts, min_words, broadcast_tiles)
-        spans = settle(_merged(_matching_spans(tiles, min_words)), result=True)
+        tiles = _requested_tiles(texts, min_words, broadcast_tiles, hash_bits)
+        found = settle(_matching_spans(tiles, min_words, hash_bits))
+        spans, doubts = found.where(F.isnull("window")), found.where(F.isnotnull("window"))
+        if not doubts.isEmpty():
+            spans = spans.union(found_earlier(doubts, texts, min_words, hash_bits))
+        spans = settle(_merged(spans), result=True)
 
     results = ["n_words", "n_removed", "removed_spans", "kept_text"]
     cuts = F.coalesce("spans", F.array())
@@ -109,9 +134,11 @@ def remove_repeated_spans(
     )
 
 
-def _requested_tiles(texts: DataFrame, width: int, broadcast_tiles: int) -> DataFrame:
+def _requested_tiles(
+    texts: DataFrame, width: int, broadcast_tiles: int, bits: int = HASH_BITS
+) -> DataFrame:
     """The tiles that each shard is built from, and those that are to be streamed through it."""
-    routes = settle(find_routes(texts.drop("version"), width))
+    routes = settle(find_routes(texts.drop("version"), width, bits))
     reference = ["ref_id", "ref_tile"]
     demand = stage(routes.groupBy(reference).count())
     copies = F.ceil(F.col("count") / TILES_PER_SHARD).alias("copies")
@@ -158,49 +185,60 @@ def _cut_tiles(batches: Batches, width: int) -> Batches:
         yield from _as_batches(tiles(batch), _TILES)
 
 
-def _matching_spans(tiles: DataFrame, least: int) -> DataFrame:
-    """The spans of each reader that its shard's automaton finds in an earlier document."""
+def _matching_spans(tiles: DataFrame, width: int, bits: int) -> DataFrame:
+    """The spans of each reader that its shard finds in an earlier document, or has doubts on."""
     popular = stage(tiles.where("is_popular AND NOT is_reader").select("doc_id", "text").distinct())
     size = popular.agg(F.sum(F.length("text"))).first()[0] or 0
     is_broadcast = F.col("is_popular") & F.lit(size <= BROADCAST_BYTES)
     last_shard = tiles.agg(F.max("shard")).first()[0]
 
     passages = sorted(popular.collect()) if size <= BROADCAST_BYTES else []
-    common = tiles.sparkSession.sparkContext.broadcast(tuple(SuffixAutomaton.of(passages)))
+    common = tiles.sparkSession.sparkContext.broadcast(_Shard.of(passages, width, bits))
     schema = from_arrow_schema(_SPANS)
     in_place = tiles.where(is_broadcast & F.col("is_reader")).mapInArrow(
-        partial(_match_broadcast, common=common, least=least), schema
+        partial(_match_broadcast, common=common), schema
     )
     by_shard = (
         tiles.where(~is_broadcast)
         .repartition(partition_count(tiles, last_shard or 0, SHARDS_PER_TASK), "shard")
         .sortWithinPartitions("shard", "is_reader", "doc_id")
-        .mapInArrow(partial(_match_shards, least=least), schema)
+        .mapInArrow(partial(_match_shards, width=width, bits=bits), schema)
     )
     return in_place.union(by_shard)
 
 
-def _match_broadcast(batches: Batches, common: Broadcast, least: int) -> Batches:
+def _match_broadcast(batches: Batches, common: Broadcast) -> Batches:
     for batch in batches:
-        yield from _stream_through(SuffixAutomaton(*common.value), _tiles_in([batch]), least)
+        yield from _as_batches(_stream_through(common.value, _tiles_in([batch])), _SPANS)
 
 
-def _match_shards(batches: Batches, least: int) -> Batches:
+def _match_shards(batches: Batches, width: int, bits: int) -> Batches:
     """A shard's reference tiles come first, so only one automaton is held at a time."""
-    for (_, is_reader), tiles in groupby(_tiles_in(batches), attrgetter("shard", "is_reader")):
-        if not is_reader:
-            automaton = SuffixAutomaton.of((tile.doc_id, tile.text) for tile in tiles)
-        else:
-            yield from _stream_through(automaton, tiles, least)
+    for _, tiles in groupby(_tiles_in(batches), attrgetter("shard")):
+        yield from _as_batches(_match_shard(tiles, width, bits), _SPANS)
 
 
-def _stream_through(automaton: SuffixAutomaton, readers: Iterable[_Tile], least: int) -> Batches:
-    spans = (
-        (tile.doc_id, tile.version, tile.start + start, tile.start + stop)
-        for tile in readers
-        for start, stop in automaton.matching_spans(tile.text.split(), tile.doc_id, least)
-    )
-    return _as_batches(spans, _SPANS)
+def _match_shard(tiles: Iterator[_Tile], width: int, bits: int) -> Iterator[tuple]:
+    for is_reader, some in groupby(tiles, attrgetter("is_reader")):
+        if not is_reader:
+            shard = _Shard.of([(tile.doc_id, tile.text) for tile in some], width, bits)
+        else:
+            yield from _stream_through(shard, some)
+
+
+def _stream_through(shard: _Shard, readers: Iterator[_Tile]) -> Iterator[tuple]:
+    width = shard.hashes.width
+    while tiles := list(islice(readers, TILES_PER_SHARD)):
+        passages = [(tile.doc_id, tile.text) for tile in tiles]
+        matched = [
+            (reader, start, stop)
+            for reader, (before, text) in enumerate(passages)
+            for start, stop in shard.automaton.matching_spans(text.split(), before, width)
+        ]
+        for reader, start, stop in matched:
+            yield tiles[reader].span(start, stop)
+        for reader, start, window, slot in shard.hashes.doubts(passages, matched):
+            yield tiles[reader].span(start, start + width, window, slot)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

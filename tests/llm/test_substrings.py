@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import routing, substrings
 from tallyhouse.llm.automaton import SuffixAutomaton
+from tallyhouse.llm.clashes import ShardHashes
 from tallyhouse.llm.substrings import remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, words
 
@@ -95,3 +96,29 @@ def test_the_readers_of_a_hot_tile_that_is_not_broadcast_are_split(spark, tmp_pa
     assert readers.total() >= 897 and max(readers.values()) <= 6 * 20
     result = remove_repeated_spans(docs, broadcast_tiles=2)
     assert outcomes(result.collect()) == brute_force(rows, 13)
+
+
+@given(st.lists(LETTERS, max_size=4), st.lists(st.tuples(st.integers(0, 4), LETTERS), max_size=3))
+def test_a_shard_has_no_doubts_unless_hashes_clash(references, readers):
+    passages = [(n, " ".join(text).encode()) for n, text in enumerate(references)]
+    readers = [(n, " ".join(text).encode()) for n, text in readers]
+    matched = [
+        (reader, *span)
+        for reader, (n, text) in enumerate(readers)
+        for span in SuffixAutomaton.of(passages).matching_spans(text.split(), n, 3)
+    ]
+    assert not list(ShardHashes.of(passages, 3, 64).doubts(readers, matched))
+
+
+@pytest.mark.parametrize(("hash_bits", "broadcast_tiles"), [(3, 1024), (11, 0)])
+def test_a_weak_hash_cuts_the_same(spark, tmp_path, large_dimensions, hash_bits, broadcast_tiles):
+    """The first text shares no window, yet has most hashes, so it draws the others' routes."""
+    random = Random(3)
+    passages = [prose(random, size) for size in (12, 13, 40, 200)]
+    texts = [prose(random, 3000), *ODD_TEXTS * 2]
+    texts += [f"{prose(random, n)} {passages[n % 4]} {prose(random, 9)}" for n in range(1, 150, 5)]
+    rows = [*enumerate(texts), (None, texts[-1]), (999, texts[-1]), (999, texts[-2])]
+    settings = {"hash_bits": hash_bits, "broadcast_tiles": broadcast_tiles}
+    result = remove_repeated_spans(documents(spark, tmp_path, rows), **settings).collect()
+    assert outcomes(result) == brute_force(rows, 13)
+    assert sum(row.n_removed for row in result) > 1000
