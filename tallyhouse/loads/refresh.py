@@ -36,9 +36,12 @@ def warehouse_full_refresh(
     A foreign key must find a row that was itself loaded, so refusals cascade from branches to
     employees to facts. No table is replaced if a dimension would be left empty. ``clustered``
     stores the large facts by month and lookup key. Returns the rows read, loaded and refused.
+
+    The eleven tables are written out of sight and switched in one step, so a run that stops never
+    leaves new dimensions beside old facts.
     """
     landed, store = open_warehouse(spark, source), open_store(spark, target)
-    with staging_scope():
+    with staging_scope(), store.together([table.name for table in WAREHOUSE_TABLES]):
         dimensions = _refresh_dimensions(landed, store)
         loaded = landed.replacing(**dimensions)
 

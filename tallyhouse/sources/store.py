@@ -7,6 +7,7 @@ job leaves the earlier contents readable, and a job may replace the table it is
 one writer at a time.
 
 A ``compact`` folder counts as a ``full`` one, and lists the earlier files that stay in use.
+Folders that are written ``together`` all count from the moment that one shared marker appears.
 """
 
 import json
@@ -15,7 +16,9 @@ import posixpath
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.dates import with_months
 from tallyhouse.operators.frames import stack
 from tallyhouse.schema import DIM_DATE, TABLES
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.files import Location, OwnFolder
 from tallyhouse.sources.namespace import Namespace, month_columns, partition_values
 from tallyhouse.sources.scratch import new_folder
@@ -36,6 +40,7 @@ KEPT_VERSIONS = 3
 _FULL, _ADD, _SWAP, _COMPACT = "full", "add", "swap", "compact"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADD}|{_SWAP}|{_COMPACT})(?:-(.+))?")
 _NAMESPACE_FILE, _INHERITED_FILE = "_namespace", "_inherited.json"
+_SWITCH_FILE, _SWITCHES = "_switch", "_switches"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -70,12 +75,13 @@ class TableStore:
         self.root = Location(spark, self.folder)
         self._own: dict[str, OwnFolder] = {}
         self._retired: dict[str, list[list[OwnFolder]]] = defaultdict(list)
+        self._held_back: dict[str, list[str]] = {}
 
     def current_writes(self, table: str) -> list[Write]:
         """The finished writes since the table was last replaced or compacted, oldest first."""
         current = []
         for write in reversed(self._all_writes(table)):
-            if (self._location(write.path) / "_SUCCESS").exists():
+            if write.path in self._held_back.get(table, ()) or self._is_finished(write):
                 current.append(write)
                 if write.kind in (_FULL, _COMPACT):
                     break
@@ -193,6 +199,32 @@ class TableStore:
         self._expire_own_versions(table)
         return True
 
+    @contextmanager
+    def together(self, tables: Collection[str]) -> Iterator[None]:
+        """Make the block's writes to these tables count all at once as it ends, or never.
+
+        Until then only this object sees them. A catalog that follows the tables catches up with
+        each right after the switch.
+        """
+        if self._held_back:
+            raise RuntimeError("Other writes are being held back already.")
+        self._held_back = held = {table: [] for table in tables}
+        try:
+            yield
+        finally:
+            self._held_back = {}
+
+        switch = uuid4().hex
+        folders = [self._location(path) for paths in held.values() for path in paths]
+        run_concurrently(self.spark, lambda each: (each / _SWITCH_FILE).write_text(switch), folders)
+        (self.root / _SWITCHES / switch).write_text("")
+        # Their own markers only spare readers the look at the shared one.
+        run_concurrently(self.spark, lambda each: (each / "_SUCCESS").write_text(""), folders)
+        run_concurrently(self.spark, self.show_in_catalog, filter(held.get, held))
+        for table in held:
+            if len(self._all_writes(table)) > 1:
+                self._expire_own_versions(table)
+
     def show_in_catalog(self, table: str) -> None:
         """Bring a published table's partitions level with its folders, as every write does."""
         namespace = self.namespace() if Namespace.takes(table) else None
@@ -224,7 +256,7 @@ class TableStore:
         self, table: str, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str]
     ) -> str | None:
         namespace = self.namespace() if Namespace.takes(table) else None
-        path = None
+        path, is_held_back = None, table in self._held_back
         if label and label == self.last_label(table):
             log.info("%s already holds %s", table, label)
         else:
@@ -233,14 +265,25 @@ class TableStore:
             if namespace and not partition_by and (partition_by := month_columns(table)):
                 calendar, day = self.read(DIM_DATE.name), TABLES[table].key_to(DIM_DATE.name)
                 rows = with_months(rows, calendar, day).hint("rebalance", *partition_by)
-            rows.write.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(path)
+            writer = rows.write.option(_MARK_SUCCESS, not is_held_back)
+            writer.partitionBy(*partition_by).parquet(path)
             log.info("Wrote %s", path)
+        if is_held_back:
+            self._held_back[table] += [path] if path else []
+            return path
         if namespace:
             self.show_in_catalog(table)
         if path and kind != _ADD and len(self._all_writes(table)) > 1:
             self._expire_own_versions(table)
         return path
 
+    def _is_finished(self, write: Write) -> bool:
+        folder = self._location(write.path)
+        if (folder / "_SUCCESS").exists():
+            return True
+        switch = (folder / _SWITCH_FILE).exists() and (folder / _SWITCH_FILE).read_text()
+        return bool(switch) and (self.root / _SWITCHES / switch).exists()
+
     def _claim(self, table: str, kind: str, label: str | None) -> str:
         number = 1 + max((write.number for write in self._all_writes(table)), default=0)
         path = f"{self.folder}/{table}/{number:08d}-{kind}" + (f"-{label}" if label else "")
