@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import all_of, named
 from tallyhouse.operators.star import passes
-from tallyhouse.operators.tiles import BLOCK_NO, with_block_numbers
+from tallyhouse.operators.tiles import BLOCK_NO, COMPILABLE_STAGES, with_block_numbers
 from tallyhouse.schema import FACT_SALES
+from tallyhouse.session import session_options
 from tallyhouse.sources.scratch import staging_scope
 from tallyhouse.sources.store import TableStore, open_store
 from tallyhouse.sources.warehouse import Source, open_warehouse
@@ -49,7 +50,7 @@ def index_sales_lookups(
     label = f"{blocks}_blocks_{size}_rows_{digest}"
 
     if store.last_label(INDEXED_SALES) != label:
-        with staging_scope():
+        with staging_scope(), session_options(spark, COMPILABLE_STAGES):
             placed = with_block_numbers(sales, keys, FACT_SALES.id_column, blocks, size)
             arranged = placed.hint("rebalance", BLOCK_NO).sortWithinPartitions(BLOCK_NO, *keys)
             arranged = arranged.select(*FACT_SALES.columns, BLOCK_NO)

@@ -25,6 +25,10 @@ GUIDES_PER_PART = 1000
 # With more parts than this to a cut, the keys take further turns instead.
 WIDEST_CUT = 100
 
+# Options to run the placement with. The JVM only interprets a method of over 8,000 bytes, which a
+# stage with many searches can become; Spark then compiles its steps one by one instead.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def with_block_numbers(
     rows: DataFrame, keys: Sequence[str], row_id: str, blocks: int, size: int
@@ -84,10 +88,10 @@ def _descend(rows: DataFrame, cuts: DataFrame, place: Column, is_one_tile: bool)
         rows = rows.join(broadcast_if_small(cuts), BLOCK_NO)
     # A binary search, written out so that it is compiled with the rest of the stage.
     widest = cuts.agg(F.max(F.size("_parts"))).first()[0] or 1
-    rows = rows.withColumn("_part", F.lit(0))
+    rows = rows.withColumns({"_part": F.lit(0), "_place": place})
     for bit in reversed(range((widest - 1).bit_length())):
         further = F.col("_part") + 2**bit
-        is_reached = F.get("_parts", further)["start"] <= place
+        is_reached = F.get("_parts", further)["start"] <= F.col("_place")
         rows = rows.withColumn("_part", F.when(is_reached, further).otherwise(F.col("_part")))
     moved = {name: F.get("_parts", "_part")[name] for name in (BLOCK_NO, "_blocks")}
-    return rows.withColumns(moved).drop("_parts", "_part")
+    return rows.withColumns(moved).drop("_parts", "_part", "_place")
