@@ -8,6 +8,9 @@ What survives is scanned lag by lag for words that equal the word one lag later.
 chunk go through each step together, and no row is shuffled.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,9 +24,9 @@ from tallyhouse.llm.columns import carried, with_results
 
 MIN_WORDS, MIN_REPEATS = 6, 4
 CHUNK_BYTES = 2 << 20
-# A contrived text sheds one word per split. The scan is exact on any segment, so one that is still
-# shrinking after this many is scanned as it is, with the same result.
-MOST_SPLITS = 64
+# A contrived text sheds one word per pass over its chunk. Segments that are still shrinking after
+# this many passes are split to the end one by one, which leaves the same segments.
+JOINT_PASSES = 16
 
 _RESULTS = {
     "n_words": "long",
@@ -105,21 +108,60 @@ def surviving_segments(
     # Sorted by word and place once, a word's occurrences in any later segment lie side by side.
     by_word = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))) & 0xFFFFFFFF
     places, is_left = np.arange(len(codes)), np.ones(len(codes), bool)
-    for _ in range(MOST_SPLITS):
+    for _ in range(JOINT_PASSES):
         counts = _group_sizes(opens_group(codes[by_word], segment[by_word]))
         is_left[by_word[np.repeat(counts < min_repeats, counts)]] = False
         left = places[is_left[places]]
+        # A segment that lost no word is stable, and takes no part in later passes.
+        was_split, is_open = np.zeros((2, len(codes)), bool)
+        was_split[segment[places[~is_left[places]]]] = True
+        is_open[left] = was_split[segment[left]]
 
         opens = opens_group(segment[left], left - np.arange(len(left)))
         sizes = _group_sizes(opens)
         segment[left] = np.repeat(left[opens], sizes)
         is_left[left[np.repeat(sizes < min_words, sizes)]] = False
-        if is_left[places].all():
+        is_open &= is_left
+        places, by_word = left[is_open[left]], by_word[is_open[by_word]]
+        if not len(places):
             break
-        places, by_word = left[is_left[left]], by_word[is_left[by_word]]
+
+    is_left[places], opens = False, opens_group(segment[places])
+    for first, size in zip(places[opens], _group_sizes(opens), strict=True):
+        words = codes[first : first + size].tolist()
+        for start, stop in _stable_parts(words, min_words, min_repeats):
+            part = slice(first + start, first + stop)
+            is_left[part], segment[part] = True, part.start
+    places = np.flatnonzero(is_left)
     return places, _group_sizes(opens_group(segment[places]))
 
 
+def _stable_parts(
+    words: Sequence[int], min_words: int, min_repeats: int
+) -> Iterator[tuple[int, int]]:
+    """The start and stop of each part of a segment in which no word is rare.
+
+    A rare word is sought from both ends at once, so a split costs as much as its smaller side, and
+    no word is looked at more than a logarithmic number of times however deep the splits go.
+    """
+    places = defaultdict(list)
+    for place, word in enumerate(words):
+        places[word].append(place)
+    pending = [(0, len(words))]
+    while pending:
+        start, stop = pending.pop()
+        if stop - start < min_words:
+            continue
+        for step in range(stop - start):
+            place = stop - 1 - step // 2 if step % 2 else start + step // 2
+            own = places[words[place]]
+            if bisect_left(own, stop) - bisect_left(own, start) < min_repeats:
+                pending += [(start, place), (place + 1, stop)]
+                break
+        else:
+            yield start, stop
+
+
 def _group_sizes(opens: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(opens), append=len(opens))
 

@@ -1,6 +1,9 @@
 """Periodic runs against trying every start and period."""
 
+from collections import Counter
+from itertools import groupby
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +65,8 @@ def test_nested_and_overlapping_runs_match_the_definition(texts, min_words, min_
     assert found == [described(text, min_words, min_repeats) for text in texts]
 
 
-@pytest.mark.parametrize("name, value", [("_BASE", np.uint64(0)), ("MOST_SPLITS", 0)])
-def test_neither_clashing_hashes_nor_unfinished_splitting_change_a_run(monkeypatch, name, value):
+@pytest.mark.parametrize("name, value", [("_BASE", np.uint64(0)), ("JOINT_PASSES", 0)])
+def test_neither_clashing_hashes_nor_the_way_of_splitting_change_a_run(monkeypatch, name, value):
     random = Random(0)
     loops = [random.choices("ab", k=random.randint(1, 9)) * random.randint(1, 7) for _ in range(90)]
     texts = [" ".join(sum(loops[at : at + 9], [])) for at in range(0, 90, 9)]
@@ -78,6 +81,35 @@ def test_a_split_makes_other_words_rare_until_only_the_loop_is_left():
     assert (places.tolist(), sizes.tolist()) == (list(range(9, 17)), [8])
 
 
+def stable_segments(text: list[str], places: list[int]) -> list[list[int]]:
+    """Plain recursion: cut at every word that is rare here, until none is."""
+    counts = Counter(text[at] for at in places)
+    runs = groupby(places, lambda at: counts[text[at]] >= 4)
+    parts = [part for is_kept, run in runs if len(part := list(run)) >= 6 and is_kept]
+    return parts if parts == [places] else sum((stable_segments(text, p) for p in parts), [])
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.integers(), st.sampled_from([0, 1, 2, 16]))
+def test_splitting_leaves_the_segments_of_plain_recursion(seed, passes):
+    random, weights = Random(seed), [2**-rank for rank in range(9)]
+    texts = [random.choices("abcdefghi", weights, k=random.randrange(150)) for _ in range(4)]
+    _, codes, offsets = split_words(pa.array(map(" ".join, texts)))
+    with patch.object(periodic_runs, "JOINT_PASSES", passes):
+        places, sizes = surviving_segments(codes, offsets, 6, 4)
+    wholes = [list(range(start, stop)) for start, stop in zip(offsets, offsets[1:])]
+    expected = sum((stable_segments(sum(texts, []), whole) for whole in wholes), [])
+    assert (places.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+def test_splits_fifty_thousand_deep_go_on_until_only_the_loop_is_left():
+    # Made up so that a word becomes rare only once the one before it has split the text.
+    chain = " ".join(f"w{n + 1} w{n} w{n} w{n}" for n in range(50_000))
+    _, codes, offsets = split_words(pa.array([chain + " w50000" * 9]))
+    places, sizes = surviving_segments(codes, offsets, 6, 4)
+    assert (places[0], sizes.tolist()) == (200_000, [9])
+
+
 def test_a_million_looping_words_take_no_quadratic_time():
     texts = ["la " * 1_000_000, ("la " * 200_000 + "stop ") * 5]
     flat, nested = describe_runs(pa.array(texts), 6, 4).to_pylist()
