@@ -53,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as many times as the mix takes it, which may be none.
 
     A numeric ``quality`` column weighs the documents; without one, it is guessed from the text.
-    Null is a source of its own, and repeated rows are taken equally often.
+    Null is a source of its own, and each of several repeated rows is drawn on its own.
     """
     numbers = [field.name for field in docs.schema if isinstance(field.dataType, NumericType)]
     given = F.col("row.quality") if "quality" in numbers else None

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import carried, or_empty, with_results, word_count
+from tallyhouse.llm.tables import broadcast_if_few
 from tallyhouse.operators.joins import broadcast_if_small, lookup, piece_count
+from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.scratch import compacted, stage, staging_scope
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -25,6 +27,7 @@ LEAST_QUALITY, MOST_QUALITY = 1e-9, 1e9
 
 _RESULTS = ("size", "source_size", "target", "copies", "taken")
 _RANDOM_BITS = 52
+_SAME_DRAW = ["source", "draw"]
 
 
 def with_size_and_quality(docs: DataFrame, given: Column | None = None) -> DataFrame:
@@ -59,20 +62,22 @@ def mix_sources(
     same seed gives the same mix on any cluster.
 
     Null is a source of its own. A null or negative size counts as 0, and a quality that is not
-    positive puts the row last. Repeated rows draw one key, so they count as one larger document.
+    positive puts the row last. Each of several repeated rows draws a key of its own.
     A document of any size is taken whole or not at all, and an empty table gives an empty one.
     Other columns stay, unless they are named like a result.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
-    key = _exponential_key(F.xxhash64(F.lit(seed), "doc_id", size), F.col("quality"))
-    # Whatever the qualities, a band holds under 1 / piece_count of a source's distinct rows.
-    band = F.floor(F.log("key") * piece_count(docs))
+    draw = F.xxhash64(F.lit(seed), "doc_id", size).alias("draw")
     # Wrapped in a struct, the null source joins like any other.
-    columns = F.struct("source").alias("source"), size, key.alias("key")
-    keyed = docs.select(carried(docs, _RESULTS), *columns).withColumn("band", band)
+    columns = F.struct("source").alias("source"), size, F.col("quality").cast("double"), draw
+    keyed = _with_key(docs.select(carried(docs, _RESULTS), *columns))
 
     with staging_scope():
-        keys = stage(keyed.drop("row"))
+        keys = stage(keyed.drop("row", "quality"))
+        repeats = stage(keys.groupBy(*_SAME_DRAW).count().where("count > 1").drop("count"))
+        if not repeats.isEmpty():
+            keyed = _with_key(_with_own_draws(keyed, repeats))
+            keys = stage(keyed.drop("row", "quality"))
         bands = stage(keys.groupBy("source", "band").agg(F.sum("size").alias("size")))
         sources = bands.groupBy("source").agg(F.sum("size").alias("source_size"))
         budgets = stage(_budgets(sources, _weight(weights), share, max_epochs))
@@ -96,6 +101,25 @@ def repeat_rows(mixed: DataFrame) -> DataFrame:
     return mixed.where("copies > 0").withColumn("epoch", F.explode(epochs))
 
 
+def _with_key(drawn: DataFrame) -> DataFrame:
+    # Whatever the qualities, a band holds under 1 / piece_count of a source's rows.
+    band = F.floor(F.log("key") * piece_count(drawn))
+    key = _exponential_key(F.col("draw"), F.col("quality"))
+    return drawn.withColumn("key", key).withColumn("band", band)
+
+
+def _with_own_draws(drawn: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Number the copies of each repeated row, in ranges, and let all but the first draw again."""
+    arrived = stage(drawn.withColumn("arrival", F.monotonically_increasing_id()), result=True)
+    narrow = arrived.select(*_SAME_DRAW, "arrival")
+    copies = stage(lookup(narrow, repeats, _SAME_DRAW, spread_by=["arrival"], how="inner"))
+    later = number_rows(copies, "arrival", "copy", group_by=_SAME_DRAW).where("copy > 1")
+    later = later.select("arrival", F.xxhash64("draw", "copy").alias("own_draw"))
+    later = broadcast_if_few(stage(compacted(later), result=True))
+    joined = arrived.join(later, "arrival", "left")
+    return joined.withColumn("draw", F.coalesce("own_draw", "draw")).select(drawn.columns)
+
+
 def _exponential_key(draw: Column, quality: Column) -> Column:
     uniform = (F.shiftrightunsigned(draw, 64 - _RANDOM_BITS) + 0.5) / 2.0**_RANDOM_BITS
     weight = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY))

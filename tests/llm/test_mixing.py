@@ -5,13 +5,14 @@ import re
 from collections import Counter
 from random import Random
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import mix_sources, repeat_rows, with_size_and_quality
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.session import session_options
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, keeps_clashing_columns, words
-from tests.support import plan_of
+from tests.support import plan_of, values
 
 SIZED = "doc_id long, source string, size long, quality double"
 
@@ -75,16 +76,30 @@ def test_the_mix_is_a_plain_sort_by_key_with_a_prefix_sum(spark):
     random = Random(4)
     rows = [(n, "web", random.randint(1, 99), random.uniform(0.1, 5)) for n in range(2000)]
     docs = local_rows(spark, rows + [rows[7]] * 30, SIZED)
-    sizes = Counter()
-    for row in docs.withColumn("draw", F.xxhash64(F.lit(9), "doc_id", "size")).collect():
-        uniform = ((row.draw % 2**64 >> 12) + 0.5) / 2**52
-        sizes[-math.log(uniform) / row.quality, row.doc_id] += row.size
-
-    left, expected = 0.4 * sizes.total(), {}
-    for (_, doc_id), size in sorted(sizes.items()):
-        expected[doc_id], left = 1 + (size / 2 <= left), left - size
-    mixed = mix_sources(docs, [1], share=1.4, seed=9)
-    assert {row.doc_id: row.copies for row in mixed.collect()} == expected
+    copy = F.expr("bigint(row_number() OVER (PARTITION BY doc_id ORDER BY size))")
+    first = F.xxhash64(F.lit(9), "doc_id", "size")
+    drawn = docs.withColumn("draw", F.when(copy == 1, first).otherwise(F.xxhash64(first, copy)))
+
+    def key(row: Row) -> float:
+        return -math.log(((row.draw % 2**64 >> 12) + 0.5) / 2**52) / row.quality
+
+    ordered = sorted(drawn.collect(), key=key)
+    left, expected = 0.4 * sum(row.size for row in ordered), []
+    for row in ordered:
+        expected.append((row.doc_id, 1 + (row.size / 2 <= left)))
+        left -= row.size
+    assert values(mix_sources(docs, [1], share=1.4, seed=9), "doc_id", "copies") == sorted(expected)
+
+
+def test_a_source_that_is_mostly_one_repeated_row_meets_its_target(spark, large_dimensions):
+    rows = [(n, "web", 10, 1.0) for n in range(300)] + [(None, "web", 10, 1.0)] * 900
+    docs = local_rows(spark, rows, SIZED).withColumn("arrival", F.lit("mine"))
+    mixed = values(mix_sources(docs, [1], share=0.5), "doc_id", "taken", "arrival")
+    assert len(mixed) == 1200 and sum(taken for _, taken, _ in mixed) == 6000
+    assert 400 < mixed.count((None, 10, "mine")) < 500
+    again = mix_sources(docs.repartition(3), [1], share=0.5)
+    assert values(again, "doc_id", "taken", "arrival") == mixed
+    assert not re.search("Python|Pandas|Arrow|UDF", plan_of(again))
 
 
 def test_a_given_score_is_the_quality_and_columns_named_like_results_are_replaced(spark):
