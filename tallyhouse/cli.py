@@ -29,7 +29,7 @@ JOB_OPTIONS = {
     "grains": {"type": json.loads, "help": 'JSON, such as {"year": ["cal_year"]}'},
     "where": {"type": json.loads, "help": 'JSON, such as {"segment": ["A", "B"]}'},
     "slices": {"type": json.loads, "help": "JSON, from each slice's name to its filters"},
-    "sales_key": {"choices": SALES_KEYS, "help": "column to order the sales by"},
+    "sales_key": {"nargs": "+", "choices": SALES_KEYS, "help": "columns to order the sales by"},
     "top": {"type": int, "help": "how many names to list"},
     "years": {"type": int, "help": "how many years to add"},
     "by": {"nargs": "+", "help": "attributes to group by"},

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
-from tallyhouse.loads.layout import sales_key_of
+from tallyhouse.loads.layout import Keys, sales_keys_of, with_sort_key
 from tallyhouse.operators.frames import local_rows, side_by_side
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.schema import FACT_SALES, MONEY_TOTAL, MONTH
+from tallyhouse.schema import FACT_SALES, MONEY_TOTAL, MONTH, TABLES
 from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,7 @@ def compact_sales_fact(
     """
     store = TableStore(spark, source)
     before = _files_by_month(store, FACT_SALES.name, file_bytes)
-    order = [sales_key_of(store), "sale_date_id", FACT_SALES.id_column]
-    compact_table(store, FACT_SALES.name, order, file_bytes)
+    compact_table(store, FACT_SALES.name, sales_keys_of(store), file_bytes)
     after = _files_by_month(store, FACT_SALES.name, file_bytes)
 
     sales = store.read(FACT_SALES.name, f"{FACT_SALES.ddl}, cal_year int, cal_month int")
@@ -58,10 +57,8 @@ def compact_sales_fact(
     return side_by_side(tallies, MONTH).withColumn("rewritten", F.col("small_before") > 1)
 
 
-def compact_table(
-    store: TableStore, table: str, order_by: Sequence[str], file_bytes: int = FILE_BYTES
-) -> None:
-    """Leave at most one small file in each month of a stored table; merged ones are in order.
+def compact_table(store: TableStore, table: str, keys: Keys, file_bytes: int = FILE_BYTES) -> None:
+    """Leave at most one small file in each month of a stored fact; merged ones are in key order.
 
     How large a merged file is shows only once it is written. Those that come out small are merged
     again, and a pass with one that comes out too large is given up for one with smaller groups.
@@ -81,7 +78,7 @@ def compact_table(
             return
         copied = _neighbours(files, groups) if store.namespace() else []
         most_bytes = 2 * max([file_bytes, *(file.bytes for file in copied)])
-        if not _merge(store, table, groups + [[file] for file in copied], order_by, most_bytes):
+        if not _merge(store, table, groups + [[file] for file in copied], keys, most_bytes):
             if max(map(len, groups)) == 2:
                 raise RuntimeError(f"Two small files merge into over {most_bytes} bytes.")
             group_bytes //= 2
@@ -118,11 +115,7 @@ def _neighbours(files: DataFrame, groups: Sequence[Sequence[Row]]) -> list[Row]:
 
 
 def _merge(
-    store: TableStore,
-    table: str,
-    groups: Sequence[Sequence[Row]],
-    order_by: Sequence[str],
-    most_bytes: int,
+    store: TableStore, table: str, groups: Sequence[Sequence[Row]], keys: Keys, most_bytes: int
 ) -> bool:
     plan = [(f.file, f.cal_year, f.cal_month, n) for n, group in enumerate(groups) for f in group]
     names = [name for name, *_ in plan]
@@ -130,13 +123,14 @@ def _merge(
     paths = [f"{store.folder}/{table}/{name}" for name in names]
     rows = store.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
     name = F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/", -2 - len(MONTH))
+    fact = TABLES[table]
+    keyed, key = with_sort_key(rows.withColumn("_file", name), fact, keys)
     merged = (
-        rows.withColumn("_file", name)
-        .join(broadcast_if_small(plan), "_file")
+        keyed.join(broadcast_if_small(plan), "_file")
         .drop("_file")
         .repartitionById(len(groups), "_group")
-        .sortWithinPartitions(*MONTH, *order_by)
-        .drop("_group")
+        .sortWithinPartitions(*MONTH, key, fact.key_to("dim_date"), *fact.primary_key)
+        .select(*rows.columns, *MONTH)
     )
     log.info("Merging %d files of %s into %d", len(names), table, len(groups))
     return store.replace_files(table, names, merged, MONTH, most_bytes)

@@ -1,12 +1,16 @@
 """The physical layout of the large facts, which does for Parquet what indexes do for a database.
 
 A folder per month lets a read of a period skip the other months. Sorting by a lookup key within
-the month lets a read of one key skip files and row groups by their statistics.
+the month lets a read of one key skip files and row groups by their statistics. Sorting along a curve
+through several keys does that for each of them, in plain SQL and without a second copy.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.curves import with_curve_position
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import broadcast_if_small, row_origin
 from tallyhouse.schema import MONTH, TABLES, Table
@@ -22,8 +26,19 @@ LOOKUP_KEYS = {
 }
 SALES_KEYS = ("product_id", "customer_id", "branch_id", "status_id", "channel_id")
 
+# One lookup key, or several that a curve runs through.
+Keys = str | Sequence[str]
+
+
+def with_sort_key(rows: DataFrame, table: Table, keys: Keys) -> tuple[DataFrame, str]:
+    """The rows and the column that orders them: their one key, or their place on the curve."""
+    keys = _listed(keys)
+    if len(keys) == 1:
+        return rows, keys[0]
+    return with_curve_position(rows, keys, table.id_column, "_on_curve"), "_on_curve"
+
 
-def by_month(rows: DataFrame, table: Table, key: str, calendar: DataFrame) -> DataFrame:
+def by_month(rows: DataFrame, table: Table, keys: Keys, calendar: DataFrame) -> DataFrame:
     """Arrange a fact for writing by month, ordered by key and date; unknown dates have no month.
 
     Tasks get ranges of about equal size, so a busy month or key is split over many files, and so
@@ -32,6 +47,7 @@ def by_month(rows: DataFrame, table: Table, key: str, calendar: DataFrame) -> Da
     date_key = table.key_to("dim_date")
     lacking = [name for name in MONTH if name not in rows.columns]
     days = calendar.select(F.col("date_id").alias(date_key), "calendar_date", *lacking)
+    rows, key = with_sort_key(rows, table, keys)
     order = [*MONTH, key, "calendar_date", date_key]
     tie_break = row_origin(rows) if table.key_width > 1 else F.col(table.id_column)
     return (
@@ -43,11 +59,11 @@ def by_month(rows: DataFrame, table: Table, key: str, calendar: DataFrame) -> Da
     )
 
 
-def sales_key_of(store: TableStore) -> str:
-    """The key that the stored sales were last laid out by, which later writes keep to."""
-    labels = filter(None, store.labels("fact_sales"))
-    keys = [key for label in labels for key in SALES_KEYS if label.startswith(key)]
-    return keys[-1] if keys else LOOKUP_KEYS["fact_sales"]
+def sales_keys_of(store: TableStore) -> list[str]:
+    """The keys that the stored sales were last laid out by, which later writes keep to."""
+    named = (label.partition("-")[0].split(".") for label in store.labels("fact_sales") if label)
+    layouts = [keys for keys in named if set(keys) <= set(SALES_KEYS)]
+    return layouts[-1] if layouts else [LOOKUP_KEYS["fact_sales"]]
 
 
 def layout_report(stored: DataFrame, name: str, key: str) -> DataFrame:
@@ -67,26 +83,38 @@ def cluster_fact_tables(
     source: Source,
     target: str | None = None,
     *,
-    sales_key: str = LOOKUP_KEYS["fact_sales"],
+    sales_key: Keys = LOOKUP_KEYS["fact_sales"],
 ) -> DataFrame:
     """Lay out the sales, survey and finance facts for fast reads, and list the resulting pieces.
 
+    With several columns as ``sales_key``, each month's sales follow a Hilbert curve through them,
+    as do later appends, merges and compactions, and the list shows the range of the first.
+
     A fact that is already laid out by the same key from the same files is not written again, so a
     stopped run does only what is left. The target may be the source.
     """
-    if sales_key not in SALES_KEYS:
-        raise ValueError(f"The sales key must be one of {', '.join(SALES_KEYS)}.")
+    keys = {name: _listed(key) for name, key in {**LOOKUP_KEYS, "fact_sales": sales_key}.items()}
+    if not keys["fact_sales"] or not set(keys["fact_sales"]) <= set(SALES_KEYS):
+        raise ValueError(f"The sales key must be one of {', '.join(SALES_KEYS)}, or several.")
     warehouse, store = open_warehouse(spark, source), open_store(spark, target)
-    keys, calendar = {**LOOKUP_KEYS, "fact_sales": sales_key}, warehouse.fingerprint(["dim_date"])
+    calendar = warehouse.fingerprint(["dim_date"])
 
     def lay_out(name: str) -> DataFrame:
-        layout, last = f"{keys[name]}-{calendar}-", store.last_label(name) or ""
+        layout, last = f"{'.'.join(keys[name])}-{calendar}-", store.last_label(name) or ""
         # In place, the files to lay out are those of the last layout, so they cannot be compared.
         is_done = warehouse.is_stored_in(store, name) and last.startswith(layout)
         label = last if is_done else layout + warehouse.fingerprint([name])
-        rows = warehouse.as_found(name) if store.namespace() else warehouse[name]
-        rows = by_month(rows, TABLES[name], keys[name], warehouse["dim_date"])
-        stored = store.replace(name, rows, label=label, partition_by=MONTH)
-        return layout_report(stored, name, keys[name])
+        if label == last:
+            store.show_in_catalog(name)
+            stored = store.read(name, f"{TABLES[name].ddl}, cal_year int, cal_month int")
+        else:
+            rows = warehouse.as_found(name) if store.namespace() else warehouse[name]
+            rows = by_month(rows, TABLES[name], keys[name], warehouse["dim_date"])
+            stored = store.replace(name, rows, label=label, partition_by=MONTH)
+        return layout_report(stored, name, keys[name][0])
 
     return stack(run_concurrently(spark, lay_out, keys))
+
+
+def _listed(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(dict.fromkeys(keys))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import or_zero
-from tallyhouse.loads.layout import by_month, sales_key_of
+from tallyhouse.loads.layout import by_month, sales_keys_of
 from tallyhouse.loads.screening import quarantine_of, require_dimensions, set_aside_refused
 from tallyhouse.operators.constraints import Screened, screen_rows
 from tallyhouse.operators.dates import with_date_key, with_date_keys
@@ -80,7 +80,7 @@ def store_sales_if_absent(store: TableStore, landed: Warehouse) -> None:
 
 
 def _laid_out(sales: DataFrame, store: TableStore, landed: Warehouse) -> DataFrame:
-    return by_month(sales, FACT_SALES, sales_key_of(store), landed["dim_date"])
+    return by_month(sales, FACT_SALES, sales_keys_of(store), landed["dim_date"])
 
 
 def _stored_sales(store: TableStore) -> DataFrame:
