@@ -1,8 +1,8 @@
 """The physical layout of the large facts, which does for Parquet what indexes do for a database.
 
 A folder per month lets a read of a period skip the other months. Sorting by a lookup key within
-the month lets a read of one key skip files and row groups by their statistics. Sorting along a curve
-through several keys does that for each of them, in plain SQL and without a second copy.
+the month lets a read of one key skip files and row groups by their statistics. Sorting along a
+curve through several keys does that for each of them, in plain SQL and without a second copy.
 """
 
 from collections.abc import Sequence
