@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts
-from tallyhouse.operators.joins import MAX_PIECES, SALT, estimated_bytes, hot_keys, with_salts
-from tallyhouse.schema import FACT_SALES, MONEY_TOTAL, TABLES
+from tallyhouse.operators.joins import MAX_PIECES, SALT, hot_keys, with_salts
+from tallyhouse.schema import FACT_SALES, MONEY_TOTAL, TABLES, Table
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.namespace import Namespace
@@ -20,7 +20,10 @@ from tallyhouse.sources.scratch import new_folder, stage, staging_scope
 from tallyhouse.sources.warehouse import Buckets, Source, Warehouse, open_warehouse
 
 BUCKET_KEYS = ("customer_id", "product_id", "employee_id", "branch_id")
-BUCKET_BYTES = 256 << 20
+# One task sorts a whole bucket, so this is its size in memory, many times that of its file.
+BUCKET_BYTES = 128 << 20
+# What a sort holds for each row besides its fields: null bits, length, pointer and key prefix.
+_ROW_OVERHEAD = 32
 # The view of the sales with their members' attributes, and the one that names its two tables.
 JOINED, PAIR = "bucketed_sales", "bucketed_pair"
 
@@ -39,18 +42,18 @@ def bucket_sales_fact(
     SQL users query the view ``bucketed_sales``: every sale with its member's attributes, null if
     that is unknown. Jobs take a ``BucketedWarehouse`` as their source. Each run writes a new pair
     of tables and then switches to it, unless the pair in use was made from the same files. By
-    default a bucket holds about 256 MB. Returns the sales of each member, from the view.
+    default a bucket takes about 128 MB in memory. Returns the sales of each member, from the view.
     """
     if bucket_key not in BUCKET_KEYS:
         raise ValueError(f"The bucket key must be one of {', '.join(BUCKET_KEYS)}.")
     warehouse, home = open_warehouse(spark, source), Namespace(spark, namespace)
     dimension = TABLES[FACT_SALES.foreign_keys[bucket_key]]
-    buckets = buckets or _bucket_count(warehouse["fact_sales"])
     made_from = f"{bucket_key} {buckets} {warehouse.fingerprint(['fact_sales', dimension.name])}"
 
     home.create()
     if not home.holds(PAIR) or home.table(PAIR).first().made_from != made_from:
         folder = new_folder(spark, "buckets", inside=target)
+        buckets = buckets or max(_bucket_count(warehouse, each) for each in (FACT_SALES, dimension))
         sales, members = _write_pair(warehouse, home, folder, bucket_key, buckets)
         columns = ", ".join([*FACT_SALES.columns, *dimension.columns[1:]])
         joined = f"{sales} LEFT JOIN {members} USING ({bucket_key}, {SALT})"
@@ -80,9 +83,13 @@ class BucketedWarehouse(Warehouse):
         return self._buckets if name == "fact_sales" else None
 
 
-def _bucket_count(sales: DataFrame) -> int:
-    cores = sales.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, math.ceil(estimated_bytes(sales) / BUCKET_BYTES)), MAX_PIECES)
+def _bucket_count(warehouse: Warehouse, table: Table) -> int:
+    """Enough buckets for a table's rows once they are unpacked, however well its files compress."""
+    texts = (F.zeroifnull(F.octet_length(f.name)) for f in table.fields if f.type == "string")
+    row_bytes = sum(texts, F.lit(_ROW_OVERHEAD + 8 * len(table.fields)))
+    size = warehouse[table.name].agg(F.sum(row_bytes)).first()[0] or 0
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    return min(max(cores, math.ceil(size / BUCKET_BYTES)), MAX_PIECES)
 
 
 def _write_pair(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS, sql_definition
+from tallyhouse.loads import buckets as bucketing
 from tallyhouse.loads.buckets import BucketedWarehouse, bucket_sales_fact
 from tallyhouse.loads.orders import append_new_orders
 from tallyhouse.operators import membership
@@ -53,6 +54,24 @@ def test_jobs_give_the_same_results_on_buckets(spark, source, large_dimensions,
     assert_matches_sql(result, sql_definition(name), source)
 
 
+@pytest.mark.parametrize(
+    ("table", "text", "row"),
+    [("fact_sales", "order_number", sale()), ("dim_customer", "customer_name", {})],
+)
+def test_buckets_fit_in_memory_however_small_the_files(
+    spark, landing, monkeypatch, table, text, row
+):
+    monkeypatch.setattr(bucketing, "BUCKET_BYTES", 100_000)
+    count = 300 * spark.sparkContext.defaultParallelism
+    rows = [row | {"customer_id": n, text: "x" * 1_000} for n in range(count)]
+    bucket_sales_fact(spark, landing.put(**{table: rows}), namespace=f"wide_{table}")
+
+    stored = BucketedWarehouse(spark, f"wide_{table}", landing.path)[table]
+    files = stored.groupBy(F.input_file_name()).agg(F.sum(F.length(text)).alias("bytes"))
+    sizes = values(files, "bytes")
+    assert sum(sizes) == 1_000 * count and max(sizes) < 2 * bucketing.BUCKET_BYTES
+
+
 def test_buckets_are_redone_only_for_other_files_and_sessions_follow(spark, landing, tmp_path):
     visitor, target = spark.newSession(), tmp_path / "in buckets"
 
