@@ -49,11 +49,15 @@ def by_month(rows: DataFrame, table: Table, keys: Keys, calendar: DataFrame) ->
     days = calendar.select(F.col("date_id").alias(date_key), "calendar_date", *lacking)
     rows, key = with_sort_key(rows, table, keys)
     order = [*MONTH, key, "calendar_date", date_key]
-    tie_break = row_origin(rows) if table.key_width > 1 else F.col(table.id_column)
+    tie_break = table.id_column
+    if table.key_width > 1:
+        rows, tie_break = rows.withColumn("_origin", row_origin(rows)), "_origin"
+    # Side by side, a date key and what follows from it compress like one value in the shuffle.
+    carried = dict.fromkeys([*MONTH, "calendar_date", date_key, *rows.columns])
     return (
-        rows.withColumn("_tie_break", tie_break)
-        .join(broadcast_if_small(days), date_key, "left")
-        .repartitionByRange(*order, "_tie_break")
+        rows.join(broadcast_if_small(days), date_key, "left")
+        .select(*carried)
+        .repartitionByRange(*order, tie_break)
         .sortWithinPartitions(*order)
         .select(*table.columns, *(name for name in AUDIT_COLUMNS if name in rows.columns), *MONTH)
     )

@@ -2,7 +2,8 @@
 
 A large dimension meets only the distinct values of its key, and the rows meet only the values that
 it lacks. Faults are listed by row id. The whole rows then meet that one list, by a key that cannot
-be skewed: in a healthy load without any shuffle, and otherwise in one.
+be skewed: in a healthy load without any shuffle, and otherwise in one. Before a table's rows are
+shuffled for a long list, it is cut down to the faults that a row does not show by itself.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,6 +21,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 # A refused row's faults, as an array of "kind:column".
 REASONS = "reasons"
+_DUPLICATE = "duplicate:"
 
 # Foreign key columns, each with the name of its dimension.
 Keys = Mapping[str, str]
@@ -92,11 +94,10 @@ def unmatched_keys(warehouse: Warehouse, table: str, keys: Iterable[str]) -> Dat
     return stack(parts)
 
 
-def _judged(
-    rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, kept: Sequence[str]
-) -> DataFrame:
-    """Each row's ``kept`` columns, and as ``reasons`` the value and foreign key rules it breaks."""
-    fields = list(fields)
+def _probed(
+    rows: DataFrame, fields: Sequence[Field], dimensions: Warehouse, spread_by: Sequence[str]
+) -> tuple[DataFrame, bool]:
+    """The rows with every foreign key marked as known or not, and whether that shuffles them."""
     keys = {field.name: field.dimension for field in fields if field.dimension}
     probed, large = probe_small_dimensions(rows, keys, dimensions)
     if large:
@@ -107,9 +108,13 @@ def _judged(
         if is_small(missing):
             probed = probed.join(F.broadcast(ids), key, "left")
         else:
-            probed = lookup(probed, ids, [key], spread_by=kept, counted_in=rows)
+            probed = lookup(probed, ids, [key], spread_by=spread_by, counted_in=rows)
         probed = probed.fillna({is_known(key): True})
+    return probed, bool(large) and not is_small(missing)
 
+
+def _judged(probed: DataFrame, fields: Sequence[Field], kept: Sequence[str]) -> DataFrame:
+    """Each row's ``kept`` columns, and as ``reasons`` the value and foreign key rules it breaks."""
     faults = []
     for field in fields:
         key, kind = field.name, broken_rule(field)
@@ -126,12 +131,13 @@ def find_faults(
     rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
 ) -> DataFrame:
     """The ``row_key`` and ``reasons`` of each row that breaks a value or foreign key rule."""
-    return _judged(rows, fields, dimensions, row_key).dropna(subset=REASONS)
+    fields = list(fields)
+    probed, _ = _probed(rows, fields, dimensions, row_key)
+    return _judged(probed, fields, row_key).dropna(subset=REASONS)
 
 
 def _split_by(rows: DataFrame, faults: DataFrame, row_key: Sequence[str]) -> Screened:
-    """If the faults are too many to broadcast, the tagged rows are staged for both outputs."""
-    faults = stage(compacted(faults))
+    """If the staged faults are too many to broadcast, the tagged rows are staged for both sides."""
     tagged = rows.join(faults, list(row_key), "left").withColumn("_is_sound", F.isnull(REASONS))
     if not fits_in_broadcast(faults):
         tagged = stage(tagged, partition_by=["_is_sound"])
@@ -139,11 +145,19 @@ def _split_by(rows: DataFrame, faults: DataFrame, row_key: Sequence[str]) -> Scr
     return Screened(sound.select(rows.columns), refused.select(*rows.columns, REASONS))
 
 
+def _split_in_passing(judged: DataFrame, losers: DataFrame, row_key: Sequence[str]) -> Screened:
+    """Split rows by the ``reasons`` that they come with, or else by those in a short list."""
+    tagged = judged.join(losers.withColumnRenamed(REASONS, "_lost"), list(row_key), "left")
+    tagged = tagged.withColumn(REASONS, F.coalesce(REASONS, "_lost")).select(judged.columns)
+    return Screened(tagged.where(F.isnull(REASONS)).drop(REASONS), tagged.dropna(subset=REASONS))
+
+
 def screen_rows(
     rows: DataFrame, fields: Iterable[Field], dimensions: Warehouse, row_key: Sequence[str]
 ) -> Screened:
     """Split rows that have a unique ``row_key`` by the value and foreign key rules alone."""
-    return _split_by(rows, find_faults(rows, fields, dimensions, row_key), row_key)
+    faults = stage(compacted(find_faults(rows, fields, dimensions, row_key)))
+    return _split_by(rows, faults, row_key)
 
 
 def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screened:
@@ -161,12 +175,19 @@ def screen_table(rows: DataFrame, table: Table, dimensions: Warehouse) -> Screen
         row_key, contested = ["_row"], table.unique_keys
 
     kept = [*row_key, *(name for key in contested for name in key)]
-    judged = _judged(rows, table.fields, dimensions, kept)
+    probed, probing_shuffles = _probed(rows, table.fields, dimensions, kept)
+    judged = _judged(probed, table.fields, kept)
     for key in contested:
         judged = _refuse_losers(stage(judged), key, row_key)
 
-    faults = judged.dropna(subset=REASONS).select(*row_key, REASONS)
-    sound, refused = _split_by(rows, faults, row_key)
+    faults, losers = stage(compacted(judged.dropna(subset=REASONS).select(*row_key, REASONS))), None
+    if not fits_in_broadcast(faults) and not probing_shuffles:
+        losers = stage(compacted(faults.where(F.get(REASONS, 0).startswith(_DUPLICATE))))
+    if losers is not None and fits_in_broadcast(losers):
+        whole = _judged(probed, table.fields, rows.columns)
+        sound, refused = _split_in_passing(whole, losers, row_key)
+    else:
+        sound, refused = _split_by(rows, faults, row_key)
     further_copies = sound.where(F.col("copies") > 1).withColumns(
         {"copies": F.col("copies") - 1, REASONS: _duplicate(table.primary_key)}
     )
@@ -189,4 +210,4 @@ def _refuse_losers(judged: DataFrame, key: Sequence[str], row_key: Sequence[str]
 
 
 def _duplicate(key: Sequence[str]) -> Column:
-    return F.lit([f"duplicate:{'|'.join(key)}"])
+    return F.lit([_DUPLICATE + "|".join(key)])

@@ -11,7 +11,14 @@ from tallyhouse.loads.layout import LOOKUP_KEYS, by_month
 from tallyhouse.loads.refresh import warehouse_full_refresh
 from tallyhouse.operators.frames import local_rows
 from tallyhouse.schema import TABLES
-from tallyhouse.sources.releases import GATE_REPORT_SCHEMA, GATE_REPORTS, LIVE_RELEASE, Production
+from tallyhouse.session import session_with
+from tallyhouse.sources.releases import (
+    CODEC,
+    GATE_REPORT_SCHEMA,
+    GATE_REPORTS,
+    LIVE_RELEASE,
+    Production,
+)
 from tallyhouse.sources.warehouse import CatalogWarehouse, Source, Warehouse, open_warehouse
 from tallyhouse.validation.checks import GATE_CHECKS, run_checks, verdict_of
 
@@ -87,7 +94,8 @@ def refresh_release(
     production = Production(spark, namespace)
     production.create(target)
     loaded = f"{production.archive.folder()}/loaded"
-    warehouse_full_refresh(spark, source, loaded)
+    packing = session_with(spark, {"spark.sql.parquet.compression.codec": CODEC})
+    warehouse_full_refresh(packing, source, loaded)
     terms = {"namespace": namespace, "waive": waive, "accept_warnings": accept_warnings}
     return offer_release(spark, loaded, **terms)
 

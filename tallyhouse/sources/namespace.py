@@ -81,12 +81,19 @@ class Namespace:
         self.spark.sql(f"{verb} VIEW {self.name}.{name} AS {query}")
 
     def define_table(
-        self, name: str, ddl: str, split_by: tuple[str, ...], folder: Location, comment: str
+        self,
+        name: str,
+        ddl: str,
+        split_by: tuple[str, ...],
+        folder: Location,
+        comment: str,
+        codec: str | None = None,
     ) -> None:
         """Create a Parquet table, if absent, with integer partition columns after its own."""
         columns = ", ".join([ddl, *(f"{column} int" for column in split_by)])
+        options = f" OPTIONS (compression '{codec}')" if codec else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}.{name} ({columns}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {self.name}.{name} ({columns}) USING parquet{options}"
             f" PARTITIONED BY ({', '.join(split_by)}) LOCATION {folder.sql()} COMMENT '{comment}'"
         )
 

@@ -5,6 +5,7 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import open_warehouse
@@ -116,6 +117,17 @@ def test_after_a_stop_anywhere_readers_see_one_whole_release(spark, landing, sho
         publish_warehouse_catalog(spark, broken, namespace=shop.name)
 
 
+def test_releases_and_their_loads_are_packed_tightly(spark, landing, shop):
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    refresh_release(spark, candidate(landing, 2), namespace=shop.name)
+
+    assert shop.marks() == {2}
+    for files in (shop.data_files(), shop.folder.glob("loaded/fact_sales/*/*.parquet")):
+        footers = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
+
+
 def test_a_misspelled_waiver_and_a_namespace_in_other_use_are_refused(spark, landing):
     with pytest.raises(ValueError, match="sales_seller"):
         offer_release(spark, landing.path, namespace="unmade", waive=["sales_seller"])

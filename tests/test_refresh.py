@@ -224,3 +224,19 @@ def test_a_deployment_resumes_after_a_stop_unless_its_source_changed(spark, land
     report = warehouse_deploy_run(spark, landing.path, store.folder)
     assert report.collect() == [(1, 100, "NOT_MET", "READY")]
     assert store.current_writes("fact_sales") == loaded
+
+
+def test_a_long_list_of_faults_neither_shuffles_nor_copies_the_rows(spark, landing, monkeypatch):
+    monkeypatch.setattr(constraints, "fits_in_broadcast", lambda listed: listed.count() < 10)
+    rivals = [sale(order_number="X", quantity=0), sale(order_number="X"), sale(order_number="X")]
+    landed = open_warehouse(spark, landing.put(fact_sales=rivals + [sale(product_id=77)] * 20))
+    sound, refused = screen_table(landed["fact_sales"], FACT_SALES, landed)
+
+    assert values(sound, "sale_id") == [2]
+    assert values(refused, "sale_id", "reasons", "copies") == [
+        (1, ["range:quantity"], 1),
+        (3, ["duplicate:order_number"], 1),
+        *[(n, ["unknown:product_id"], 1) for n in range(4, 24)],
+    ]
+    assert set(landed["fact_sales"].inputFiles()) <= set(sound.inputFiles())
+    assert "hashpartitioning" not in plan_of(sound)
