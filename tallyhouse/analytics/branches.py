@@ -7,6 +7,7 @@ from tallyhouse.functions import amounts
 from tallyhouse.functions.ratios import or_zero, percent
 from tallyhouse.functions.scores import net_promoter_score, promoter_counts
 from tallyhouse.operators.dates import for_every_month, with_lead_days
+from tallyhouse.operators.distinct import sums_and_distinct_counts
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.star import Star
 from tallyhouse.schema import MONEY_TOTAL, MONTH
@@ -62,18 +63,17 @@ def branch_month_mart(
 
 def mart_rows(warehouse: Warehouse, settings: Settings, months: Column | None = None) -> DataFrame:
     """The dashboard table's rows, or those of the months that pass a condition."""
-    sales = _dated(warehouse, "fact_sales", months)
+    sales = with_lead_days(_dated(warehouse, "fact_sales", months), warehouse["dim_date"])
+    sums = {
+        "net_sales": amounts.billed(),
+        "cogs": amounts.cogs(),
+        "deliveries": F.isnotnull("lead_days").cast("int"),
+        "on_time": (F.col("lead_days") <= settings.targets.delivery_days).cast("int"),
+    }
+    distinct = {"order_count": "order_number", "buyers": "customer_id"}
     # Every part is partitioned by branch and month already, so joining them shuffles nothing more.
     parts = [
-        _monthly(
-            with_lead_days(sales, warehouse["dim_date"]),
-            net_sales=F.sum(amounts.billed()),
-            cogs=F.sum(amounts.cogs()),
-            deliveries=F.count("lead_days"),
-            on_time=F.count_if(F.col("lead_days") <= settings.targets.delivery_days),
-        ),
-        _monthly(sales, order_count=F.count_distinct("order_number")),
-        _monthly(sales, buyers=F.count_distinct("customer_id")),
+        sums_and_distinct_counts(sales, BRANCH_MONTH, sums, distinct),
         _monthly(_dated(warehouse, "fact_finance", months), **amounts.totals_of("net_profit")),
         _monthly(_dated(warehouse, "fact_survey", months), **promoter_counts()),
     ]

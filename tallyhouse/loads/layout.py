@@ -38,11 +38,16 @@ def with_sort_key(rows: DataFrame, table: Table, keys: Keys) -> tuple[DataFrame,
     return with_curve_position(rows, keys, table.id_column, "_on_curve"), "_on_curve"
 
 
-def by_month(rows: DataFrame, table: Table, keys: Keys, calendar: DataFrame) -> DataFrame:
+def by_month(
+    rows: DataFrame, table: Table, keys: Keys, calendar: DataFrame, settled: DataFrame | None = None
+) -> DataFrame:
     """Arrange a fact for writing by month, ordered by key and date; unknown dates have no month.
 
     Tasks get ranges of about equal size, so a busy month or key is split over many files, and so
     are rows that agree in everything. Rows keep the month and audit columns that they come with.
+
+    ``settled`` are the rows of other months, read from files that have this layout already. They
+    are written by the task that reads them, without a shuffle.
     """
     date_key = table.key_to("dim_date")
     lacking = [name for name in MONTH if name not in rows.columns]
@@ -54,13 +59,13 @@ def by_month(rows: DataFrame, table: Table, keys: Keys, calendar: DataFrame) ->
         rows, tie_break = rows.withColumn("_origin", row_origin(rows)), "_origin"
     # Side by side, a date key and what follows from it compress like one value in the shuffle.
     carried = dict.fromkeys([*MONTH, "calendar_date", date_key, *rows.columns])
-    return (
-        rows.join(broadcast_if_small(days), date_key, "left")
-        .select(*carried)
-        .repartitionByRange(*order, tie_break)
-        .sortWithinPartitions(*order)
-        .select(*table.columns, *(name for name in AUDIT_COLUMNS if name in rows.columns), *MONTH)
-    )
+    dated = rows.join(broadcast_if_small(days), date_key, "left")
+    placed = dated.select(*carried).repartitionByRange(*order, tie_break)
+    if settled is not None:
+        settled, _ = with_sort_key(settled, table, keys)
+        placed = stack([placed, settled.join(broadcast_if_small(days), date_key, "left")])
+    audited = [name for name in AUDIT_COLUMNS if name in rows.columns]
+    return placed.sortWithinPartitions(*order).select(*table.columns, *audited, *MONTH)
 
 
 def sales_keys_of(store: TableStore) -> list[str]:

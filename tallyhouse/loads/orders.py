@@ -4,6 +4,7 @@ import logging
 import re
 from dataclasses import replace
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from tallyhouse.sources.warehouse import Source, Warehouse, open_warehouse
 log = logging.getLogger(__name__)
 
 SALES_LOAD_REPORT = "reports/sales_load"
+# A month is quiet if a merge changes at most this share of its sales.
+QUIET_SHARE = 0.01
+MOST_CHANGES_BROADCAST = 250_000
 
 # What a message supplies of a sale: everything but its surrogate key.
 _SALE_FIELDS = FACT_SALES.fields[1:]
@@ -79,8 +83,10 @@ def store_sales_if_absent(store: TableStore, landed: Warehouse) -> None:
         store.show_in_catalog("fact_sales")
 
 
-def _laid_out(sales: DataFrame, store: TableStore, landed: Warehouse) -> DataFrame:
-    return by_month(sales, FACT_SALES, sales_keys_of(store), landed["dim_date"])
+def _laid_out(
+    sales: DataFrame, store: TableStore, landed: Warehouse, settled: DataFrame | None = None
+) -> DataFrame:
+    return by_month(sales, FACT_SALES, sales_keys_of(store), landed["dim_date"], settled)
 
 
 def _stored_sales(store: TableStore) -> DataFrame:
@@ -183,9 +189,13 @@ def merge_order_updates(
     if not is_by_month:
         merged = _laid_out(_with_changes(sales.drop(*MONTH), changes), store, landed)
         sales = store.replace("fact_sales", merged, partition_by=MONTH)
-    elif months := changes.select(*MONTH).distinct().collect():
-        merged = _with_changes(sales.where(among(MONTH, months)), changes)
-        store.replace_partitions("fact_sales", _laid_out(merged, store, landed), MONTH)
+    elif months := _rows_per_month(changes):
+        quiet = _quiet_months(store, sales, months)
+        is_quiet, is_busy = among(MONTH, quiet), among(MONTH, months.keys() - quiet)
+        merged = _with_changes(sales.where(is_busy), changes)
+        patched = _with_changes(sales.where(is_quiet), F.broadcast(changes.where(is_quiet)))
+        merged = _laid_out(merged, store, landed, patched if quiet else None)
+        store.replace_partitions("fact_sales", merged, MONTH)
         sales = _stored_sales(store).where(among(MONTH, months))
 
     before = changes.select("sale_id", "old_status_id", "old_delivery_date_id")
@@ -199,6 +209,25 @@ def merge_order_updates(
     )
 
 
+def _rows_per_month(rows: DataFrame) -> dict[tuple, int]:
+    return {row[:-1]: row[-1] for row in rows.groupBy(*MONTH).count().collect()}
+
+
+def _quiet_months(store: TableStore, sales: DataFrame, changed: dict[tuple, int]) -> set[tuple]:
+    """The months whose few changes can be sent to their sales, which then need no shuffle.
+
+    Late news of a few old orders touches many months. They stay laid out as they are, unless the
+    layout is a curve, whose ranks are estimated anew, or goes by the status that is changing.
+    """
+    keys = sales_keys_of(store)
+    if len(keys) > 1 or "status_id" in keys:
+        return set()
+    held = _rows_per_month(sales.where(among(MONTH, changed)))
+    quiet = sorted((m for m in changed if changed[m] <= QUIET_SHARE * held[m]), key=changed.get)
+    so_far = accumulate(map(changed.get, quiet))
+    return {m for m, count in zip(quiet, so_far, strict=True) if count <= MOST_CHANGES_BROADCAST}
+
+
 def _with_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     news = changes.select("sale_id", "new_status_id", "new_delivery_date_id")
     is_changed = F.col("new_status_id").isNotNull()
